@@ -1,0 +1,57 @@
+"""A stand-in for a language model, for dry runs where no model can be reached.
+
+It is not a language model. It answers the same prompts by adding up the costs that they mention.
+"""
+
+import re
+import sys
+from collections import Counter
+from collections.abc import Iterable
+from decimal import Decimal
+
+from pyspark import cloudpickle
+
+from costloom.models.prompts import LABEL, MERGE
+from costloom.operators.causes import CAUSE_SERVICES, UNKNOWN
+
+_AMOUNT = r"-?[0-9]+\.[0-9]{2}"
+_NAMED_SERVICES = 5
+
+# Tasks carry this module's code with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def offline_model(prompt: str) -> str:
+    """Reply with a tally of the evidence lines or earlier tallies, or with the cause that cost most."""
+    instruction, _, text = prompt.partition("\n\n")
+    if instruction.startswith(LABEL):
+        return _costliest_cause(_read_tallies(text)[2])
+    lines, total, services = _read_tallies(text) if instruction.startswith(MERGE) else _read_evidence(text)
+    largest = sorted(services.items(), key=lambda item: (-item[1], item[0]))[:_NAMED_SERVICES]
+    parts = ", ".join(f"{service} (about {cost:.2f} USD)" for service, cost in largest)
+    return f"{lines} lines cost {total:.2f} USD in all. The costliest services were: {parts or 'none'}."
+
+
+def _read_evidence(text: str) -> tuple[int, Decimal, Counter]:
+    lines = re.findall(rf"^(?:.*?\bservice=\W*([\w-]{{1,40}}))?.*cost_usd=({_AMOUNT})$", text, re.MULTILINE)
+    services = _add_up((service or "unnamed", cost) for service, cost in lines)
+    return len(lines), Decimal(services.total()), services
+
+
+def _read_tallies(text: str) -> tuple[int, Decimal, Counter]:
+    tallies = re.findall(rf"([0-9]+) lines cost ({_AMOUNT}) USD", text)
+    services = _add_up(re.findall(rf"([\w-]+) \(about ({_AMOUNT}) USD\)", text))
+    return sum(int(lines) for lines, _ in tallies), sum((Decimal(cost) for _, cost in tallies), Decimal(0)), services
+
+
+def _add_up(costs: Iterable[tuple[str, str]]) -> Counter:
+    totals: Counter = Counter()
+    for service, cost in costs:
+        totals[service] += Decimal(cost)
+    return totals
+
+
+def _costliest_cause(services: Counter) -> str:
+    costs = {cause: sum(services[name] for name in names) for cause, names in CAUSE_SERVICES.items()}
+    cause = max(costs, key=costs.__getitem__)
+    return cause if costs[cause] > 0 else UNKNOWN

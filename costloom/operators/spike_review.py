@@ -1,0 +1,240 @@
+"""Other views on spikes: other baselines, incidents, and how alerts respond to settings and late data."""
+
+from collections.abc import Sequence
+from decimal import Decimal
+from itertools import product
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from costloom.functions.dates import day_number, load_day
+from costloom.functions.money import exact_sum, or_zero, ratio
+from costloom.operators.pricing import Surge, adjust_cost
+from costloom.operators.relational import top_rows
+from costloom.operators.spikes import DEFAULT_RULE, SpikeRule, daily_totals, score_days, with_scores
+from costloom.schemas import TOTAL_COST
+
+ACCOUNT = ("account_id",)
+
+
+def account_totals(lines: DataFrame) -> DataFrame:
+    """Daily totals per account. Lines without an account belong to no series."""
+    return daily_totals(lines.where(F.col("account_id").isNotNull()), ACCOUNT)
+
+
+def resource_calendar_spikes(lines: DataFrame, rule: SpikeRule = DEFAULT_RULE) -> DataFrame:
+    """Spikes per resource against calendar days, where an idle day counts as zero.
+
+    A resource is tested only once it is as old as the lookback, and only against a positive baseline.
+    """
+    by_day = Window.partitionBy("resource_id").orderBy("day")
+    days = (
+        daily_totals(lines.where(F.col("resource_id").isNotNull()), ["resource_id"])
+        .withColumn("day", day_number())
+        .withColumns(
+            {
+                "age": F.col("day") - F.first("day").over(by_day),
+                "baseline_sum": F.sum("total_cost").over(by_day.rangeBetween(-rule.lookback, -1)),
+                "baseline_days": F.lit(rule.lookback),
+            }
+        )
+        .where((F.col("age") >= rule.lookback) & (F.col("baseline_sum") > 0))
+    )
+    spikes = with_scores(days, rule).where("is_spike")
+    return spikes.select("resource_id", "usage_date", "total_cost", "trailing_avg_7d", "spike_ratio")
+
+
+def clean_baseline_spikes(lines: DataFrame, rule: SpikeRule = DEFAULT_RULE) -> DataFrame:
+    """Account spikes against a baseline without the earlier spikes, so that a surge cannot hide itself.
+
+    Each verdict depends on the ones before it, which no window frame can express. So an account's
+    daily totals, at most one per calendar day, are folded in date order.
+    """
+    money = TOTAL_COST.simpleString()
+    spike_type = f"struct<usage_date:date,total_cost:{money},baseline_sum:{money},baseline_days:int>"
+    zero = F.lit(0).cast(TOTAL_COST)
+
+    def state(recent: Column, recent_sum: Column, spikes: Column) -> Column:
+        """``recent`` holds the last totals, oldest first, with null in place of a spike."""
+        return F.struct(recent.alias("recent"), recent_sum.alias("recent_sum"), spikes.alias("spikes"))
+
+    def judge(before: Column, day: Column) -> Column:
+        recent, recent_sum, spikes = before["recent"], before["recent_sum"], before["spikes"]
+        clean_days = F.size(F.array_compact(recent))
+        is_spike = (recent_sum > 0) & rule.is_met(day["total_cost"], recent_sum, clean_days)
+        spike = F.struct(day["usage_date"], day["total_cost"], recent_sum, clean_days).cast(spike_type)
+
+        def advance(total: Column, found: Column) -> Column:
+            moved_sum = recent_sum - F.coalesce(recent[0], zero) + F.coalesce(total, zero)
+            moved = F.array_append(F.slice(recent, 2, rule.lookback), total)
+            return state(moved, moved_sum.cast(TOTAL_COST), found)
+
+        left_out = F.lit(None).cast(TOTAL_COST)
+        return F.when(is_spike, advance(left_out, F.array_append(spikes, spike))).otherwise(
+            advance(day["total_cost"], spikes)
+        )
+
+    start = state(
+        F.array_repeat(F.lit(None).cast(TOTAL_COST), rule.lookback),
+        zero,
+        F.array().cast(f"array<{spike_type}>"),
+    )
+    spikes = (
+        account_totals(lines.where(F.col("cost_usd").isNotNull()))
+        .groupBy("account_id")
+        .agg(F.sort_array(F.collect_list(F.struct("usage_date", "total_cost"))).alias("days"))
+        .select("account_id", F.inline(F.aggregate("days", start, judge)["spikes"]))
+    )
+    return with_scores(spikes, rule).select(
+        "account_id", "usage_date", "total_cost", F.col("trailing_avg_7d").alias("clean_avg_7d"), "spike_ratio"
+    )
+
+
+def seasonal_spike_check(
+    lines: DataFrame, weeks: int = 4, min_weeks: int = 2, rule: SpikeRule = DEFAULT_RULE
+) -> DataFrame:
+    """Account spikes, each marked ``is_expected`` if it is no spike against the same weekday before."""
+    same_weekday = (
+        Window.partitionBy("account_id", F.weekday("usage_date"))
+        .orderBy(day_number())
+        .rangeBetween(-7 * weeks, -7)
+    )
+    weeks_seen, weekday_sum = F.col("weeks_seen"), F.col("weekday_sum")
+    stands_out = rule.is_met(F.col("total_cost"), weekday_sum, weeks_seen)
+    return (
+        score_days(account_totals(lines), ACCOUNT, rule)
+        .withColumns(
+            {
+                "weeks_seen": F.count("total_cost").over(same_weekday),
+                "weekday_sum": F.sum("total_cost").over(same_weekday),
+            }
+        )
+        .where("is_spike")
+        .select(
+            "account_id",
+            "usage_date",
+            "total_cost",
+            weeks_seen.cast("int").alias("weeks_seen"),
+            ratio(weekday_sum, weeks_seen).alias("weekday_avg"),
+            ((weeks_seen >= min_weeks) & (or_zero(weekday_sum) > 0) & ~stands_out).alias("is_expected"),
+        )
+    )
+
+
+def spike_episodes(lines: DataFrame, rule: SpikeRule = DEFAULT_RULE) -> DataFrame:
+    """Each account's runs of spikes on consecutive calendar days, one row per run."""
+    # Within a run, the date and the spike's number advance together, so their difference names it.
+    run = day_number() - F.row_number().over(Window.partitionBy("account_id").orderBy("usage_date"))
+    return (
+        score_days(account_totals(lines), ACCOUNT, rule)
+        .where("is_spike")
+        .withColumn("run", run)
+        .groupBy("account_id", "run")
+        .agg(
+            F.min("usage_date").alias("start_date"),
+            F.max("usage_date").alias("end_date"),
+            F.count("*").cast("int").alias("spike_days"),
+            exact_sum("total_cost").alias("total_cost"),
+            F.max("spike_ratio").alias("peak_ratio"),
+        )
+        .drop("run")
+    )
+
+
+def day_over_day_movers(lines: DataFrame, count: int = 25) -> DataFrame:
+    """For each day, the accounts whose spend rose most since the calendar day before."""
+    by_day = Window.partitionBy("account_id").orderBy("usage_date")
+    was_active = F.datediff("usage_date", F.lag("usage_date").over(by_day)) == 1
+    risers = (
+        account_totals(lines)
+        .withColumn("total_cost", or_zero("total_cost"))
+        .withColumn("previous_cost", or_zero(F.when(was_active, F.lag("total_cost").over(by_day))))
+        .withColumn("cost_increase", (F.col("total_cost") - F.col("previous_cost")).cast(TOTAL_COST))
+        .where(F.col("cost_increase") > 0)
+    )
+    order = [F.desc("cost_increase"), F.asc("account_id")]
+    return top_rows(risers, count, order, ["usage_date"], "mover_rank").select(
+        "usage_date", "mover_rank", "account_id", "total_cost", "previous_cost", "cost_increase"
+    )
+
+
+def threshold_sweep(
+    lines: DataFrame,
+    lookbacks: Sequence[int] = (3, 7, 14, 28),
+    threshold_percents: Sequence[int] = (130, 150, 170, 200, 300),
+) -> DataFrame:
+    """How many account alerts each lookback and threshold would have raised.
+
+    All settings are columns of one pass over the series, and become rows only in the final totals.
+    """
+    total = F.col("total_cost")
+    settings = list(product(lookbacks, threshold_percents))
+    baselines, counts = {}, {}
+    for lookback in lookbacks:
+        earlier = SpikeRule(lookback).frame(ACCOUNT)
+        baselines[f"sum_{lookback}"] = F.sum(total).over(earlier)
+        baselines[f"days_{lookback}"] = F.count(total).over(earlier)
+        counts[f"scored_{lookback}"] = total.isNotNull() & (F.col(f"sum_{lookback}") != 0)
+    for lookback, percent in settings:
+        counts[f"spikes_{lookback}_{percent}"] = SpikeRule(lookback, Decimal(percent) / 100).is_met(
+            total, F.col(f"sum_{lookback}"), F.col(f"days_{lookback}")
+        )
+
+    def outcome(lookback: int, percent: int) -> Column:
+        spikes = F.col(f"spikes_{lookback}_{percent}")
+        return F.struct(
+            F.lit(lookback).alias("lookback"),
+            F.lit(percent).alias("threshold_pct"),
+            F.coalesce(F.sum(f"scored_{lookback}"), F.lit(0)).alias("scored_days"),
+            F.coalesce(F.sum(spikes), F.lit(0)).alias("spike_days"),
+            F.count_if(spikes > 0).alias("spiking_accounts"),
+        )
+
+    return (
+        account_totals(lines)
+        .withColumns(baselines)
+        .groupBy("account_id")
+        .agg(*(F.count_if(condition).alias(name) for name, condition in counts.items()))
+        .agg(F.array(*(outcome(*setting) for setting in settings)).alias("outcomes"))
+        .select(F.inline("outcomes"))
+    )
+
+
+def restated_anomalies(lines: DataFrame, grace_days: int = 1, rule: SpikeRule = DEFAULT_RULE) -> DataFrame:
+    """The days that spike on the lines loaded within ``grace_days``, on all lines, or on both."""
+    on_time = F.datediff(load_day(), "usage_date") <= grace_days
+    parts = daily_totals(lines.withColumn("on_time", on_time), ["on_time"])
+    views = F.when(F.col("on_time"), F.lit(["ontime", "final"])).otherwise(F.lit(["final"]))
+    costs = parts.select(F.explode(views).alias("view"), "usage_date", F.col("total_cost").alias("cost_usd"))
+    return _compare_views(costs, "ontime", "final", rule)
+
+
+def alert_rehearsal(lines: DataFrame, surge: Surge = Surge(), rule: SpikeRule = DEFAULT_RULE) -> DataFrame:
+    """The days that spike as billed, with a rehearsed surge added, or both: would the alert notice it?"""
+    days = (
+        adjust_cost(lines, surge)
+        .groupBy("usage_date")
+        .agg(exact_sum().alias("billed"), exact_sum("adjusted_cost").alias("rehearsed"))
+    )
+    costs = days.unpivot("usage_date", ["billed", "rehearsed"], "view", "cost_usd")
+    return _compare_views(costs, "billed", "rehearsed", rule)
+
+
+def _compare_views(costs: DataFrame, before: str, after: str, rule: SpikeRule) -> DataFrame:
+    """Score two views of the same days, and tell for each spike whether the second view changes it."""
+
+    def in_view(view: str, column: str) -> Column:
+        return F.max(F.when(F.col("view") == view, F.col(column)))
+
+    spiked, spikes = in_view(before, "is_spike"), in_view(after, "is_spike")
+    verdict = F.when(spiked & spikes, "confirmed").when(spikes, "appeared").when(spiked, "vanished")
+    return (
+        score_days(daily_totals(costs, ["view"]), ["view"], rule)
+        .groupBy("usage_date")
+        .agg(
+            *(in_view(view, "total_cost").alias(f"{view}_cost") for view in (before, after)),
+            *(in_view(view, "spike_ratio").alias(f"{view}_ratio") for view in (before, after)),
+            verdict.alias("verdict"),
+        )
+        .where(F.col("verdict").isNotNull())
+    )
