@@ -1,21 +1,22 @@
-"""Reading JSON records through Spark's variant type, strictly and without failing a job.
-
-Whatever is malformed, missing or unreadable becomes null here; ``operators.raw_quality`` reports it.
-"""
+"""Reading any JSON text through Spark's variant type, strictly and without failing a job."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from costloom.functions.dates import billing_date
-
-_PLAIN_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?"
-_EXPONENT = r"[eE][+-]?[0-9]+"
+# The JSON spellings of a number without an exponent, and of a string character without an escape.
+PLAIN_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?"
+PLAIN_CHARACTER = r'[^"\\\x00-\x1f]'
 
 
 def is_blank(text: Column) -> Column:
     """Whether the text holds nothing but JSON white space."""
-    return ~text.rlike(r"[^ \t\r\n]")
+    return F.ltrim(text, F.lit(" \t\r\n")) == ""
+
+
+def _opens_with(text: Column, bracket: str) -> Column:
+    # Nearly every text starts with a bracket, and is settled without running a pattern.
+    return text.startswith(bracket) | ((F.ascii(text) <= ord(" ")) & text.rlike(rf"\A[ \t\r\n]*\{bracket}"))
 
 
 def parse_strict(text: Column) -> Column:
@@ -37,18 +38,18 @@ def parse_strict(text: Column) -> Column:
 
 def parse_object(text: Column) -> Column:
     """The variant of a text that is one well-formed JSON object; else null."""
-    return F.when(text.rlike(r"\A[ \t\r\n]*\{"), parse_strict(text))
+    return F.when(_opens_with(text, "{"), parse_strict(text))
 
 
 def array_elements(text: Column) -> Column:
     """The JSON texts of the elements, if the text is one well-formed JSON array; else null."""
     elements = parse_strict(text).try_cast("array<variant>")
-    return F.when(text.rlike(r"\A[ \t\r\n]*\["), F.transform(elements, lambda value: F.to_json(value)))
+    return F.when(_opens_with(text, "["), F.transform(elements, lambda value: F.to_json(value)))
 
 
-def entries(record: Column, path: str = "$") -> Column:
-    """The object at ``path`` as a map from key to variant; null if there is no object."""
-    return F.try_variant_get(record, path, "map<string,variant>")
+def entries(value: Column, path: str = "$") -> Column:
+    """The object at ``path`` in a variant, as a map from key to variant; null if there is no object."""
+    return F.try_variant_get(value, path, "map<string,variant>")
 
 
 def json_type(value: Column) -> Column:
@@ -64,39 +65,23 @@ def json_type(value: Column) -> Column:
     )
 
 
-def loses_spelling(value: Column, rendered: Column) -> Column:
-    """Whether a variant's text differs from its source: it sorts keys and shows 1.0 as 1."""
-    # The first character rules out nearly every string before the costlier look at the type.
-    return rendered.rlike(r"\A[-0-9\[{]") & F.schema_of_variant(value).rlike(
-        r"\A(?:OBJECT|ARRAY|DECIMAL\([0-9]+,0\))"
-    )
-
+def json_shape(text: Column) -> Column:
+    """The text with plain strings emptied and plain numbers cut to a digit, so that like records are equal.
 
-def field_text(record: Column, path: str) -> Column:
-    """The value at ``path`` as a variant renders it; null if it is missing or JSON null."""
-    return F.try_variant_get(record, path, "string")
-
-
-def text_field(record: Column, source: Column, path: str) -> Column:
-    """A string unchanged, any other value as compact JSON. ``source`` is the text of ``record``."""
-    rendered = field_text(record, path)
-    respelled = loses_spelling(F.try_variant_get(record, path, "variant"), rendered)
-    return F.when(respelled, F.get_json_object(source, path)).otherwise(rendered)
-
-
-def date_field(record: Column, path: str) -> Column:
-    """The date at ``path``; null if it is missing or not wholly a date."""
-    return billing_date(field_text(record, path))
+    Keys, types and well-formedness stay as they are: each match must begin where the last one ended, and
+    everything from the first unusual token on is kept.
+    """
+    string, number = f'("){PLAIN_CHARACTER}*(")', f"{PLAIN_NUMBER}(?=[,}}])(?<=([0-9]))"
+    return F.regexp_replace(text, rf'\G([{{}},]+ ?"{PLAIN_CHARACTER}*": ?)(?:{string}|{number})?', "$1$2$3$4")
 
 
-def amount_field(record: Column, path: str, amount_type: DecimalType) -> Column:
-    """A JSON number, or a string that spells one, rounded half away from zero; null if it does not fit."""
-    text = field_text(record, path)
+def json_amount(text: Column, amount_type: DecimalType) -> Column:
+    """The text of a JSON number, rounded half away from zero; null for other text or if it does not fit."""
     magnitude = F.abs(text.try_cast("double"))
     # An extreme exponent is settled as a double, because a decimal would expand it digit by digit.
     scientific = F.when(magnitude < 1e-30, F.lit(0).cast(amount_type)).when(
         magnitude < 1e30, text.try_cast(amount_type)
     )
-    return F.when(text.rlike(rf"\A{_PLAIN_NUMBER}\z"), text.try_cast(amount_type)).when(
-        text.rlike(rf"\A{_PLAIN_NUMBER}{_EXPONENT}\z"), scientific
+    return F.when(text.rlike(rf"\A{PLAIN_NUMBER}\z"), text.try_cast(amount_type)).when(
+        text.rlike(rf"\A{PLAIN_NUMBER}[eE][+-]?[0-9]+\z"), scientific
     )

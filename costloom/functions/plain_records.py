@@ -1,0 +1,55 @@
+"""A short cut for cost records in the layout that exports are written in.
+
+A *plain* record is compact, has its keys in the usual order with at most one other key at the end of an
+object, and holds no escapes, nulls or empty strings. One pattern both proves such a text well-formed and
+picks out its fields, several times faster than a JSON parser. Every other text needs the parser.
+"""
+
+from collections.abc import Collection, Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from costloom.functions.json_values import PLAIN_CHARACTER, PLAIN_NUMBER, parse_object, parse_strict
+from costloom.schemas import AMOUNT_COLUMNS, RECORD_KEYS, TAG_COLUMNS
+
+
+def is_well_formed(text: Column) -> Column:
+    """Whether the text is exactly one JSON value with no repeated key."""
+    return text.isNotNull() & (text.rlike(_record_pattern()) | parse_strict(text).isNotNull())
+
+
+def is_object(text: Column) -> Column:
+    """Whether the text is one well-formed JSON object."""
+    return text.isNotNull() & (text.rlike(_record_pattern()) | parse_object(text).isNotNull())
+
+
+def in_record_order(names: Collection[str]) -> list[str]:
+    """The names in the order in which a plain record holds them."""
+    return sorted(names, key=(*RECORD_KEYS, *TAG_COLUMNS).index)
+
+
+def plain_fields(text: Column, names: Collection[str]) -> Column:
+    """The texts of the named fields in record order, '' for an absent one; null if the record is not plain."""
+    groups = "\t".join(f"${number}" for number in range(1, len(names) + 1))
+    return F.split(F.nullif(F.regexp_replace(text, _record_pattern(names), groups), text), "\t")
+
+
+def _record_pattern(captured: Collection[str] = ()) -> str:
+    return rf"\A{_object_pattern(RECORD_KEYS, captured)}\z"
+
+
+def _object_pattern(keys: Sequence[str], captured: Collection[str]) -> str:
+    separator = r'(?:,(?=")|(?=\}))'
+    known = "".join(f'(?:"{key}":{_value_pattern(key, captured)}{separator})?+' for key in keys)
+    other_key = f'"(?!(?:{"|".join(keys)})"){PLAIN_CHARACTER}*"'
+    return rf'\{{{known}(?:{other_key}:(?:"{PLAIN_CHARACTER}*"|{PLAIN_NUMBER}|true|false))?\}}'
+
+
+def _value_pattern(key: str, captured: Collection[str]) -> str:
+    group = "({})" if key in captured else "{}"
+    if key == "tags":
+        return group.format(_object_pattern(TAG_COLUMNS, captured))
+    if key in AMOUNT_COLUMNS:
+        return group.format(PLAIN_NUMBER)
+    return '"' + group.format(f"{PLAIN_CHARACTER}+") + '"'

@@ -1,12 +1,12 @@
 """The likely causes of a spike, and labelling text with them by keywords."""
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costloom.functions.lookup import lookup
-from costloom.functions.tags import ascii_lower
 
 UNKNOWN = "unknown"
 
@@ -42,11 +42,6 @@ def cause_of_usage_type(usage_type: Column) -> Column:
     return lookup(usage_type, causes, UNKNOWN)
 
 
-def words(text: Column) -> Column:
-    """The runs of ASCII letters, digits and underscores in a text, in lower case."""
-    return F.regexp_extract_all(ascii_lower(text), F.lit("[a-z0-9_]+"), 0)
-
-
 def classify_by_keywords(
     rows: DataFrame, text: str, keywords: Mapping[str, Sequence[str]] = CAUSE_KEYWORDS
 ) -> DataFrame:
@@ -54,17 +49,20 @@ def classify_by_keywords(
 
     Keywords match whole words in any ASCII case. No hit gives 'unknown', and null text gives nulls.
     """
+    any_keyword = "|".join(re.escape(word) for words in keywords.values() for word in words)
+    # One pass over the text finds all keywords; the labels then count within that short list.
+    found = F.regexp_extract_all(text, F.lit(rf"(?i)(?<!\w)(?:{any_keyword})(?!\w)"), 0)
 
     def hits(label: str) -> Column:
-        wanted = [keyword.lower() for keyword in keywords[label]]
-        return F.array_size(F.filter("_words", lambda word: word.isin(wanted)))
+        wanted = [word.lower() for word in keywords[label]]
+        return F.array_size(F.filter("_found", lambda word: F.lower(word).isin(wanted)))
 
     best = F.array_max("_hits")
     first_best = F.element_at(F.lit(list(keywords)), F.array_position("_hits", best).cast("int"))
     label = F.when(best > 0, first_best).when(best == 0, UNKNOWN)
     return (
-        rows.withColumn("_words", words(F.col(text)))
+        rows.withColumn("_found", found)
         .withColumn("_hits", F.array(*map(hits, keywords)))
         .withColumns({"keyword_hits": best, "likely_cause": label})
-        .drop("_words", "_hits")
+        .drop("_found", "_hits")
     )

@@ -1,12 +1,11 @@
 """From raw JSON records to the typed fact, its dimensions and its daily rollup."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DecimalType
 
-from costloom.functions.json_values import amount_field, date_field, parse_object, text_field
 from costloom.functions.money import exact_sum
-from costloom.schemas import FACT, LINE_ITEMS, TAG_COLUMNS, TOTAL_COST, TOTAL_QUANTITY
+from costloom.operators.record_fields import with_fields
+from costloom.schemas import FACT, TAG_COLUMNS, TOTAL_COST, TOTAL_QUANTITY
 
 DIMENSIONS = {
     "account": ("account_id", "cloud_vendor"),
@@ -25,30 +24,6 @@ ROLLUP_KEYS = (
 )
 
 
-def with_record(raw: DataFrame) -> DataFrame:
-    """Add ``record``: the variant of ``raw_json``, or null if that is no well-formed JSON object."""
-    # A filter cannot be pushed through a generator, where each field in it would repeat the parse.
-    return raw.withColumn("record", F.explode(F.array(parse_object(F.col("raw_json")))))
-
-
-def record_field(name: str, whole_amounts: bool = False) -> Column:
-    """A line item column read from the result of ``with_record``; null if missing or unreadable."""
-    record, data_type = F.col("record"), LINE_ITEMS[name].dataType
-    path = f"$.tags.{name}" if name in TAG_COLUMNS else f"$.{name}"
-    if isinstance(data_type, DateType):
-        return date_field(record, path)
-    if isinstance(data_type, DecimalType):
-        read_as = DecimalType(data_type.precision - data_type.scale, 0) if whole_amounts else data_type
-        return amount_field(record, path, read_as).cast(data_type)
-    return text_field(record, F.col("raw_json"), path)
-
-
-def with_fields(raw: DataFrame, *names: str, whole_amounts: bool = False) -> DataFrame:
-    """Add the named line item columns to raw rows, parsing each record once."""
-    fields = {name: record_field(name, whole_amounts) for name in names}
-    return with_record(raw).withColumns(fields).drop("record")
-
-
 def build_fact(raw: DataFrame, whole_amounts: bool = False) -> DataFrame:
     """One typed fact row per raw row. Damaged and repeated records are kept.
 

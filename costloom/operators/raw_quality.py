@@ -4,20 +4,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costloom.functions.dates import folder_date
-from costloom.functions.json_values import entries, field_text, json_type, loses_spelling, parse_strict
+from costloom.functions.json_values import entries, json_shape, json_type, parse_object
 from costloom.functions.money import exact_sum
-from costloom.operators.curation import record_field, with_fields, with_record
+from costloom.functions.plain_records import is_well_formed
+from costloom.operators.record_fields import typed_field, with_field_texts, with_fields
 
 
 def inspect_records(raw: DataFrame, *fields: str) -> DataFrame:
-    """Raw rows with ``well_formed`` and the named fields. The text of a malformed record is left out."""
-    well_formed = F.col("record").isNotNull()
-    return raw.withColumn("record", parse_strict(F.col("raw_json"))).select(
-        "filename",
-        "file_row",
-        well_formed.alias("well_formed"),
-        F.when(well_formed, F.col("raw_json")).alias("raw_json"),
-        *(record_field(name).alias(name) for name in fields),
+    """Raw rows with ``well_formed`` and the named fields as text. A malformed record's text is left out."""
+    text = F.col("raw_json")
+    return (
+        with_field_texts(raw, *fields)
+        .withColumn("well_formed", F.col("is_object") | is_well_formed(text))
+        .select("filename", "file_row", "well_formed", F.when(F.col("well_formed"), text).alias("raw_json"), *fields)
     )
 
 
@@ -29,46 +28,61 @@ def faulty_records(raw: DataFrame) -> DataFrame:
     """
 
     def unreadable(name: str) -> Column:
-        return field_text(F.col("record"), f"$.{name}").isNotNull() & record_field(name).isNull()
+        return F.col(name).isNotNull() & typed_field(name).isNull()
 
+    undated, bad_qty, bad_cost = typed_field("usage_date").isNull(), unreadable("usage_qty"), unreadable("cost_usd")
     faults = F.array(
-        F.when(F.col("record").isNull(), "no_record").when(record_field("usage_date").isNull(), "bad_date"),
-        F.when(unreadable("usage_qty"), "bad_qty"),
-        F.when(unreadable("cost_usd"), "bad_cost"),
+        F.when(~F.col("is_object"), "no_record").when(undated, "bad_date"),
+        F.when(bad_qty, "bad_qty"),
+        F.when(bad_cost, "bad_cost"),
+    )
+    return (
+        with_field_texts(raw, "usage_date", "usage_qty", "cost_usd")
+        .where(undated | bad_qty | bad_cost)
+        .select(*raw.columns, F.array_compact(faults).alias("faults"))
     )
-    checked = with_record(raw).select(*raw.columns, F.array_compact(faults).alias("faults"))
-    return checked.where(F.size("faults") > 0)
 
 
 def schema_drift(raw: DataFrame) -> DataFrame:
-    """Every key and JSON type seen in records and their tags, with how often, since when and until when."""
+    """Every key and JSON type seen in records and their tags, with how often, since when and until when.
+
+    Records of the same shape are counted together first, so that each shape is parsed only once.
+    """
+    figures = [
+        F.sum("record_count").alias("record_count"),
+        F.min("first_ingest_ts").alias("first_ingest_ts"),
+        F.max("last_ingest_ts").alias("last_ingest_ts"),
+    ]
+    shapes = raw.groupBy(json_shape(F.col("raw_json")).alias("shape")).agg(
+        F.count("*").alias("record_count"),
+        F.min("ingest_ts").alias("first_ingest_ts"),
+        F.max("ingest_ts").alias("last_ingest_ts"),
+    )
     record = F.col("record")
     sections = F.stack(F.lit(2), F.lit("record"), entries(record), F.lit("tags"), entries(record, "$.tags"))
     return (
-        with_record(raw)
-        .select("ingest_ts", sections.alias("section", "entries"))
-        .select("ingest_ts", "section", F.explode("entries").alias("json_key", "value"))
+        shapes.withColumn("record", parse_object(F.col("shape")))
+        .select("*", sections.alias("section", "entries"))
+        .select("*", F.explode("entries").alias("json_key", "value"))
         .groupBy("section", "json_key", json_type(F.col("value")).alias("json_type"))
-        .agg(
-            F.count("*").alias("record_count"),
-            F.min("ingest_ts").alias("first_ingest_ts"),
-            F.max("ingest_ts").alias("last_ingest_ts"),
-        )
+        .agg(*figures)
     )
 
 
 def raw_tag_spend(raw: DataFrame) -> DataFrame:
-    """Spend per tag key and value straight from the JSON. A record counts in full under each tag."""
-    rendered = field_text(F.col("value"), "$")
-    as_written = F.from_json("raw_json", "tags map<string,string>")["tags"][F.col("tag_key")]
-    tag_value = F.when(loses_spelling(F.col("value"), rendered), as_written).otherwise(rendered)
+    """Spend per tag key and value straight from the JSON. A record counts in full under each tag.
+
+    Records with the same tags are summed first, so that each set of tags is taken apart only once.
+    """
+    tags = F.explode(F.from_json("tags", "map<string,string>")).alias("tag_key", "tag_value")
     return (
-        with_record(raw)
-        .withColumn("cost_usd", record_field("cost_usd"))
-        .select("raw_json", "cost_usd", F.explode(entries(F.col("record"), "$.tags")).alias("tag_key", "value"))
-        .where(~F.is_variant_null("value"))
-        .groupBy("tag_key", tag_value.alias("tag_value"))
-        .agg(F.count("*").alias("record_count"), exact_sum().alias("total_cost"))
+        with_field_texts(raw, "cost_usd", "tags")
+        .groupBy("tags")
+        .agg(F.count("*").alias("records"), exact_sum(typed_field("cost_usd")).alias("cost_usd"))
+        .select("records", "cost_usd", tags)
+        .where(F.col("tag_value").isNotNull())
+        .groupBy("tag_key", "tag_value")
+        .agg(F.sum("records").alias("record_count"), exact_sum().alias("total_cost"))
     )
 
 

@@ -8,24 +8,20 @@ other document, even a malformed one, is one record.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costloom.functions.json_values import array_elements, is_blank, parse_strict
-from costloom.schemas import LINE_ITEMS, TAG_COLUMNS
-
-
-def _record_fields() -> list[Column]:
-    scalars = [F.col(name) for name in LINE_ITEMS.names if name not in TAG_COLUMNS]
-    return [*scalars, F.struct(*TAG_COLUMNS).alias("tags")]
+from costloom.functions.json_values import array_elements, is_blank
+from costloom.functions.plain_records import is_well_formed
+from costloom.schemas import RECORD_KEYS, TAG_COLUMNS
 
 
 def nest_tags(lines: DataFrame) -> DataFrame:
     """Line items in the shape of an export record, with team, env and app under ``tags``."""
-    return lines.select(*_record_fields())
+    return lines.withColumn("tags", F.struct(*TAG_COLUMNS)).select(*RECORD_KEYS)
 
 
 def to_cost_records(lines: DataFrame) -> DataFrame:
     """Each line item's ``usage_date`` and its export record as compact JSON, without null fields."""
-    record = F.to_json(F.struct(*_record_fields()), {"ignoreNullFields": "true"})
-    return lines.select("usage_date", record.alias("cost_record"))
+    record = F.to_json(F.struct(*RECORD_KEYS), {"ignoreNullFields": "true"})
+    return nest_tags(lines).select("usage_date", record.alias("cost_record"))
 
 
 def document_records(document: Column) -> Column:
@@ -49,7 +45,7 @@ def malformed_files(files: DataFrame) -> DataFrame:
     """The files that hold malformed JSON, with how many such records and the position of the first."""
     return (
         split_files(files)
-        .where(parse_strict(F.col("raw_json")).isNull())
+        .where(~is_well_formed(F.col("raw_json")))
         .groupBy("filename")
         .agg(F.count("*").alias("malformed_records"), F.min("file_row").alias("first_bad_row"))
     )

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from costloom.functions.dates import load_day
 from costloom.functions.money import exact_sum
 from costloom.operators import curation, markers
+from costloom.operators.record_fields import with_fields
 from costloom.operators.relational import stack_named
 from costloom.plans import curate, job_state
 from costloom.plans.star_schema import publish_star_schema
-from costloom.sources.tables import read_table
+from costloom.sources.tables import read_for_parsing, read_table
 from costloom.sources.warehouse import Warehouse
 
 FIRST_RUN_LOAD_DAY = date(2026, 2, 12)
@@ -44,12 +45,12 @@ def transform_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed fact row for each raw JSON record."""
-    return curation.build_fact(read_table(spark, data_dir, "cost_raw"))
+    return curation.build_fact(read_for_parsing(spark, data_dir, "cost_raw"))
 
 
 def whole_dollar_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact with whole quantities and dollars, to reconcile with a warehouse that stores them so."""
-    return curation.build_fact(read_table(spark, data_dir, "cost_raw"), whole_amounts=True)
+    return curation.build_fact(read_for_parsing(spark, data_dir, "cost_raw"), whole_amounts=True)
 
 
 def fact_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,12 +65,12 @@ def fact_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and validate the fact and its dimensions, and return one row that profiles them."""
-    return curate.rebuild_model(read_table(spark, data_dir, "cost_raw"), Warehouse.in_scratch(spark))
+    return curate.rebuild_model(read_for_parsing(spark, data_dir, "cost_raw"), Warehouse.in_scratch(spark))
 
 
 def incremental_curate(spark: SparkSession, data_dir: str, first_run: date = FIRST_RUN_LOAD_DAY) -> DataFrame:
     """Curate the loads up to a day and then the later ones, and show how that restates each usage day."""
-    raw, warehouse = read_table(spark, data_dir, "cost_raw"), Warehouse.in_scratch(spark)
+    raw, warehouse = read_for_parsing(spark, data_dir, "cost_raw"), Warehouse.in_scratch(spark)
     curate.curate_increment(raw, warehouse, first_run)
     before = warehouse.fact.read()
     curate.curate_increment(raw, warehouse, raw.agg(F.max(load_day())).first()[0] or first_run)
@@ -109,7 +110,8 @@ def merge_account_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account dimension of the billed lines, after the pairs new in the raw records are merged in."""
     warehouse = Warehouse.in_scratch(spark)
     curate.merge_dimension(read_table(spark, data_dir, "cost_lines"), warehouse, "account")
-    return curate.merge_dimension(build_fact(spark, data_dir), warehouse, "account")
+    records = with_fields(read_for_parsing(spark, data_dir, "cost_raw"), *curation.DIMENSIONS["account"])
+    return curate.merge_dimension(records, warehouse, "account")
 
 
 def daily_cost_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

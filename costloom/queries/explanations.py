@@ -9,7 +9,7 @@ from costloom.operators.causes import classify_by_keywords
 from costloom.plans import explain
 from costloom.queries.anomalies import top_anomaly
 from costloom.sources.scratch import materialize
-from costloom.sources.tables import read_table
+from costloom.sources.tables import read_for_parsing, read_table
 from costloom.sources.warehouse import Warehouse
 
 OFFLINE_MODEL = LanguageModel(offline_model)
@@ -63,7 +63,7 @@ def summarize_team_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each note labelled with a likely cause by keywords, without a model."""
-    labelled = classify_by_keywords(read_table(spark, data_dir, "cause_notes"), "note_text")
+    labelled = classify_by_keywords(read_for_parsing(spark, data_dir, "cause_notes"), "note_text")
     return labelled.select("note_id", "keyword_hits", "likely_cause")
 
 

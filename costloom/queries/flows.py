@@ -7,7 +7,7 @@ from costloom.plans.end_to_end import run_all, score_exports
 from costloom.queries.spend import DRILLDOWN_DAY
 from costloom.sources.scratch import scratch_folder
 from costloom.sources.stage import Stage
-from costloom.sources.tables import read_table
+from costloom.sources.tables import read_for_parsing, read_table
 from costloom.sources.warehouse import Warehouse
 
 
@@ -24,5 +24,5 @@ def end_to_end_run(spark: SparkSession, data_dir: str, root: str | None = None)
 def exports_to_daily_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage, load and curate the billing exports, and return every day with its spike score."""
     stage = Stage.in_scratch(spark)
-    stage.put(read_table(spark, data_dir, "export_files"))
+    stage.put(read_for_parsing(spark, data_dir, "export_files"))
     return score_exports(stage, Warehouse.in_scratch(spark))

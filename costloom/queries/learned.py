@@ -9,7 +9,7 @@ from costloom.models.cause_classifier import train_and_label
 from costloom.models.forecast import forecast_spend
 from costloom.models.peer_groups import peer_groups
 from costloom.models.team_inference import infer_teams
-from costloom.sources.tables import read_table
+from costloom.sources.tables import read_for_parsing, read_table
 from costloom.sources.warehouse import Warehouse
 
 TRAINING_CUTOFF = date(2026, 2, 1)
@@ -18,7 +18,7 @@ FIRST_FORECAST_DAY = date(2026, 2, 13)
 
 def learned_cause_classifier(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """Train on the hand-labelled notes before ``cutoff``, and label all other notes with the saved model."""
-    notes = read_table(spark, data_dir, "cause_notes")
+    notes = read_for_parsing(spark, data_dir, "cause_notes")
     return train_and_label(notes, Warehouse.in_scratch(spark), cutoff).select("note_id", "likely_cause")
 
 

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from costloom.functions.dates import loaded_after
 from costloom.operators import load_audit, raw_quality
-from costloom.operators.curation import with_fields
+from costloom.operators.record_fields import with_fields
 from costloom.plans.curate import quarantine_faults
 from costloom.plans.current_records import CurrentRecords
 from costloom.plans.ingest import load_files, load_whole_files
 from costloom.sources.stage import Stage
-from costloom.sources.tables import read_table
+from costloom.sources.tables import read_for_parsing, read_table
 from costloom.sources.warehouse import Warehouse
 from costloom.streaming.file_load import refresh
 
@@ -22,7 +22,7 @@ LAST_MERGED_LOAD_DAY = date(2026, 2, 12)
 def ingest_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the export files, stream them into an empty raw table, and return its records."""
     stage, warehouse = Stage.in_scratch(spark), Warehouse.in_scratch(spark)
-    stage.put(read_table(spark, data_dir, "export_files"))
+    stage.put(read_for_parsing(spark, data_dir, "export_files"))
     refresh(stage, warehouse)
     return raw_quality.inspect_records(warehouse.raw.read(), "resource_id")
 
@@ -44,7 +44,7 @@ def ingest_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_whole_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all or nothing per file, and return each file's faults, verdict and loaded rows."""
-    files, warehouse = read_table(spark, data_dir, "export_files"), Warehouse.in_scratch(spark)
+    files, warehouse = read_for_parsing(spark, data_dir, "export_files"), Warehouse.in_scratch(spark)
     rejected = load_whole_files(files, warehouse)
     loaded = warehouse.raw.read().groupBy("filename").agg(F.count("*").alias("loaded_rows"))
     return (
@@ -109,20 +109,20 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the raw rows that cannot be curated faithfully, and return one row per fault."""
-    quarantined = quarantine_faults(read_table(spark, data_dir, "cost_raw"), Warehouse.in_scratch(spark))
+    quarantined = quarantine_faults(read_for_parsing(spark, data_dir, "cost_raw"), Warehouse.in_scratch(spark))
     return quarantined.select("ingest_ts", "filename", "file_row", F.explode("faults").alias("fault"))
 
 
 def raw_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and value types in raw records, to see what vendors send that the fact ignores."""
-    return raw_quality.schema_drift(read_table(spark, data_dir, "cost_raw"))
+    return raw_quality.schema_drift(read_for_parsing(spark, data_dir, "cost_raw"))
 
 
 def raw_tag_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend by every tag in the raw JSON, including the tags that the fact does not carry."""
-    return raw_quality.raw_tag_spend(read_table(spark, data_dir, "cost_raw"))
+    return raw_quality.raw_tag_spend(read_for_parsing(spark, data_dir, "cost_raw"))
 
 
 def misfiled_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records whose usage date differs from their day folder, per folder and date."""
-    return raw_quality.misfiled_records(read_table(spark, data_dir, "cost_raw"))
+    return raw_quality.misfiled_records(read_for_parsing(spark, data_dir, "cost_raw"))

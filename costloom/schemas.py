@@ -21,6 +21,7 @@ TOTAL_COST = DecimalType(28, 6)
 REPORTED = DecimalType(24, 2)
 
 TAG_COLUMNS = ("team", "env", "app")
+AMOUNT_COLUMNS = ("usage_qty", "cost_usd")
 
 
 def _schema(**columns: DataType) -> StructType:
@@ -51,6 +52,9 @@ USAGE_LINES = _derive(LINE_ITEMS, without="cost_usd")
 COST_LINES = _derive(LINE_ITEMS, filename=TEXT, ingest_ts=TimestampNTZType())
 FACT = _derive(LINE_ITEMS, without="resource_id", filename=TEXT)
 
+# The top-level keys of a JSON cost record, in the order in which they are exported.
+RECORD_KEYS = (*(name for name in LINE_ITEMS.names if name not in TAG_COLUMNS), "tags")
+
 EXPORT_FILES = _schema(filename=TEXT, modified_ts=TimestampNTZType(), multiline=BooleanType(), body=TEXT)
 RAW = _schema(ingest_ts=TimestampNTZType(), filename=TEXT, file_row=LongType(), raw_json=TEXT)
 STATE = _schema(state_key=TEXT, state_value=TEXT)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costloom.functions.dates import load_day
-from costloom.functions.json_values import parse_object
 from costloom.functions.money import to_cents
+from costloom.functions.plain_records import is_object
 from costloom.operators.spikes import DEFAULT_RULE, SpikeRule, score_days
 from costloom.schemas import TAG_COLUMNS
 from costloom.sources.warehouse import Warehouse
@@ -98,7 +98,7 @@ class LoadMonitor(LiveTable):
             "filename",
             F.lit(1).alias("raw_rows"),
             F.coalesce(F.octet_length("raw_json"), F.lit(0)).alias("json_bytes"),
-            parse_object(F.col("raw_json")).isNull().cast("int").alias("damaged_rows"),
+            (~is_object(F.col("raw_json"))).cast("int").alias("damaged_rows"),
         )
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
