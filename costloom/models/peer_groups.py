@@ -1,5 +1,7 @@
 """Peer groups of accounts with a like mix of usage types, by k-means."""
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -11,8 +13,8 @@ from costloom.sources.scratch import materialize
 
 KINDS = (*LIST_RATES, "other")
 
-# For fitting, shares are snapped to twentieths. That leaves a bounded number of distinct points.
-GRID_STEPS = 20
+# For fitting, profiles are snapped to a grid whose step is at most this part of their overall spread.
+GRID_FINENESS = 1 / 8
 FIT_PARTITIONS = 8
 
 
@@ -43,11 +45,14 @@ def peer_groups(lines: DataFrame, groups: int = 5, seed: int = 1) -> DataFrame:
 
 
 def _assign(profiles: DataFrame, groups: int, seed: int) -> DataFrame:
-    if profiles.isEmpty():
+    variance = sum(F.var_pop(F.col("profile")[index]) for index in range(len(KINDS)))
+    spread = profiles.agg(F.sqrt(variance)).first()[0]
+    if spread is None or spread < 1e-12:
         return profiles.withColumn("cluster_no", F.lit(0))
-    # Every account counts through the weight of its grid point, yet an iteration's cost stops growing
-    # with the accounts. A fixed layout makes the seeded start the same on every run.
-    snapped = F.transform("profile", lambda share: F.round(share * GRID_STEPS) / GRID_STEPS)
+    # Every account counts through the weight of its grid point, yet an iteration's cost hardly grows
+    # with the accounts. A power of two and a fixed layout make the seeded fit the same on every run.
+    step = 2.0 ** math.floor(math.log2(spread * GRID_FINENESS))
+    snapped = F.transform("profile", lambda share: F.rint(share / step) * step)
     points = (
         profiles.groupBy(snapped.alias("point"))
         .agg(F.count("*").alias("accounts"))

@@ -1,7 +1,8 @@
 """The likely causes of a spike, and labelling text with them by keywords."""
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +43,10 @@ def cause_of_usage_type(usage_type: Column) -> Column:
     return lookup(usage_type, causes, UNKNOWN)
 
 
+def _any_word(words: Iterable[str]) -> str:
+    return rf"(?i)(?<!\w)(?:{'|'.join(map(re.escape, words))})(?!\w)"
+
+
 def classify_by_keywords(
     rows: DataFrame, text: str, keywords: Mapping[str, Sequence[str]] = CAUSE_KEYWORDS
 ) -> DataFrame:
@@ -49,13 +54,11 @@ def classify_by_keywords(
 
     Keywords match whole words in any ASCII case. No hit gives 'unknown', and null text gives nulls.
     """
-    any_keyword = "|".join(re.escape(word) for words in keywords.values() for word in words)
     # One pass over the text finds all keywords; the labels then count within that short list.
-    found = F.regexp_extract_all(text, F.lit(rf"(?i)(?<!\w)(?:{any_keyword})(?!\w)"), 0)
+    found = F.regexp_extract_all(text, F.lit(_any_word(chain(*keywords.values()))), 0)
 
     def hits(label: str) -> Column:
-        wanted = [word.lower() for word in keywords[label]]
-        return F.array_size(F.filter("_found", lambda word: F.lower(word).isin(wanted)))
+        return F.array_size(F.filter("_found", lambda word: word.rlike(_any_word(keywords[label]))))
 
     best = F.array_max("_hits")
     first_best = F.element_at(F.lit(list(keywords)), F.array_position("_hits", best).cast("int"))
