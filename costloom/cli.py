@@ -15,9 +15,9 @@ from costloom.plans.reporting import refresh_reports
 from costloom.queries import anomalies, curated, explanations, flows, learned, loading, pricing, spend, streams
 from costloom.schemas import USAGE_LINES
 from costloom.session import cluster_session, local_session
-from costloom.sources.stage import Stage
+from costloom.sources.stage import Layout, Stage
 from costloom.sources.warehouse import Warehouse
-from costloom.streaming.file_load import refresh, start_load
+from costloom.streaming.file_load import loading_continuously, refresh
 
 _QUERY_MODULES = (pricing, loading, curated, spend, anomalies, explanations, flows, streams, learned)
 
@@ -56,9 +56,10 @@ def _run(options: argparse.Namespace) -> None:
 
 def _load(options: argparse.Namespace) -> None:
     spark = _session(options)
-    stage, warehouse = Stage(spark, options.stage, options.multiline), Warehouse(spark, options.warehouse)
+    stage, warehouse = Stage(spark, options.stage, options.layout), Warehouse(spark, options.warehouse)
     if options.every:
-        start_load(stage, warehouse, options.curate, options.every).awaitTermination()
+        with loading_continuously(stage, warehouse, options.curate, options.every) as query:
+            query.awaitTermination()
     else:
         print(f"raw rows: {refresh(stage, warehouse, options.curate)}")
 
@@ -102,7 +103,7 @@ def _parser() -> argparse.ArgumentParser:
 
     load = command("load", _load, "load new JSON files into the raw table")
     load.add_argument("--stage", required=True, help="the folder in which the files land")
-    load.add_argument("--multiline", action="store_true", help="each file is one JSON document")
+    load.add_argument("--layout", type=Layout, choices=Layout, default=Layout.LINES, help="of the JSON files")
     load.add_argument("--curate", action="store_true", help="keep the fact current as well")
     load.add_argument("--every", metavar="INTERVAL", help="keep running, for example every '1 minute'")
 

@@ -37,9 +37,10 @@ def loaded_after(day: date) -> Column:
     return F.col("ingest_ts") > F.lit(f"{day.isoformat()} 23:59:59.999999").cast("timestamp_ntz")
 
 
-def utc_now() -> Column:
-    """The current time in UTC without a zone, whatever the session's time zone is."""
-    return F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
+def in_utc(instant: Column) -> Column:
+    """An instant as UTC time without a zone, whatever the session's time zone is."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return epoch + F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")
 
 
 def day_number(day: Column | str = "usage_date") -> Column:

@@ -7,6 +7,7 @@ from costloom.functions.dates import folder_date, load_day
 from costloom.functions.json_values import is_blank
 from costloom.functions.money import exact_sum
 from costloom.operators.records import file_records
+from costloom.sources.scratch import materialize
 
 # The copies of one file are spread over this many groups.
 COPY_SALTS = 256
@@ -75,8 +76,8 @@ def duplicate_exports(files: DataFrame) -> DataFrame:
         F.pmod(F.xxhash64("filename"), F.lit(COPY_SALTS)).alias("salt"),
         F.struct("modified_ts", "filename").alias("file"),
     )
-    # Both sides of the join below read this one shuffle, so the bodies are hashed once.
-    fingerprints = fingerprints.repartition(*content, "salt")
+    # Both sides of the join below need these, and the bodies should be hashed only once.
+    fingerprints = materialize(fingerprints, "file-digests")
     originals = (
         fingerprints.groupBy(*content, "salt")
         .agg(F.min("file").alias("earliest"))

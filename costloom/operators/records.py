@@ -5,7 +5,7 @@ otherwise every non-blank line is one. A well-formed array holds one record per
 other document, even a malformed one, is one record.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costloom.functions.json_values import array_elements, is_blank
@@ -41,6 +41,24 @@ def split_files(files: DataFrame) -> DataFrame:
     return records.select("filename", (F.col("position") + 1).cast("bigint").alias("file_row"), "raw_json")
 
 
+def split_lines(lines: DataFrame) -> DataFrame:
+    """The rows of ``split_files``, from files that many tasks have read as ``filename, block_start, line``.
+
+    Records are numbered within their block and shifted by the sizes of the blocks before it, so no task
+    holds more than a block of any file. The lines must come straight from the reader, in its order.
+    """
+    block = ["filename", "block_start"]
+    records = (
+        lines.where(~is_blank(F.col("line")))
+        .select(*block, F.explode(document_records(F.col("line"))).alias("raw_json"))
+        .withColumn("read_order", F.monotonically_increasing_id())
+    )
+    so_far = F.sum("count").over(Window.partitionBy("filename").orderBy("block_start"))
+    offsets = records.groupBy(*block).count().select(*block, (so_far - F.col("count")).alias("offset"))
+    position = F.row_number().over(Window.partitionBy(*block).orderBy("read_order"))
+    return records.join(offsets, block).select("filename", (F.col("offset") + position).alias("file_row"), "raw_json")
+
+
 def malformed_files(files: DataFrame) -> DataFrame:
     """The files that hold malformed JSON, with how many such records and the position of the first."""
     return (

@@ -57,7 +57,7 @@ def score_exports(stage: Stage, warehouse: Warehouse) -> DataFrame:
 
     Malformed and unreadable records are reported in quarantine.
     """
-    load_files(stage.read(), warehouse)
+    load_files(stage.read(), warehouse, stage.layout)
     run_together(
         warehouse.spark,
         {

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from costloom.functions.dates import utc_now
-from costloom.operators.records import malformed_files, split_files
+from costloom.functions.dates import in_utc
+from costloom.operators.records import malformed_files, split_files, split_lines
 from costloom.schemas import EXPORT_FILES, RAW
+from costloom.session import tuned_for_small_files
 from costloom.sources.scratch import materialize
+from costloom.sources.stage import Layout
 from costloom.sources.warehouse import Warehouse
 
 LOADED_FILES = "raw/loaded_files"
@@ -22,7 +24,7 @@ BROADCAST_NAME_BYTES = 16 * 1024**2
 
 
 def unloaded_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The files whose names are not in the raw table.
+    """The rows whose ``filename`` is not in the raw table.
 
     The names come from a table of their own that follows the raw table, so a load does not have to
     scan every record ever loaded.
@@ -31,16 +33,23 @@ def unloaded_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     history.follow(warehouse.raw, lambda records: records.select("filename").distinct())
     if not history.exists():
         return files
-    loaded, offered = history.read(), files.select("filename")
+    loaded, offered = history.read(), files.select("filename").distinct()
     if (offered.agg(F.sum(F.octet_length("filename"))).first()[0] or 0) <= BROADCAST_NAME_BYTES:
         # The matches are a subset of the offered names. Neither history nor bodies are shuffled.
         loaded = F.broadcast(loaded.join(F.broadcast(offered), "filename", "semi"))
     return files.join(loaded, "filename", "anti")
 
 
-def load_files(files: DataFrame, warehouse: Warehouse) -> None:
-    """Append the records of all new files, malformed ones included, with lineage and load time."""
-    _append_records(unloaded_files(files, warehouse), warehouse)
+def load_files(files: DataFrame, warehouse: Warehouse, layout: Layout = Layout.LINES) -> None:
+    """Append the records of all new files, malformed ones included, with lineage and load time.
+
+    ``files`` are rows of whole files, or whatever a stage of the given layout has read.
+    """
+    with tuned_for_small_files(files.sparkSession):
+        if layout is Layout.LARGE_LINES:
+            _append(unloaded_files(split_lines(files), warehouse), warehouse)
+        else:
+            _append(split_files(unloaded_files(files, warehouse)), warehouse)
 
 
 def load_whole_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -56,9 +65,9 @@ def load_whole_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     quarantine = warehouse.table(REJECTED_FILES, set_aside.schema)
     quarantine.append(set_aside.join(quarantine.read(), ["filename", "modified_ts"], "anti"))
 
-    _append_records(new_files.join(rejected, "filename", "anti"), warehouse)
+    _append(split_files(new_files.join(rejected, "filename", "anti")), warehouse)
     return rejected
 
 
-def _append_records(files: DataFrame, warehouse: Warehouse) -> None:
-    warehouse.raw.append(split_files(files).withColumn("ingest_ts", utc_now()).select(*RAW.names))
+def _append(records: DataFrame, warehouse: Warehouse) -> None:
+    warehouse.raw.append(records.withColumn("ingest_ts", in_utc(F.current_timestamp())).select(*RAW.names))

@@ -10,11 +10,22 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# Billing data comes as very many small files and day folders, which Spark's defaults do not expect.
+SMALL_FILE_SETTINGS = {
+    # Pack up to 2,000 files into a task instead of 32, so that small inputs do not make small outputs.
+    "spark.sql.files.openCostInBytes": "64k",
+    # Write the day folders of even a small table side by side.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+}
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Recording the Python call site of every column takes longer than some queries do.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -30,8 +41,6 @@ def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
         "spark.driver.memory": memory,
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",
-        # Small tables still have a hundred day folders, and those are best written side by side.
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
         # A local disk is listed faster than a listing job starts.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
     }
@@ -39,20 +48,21 @@ def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
 
 
 @contextmanager
-def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
-    """Inside the block, look files up with one task per core, unless the session's owner chose otherwise.
+def tuned_for_small_files(spark: SparkSession) -> Iterator[None]:
+    """Apply the small-file settings inside the block, except those that the session's owner has chosen.
 
-    By default a file stream starts one task for every file of a batch, only to learn its size.
+    They affect only speed and file sizes, never a result.
     """
-    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, spark.sparkContext.defaultParallelism)
+    # By default a listing starts one task for every file or folder, only to learn its size.
+    wanted = SMALL_FILE_SETTINGS | {LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
+    applied = [key for key in wanted if spark.conf.get(key, None) is None]
+    for key in applied:
+        spark.conf.set(key, wanted[key])
     try:
         yield
     finally:
-        spark.conf.unset(key)
+        for key in applied:
+            spark.conf.unset(key)
 
 
 def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:

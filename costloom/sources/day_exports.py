@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costloom.functions.dates import folder_date
+from costloom.session import tuned_for_small_files
 from costloom.sources.stage import Stage
 
 EXPORT_FOLDER = "exports"
@@ -20,23 +21,26 @@ def write_export(records: DataFrame, stage: Stage, keep_other_days: bool = False
     the days that it holds.
     """
     folder = F.coalesce(F.col("usage_date").cast("string"), F.lit(UNDATED_FOLDER))
-    (
+    writer = (
         records.withColumn("dt", folder)
         .hint("rebalance", "dt")
         .write.partitionBy("dt")
+        .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if keep_other_days else "static")
         .option("maxRecordsPerFile", RECORDS_PER_FILE)
-        .json(f"{stage.path}/{EXPORT_FOLDER}", mode="overwrite", compression="none", ignoreNullFields=True)
     )
+    with tuned_for_small_files(stage.spark):
+        writer.json(f"{stage.path}/{EXPORT_FOLDER}", compression="none", ignoreNullFields=True)
 
 
 def read_export(stage: Stage, fields: str) -> DataFrame:
     """Read the given fields (in DDL form) of all exported records, with each one's ``folder_date``."""
-    records = stage.spark.read.json(f"{stage.path}/{EXPORT_FOLDER}", f"{fields}, dt string", mode="FAILFAST")
+    with tuned_for_small_files(stage.spark):
+        records = stage.spark.read.json(f"{stage.path}/{EXPORT_FOLDER}", f"{fields}, dt string", mode="FAILFAST")
     return records.withColumn("folder_date", F.col("dt").try_cast("date")).drop("dt")
 
 
 def list_export(stage: Stage) -> DataFrame:
     """One row per exported file, from the folder's listing alone."""
-    exported = stage.read().where(F.col("filename").startswith(f"{EXPORT_FOLDER}/"))
+    exported = stage.listing().where(F.col("filename").startswith(f"{EXPORT_FOLDER}/"))
     return exported.select("filename", folder_date().alias("folder_date"), "size_bytes", "modified_ts")

@@ -1,31 +1,44 @@
 """The staging folder, where JSON billing files wait to be loaded."""
 
+import re
+from enum import StrEnum
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from costloom.functions.dates import in_utc
+from costloom.session import tuned_for_small_files
 from costloom.sources import filesystem
 from costloom.sources.scratch import scratch_folder
 from costloom.sources.stage_writer import DOCUMENT_SUFFIX, LINES_SUFFIX, NAME_BREAK, write_files
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_SCHEME_AND_HOST = r"\A[^/]*:(?://[^/]*)?"
 
 # By default a file stream ignores files that are a week older than the newest one it has seen.
 ANY_FILE_AGE = "36500d"
 
 
-class Stage:
-    """A folder of JSON files, read as rows of ``filename, modified_ts, multiline, body, size_bytes``.
+class Layout(StrEnum):
+    """How the files that other systems drop in a stage hold their JSON."""
+
+    LINES = "lines"
+    """One document per line, in plain files that are small enough for one task each."""
+    DOCUMENT = "document"
+    """The whole file is one document."""
+    LARGE_LINES = "large-lines"
+    """One document per line, in files of any size or compressed. Numbering their records takes a shuffle."""
+
 
-    ``filename`` is relative to the folder. ``multiline`` says whether a file that some other system
-    drops here is one JSON document or one per line; files added with ``put`` remember their own layout.
-    """
+class Stage:
+    """A folder of JSON files, whose ``filename`` is their path relative to it."""
 
-    def __init__(self, spark: SparkSession, path: str, multiline: bool = False):
+    def __init__(self, spark: SparkSession, path: str, layout: Layout = Layout.LINES):
         self.spark = spark
         self.path = filesystem.qualified(spark, path)
-        self.multiline = multiline
+        self.layout = layout
         filesystem.make_folder(spark, self.path)
 
     @classmethod
@@ -34,38 +47,57 @@ class Stage:
         return cls(spark, scratch_folder(spark, "stage"))
 
     def put(self, files: DataFrame) -> int:
-        """Store rows of ``filename, multiline, body`` as files, and return their number."""
+        """Store rows of ``filename, multiline, body`` as files that remember their layout; return how many."""
+        if self.layout is Layout.LARGE_LINES:
+            raise ValueError("a stage of large files is read line by line, and cannot hold multiline files")
         written = files.select("filename", "multiline", "body").mapInArrow(
             partial(write_files, self.path), "files bigint"
         )
         return written.agg(F.sum("files")).first()[0] or 0
 
+    def listing(self) -> DataFrame:
+        """``filename, size_bytes, modified_ts`` of the files that are here now. None of them is opened."""
+        with tuned_for_small_files(self.spark):
+            return self._files(self.spark.read).select("filename", "size_bytes", "modified_ts")
+
     def read(self) -> DataFrame:
-        """The files that are here now. A body is read only if the query uses it."""
-        return self._as_files(self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True))
+        """What is here now: rows of ``filename, modified_ts, multiline, body, size_bytes``.
+
+        A stage of large files gives rows of ``filename, block_start, line`` instead, in file order.
+        """
+        with tuned_for_small_files(self.spark):
+            return self._content(self.spark.read)
 
     def read_stream(self, files_per_batch: int) -> DataFrame:
-        """The files as they arrive, each path once."""
-        source = self.spark.readStream.load(
-            self.path,
-            "binaryFile",
-            _BINARY_FILE_SCHEMA,
-            recursiveFileLookup=True,
-            maxFilesPerTrigger=files_per_batch,
-            maxFileAge=ANY_FILE_AGE,
-        )
-        return self._as_files(source)
+        """The same rows as ``read``, as the files arrive, each path once."""
+        return self._content(self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE))
+
+    def _content(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        return self._lines(reader) if self.layout is Layout.LARGE_LINES else self._files(reader)
 
-    def _as_files(self, source: DataFrame) -> DataFrame:
-        name = F.substr("path", F.lit(len(self.path.rstrip("/")) + 2))
+    def _files(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        name = self._relative(F.col("path"))
         is_document = name.endswith(DOCUMENT_SUFFIX)
         was_put = is_document | name.endswith(LINES_SUFFIX)
         decoded = F.try_url_decode(F.substring_index(F.replace(name, F.lit(NAME_BREAK)), "@", 1))
-        modified = F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz"))
-        return source.select(
+        return reader.load(self.path, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True).select(
             F.coalesce(F.when(was_put, decoded), name).alias("filename"),
-            modified.alias("modified_ts"),
-            F.when(was_put, is_document).otherwise(self.multiline).alias("multiline"),
+            in_utc(F.col("modificationTime")).alias("modified_ts"),
+            F.when(was_put, is_document).otherwise(self.layout is Layout.DOCUMENT).alias("multiline"),
             F.col("content").cast("string").alias("body"),
             F.col("length").alias("size_bytes"),
         )
+
+    def _lines(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        # This path is a URI, in which a plus sign is not a space.
+        path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+        return reader.text(self.path, lineSep="\n", recursiveFileLookup=True).select(
+            self._relative(path).alias("filename"),
+            F.col("_metadata.file_block_start").alias("block_start"),
+            F.col("value").alias("line"),
+        )
+
+    def _relative(self, path: Column) -> Column:
+        # Readers spell the scheme as 'file:' or 'file://', so it is taken off before the folder is.
+        folder = re.sub(_SCHEME_AND_HOST, "", self.path).rstrip("/")
+        return F.substr(F.regexp_replace(path, _SCHEME_AND_HOST, ""), F.lit(len(folder) + 2))

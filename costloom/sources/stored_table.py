@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from costloom.session import tuned_for_small_files
 from costloom.sources import filesystem
 
 _REPLACE, _APPEND, _REPLACE_DAYS = "replace", "append", "days"
@@ -116,11 +117,12 @@ class StoredTable:
         number = max((commit.number for commit in self._commits()), default=0) + 1
         commit = _Commit(number, kind, progress or Progress("none", 0), uuid.uuid4().hex[:8])
         if self.day_column is None:
-            writer = rows.write
+            rows.write.parquet(self._folder(commit))
         else:
             # Rebalancing gives each day few files, and still splits a very large day over many tasks.
-            writer = rows.hint("rebalance", self.day_column).write.partitionBy(self.day_column)
-        writer.parquet(self._folder(commit))
+            by_day = rows.hint("rebalance", self.day_column)
+            with tuned_for_small_files(rows.sparkSession):
+                by_day.write.partitionBy(self.day_column).parquet(self._folder(commit))
         filesystem.write_marker(self.spark, f"{self.path}/_commits/{commit.name}")
         self.schema = self.schema or rows.schema
 
@@ -134,7 +136,8 @@ class StoredTable:
         if not folders:
             columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
             return self.spark.range(0).select(*columns)
-        return reader.schema(self.schema).parquet(*folders).select(*self.schema.names)
+        with tuned_for_small_files(self.spark):
+            return reader.schema(self.schema).parquet(*folders).select(*self.schema.names)
 
     def _live_folders(self, commits: list[_Commit]) -> Iterator[str]:
         replaced_days: set[str] = set()

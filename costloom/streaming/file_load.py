@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from costloom.operators.curation import build_fact
 from costloom.plans.ingest import load_files
-from costloom.session import few_listing_tasks
+from costloom.session import tuned_for_small_files
 from costloom.sources.stage import Stage
 from costloom.sources.warehouse import Warehouse
 from costloom.streaming.runner import start_stream
@@ -34,7 +34,12 @@ def start_load(
     """
 
     def load_batch(files: DataFrame, _batch_id: int) -> None:
-        load_files(files, warehouse)
+        # Looking the names up in the history would otherwise read every body again.
+        files.persist()
+        try:
+            load_files(files, warehouse, stage.layout)
+        finally:
+            files.unpersist()
         if curate:
             warehouse.fact.follow(warehouse.raw, build_fact)
 
@@ -45,7 +50,7 @@ def start_load(
 
 def refresh(stage: Stage, warehouse: Warehouse, curate: bool = False, files_per_batch: int = FILES_PER_BATCH) -> int:
     """Load the whole backlog, wait until that is done, and return the raw table's row count."""
-    with few_listing_tasks(warehouse.spark):
+    with tuned_for_small_files(warehouse.spark):
         start_load(stage, warehouse, curate, files_per_batch=files_per_batch).awaitTermination()
     raw_rows = warehouse.raw.read().count()
     log.info("%s holds %d rows", warehouse.raw.path, raw_rows)
@@ -57,7 +62,7 @@ def loading_continuously(
     stage: Stage, warehouse: Warehouse, curate: bool = False, interval: str = "100 milliseconds"
 ) -> Iterator[StreamingQuery]:
     """Load files as they land while the block runs. All that have landed by its end are loaded."""
-    with few_listing_tasks(warehouse.spark):
+    with tuned_for_small_files(warehouse.spark):
         query = start_load(stage, warehouse, curate, interval)
         try:
             yield query

@@ -1,5 +1,6 @@
 """Loading files. The corrupted file bodies here are made up for the tests."""
 
+import gzip
 import os
 from pathlib import Path
 
@@ -7,10 +8,11 @@ import pytest
 
 from costloom.plans import ingest
 from costloom.queries.loading import ingest_raw
-from costloom.sources.stage import Stage
+from costloom.sources.stage import Layout, Stage
 from costloom.sources.tables import read_table
 from costloom.streaming.file_load import loading_continuously, refresh
 from tests import brute_force
+from tests.odd_tables import ODD_RECORDS
 from tests.rows import file_frame, file_row, moment, raw_frame, raw_row, stops_before_commit, values
 
 TWO_RECORDS = '{"cost_usd":1}\n{"cost_usd":2}\n'
@@ -56,10 +58,37 @@ def test_files_from_outside_keep_their_names_and_take_the_stages_layout(spark, t
     folder = tmp_path / "drop" / "exports" / "dt=2026-01-01"
     folder.mkdir(parents=True)
     (folder / "a b%20.json").write_text('[\n  {"cost_usd": 1},\n  {"cost_usd": 2}\n]')
-    refresh(Stage(spark, str(tmp_path / "drop"), multiline=True), warehouse)
+    refresh(Stage(spark, str(tmp_path / "drop"), Layout.DOCUMENT), warehouse)
     assert rows_per_file(warehouse.raw) == {"exports/dt=2026-01-01/a b%20.json": 2}
 
 
+@pytest.fixture
+def tiny_blocks(spark):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 1000)
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.mark.usefixtures("tiny_blocks")
+@pytest.mark.parametrize("as_stream", [False, True])
+def test_large_and_compressed_files_are_numbered_across_blocks(spark, tmp_path, warehouse, as_stream):
+    body, folder = "\r\n\n".join(ODD_RECORDS * 10), tmp_path / "big drop"
+    stage = Stage(spark, str(folder), Layout.LARGE_LINES)
+    (folder / "a+b %41.json").write_bytes(body.encode())
+    (folder / "packed.json.gz").write_bytes(gzip.compress(body.encode()))
+    assert stage.read().select("block_start").distinct().count() > 10
+
+    if as_stream:
+        refresh(stage, warehouse)
+    ingest.load_files(stage.read(), warehouse, stage.layout)
+
+    expected = list(enumerate(brute_force.file_records(body, multiline=False), 1))
+    loaded = values(warehouse.raw.read().orderBy("filename", "file_row"), "filename", "file_row", "raw_json")
+    assert [(name, position, brute_force.parse(text)) for name, position, text in loaded] == [
+        (name, *record) for name in ("a+b %41.json", "packed.json.gz") for record in expected
+    ]
+
+
 def test_a_second_refresh_and_new_content_at_a_loaded_name_add_nothing(stage, warehouse):
     put(stage, "a", "b", "c")
     assert refresh(stage, warehouse, files_per_batch=2) == 6
