@@ -71,7 +71,8 @@ def _history(*more: str) -> WindowSpec:
 
 def _days_with_mix_shift(by_service: DataFrame) -> DataFrame:
     """Daily totals with ``mix_shift``: the share of charges that went to other services than usual."""
-    services = by_service.withColumns({"day": day_number(), "charge": F.greatest(F.col("total_cost").cast("double"), F.lit(0.0))})
+    without_credits = F.greatest(F.col("total_cost").cast("double"), F.lit(0.0))
+    services = by_service.withColumns({"day": day_number(), "charge": without_credits})
     charge = F.sum("charge")
     share = F.try_divide("charge", charge.over(_account().orderBy("day").rangeBetween(0, 0)))
     usual_share = F.try_divide(F.coalesce(charge.over(_history("service")), F.lit(0.0)), charge.over(_history()))

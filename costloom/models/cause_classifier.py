@@ -70,7 +70,8 @@ def train_and_label(notes: DataFrame, warehouse: Warehouse, cutoff: date) -> Dat
         model_path = f"{warehouse.root}/models/cause_classifier/{uuid.uuid4().hex}"
         model.save(model_path)
         model = PipelineModel.load(model_path)
-    labels = warehouse.publish(LABELS, label(notes.where(~is_training), model).select("note_id", "cause", "likely_cause"))
+    others = label(notes.where(~is_training), model)
+    labels = warehouse.publish(LABELS, others.select("note_id", "cause", "likely_cause"))
     report = warehouse.publish(ACCURACY, accuracy(labels).withColumn("model_path", F.lit(model_path).cast("string")))
     log.info("cause classifier: %s", report.first().asDict())
     return labels

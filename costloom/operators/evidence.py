@@ -1,6 +1,8 @@
 """Evidence for a spike: its lines and top contributors as text, and a digest of any number of them."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +22,9 @@ def with_evidence(rows: DataFrame, fields: Sequence[str] = CONTRIBUTOR_FIELDS) -
     for field in fields:
         pieces += [F.lit(f"{SHORT_NAMES.get(field, field)}="), F.col(field).cast("string"), F.lit(" ")]
     cost = F.round("cost_usd", 2).cast("string")
-    return rows.withColumn("evidence", F.concat(*pieces, F.lit("cost_usd="), cost))
+    # With the null test spelled out, Spark can count and filter evidence without rendering it.
+    complete = reduce(and_, (F.col(name).isNotNull() for name in (*fields, "cost_usd")))
+    return rows.withColumn("evidence", F.when(complete, F.concat_ws("", *pieces, F.lit("cost_usd="), cost)))
 
 
 def lines_of_day(lines: DataFrame, day: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from decimal import Decimal
-from itertools import product
+from itertools import pairwise, product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -167,18 +167,25 @@ def threshold_sweep(
 
     All settings are columns of one pass over the series, and become rows only in the final totals.
     """
-    total = F.col("total_cost")
-    settings = list(product(lookbacks, threshold_percents))
-    baselines, counts = {}, {}
-    for lookback in lookbacks:
-        earlier = SpikeRule(lookback).frame(ACCOUNT)
-        baselines[f"sum_{lookback}"] = F.sum(total).over(earlier)
-        baselines[f"days_{lookback}"] = F.count(total).over(earlier)
-        counts[f"scored_{lookback}"] = total.isNotNull() & (F.col(f"sum_{lookback}") != 0)
-    for lookback, percent in settings:
-        counts[f"spikes_{lookback}_{percent}"] = SpikeRule(lookback, Decimal(percent) / 100).is_met(
-            total, F.col(f"sum_{lookback}"), F.col(f"days_{lookback}")
-        )
+    percents = sorted(threshold_percents)
+    settings = list(product(lookbacks, percents))
+    # A baseline is the difference of two running totals, so a long lookback costs no more than a short one.
+    by_day = Window.partitionBy("account_id").orderBy("usage_date")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    running = {"sum": or_zero(F.sum("total_cost").over(earlier)), "days": F.count("total_cost").over(earlier)}
+    baselines = {
+        f"{name}_{lookback}": F.col(name) - F.lag(name, lookback, 0).over(by_day)
+        for name, lookback in product(running, lookbacks)
+    }
+
+    def reached(lookback: int) -> Column:
+        """The highest threshold that a day meets, 0 if it meets none, and null if it cannot be scored."""
+        total, baseline_sum, baseline_days = map(F.col, ["total_cost", f"sum_{lookback}", f"days_{lookback}"])
+        level = F.when(total.isNull() | (baseline_sum == 0), None)
+        for below, percent in pairwise([0, *percents]):
+            rule = SpikeRule(lookback, Decimal(percent) / 100)
+            level = level.when(~rule.is_met(total, baseline_sum, baseline_days), below)
+        return level.otherwise(percents[-1])
 
     def outcome(lookback: int, percent: int) -> Column:
         spikes = F.col(f"spikes_{lookback}_{percent}")
@@ -192,9 +199,17 @@ def threshold_sweep(
 
     return (
         account_totals(lines)
+        .withColumns(running)
         .withColumns(baselines)
+        .withColumns({f"reached_{lookback}": reached(lookback) for lookback in lookbacks})
         .groupBy("account_id")
-        .agg(*(F.count_if(condition).alias(name) for name, condition in counts.items()))
+        .agg(
+            *(F.count(f"reached_{lookback}").alias(f"scored_{lookback}") for lookback in lookbacks),
+            *(
+                F.count_if(F.col(f"reached_{lookback}") >= percent).alias(f"spikes_{lookback}_{percent}")
+                for lookback, percent in settings
+            ),
+        )
         .agg(F.array(*(outcome(*setting) for setting in settings)).alias("outcomes"))
         .select(F.inline("outcomes"))
     )

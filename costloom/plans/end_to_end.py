@@ -18,6 +18,7 @@ from costloom.plans.validation import ControlTotals, control_totals, require_equ
 from costloom.schemas import LINE_ITEMS
 from costloom.session import run_together
 from costloom.sources import filesystem
+from costloom.sources.day_exports import DayExport
 from costloom.sources.stage import Stage
 from costloom.sources.warehouse import Warehouse
 
@@ -92,7 +93,6 @@ class _Run:
     def __init__(self, usage: DataFrame, folder: str, drilldown_day: date):
         self.usage = usage
         self.warehouse = warehouse = Warehouse(usage.sparkSession, folder)
-        self.stage = Stage(usage.sparkSession, f"{folder}/stage")
         self.steps: dict[str, Callable[[], object]] = {
             "setup": lambda: seed_state(warehouse),
             "export": self._export,
@@ -106,13 +106,20 @@ class _Run:
     def _priced(self) -> ControlTotals:
         return control_totals(self.warehouse.table(export.PRICED_LINES, LINE_ITEMS).read())
 
+    def _stage(self, new: bool = False) -> Stage:
+        """The stage of the latest attempt to export. Each attempt has its own, so a stopped one is never loaded."""
+        spark, folder = self.warehouse.spark, f"{self.warehouse.root}/stages"
+        attempts = len(filesystem.list_names(spark, folder))
+        return Stage(spark, f"{folder}/{attempts + 1 if new else attempts}")
+
     def _export(self) -> None:
-        export.price_and_export(self.usage, self.warehouse, self.stage)
-        exported = control_totals(export.folder_totals(self.stage), "total_cost", "record_count")
+        folders = DayExport(self._stage(new=True))
+        export.price_and_export(self.usage, self.warehouse, folders)
+        exported = control_totals(export.folder_totals(folders), "total_cost", "record_count")
         require_equal("export against priced lines", self._priced, exported)
 
     def _load(self) -> None:
-        load_files(self.stage.read(), self.warehouse)
+        load_files(self._stage().read(), self.warehouse)
         require_equal("raw rows against priced lines", self._priced.lines, self.warehouse.raw.read().count())
 
     def _curate(self) -> None:

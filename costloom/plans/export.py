@@ -11,39 +11,38 @@ from costloom.operators.pricing import price_usage
 from costloom.operators.records import nest_tags
 from costloom.operators.relational import distinct_days
 from costloom.schemas import COST
-from costloom.sources.day_exports import list_export, read_export, write_export
-from costloom.sources.stage import Stage
+from costloom.sources.day_exports import DayExport
 from costloom.sources.warehouse import Warehouse
 
 PRICED_LINES = "source/priced_lines"
 EXPORT_LISTING = "audit/export_listing"
 
 
-def price_and_export(usage: DataFrame, warehouse: Warehouse, stage: Stage) -> DataFrame:
-    """Store the priced usage, export it in place of any earlier export, and return the files' listing.
+def price_and_export(usage: DataFrame, warehouse: Warehouse, export: DayExport) -> DataFrame:
+    """Store the priced usage, write it over whatever the export holds, and return the files' listing.
 
     The new files have new names. A raw table that has loaded the old ones would load these as well,
     so a new export needs a new raw table; ``plans.end_to_end`` sees to that.
     """
     priced = warehouse.publish(PRICED_LINES, price_usage(usage))
-    write_export(nest_tags(priced), stage)
-    return warehouse.publish(EXPORT_LISTING, list_export(stage))
+    export.overwrite(nest_tags(priced))
+    return warehouse.publish(EXPORT_LISTING, export.listing())
 
 
-def reexport_changed_days(lines: DataFrame, arrivals: DataFrame, stage: Stage) -> set[date | None]:
+def reexport_changed_days(lines: DataFrame, arrivals: DataFrame, export: DayExport) -> set[date | None]:
     """Export anew the days that ``arrivals`` touch, from ``lines``, which holds old and new lines alike.
 
     Returns those days, with None for the folder of undated lines.
     """
     days = distinct_days(arrivals, "usage_date")
     if days:
-        write_export(nest_tags(lines.where(is_one_of(F.col("usage_date"), days))), stage, keep_other_days=True)
+        export.overwrite_days(nest_tags(lines.where(is_one_of(F.col("usage_date"), days))))
     return days
 
 
-def folder_totals(stage: Stage) -> DataFrame:
+def folder_totals(export: DayExport) -> DataFrame:
     """Read the export back: each folder's day, records, records with a team, and cost."""
-    records = read_export(stage, f"cost_usd {COST.simpleString()}, tags struct<team:string>")
+    records = export.read(f"cost_usd {COST.simpleString()}, tags struct<team:string>")
     return records.groupBy(F.col("folder_date").alias("usage_date")).agg(
         F.count("*").alias("record_count"),
         F.count("tags.team").alias("team_records"),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from costloom.operators import spike_review, spikes
+from costloom.operators import spike_analysis, spikes
 from costloom.sources.tables import read_table
 
 
@@ -28,39 +28,39 @@ def service_team_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resource_calendar_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spikes of every resource against seven calendar days, counting idle days as zero."""
-    return spike_review.resource_calendar_spikes(read_table(spark, data_dir, "cost_lines"))
+    return spike_analysis.resource_calendar_spikes(read_table(spark, data_dir, "cost_lines"))
 
 
 def clean_baseline_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account spikes against a baseline that leaves earlier spikes out."""
-    return spike_review.clean_baseline_spikes(read_table(spark, data_dir, "cost_lines"))
+    return spike_analysis.clean_baseline_spikes(read_table(spark, data_dir, "cost_lines"))
 
 
 def seasonal_spike_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account spikes compared with the same weekday in earlier weeks, to tell expected peaks."""
-    return spike_review.seasonal_spike_check(read_table(spark, data_dir, "cost_lines"))
+    return spike_analysis.seasonal_spike_check(read_table(spark, data_dir, "cost_lines"))
 
 
 def spike_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's consecutive spike days merged into incidents, so that one cause raises one alert."""
-    return spike_review.spike_episodes(read_table(spark, data_dir, "cost_lines"))
+    return spike_analysis.spike_episodes(read_table(spark, data_dir, "cost_lines"))
 
 
 def day_over_day_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day, the 25 accounts whose spend rose most since the day before."""
-    return spike_review.day_over_day_movers(read_table(spark, data_dir, "cost_lines"))
+    return spike_analysis.day_over_day_movers(read_table(spark, data_dir, "cost_lines"))
 
 
 def spike_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many account alerts each of four lookbacks and five thresholds would have raised."""
-    return spike_review.threshold_sweep(read_table(spark, data_dir, "cost_lines"))
+    return spike_analysis.threshold_sweep(read_table(spark, data_dir, "cost_lines"))
 
 
 def restated_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spikes that are confirmed, appear or vanish once late lines are counted."""
-    return spike_review.restated_anomalies(read_table(spark, data_dir, "cost_lines"))
+    return spike_analysis.restated_anomalies(read_table(spark, data_dir, "cost_lines"))
 
 
 def alert_rehearsal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spikes that are confirmed, appear or vanish when a rehearsed surge is added to the bill."""
-    return spike_review.alert_rehearsal(read_table(spark, data_dir, "cost_lines"))
+    return spike_analysis.alert_rehearsal(read_table(spark, data_dir, "cost_lines"))

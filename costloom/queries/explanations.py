@@ -35,9 +35,15 @@ def classify_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain.classify_anomaly(top_contributors(spark, data_dir))
 
 
-def explain_top_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
+def explain_top_anomaly(
+    spark: SparkSession,
+    data_dir: str,
+    summarize: explain.Summarizer = evidence.digest,
+    classify: explain.Classifier = classify_by_keywords,
+) -> DataFrame:
     """The worst spike in one row: its size, its evidence, a summary and its likely cause."""
-    return explain.explain_top_anomaly(read_table(spark, data_dir, "cost_lines"), Warehouse.in_scratch(spark))
+    lines = read_table(spark, data_dir, "cost_lines")
+    return explain.explain_top_anomaly(lines, Warehouse.in_scratch(spark), summarize, classify)
 
 
 def model_anomaly_summary(spark: SparkSession, data_dir: str, model: LanguageModel = OFFLINE_MODEL) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from costloom.functions.dates import is_one_of, loaded_after
 from costloom.operators import pricing, records
 from costloom.plans import export
-from costloom.sources.day_exports import list_export, write_export
+from costloom.sources.day_exports import DayExport
 from costloom.sources.stage import Stage
 from costloom.sources.tables import read_table
 from costloom.sources.warehouse import Warehouse
@@ -47,27 +47,27 @@ def to_cost_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the billed lines to day folders, and return each folder's files and bytes."""
-    stage = Stage.in_scratch(spark)
-    write_export(records.nest_tags(read_table(spark, data_dir, "cost_lines")), stage)
-    folders = list_export(stage).groupBy("folder_date")
-    return folders.agg(F.count("*").alias("file_count"), F.sum("size_bytes").alias("size_bytes"))
+    folders = DayExport(Stage.in_scratch(spark))
+    folders.overwrite(records.nest_tags(read_table(spark, data_dir, "cost_lines")))
+    per_day = folders.listing().groupBy("folder_date")
+    return per_day.agg(F.count("*").alias("file_count"), F.sum("size_bytes").alias("size_bytes"))
 
 
 def price_and_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price the usage, export it to day folders, and return each folder's totals as read back."""
-    stage = Stage.in_scratch(spark)
-    export.price_and_export(read_table(spark, data_dir, "usage_lines"), Warehouse.in_scratch(spark), stage)
-    return export.folder_totals(stage)
+    folders = DayExport(Stage.in_scratch(spark))
+    export.price_and_export(read_table(spark, data_dir, "usage_lines"), Warehouse.in_scratch(spark), folders)
+    return export.folder_totals(folders)
 
 
 def reexport_changed_days(
     spark: SparkSession, data_dir: str, exported_through: date = LAST_EXPORTED_LOAD_DAY
 ) -> DataFrame:
     """Export the lines loaded up to a day, then rewrite only the folders that the later lines touch."""
-    lines, stage = read_table(spark, data_dir, "cost_lines"), Stage.in_scratch(spark)
+    lines, folders = read_table(spark, data_dir, "cost_lines"), DayExport(Stage.in_scratch(spark))
     arrived_later = loaded_after(exported_through)
-    write_export(records.nest_tags(lines.where(~arrived_later)), stage)
-    days = export.reexport_changed_days(lines, lines.where(arrived_later), stage)
-    return export.folder_totals(stage).select(
+    folders.overwrite(records.nest_tags(lines.where(~arrived_later)))
+    days = export.reexport_changed_days(lines, lines.where(arrived_later), folders)
+    return export.folder_totals(folders).select(
         "usage_date", "record_count", "total_cost", is_one_of(F.col("usage_date"), days).alias("rewritten")
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from costloom.functions.dates import folder_date
 from costloom.session import tuned_for_small_files
+from costloom.sources import filesystem
 from costloom.sources.stage import Stage
 
 EXPORT_FOLDER = "exports"
@@ -14,33 +15,49 @@ UNDATED_FOLDER = "undated"
 RECORDS_PER_FILE = 100_000
 
 
-def write_export(records: DataFrame, stage: Stage, keep_other_days: bool = False) -> None:
-    """Write nested cost records to the folders of their ``usage_date``.
+class DayExport:
+    """A new export in a stage, which can then be overwritten whole or day by day.
 
-    The new export takes the place of the earlier one. With ``keep_other_days`` it does so only for
-    the days that it holds.
+    Vendors deliver to folders of the same layout. So that overwriting can only ever remove files that this
+    object wrote, a stage that already has an export folder is refused.
     """
-    folder = F.coalesce(F.col("usage_date").cast("string"), F.lit(UNDATED_FOLDER))
-    writer = (
-        records.withColumn("dt", folder)
-        .hint("rebalance", "dt")
-        .write.partitionBy("dt")
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic" if keep_other_days else "static")
-        .option("maxRecordsPerFile", RECORDS_PER_FILE)
-    )
-    with tuned_for_small_files(stage.spark):
-        writer.json(f"{stage.path}/{EXPORT_FOLDER}", compression="none", ignoreNullFields=True)
-
-
-def read_export(stage: Stage, fields: str) -> DataFrame:
-    """Read the given fields (in DDL form) of all exported records, with each one's ``folder_date``."""
-    with tuned_for_small_files(stage.spark):
-        records = stage.spark.read.json(f"{stage.path}/{EXPORT_FOLDER}", f"{fields}, dt string", mode="FAILFAST")
-    return records.withColumn("folder_date", F.col("dt").try_cast("date")).drop("dt")
-
-
-def list_export(stage: Stage) -> DataFrame:
-    """One row per exported file, from the folder's listing alone."""
-    exported = stage.listing().where(F.col("filename").startswith(f"{EXPORT_FOLDER}/"))
-    return exported.select("filename", folder_date().alias("folder_date"), "size_bytes", "modified_ts")
+
+    def __init__(self, stage: Stage):
+        self.stage = stage
+        self.path = f"{stage.path}/{EXPORT_FOLDER}"
+        if EXPORT_FOLDER in filesystem.list_names(stage.spark, stage.path):
+            raise FileExistsError(f"{self.path} already exists; export to a new stage")
+        filesystem.make_folder(stage.spark, self.path)
+
+    def overwrite(self, records: DataFrame) -> None:
+        """Make the nested cost records the whole export, each in the folder of its ``usage_date``."""
+        self._write(records, "static")
+
+    def overwrite_days(self, records: DataFrame) -> None:
+        """Replace the folders of the days that occur in ``records``, and leave the others untouched."""
+        self._write(records, "dynamic")
+
+    def read(self, fields: str) -> DataFrame:
+        """Read the given fields (in DDL form) of all exported records, with each one's ``folder_date``."""
+        with tuned_for_small_files(self.stage.spark):
+            records = self.stage.spark.read.json(self.path, f"{fields}, dt string", mode="FAILFAST")
+        return records.withColumn("folder_date", F.col("dt").try_cast("date")).drop("dt")
+
+    def listing(self) -> DataFrame:
+        """One row per exported file, with its day, size and time of writing."""
+        exported = self.stage.listing().where(F.col("filename").startswith(f"{EXPORT_FOLDER}/"))
+        return exported.select("filename", folder_date().alias("folder_date"), "size_bytes", "modified_ts")
+
+    def _write(self, records: DataFrame, overwrite_mode: str) -> None:
+        folder = F.coalesce(F.col("usage_date").cast("string"), F.lit(UNDATED_FOLDER))
+        writer = (
+            records.withColumn("dt", folder)
+            # Rebalancing gives each day few files, and still splits a very large day over many tasks.
+            .hint("rebalance", "dt")
+            .write.partitionBy("dt")
+            .mode("overwrite")
+            .option("partitionOverwriteMode", overwrite_mode)
+            .option("maxRecordsPerFile", RECORDS_PER_FILE)
+        )
+        with tuned_for_small_files(self.stage.spark):
+            writer.json(self.path, compression="none", ignoreNullFields=True)

@@ -34,11 +34,7 @@ def stored_name(filename: str, multiline: bool) -> str:
 
 
 def write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write one task's files below the qualified path ``root``, and yield how many there were.
-
-    A file gets its name only when it is complete, so a running load never sees a part of one, and a
-    retried task merely writes the same content again.
-    """
+    """Write one task's files below the qualified path ``root``, and yield how many there were."""
     storage, base = _open(root)
     incoming = f"{base}/_incoming"
     storage.create_dir(incoming)
@@ -46,15 +42,26 @@ def write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
     for batch in batches:
         for filename, multiline, body in zip(batch["filename"], batch["multiline"], batch["body"]):
             target = f"{base}/{stored_name(filename.as_py(), multiline.as_py())}"
-            unfinished = f"{incoming}/{uuid.uuid4().hex}"
-            with storage.open_output_stream(unfinished, compression=None) as stream:
-                stream.write(body.as_buffer())
-            storage.create_dir(posixpath.dirname(target))
-            storage.move(unfinished, target)
-            written += 1
+            _write_once(storage, target, body.as_buffer(), incoming)
+        written += batch.num_rows
     yield pa.record_batch({"files": pa.array([written], pa.int64())})
 
 
+def _write_once(storage: fs.FileSystem, target: str, body: pa.Buffer, incoming: str) -> None:
+    """Create a file, or accept the same one from an earlier attempt of the task. None is ever replaced."""
+    if storage.get_file_info(target).is_file:
+        with storage.open_input_stream(target, compression=None) as stream:
+            if not stream.read_buffer().equals(body):
+                raise FileExistsError(f"{target} is already staged with other content")
+        return
+    # The file gets its name only when it is complete, so a running load never sees a part of it.
+    unfinished = f"{incoming}/{uuid.uuid4().hex}"
+    with storage.open_output_stream(unfinished, compression=None) as stream:
+        stream.write(body)
+    storage.create_dir(posixpath.dirname(target))
+    storage.move(unfinished, target)
+
+
 def _open(root: str) -> tuple[fs.FileSystem, str]:
     if root.startswith("file:"):
         return fs.LocalFileSystem(), root.removeprefix("file:")

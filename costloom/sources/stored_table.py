@@ -107,6 +107,13 @@ class StoredTable:
         commits = self._commits()
         return commits[-1].progress.position if commits and commits[-1].progress.unit == unit else None
 
+    def unused_folders(self) -> list[str]:
+        """The folders of superseded and abandoned writes, which may go once no job reads or writes them."""
+        live = list(self._live_folders(self._commits()))
+        names = filesystem.list_names(self.spark, self.path)
+        written = [f"{self.path}/{name}" for name in names if name.startswith("commit=")]
+        return [folder for folder in written if not any(path.startswith(folder) for path in live)]
+
     def _commits(self) -> list[_Commit]:
         return [_Commit.parse(name) for name in filesystem.list_names(self.spark, f"{self.path}/_commits")]
 

@@ -18,6 +18,9 @@ from costloom.sources.stored_table import Progress
 from costloom.sources.warehouse import Warehouse
 from costloom.streaming.runner import start_stream
 
+# Now and then all days are written together, so that a read never has to look through many writes.
+BATCHES_PER_REWRITE = 100
+
 
 class LiveTable(ABC):
     """A stored aggregate that a stream keeps current.
@@ -58,7 +61,7 @@ class LiveTable(ABC):
         if merged_up_to is not None and batch_id <= merged_up_to:
             return
         added, stored, progress = self.contributions(batch), self.table.read(), Progress("batch", batch_id)
-        if self.day_column is None:
+        if self.day_column is None or batch_id % BATCHES_PER_REWRITE == 0:
             self.table.replace(self._merge(stored, added), progress)
         else:
             touched = is_one_of(F.col(self.day_column), distinct_days(added, self.day_column))

@@ -34,7 +34,7 @@ def test_a_run_resumes_after_a_stop_in_every_step_and_a_rerun_doubles_nothing(sp
 def test_a_run_fails_if_a_stray_file_changes_the_row_count(spark, tmp_path):
     usage = frame(spark, USAGE, USAGE_LINES)
     warehouse = run_all(usage, str(tmp_path), day(2), stop_after="export")
-    Path(warehouse.root, "stage", "stray.json").write_text("{}")
+    Path(warehouse.root, "stages", "1", "stray.json").write_text("{}")
     with pytest.raises(ValidationError, match="expected 3, found 4"):
         run_all(usage, str(tmp_path), day(2))
 
@@ -46,7 +46,7 @@ def test_the_command_line_takes_usage_to_an_explanation(tmp_path, capsys):
         (["list"], "spend_anomalies"),
         (["query", "price_usage", "--data", data_dir], "20.000000"),
         (["run", "--usage", f"{data_dir}/usage_lines.parquet", "--root", data_dir, "--day", "2026-01-03"], "finished"),
-        (["load", "--stage", f"{data_dir}/runs/000001/stage", *stored], "raw rows: 3"),
+        (["load", "--stage", f"{data_dir}/runs/000001/stages/1", *stored], "raw rows: 3"),
         (["curate", *stored], "30.000000"),
         (["report", "--day", "2026-01-03", *stored], "anomalies: 1 rows"),
         (["explain", *stored], "storage_growth"),

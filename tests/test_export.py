@@ -2,17 +2,24 @@ import json
 from decimal import Decimal
 from pathlib import Path
 
+import pytest
+
 from costloom.operators.records import nest_tags, to_cost_records
 from costloom.plans import export
 from costloom.queries.pricing import export_daily
 from costloom.schemas import USAGE_LINES
 from costloom.sources import day_exports
 from costloom.sources.tables import read_table
-from tests.rows import day, frame, line, values
+from tests.rows import day, file_frame, file_row, frame, line, values
+
+
+@pytest.fixture
+def folders(stage):
+    return day_exports.DayExport(stage)
 
 
-def exported_files(stage) -> dict[str, str]:
-    root = Path(stage.path.removeprefix("file:"))
+def exported_files(folders) -> dict[str, str]:
+    root = Path(folders.stage.path.removeprefix("file:"))
     return {str(path.relative_to(root)): path.read_text("utf-8") for path in root.rglob("part-*.json")}
 
 
@@ -20,9 +27,9 @@ def usage(spark, *offsets):
     return frame(spark, [line(offset, None, usage_qty=Decimal(10), team="a") for offset in offsets], USAGE_LINES)
 
 
-def test_an_export_has_one_record_per_line_in_day_folders(spark, warehouse, stage):
-    listing = export.price_and_export(usage(spark, 0, 0, None), warehouse, stage)
-    files = exported_files(stage)
+def test_an_export_has_one_record_per_line_in_day_folders(spark, warehouse, folders):
+    listing = export.price_and_export(usage(spark, 0, 0, None), warehouse, folders)
+    files = exported_files(folders)
     record = {"usage_qty": 10, "cost_usd": 0.5, "tags": {"team": "a"}}
     assert {name.split("/")[1]: list(map(json.loads, body.splitlines())) for name, body in files.items()} == {
         "dt=2026-01-01": [{"usage_date": "2026-01-01", **record}] * 2,
@@ -31,26 +38,32 @@ def test_an_export_has_one_record_per_line_in_day_folders(spark, warehouse, stag
     assert dict(values(listing, "filename", "size_bytes")) == {name: len(body) for name, body in files.items()}
 
 
-def test_a_new_export_leaves_no_old_file(spark, warehouse, stage):
-    export.price_and_export(usage(spark, 0, 1), warehouse, stage)
-    export.price_and_export(usage(spark, 1), warehouse, stage)
-    assert len(exported_files(stage)) == 1
-    assert values(export.folder_totals(stage)) == [(day(1), 1, 1, Decimal("0.5"))]
+def test_a_new_export_leaves_no_old_file(spark, warehouse, folders):
+    export.price_and_export(usage(spark, 0, 1), warehouse, folders)
+    export.price_and_export(usage(spark, 1), warehouse, folders)
+    assert len(exported_files(folders)) == 1
+    assert values(export.folder_totals(folders)) == [(day(1), 1, 1, Decimal("0.5"))]
+
+
+def test_an_export_never_overwrites_files_that_it_did_not_write(stage):
+    stage.put(file_frame(stage.spark, file_row("exports/dt=2026-01-01/vendor.json", "{}")))
+    with pytest.raises(FileExistsError):
+        day_exports.DayExport(stage)
 
 
-def test_a_reexport_replaces_only_the_touched_folders(spark, stage):
+def test_a_reexport_replaces_only_the_touched_folders(spark, folders):
     old, new = [line(0, 1), line(1, 2), line(None, 3)], [line(1, 10), line(None, 20)]
-    day_exports.write_export(nest_tags(frame(spark, old)), stage)
-    before = exported_files(stage)
-    assert export.reexport_changed_days(frame(spark, old + new), frame(spark, new), stage) == {day(1), None}
-    assert [name.split("/")[1] for name in exported_files(stage) if name in before] == ["dt=2026-01-01"]
-    assert dict(values(export.folder_totals(stage), "usage_date", "total_cost")) == {day(0): 1, day(1): 12, None: 23}
+    folders.overwrite(nest_tags(frame(spark, old)))
+    before = exported_files(folders)
+    assert export.reexport_changed_days(frame(spark, old + new), frame(spark, new), folders) == {day(1), None}
+    assert [name.split("/")[1] for name in exported_files(folders) if name in before] == ["dt=2026-01-01"]
+    assert dict(values(export.folder_totals(folders), "usage_date", "total_cost")) == {day(0): 1, day(1): 12, None: 23}
 
 
-def test_a_large_day_is_cut_into_several_files(spark, stage, monkeypatch):
+def test_a_large_day_is_cut_into_several_files(spark, folders, monkeypatch):
     monkeypatch.setattr(day_exports, "RECORDS_PER_FILE", 4)
-    day_exports.write_export(nest_tags(frame(spark, [line(0, 1)] * 10)), stage)
-    assert sorted(body.count("\n") for body in exported_files(stage).values()) == [2, 4, 4]
+    folders.overwrite(nest_tags(frame(spark, [line(0, 1)] * 10)))
+    assert sorted(body.count("\n") for body in exported_files(folders).values()) == [2, 4, 4]
 
 
 def test_the_folders_hold_exactly_the_bytes_of_the_records(spark, odd_dir):

@@ -9,6 +9,7 @@ import pytest
 from costloom.plans import ingest
 from costloom.queries.loading import ingest_raw
 from costloom.sources.stage import Layout, Stage
+from costloom.sources.stage_writer import stored_name
 from costloom.sources.tables import read_table
 from costloom.streaming.file_load import loading_continuously, refresh
 from tests import brute_force
@@ -22,6 +23,10 @@ def put(stage, *names, body=TWO_RECORDS, multiline=False):
     return stage.put(file_frame(stage.spark, *(file_row(name, body, multiline) for name in names)))
 
 
+def local_path(stage, name):
+    return Path(stage.path.removeprefix("file:"), name)
+
+
 def rows_per_file(table):
     return dict(values(table.read().groupBy("filename").count()))
 
@@ -54,6 +59,13 @@ def test_any_filename_survives_the_stage_and_stays_inside_it(spark, tmp_path):
     assert os.listdir(tmp_path) == ["a stage"]
 
 
+def test_staging_can_be_repeated_but_replaces_no_file(stage):
+    assert put(stage, "a") == put(stage, "a") == 1
+    with pytest.raises(Exception, match="already staged"):
+        put(stage, "a", body="{}")
+    assert values(stage.read(), "body") == [TWO_RECORDS]
+
+
 def test_files_from_outside_keep_their_names_and_take_the_stages_layout(spark, tmp_path, warehouse):
     folder = tmp_path / "drop" / "exports" / "dt=2026-01-01"
     folder.mkdir(parents=True)
@@ -93,7 +105,7 @@ def test_a_second_refresh_and_new_content_at_a_loaded_name_add_nothing(stage, wa
     put(stage, "a", "b", "c")
     assert refresh(stage, warehouse, files_per_batch=2) == 6
     assert refresh(stage, warehouse) == 6
-    put(stage, "a", body="{}")
+    local_path(stage, stored_name("a", multiline=False)).write_text("{}")
     put(stage, "b", body="{}", multiline=True)
     assert refresh(stage, warehouse) == 6
 
@@ -101,7 +113,7 @@ def test_a_second_refresh_and_new_content_at_a_loaded_name_add_nothing(stage, wa
 def test_a_file_is_loaded_however_old_it_is(stage, warehouse):
     put(stage, "recent")
     refresh(stage, warehouse)
-    restored = Path(stage.path.removeprefix("file:")) / "restored"
+    restored = local_path(stage, "restored")
     restored.write_text(TWO_RECORDS)
     os.utime(restored, (1e9, 1e9))
     assert refresh(stage, warehouse) == 4

@@ -21,7 +21,8 @@ from tests.rows import day, frame, line, series, values
 
 
 def note(note_id, text, cause=None, offset=None):
-    return {"note_id": note_id, "note_text": text, "cause": cause, "usage_date": None if offset is None else day(offset)}
+    usage_date = None if offset is None else day(offset)
+    return {"note_id": note_id, "note_text": text, "cause": cause, "usage_date": usage_date}
 
 
 def test_the_classifier_is_accurate_on_held_out_notes_and_says_so(spark, medium_dir, warehouse):
@@ -50,7 +51,8 @@ def test_without_training_notes_every_cause_is_unknown(spark, odd_dir):
 def test_the_forecast_beats_last_weeks_mean(spark, medium_dir):
     first_day = learned.FIRST_FORECAST_DAY
     last_week = F.col("usage_date").between(first_day - timedelta(7), first_day - timedelta(1))
-    spend = dict(values(read_table(spark, medium_dir, "cost_lines").where(last_week).groupBy("service").sum("cost_usd")))
+    lines = read_table(spark, medium_dir, "cost_lines")
+    spend = dict(values(lines.where(last_week).groupBy("service").sum("cost_usd")))
     rows = learned.spend_forecast(spark, medium_dir).collect()
     error = sum(abs(row.forecast_cost - float(row.actual_cost)) for row in rows)
     naive_error = sum(abs(float(spend.get(row.service) or 0) / 7 - float(row.actual_cost)) for row in rows)
@@ -133,7 +135,12 @@ def test_every_account_day_gets_a_finite_score(spark, odd_dir):
 
 @pytest.mark.parametrize(
     "query",
-    [learned.spend_forecast, learned.infer_missing_team, learned.account_spend_clusters, learned.learned_anomaly_scores],
+    [
+        learned.spend_forecast,
+        learned.infer_missing_team,
+        learned.account_spend_clusters,
+        learned.learned_anomaly_scores,
+    ],
 )
 def test_models_accept_empty_tables(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []

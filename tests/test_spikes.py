@@ -2,7 +2,7 @@ from decimal import Decimal
 
 import pytest
 
-from costloom.operators import attribution, spike_review, spikes
+from costloom.operators import attribution, spike_analysis, spikes
 from costloom.queries.explanations import root_cause_drill
 from costloom.sources.tables import read_table
 from tests import brute_force
@@ -51,19 +51,19 @@ def test_a_rule_must_be_positive():
 
 def test_a_lasting_surge_spikes_seven_times_against_a_clean_baseline(spark):
     lines = frame(spark, series(*QUIET_WEEK, *[300] * 10, account_id="a"))
-    found = spike_review.clean_baseline_spikes(lines)
+    found = spike_analysis.clean_baseline_spikes(lines)
     assert sorted(values(found, "usage_date", "clean_avg_7d")) == [(day(n), 100.0) for n in range(7, 14)]
 
 
 def test_a_day_without_lines_ends_an_episode(spark):
     lines = [line(offset, cost, account_id="a") for offset, cost in [(0, 1), (1, 10), (2, 100), (4, 1000)]]
-    episodes = spike_review.spike_episodes(frame(spark, lines))
+    episodes = spike_analysis.spike_episodes(frame(spark, lines))
     assert sorted(values(episodes, "start_date", "end_date")) == [(day(1), day(2)), (day(4), day(4))]
 
 
 def test_late_lines_make_spikes_vanish_and_appear(spark):
     late = [line(0, 100, ingest_ts=moment(9)), line(2, 900, ingest_ts=moment(9))]
-    verdicts = spike_review.restated_anomalies(frame(spark, series(100, 200) + late))
+    verdicts = spike_analysis.restated_anomalies(frame(spark, series(100, 200) + late))
     assert sorted(values(verdicts, "usage_date", "ontime_cost", "verdict")) == [
         (day(1), 200, "vanished"),
         (day(2), None, "appeared"),

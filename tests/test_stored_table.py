@@ -55,6 +55,15 @@ def test_a_write_that_stops_changes_nothing(table):
     assert (stored(table), table.position("batch"), table.position("day")) == ("a", 1, None)
 
 
+def test_only_folders_without_live_rows_are_unused(table):
+    table.replace(labels(table, a=0, b=1))
+    table.replace_days(labels(table, c=0))
+    assert table.unused_folders() == []
+    table.replace_days(labels(table, d=1))
+    (unused,) = table.unused_folders()
+    assert sorted(values(table.spark.read.parquet(unused), "label")) == ["a", "b"]
+
+
 def test_a_follower_takes_appends_once_and_is_rebuilt_after_a_rewrite(table, warehouse):
     copy = warehouse.table("copy", table.schema)
     for write, label, expected in [(table.append, "a", "a"), (table.append, "b", "ab"), (table.replace, "c", "c")]:
