@@ -2,7 +2,8 @@
 
 A fixed ratio misses a 40% jump in a steady account, a busy Sunday, a drop, and spend that moves to another
 service; and it keeps alerting on an account that is always erratic. Here a day is measured in units of how
-much that account usually deviates. Medians keep earlier anomalies out of what counts as usual.
+much that account usually deviates. Medians keep earlier anomalies out of what counts as usual. The level
+looks back only; weekday factors and usual deviations are fitted on all of the account's days.
 
 After the first sum every step is a window over one account, with at most a row per day and service.
 """
@@ -16,10 +17,13 @@ from costloom.operators.spikes import daily_totals, score_days
 
 HISTORY_DAYS = 28
 MIN_HISTORY_DAYS = 7
+SETTLING_DAYS = 3
 ANOMALY_SCORE = 4.0
 
-# Scales a median absolute deviation to the standard deviation of a normal distribution.
-_MAD_TO_SIGMA = 1.4826
+# An account's usual deviation comes from the one that nine days in ten stay within; for a normal distribution
+# that is 1.645 standard deviations. The median deviation would miss habits like a job that runs once a week.
+_USUAL_DAYS = 0.9
+_SIGMAS_IN_USUAL = 1.645
 # No account is taken to be steadier than this, or a cent would be an anomaly in a flat bill.
 _MIN_LEVEL_SPREAD = 0.05
 _MIN_MIX_SPREAD = 0.05
@@ -65,20 +69,27 @@ def _account(*more: Column | str) -> WindowSpec:
     return Window.partitionBy("account_id", *more)
 
 
-def _history(*more: str) -> WindowSpec:
-    return _account(*more).orderBy("day").rangeBetween(-HISTORY_DAYS, -1)
+def _history(*more: str, days: int = HISTORY_DAYS) -> WindowSpec:
+    return _account(*more).orderBy("day").rangeBetween(-days, -1)
 
 
 def _days_with_mix_shift(by_service: DataFrame) -> DataFrame:
-    """Daily totals with ``mix_shift``: the share of charges that went to other services than usual."""
-    without_credits = F.greatest(F.col("total_cost").cast("double"), F.lit(0.0))
-    services = by_service.withColumns({"day": day_number(), "charge": without_credits})
-    charge = F.sum("charge")
-    share = F.try_divide("charge", charge.over(_account().orderBy("day").rangeBetween(0, 0)))
-    usual_share = F.try_divide(F.coalesce(charge.over(_history("service")), F.lit(0.0)), charge.over(_history()))
-    gain = F.col("gain")
+    """Daily totals with ``mix_shift``: the share of charges that went to other services than usual.
+
+    A service's usual share is the mean of its daily shares, in which a costly day weighs no more than any
+    other. Its share of the last few days counts as usual too, so a lasting change stops raising alerts.
+    """
+
+    def mean_share(days: int) -> Column:
+        own = F.coalesce(F.sum("share").over(_history("service", days=days)), F.lit(0.0))
+        return F.try_divide(own, F.sum("share").over(_history(days=days)))
+
+    charge = F.greatest(F.col("total_cost").cast("double"), F.lit(0.0))
+    same_day, gain = _account().orderBy("day").rangeBetween(0, 0), F.col("gain")
     return (
-        services.withColumn("gain", share - usual_share)
+        by_service.withColumn("day", day_number())
+        .withColumn("share", F.try_divide(charge, F.sum(charge).over(same_day)))
+        .withColumn("gain", F.col("share") - F.greatest(mean_share(HISTORY_DAYS), mean_share(SETTLING_DAYS)))
         .groupBy("account_id", "usage_date", "day")
         .agg(exact_sum("total_cost").alias("total_cost"), F.sum((gain + F.abs(gain)) / 2).alias("mix_shift"))
     )
@@ -107,6 +118,7 @@ def _with_expected_cost(days: DataFrame) -> DataFrame:
 
 
 def _moving_median(value: Column, frame: WindowSpec) -> Column:
+    # F.median accepts no window frame.
     return F.percentile(value, 0.5).over(frame)
 
 
@@ -115,6 +127,7 @@ def _standardize(days: DataFrame, min_spreads: dict[str, float]) -> DataFrame:
     centred = days.withColumns({name: F.col(name) - F.median(name).over(_account()) for name in min_spreads})
     scores = {}
     for name, min_spread in min_spreads.items():
-        spread = F.greatest(_MAD_TO_SIGMA * F.median(F.abs(name)).over(_account()), F.lit(min_spread))
+        usual = F.percentile(F.abs(name), _USUAL_DAYS).over(_account())
+        spread = F.greatest(usual / _SIGMAS_IN_USUAL, F.lit(min_spread))
         scores[name] = F.coalesce(F.col(name) / spread, F.lit(0.0))
     return centred.withColumns(scores)

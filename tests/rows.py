@@ -83,6 +83,20 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [row[0] if len(row) == 1 else tuple(row) for row in collected]
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change one session setting inside the block."""
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
 @contextmanager
 def stops_before_commit(of: str) -> Iterator[None]:
     """Expect the block to die just before it marks a write as finished whose path contains ``of``."""

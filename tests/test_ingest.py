@@ -14,7 +14,7 @@ from costloom.sources.tables import read_table
 from costloom.streaming.file_load import loading_continuously, refresh
 from tests import brute_force
 from tests.odd_tables import ODD_RECORDS
-from tests.rows import file_frame, file_row, moment, raw_frame, raw_row, stops_before_commit, values
+from tests.rows import file_frame, file_row, moment, raw_frame, raw_row, setting, stops_before_commit, values
 
 TWO_RECORDS = '{"cost_usd":1}\n{"cost_usd":2}\n'
 
@@ -76,9 +76,8 @@ def test_files_from_outside_keep_their_names_and_take_the_stages_layout(spark, t
 
 @pytest.fixture
 def tiny_blocks(spark):
-    spark.conf.set("spark.sql.files.maxPartitionBytes", 1000)
-    yield
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "1000"):
+        yield
 
 
 @pytest.mark.usefixtures("tiny_blocks")
