@@ -8,10 +8,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from costloom.plans.curate import rebuild_model
+from costloom.plans.curate import curate_increment, publish_dimensions, rebuild_model
 from costloom.plans.end_to_end import run_all
 from costloom.plans.explain import explain_top_anomaly
 from costloom.plans.reporting import refresh_reports
+from costloom.plans.views import register_views
 from costloom.queries import anomalies, curated, explanations, flows, learned, loading, pricing, spend, streams
 from costloom.schemas import USAGE_LINES
 from costloom.session import cluster_session, local_session
@@ -51,7 +52,7 @@ def _query(options: argparse.Namespace) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     usage = _session(options).read.schema(USAGE_LINES).parquet(options.usage)
-    print(f"finished: {run_all(usage, options.root, options.day).root}")
+    print(f"finished: {run_all(usage, options.root, options.day, resume=not options.anew).root}")
 
 
 def _load(options: argparse.Namespace) -> None:
@@ -66,7 +67,12 @@ def _load(options: argparse.Namespace) -> None:
 
 def _curate(options: argparse.Namespace) -> None:
     warehouse = Warehouse(_session(options), options.warehouse)
-    rebuild_model(warehouse.raw.read(), warehouse).show()
+    if options.through:
+        curate_increment(warehouse.raw.read(), warehouse, options.through)
+        publish_dimensions(warehouse.fact.read(), warehouse)
+        print(f"fact rows: {warehouse.fact.read().count()}")
+    else:
+        rebuild_model(warehouse.raw.read(), warehouse).show()
 
 
 def _report(options: argparse.Namespace) -> None:
@@ -80,6 +86,12 @@ def _explain(options: argparse.Namespace) -> None:
     explain_top_anomaly(warehouse.fact.read(), warehouse).show(truncate=False, vertical=True)
 
 
+def _sql(options: argparse.Namespace) -> None:
+    spark = _session(options)
+    register_views(Warehouse(spark, options.warehouse))
+    spark.sql(options.statement).show(truncate=60)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="costloom", description="Cloud cost and usage analytics on Spark.")
     parser.add_argument("--local", action="store_true", help="run on this machine with settings for small data")
@@ -100,6 +112,7 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, "price, export, load, curate, report and explain; resumes a stopped run")
     run.add_argument("--usage", required=True, help="the Parquet table of metered usage")
     run.add_argument("--root", required=True, help="the folder that holds the runs")
+    run.add_argument("--anew", action="store_true", help="abandon an unfinished run instead of resuming it")
 
     load = command("load", _load, "load new JSON files into the raw table")
     load.add_argument("--stage", required=True, help="the folder in which the files land")
@@ -108,10 +121,15 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--every", metavar="INTERVAL", help="keep running, for example every '1 minute'")
 
     curate = command("curate", _curate, "rebuild the fact and its dimensions from the raw table")
+    curate.add_argument("--through", type=date.fromisoformat, help="only add the loads up to this finished day")
+
     report = command("report", _report, "refresh the six spend reports from the fact")
     explain = command("explain", _explain, "explain the worst spike in the fact")
 
-    for stored in (load, curate, report, explain):
+    sql = command("sql", _sql, "query the stored tables, for example raw_records, fact and dim_tags")
+    sql.add_argument("statement", help="a Spark SQL query; its first rows are shown")
+
+    for stored in (load, curate, report, explain, sql):
         stored.add_argument("--warehouse", required=True, help="the folder of stored tables")
     for reporting in (run, report):
         reporting.add_argument("--day", required=True, type=date.fromisoformat, help="the day to drill into")

@@ -57,5 +57,6 @@ def days_ending(last_day: Column, days: int) -> Column:
 
 def is_one_of(day: Column, days: set[date | None]) -> Column:
     """Whether the day is in the set, where None stands for undated rows."""
-    listed = day.isin(sorted(days - {None}))
+    # Python dates reach the JVM through the legacy calendar, which fails on placeholders like 0001-01-01.
+    listed = day.isin([F.expr(f"DATE '{known.isoformat()}'") for known in sorted(days - {None})])
     return day.isNull() | listed if None in days else day.isNotNull() & listed

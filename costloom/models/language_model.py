@@ -17,6 +17,9 @@ from costloom.models import prompts
 from costloom.operators.causes import CAUSES, UNKNOWN
 from costloom.sources.scratch import materialize
 
+# Beyond this many tasks, each one makes more requests instead.
+MAX_TASKS = 20_000
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -43,7 +46,7 @@ class LanguageModel:
             count, chars = texts.agg(F.count("*"), F.sum(F.length("text") + 1)).first()
             if count == 0 or (count == 1 and instruction == prompts.MERGE):
                 return texts.agg(F.max("text").alias("summary"))
-            tasks = math.ceil(chars / (room * self.requests_per_task))
+            tasks = min(math.ceil(chars / (room * self.requests_per_task)), MAX_TASKS)
             summarize_task = partial(prompts.summarize_batches, self.complete, instruction, room)
             texts = texts.repartition(tasks).sortWithinPartitions("text").mapInPandas(summarize_task, "text string")
             instruction = prompts.MERGE

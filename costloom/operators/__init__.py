@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. None of them knows where its data is stored."""
+"""Transformations from DataFrames to DataFrames. They store nothing, apart from scratch results."""

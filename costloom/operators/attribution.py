@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from costloom.functions.money import exact_sum, ratio, rounded_quotient, sum_or_zero
+from costloom.functions.money import ratio, rounded_quotient, sum_or_zero
 from costloom.operators.causes import cause_of_usage_type
 from costloom.operators.relational import top_rows
 from costloom.operators.spikes import DEFAULT_RULE, SpikeRule, daily_totals, score_days, score_lines

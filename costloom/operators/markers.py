@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from costloom.functions.dates import iso_date, load_day
 from costloom.functions.money import exact_sum
 from costloom.operators.relational import absent_rows
+from costloom.sources.scratch import materialize
 
 TRANSFORM_MARKER = "last_transform_dt"
 
@@ -43,12 +44,10 @@ def advance_markers(state: DataFrame, lines: DataFrame) -> DataFrame:
 
     ``outcome`` tells for each row whether it was inserted, updated or kept.
     """
-    offers = (
-        lines.where(F.col("account_id").isNotNull())
-        .groupBy("account_id")
-        .agg(F.max(load_day()).alias("offered_day"))
-        .select(_account_key().alias("state_key"), "offered_day")
-    )
+    accounts = lines.where(F.col("account_id").isNotNull()).groupBy("account_id")
+    newest = accounts.agg(F.max(load_day()).alias("offered_day"))
+    # Both joins below need the offers, and the lines should be scanned only once.
+    offers = materialize(newest.select(_account_key().alias("state_key"), "offered_day"), "marker-offers")
     offered, held = F.col("offered_day"), iso_date(F.col("state_value"))
     moves = offered.isNotNull() & (held.isNull() | (held < offered))
     existing = state.join(offers, "state_key", "left").select(

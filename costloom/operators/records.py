@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from costloom.functions.json_values import array_elements, is_blank
 from costloom.functions.plain_records import is_well_formed
 from costloom.schemas import RECORD_KEYS, TAG_COLUMNS
+from costloom.sources.scratch import materialize
 
 
 def nest_tags(lines: DataFrame) -> DataFrame:
@@ -44,8 +45,8 @@ def split_files(files: DataFrame) -> DataFrame:
 def split_lines(lines: DataFrame) -> DataFrame:
     """The rows of ``split_files``, from files that many tasks have read as ``filename, block_start, line``.
 
-    Records are numbered within their block and shifted by the sizes of the blocks before it, so no task
-    holds more than a block of any file. The lines must come straight from the reader, in its order.
+    A task counts the records of its block, and the sizes of the blocks before it shift that count, so no task
+    holds a whole file. The lines must come straight from the reader, in its order.
     """
     block = ["filename", "block_start"]
     records = (
@@ -53,10 +54,16 @@ def split_lines(lines: DataFrame) -> DataFrame:
         .select(*block, F.explode(document_records(F.col("line"))).alias("raw_json"))
         .withColumn("read_order", F.monotonically_increasing_id())
     )
-    so_far = F.sum("count").over(Window.partitionBy("filename").orderBy("block_start"))
-    offsets = records.groupBy(*block).count().select(*block, (so_far - F.col("count")).alias("offset"))
-    position = F.row_number().over(Window.partitionBy(*block).orderBy("read_order"))
-    return records.join(offsets, block).select("filename", (F.col("offset") + position).alias("file_row"), "raw_json")
+    # A second read could cut the files into other blocks, for example after executors were lost.
+    records = materialize(records, "block-records")
+    before = F.sum("size").over(Window.partitionBy("filename").orderBy("block_start")) - F.col("size")
+    shifts = (
+        records.groupBy(*block)
+        .agg(F.count("*").alias("size"), F.min("read_order").alias("first"))
+        .select(*block, (before + 1 - F.col("first")).alias("shift"))
+    )
+    file_row = F.col("read_order") + F.col("shift")
+    return records.join(shifts, block).select("filename", file_row.alias("file_row"), "raw_json")
 
 
 def malformed_files(files: DataFrame) -> DataFrame:

@@ -28,15 +28,27 @@ def top_resources(lines: DataFrame, count: int = 25) -> DataFrame:
     )
 
 
-def heavy_resources(lines: DataFrame, min_share: Decimal = Decimal("0.001")) -> DataFrame:
-    """The resources that carry at least ``min_share`` of all charges. Credits are left out."""
-    totals = (
-        lines.where(F.col("resource_id").isNotNull() & (F.col("cost_usd") > 0))
-        .groupBy("resource_id")
+def heavy_resources(lines: DataFrame, min_share: Decimal = Decimal("0.001"), bucket_bits: int = 14) -> DataFrame:
+    """The resources that carry at least ``min_share`` of all charges, with their exact total.
+
+    Summing every resource would shuffle nearly every line. So a first pass sums by hash bucket, as a
+    count-min sketch does. A heavy resource makes its bucket heavy, because credits are left out, and the
+    second pass sums only the resources in such buckets.
+    """
+    charges = lines.where(F.col("resource_id").isNotNull() & (F.col("cost_usd") > 0)).select(
+        "resource_id", "cost_usd", F.xxhash64("resource_id").bitwiseAND(2**bucket_bits - 1).alias("bucket")
+    )
+    sketch = charges.groupBy("bucket").agg(exact_sum().alias("bucket_cost"))
+    limit = sketch.agg(exact_sum("bucket_cost")).scalar() * F.lit(min_share)
+    # No more than 1 / min_share buckets can be heavy.
+    heavy_buckets = F.broadcast(sketch.withColumn("limit", limit).where(F.col("bucket_cost") >= F.col("limit")))
+    return (
+        charges.join(heavy_buckets, "bucket")
+        .groupBy("resource_id", "limit")
         .agg(exact_sum().alias("total_cost"))
+        .where(F.col("total_cost") >= F.col("limit"))
+        .drop("limit")
     )
-    all_charges = totals.agg(exact_sum("total_cost")).scalar()
-    return totals.where(F.col("total_cost") >= all_charges * F.lit(min_share))
 
 
 def new_resource_spend(lines: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import logging
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costloom.functions.dates import load_day, loaded_after
@@ -30,15 +30,15 @@ def rebuild_model(
 ) -> DataFrame:
     """Replace the fact and its three dimensions from the raw rows, and return one row that profiles them.
 
-    Faulty records stay in the fact, with nulls, and are also reported in quarantine. The job fails if a
-    row went missing, or if a usage date lies outside ``expected_dates``.
+    Faulty records stay in the fact, with nulls, and are also reported in quarantine. If a row went missing,
+    or a usage date lies outside ``expected_dates``, the job fails and the old model stays in place.
     """
-    results = run_together(
+    check = partial(_validate_fact, raw=raw, expected_dates=expected_dates)
+    run_together(
         warehouse.spark,
         {
-            "fact": partial(warehouse.fact.replace, build_fact(raw)),
-            "faults": partial(quarantine_faults, raw, warehouse),
-            "raw": raw.agg(F.count("*").alias("rows"), F.max(load_day()).alias("last_load_day")).first,
+            "fact": lambda: warehouse.fact.replace(build_fact(raw), check=check),
+            "faults": lambda: quarantine_faults(raw, warehouse),
         },
     )
     fact = warehouse.fact.read()
@@ -47,24 +47,20 @@ def rebuild_model(
         column: dimensions[name].agg(F.count("*")).scalar()
         for column, name in [("account_rows", "account"), ("service_rows", "service"), ("tag_rows", "tags")]
     }
-    profile = warehouse.publish(MODEL_PROFILE, fact_profile(fact).withColumns(sizes))
+    return warehouse.publish(MODEL_PROFILE, fact_profile(fact).withColumns(sizes))
 
-    figures = profile.first()
-    require_equal("fact rows against raw rows", results["raw"].rows, figures.fact_rows)
-    _check_date_range(figures, results["raw"].last_load_day, expected_dates)
-    return profile
 
-
-def _check_date_range(figures: Row, last_load_day: date | None, expected: tuple[date, date] | None) -> None:
-    if figures.max_dt is None:
-        log.warning("none of the %d fact rows has a usage date", figures.fact_rows)
-        return
-    if expected and not expected[0] <= figures.min_dt <= figures.max_dt <= expected[1]:
-        raise ValidationError(
-            f"usage runs from {figures.min_dt} to {figures.max_dt}, outside {expected[0]} to {expected[1]}"
-        )
-    if figures.max_dt > last_load_day:
-        log.warning("usage is dated up to %s, after the last load on %s", figures.max_dt, last_load_day)
+def _validate_fact(fact: DataFrame, raw: DataFrame, expected_dates: tuple[date, date] | None) -> None:
+    raw_rows, last_load_day = raw.agg(F.count("*"), F.max(load_day())).first()
+    fact_rows, first_day, last_day = fact_profile(fact).select("fact_rows", "min_dt", "max_dt").first()
+    require_equal("fact rows against raw rows", raw_rows, fact_rows)
+    earliest, latest = expected_dates or (date.min, date.max)
+    if last_day is None:
+        log.warning("none of the %d fact rows has a usage date", fact_rows)
+    elif first_day < earliest or last_day > latest:
+        raise ValidationError(f"usage runs from {first_day} to {last_day}, outside {earliest} to {latest}")
+    elif last_day > last_load_day:
+        log.warning("usage is dated up to %s, after the last load on %s", last_day, last_load_day)
 
 
 def quarantine_faults(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -113,7 +109,9 @@ def merge_dimension(lines: DataFrame, warehouse: Warehouse, name: str) -> DataFr
 
 
 def publish_rollup(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace the daily rollup, laid out by day, and check that it adds up to the lines."""
-    rollup = warehouse.publish(DAILY_ROLLUP, daily_rollup(lines), day_column="usage_date")
-    require_equal("rollup against lines", control_totals(lines), control_totals(rollup, "total_cost", "line_count"))
-    return rollup
+    """Replace the daily rollup, laid out by day, provided that it adds up to the lines."""
+
+    def adds_up(rollup: DataFrame) -> None:
+        require_equal("rollup against lines", control_totals(lines), control_totals(rollup, "total_cost", "line_count"))
+
+    return warehouse.publish(DAILY_ROLLUP, daily_rollup(lines), day_column="usage_date", check=adds_up)

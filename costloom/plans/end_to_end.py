@@ -28,16 +28,21 @@ STEPS = ("setup", "export", "load", "curate", "report", "explain")
 DAILY_SCORES = "reports/daily_scores"
 
 
-def run_all(usage: DataFrame, root: str, drilldown_day: date, stop_after: str = STEPS[-1]) -> Warehouse:
+def run_all(
+    usage: DataFrame, root: str, drilldown_day: date, stop_after: str = STEPS[-1], resume: bool = True
+) -> Warehouse:
     """Take metered usage through every step, and return the warehouse of this run.
 
     Each run has its own stage and tables under ``<root>/runs/<n>``, so a rerun cannot load an export on
-    top of an earlier one. If the last run is unfinished, it is resumed at its first open step.
+    top of an earlier one. An unfinished last run is resumed at its first open step, unless ``resume`` is off.
     """
     if stop_after not in STEPS:
         raise ValueError(f"stop_after must be one of {', '.join(STEPS)}, not {stop_after!r}")
     spark = usage.sparkSession
-    run = _Run(usage, _run_folder(root, _last_finished(spark, root) + 1), drilldown_day)
+    earlier = _run_folders(spark, root)
+    resumes = resume and earlier and not _is_finished(spark, earlier[-1])
+    number = int(earlier[-1].rpartition("/")[2]) if earlier else 0
+    run = _Run(usage, f"{root}/runs/{number if resumes else number + 1:06d}", drilldown_day)
     done = _finished_steps(spark, run.warehouse.root)
     for step in STEPS[: STEPS.index(stop_after) + 1]:
         if step not in done:
@@ -49,8 +54,8 @@ def run_all(usage: DataFrame, root: str, drilldown_day: date, stop_after: str =
 
 def latest_finished_run(spark: SparkSession, root: str) -> Warehouse | None:
     """The warehouse that readers should use: that of the newest run which went through every step."""
-    number = _last_finished(spark, root)
-    return Warehouse(spark, _run_folder(root, number)) if number else None
+    finished = (folder for folder in reversed(_run_folders(spark, root)) if _is_finished(spark, folder))
+    return next((Warehouse(spark, folder) for folder in finished), None)
 
 
 def score_exports(stage: Stage, warehouse: Warehouse) -> DataFrame:
@@ -76,15 +81,12 @@ def _finished_steps(spark: SparkSession, run_folder: str) -> list[str]:
     return filesystem.list_names(spark, f"{run_folder}/_steps")
 
 
-def _run_folder(root: str, number: int) -> str:
-    return f"{root}/runs/{number:06d}"
+def _is_finished(spark: SparkSession, run_folder: str) -> bool:
+    return STEPS[-1] in _finished_steps(spark, run_folder)
 
 
-def _last_finished(spark: SparkSession, root: str) -> int:
-    """The number of the newest finished run, or 0."""
-    numbers = [int(name) for name in filesystem.list_names(spark, f"{root}/runs") if name.isdigit()]
-    finished = (n for n in reversed(numbers) if STEPS[-1] in _finished_steps(spark, _run_folder(root, n)))
-    return next(finished, 0)
+def _run_folders(spark: SparkSession, root: str) -> list[str]:
+    return [f"{root}/runs/{name}" for name in filesystem.list_names(spark, f"{root}/runs") if name.isdigit()]
 
 
 class _Run:

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +11,7 @@ from costloom.functions.dates import iso_date
 from costloom.operators.markers import TRANSFORM_MARKER, advance_markers
 from costloom.operators.relational import absent_rows
 from costloom.schemas import STATE
-from costloom.sources.warehouse import Warehouse
+from costloom.sources.warehouse import STATE_TABLE, Warehouse
 
 DEFAULT_STATE = {TRANSFORM_MARKER: None}
 
@@ -35,9 +36,8 @@ def store_marker(warehouse: Warehouse, day: date) -> None:
 
 def advance_account_markers(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Move all accounts' markers in one step, and return the stored state with each row's ``outcome``."""
-    return warehouse.publish("state", advance_markers(warehouse.state.read(), lines))
+    return warehouse.publish(STATE_TABLE, advance_markers(warehouse.state.read(), lines))
 
 
 def _entries(spark: SparkSession, entries: Mapping[str, str | None]) -> DataFrame:
-    rows = [F.struct(F.lit(key), F.lit(value)).cast(STATE) for key, value in entries.items()]
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows).cast(f"array<{STATE.simpleString()}>")))
+    return spark.createDataFrame(pa.table([list(entries), list(entries.values())], STATE.names), STATE)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from costloom.functions.money import exact_sum
 from costloom.schemas import TAG_COLUMNS
 from costloom.sources.stage import Stage
-from costloom.sources.tables import read_table
+from costloom.sources.tables import read_for_parsing
 from costloom.sources.warehouse import Warehouse
 from costloom.streaming.file_load import loading_continuously
 from costloom.streaming.live_reports import DailySpend, LoadMonitor, SpikeAlerts, TagDimension
@@ -22,7 +22,7 @@ def stream_exports_to_fact(spark: SparkSession, data_dir: str, start_day: date =
 
     The files written before ``start_day`` are the backlog; the others land while the job runs.
     """
-    files = read_table(spark, data_dir, "export_files")
+    files = read_for_parsing(spark, data_dir, "export_files")
     stage, warehouse = Stage.in_scratch(spark), Warehouse.in_scratch(spark)
     is_backlog = F.col("modified_ts").cast("date") < start_day
     stage.put(files.where(is_backlog))

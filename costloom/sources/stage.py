@@ -29,7 +29,7 @@ class Layout(StrEnum):
     DOCUMENT = "document"
     """The whole file is one document."""
     LARGE_LINES = "large-lines"
-    """One document per line, in files of any size or compressed. Numbering their records takes a shuffle."""
+    """One document per line, in files of any size or compressed. Numbering their records takes a second pass."""
 
 
 class Stage:

@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 from costloom.session import tuned_for_small_files
 from costloom.sources import filesystem
 
+Check = Callable[[DataFrame], None]
+
 _REPLACE, _APPEND, _REPLACE_DAYS = "replace", "append", "days"
 
 
@@ -52,17 +54,15 @@ class StoredTable:
     Without a ``schema`` the table can be read only after its first write.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | None = None, day_column: str | None = None
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None, day_column: str | None = None):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.day_column = day_column
 
-    def replace(self, rows: DataFrame, progress: Progress | None = None) -> None:
-        """Make ``rows`` the whole table."""
-        self._commit(rows, _REPLACE, progress)
+    def replace(self, rows: DataFrame, progress: Progress | None = None, check: Check | None = None) -> None:
+        """Make ``rows`` the whole table. If ``check`` raises on the written rows, the old ones stay."""
+        self._commit(rows, _REPLACE, progress, check)
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Add ``rows`` to the table."""
@@ -120,7 +120,7 @@ class StoredTable:
     def _folder(self, commit: _Commit) -> str:
         return f"{self.path}/commit={commit.name}"
 
-    def _commit(self, rows: DataFrame, kind: str, progress: Progress | None) -> None:
+    def _commit(self, rows: DataFrame, kind: str, progress: Progress | None, check: Check | None = None) -> None:
         number = max((commit.number for commit in self._commits()), default=0) + 1
         commit = _Commit(number, kind, progress or Progress("none", 0), uuid.uuid4().hex[:8])
         if self.day_column is None:
@@ -130,8 +130,10 @@ class StoredTable:
             by_day = rows.hint("rebalance", self.day_column)
             with tuned_for_small_files(rows.sparkSession):
                 by_day.write.partitionBy(self.day_column).parquet(self._folder(commit))
-        filesystem.write_marker(self.spark, f"{self.path}/_commits/{commit.name}")
         self.schema = self.schema or rows.schema
+        if check is not None:
+            check(self._read([commit]))
+        filesystem.write_marker(self.spark, f"{self.path}/_commits/{commit.name}")
 
     def _read(self, commits: list[_Commit]) -> DataFrame:
         folders = list(self._live_folders(commits))

@@ -14,6 +14,8 @@ INPUT_SCHEMAS = {
     "cause_notes": schemas.CAUSE_NOTES,
 }
 
+_TEXT_TABLE_KEYS = {"export_files": ["filename"], "cost_raw": ["filename", "file_row"], "cause_notes": ["note_id"]}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the named table lies in a data folder."""
@@ -32,4 +34,6 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     table is spread over the cores. One that has enough splits of its own is not shuffled.
     """
     rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() < cores else rows
+    if rows.rdd.getNumPartitions() >= 0.75 * cores:
+        return rows
+    return rows.repartition(cores, *_TEXT_TABLE_KEYS[name])

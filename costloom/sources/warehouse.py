@@ -9,7 +9,9 @@ from pyspark.sql.types import StructType
 from costloom import schemas
 from costloom.session import run_together
 from costloom.sources.scratch import scratch_folder
-from costloom.sources.stored_table import StoredTable
+from costloom.sources.stored_table import Check, StoredTable
+
+STATE_TABLE = "state"
 
 
 class Warehouse:
@@ -18,7 +20,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.state = self.table("state", schemas.STATE)
+        self.state = self.table(STATE_TABLE, schemas.STATE)
         self.raw = self.table("raw/records", schemas.RAW)
         self.fact = self.table("curated/fact", schemas.FACT, day_column="usage_date")
 
@@ -31,10 +33,12 @@ class Warehouse:
         """The table of that name, such as ``reports/daily``, whether or not it has been written."""
         return StoredTable(self.spark, f"{self.root}/{name}", schema, day_column)
 
-    def publish(self, name: str, rows: DataFrame, day_column: str | None = None) -> DataFrame:
-        """Replace the named table with ``rows`` and return the stored rows."""
+    def publish(
+        self, name: str, rows: DataFrame, day_column: str | None = None, check: Check | None = None
+    ) -> DataFrame:
+        """Replace the named table with ``rows``, provided that they pass ``check``, and return the stored rows."""
         table = self.table(name, rows.schema, day_column)
-        table.replace(rows)
+        table.replace(rows, check=check)
         return table.read()
 
     def publish_all(self, folder: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

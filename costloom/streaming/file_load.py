@@ -33,6 +33,10 @@ def start_load(
     history, so a replayed batch and even a lost checkpoint add nothing.
     """
 
+    def keep_fact_current() -> None:
+        if curate:
+            warehouse.fact.follow(warehouse.raw, build_fact)
+
     def load_batch(files: DataFrame, _batch_id: int) -> None:
         # Looking the names up in the history would otherwise read every body again.
         files.persist()
@@ -40,9 +44,9 @@ def start_load(
             load_files(files, warehouse, stage.layout)
         finally:
             files.unpersist()
-        if curate:
-            warehouse.fact.follow(warehouse.raw, build_fact)
+        keep_fact_current()
 
+    keep_fact_current()
     stage_id = hashlib.sha256(stage.path.encode()).hexdigest()[:16]
     checkpoint = f"{warehouse.raw.path}/_checkpoints/{stage_id}"
     return start_stream(stage.read_stream(files_per_batch), load_batch, checkpoint, interval)

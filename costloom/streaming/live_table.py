@@ -58,8 +58,10 @@ class LiveTable(ABC):
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one batch. Its number is committed with the rows, so a replay is recognized."""
         merged_up_to = self.table.position("batch")
-        if merged_up_to is not None and batch_id <= merged_up_to:
+        if batch_id == merged_up_to:
             return
+        if merged_up_to is not None and batch_id < merged_up_to:
+            raise RuntimeError(f"{self.table.path} is at batch {merged_up_to}, but its checkpoint at {batch_id}")
         added, stored, progress = self.contributions(batch), self.table.read(), Progress("batch", batch_id)
         if self.day_column is None or batch_id % BATCHES_PER_REWRITE == 0:
             self.table.replace(self._merge(stored, added), progress)

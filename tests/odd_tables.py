@@ -4,7 +4,7 @@ Everything here is made up for the tests, including the deliberately corrupted J
 """
 
 import json
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from random import Random
 
@@ -88,7 +88,8 @@ def _lines(random: Random) -> list[dict]:
                 }
             )
     closed = lines[30] | {"account_id": "closed", "usage_date": day(-100)}
-    return [*lines, *lines[::50], closed]
+    placeholders = [lines[-1] | {"usage_date": ancient} for ancient in (date.min, date(1582, 10, 10))]
+    return [*lines, *lines[::50], closed, *placeholders]
 
 
 def _record(line: dict) -> str:

@@ -38,9 +38,11 @@ def test_a_rebuild_reports_unreadable_amounts_with_their_lineage(spark, warehous
     assert values(reported, "filename", "file_row", "faults") == [("bill.json", 2, ["bad_cost"])]
 
 
-def test_a_rebuild_fails_on_dates_outside_the_expected_range(raw, warehouse):
+def test_a_rebuild_with_unexpected_dates_fails_and_leaves_the_old_fact(spark, raw, warehouse):
+    curate.rebuild_model(raw_frame(spark, record(1, 7, loaded=2)), warehouse, expected_dates=(day(1), day(9)))
     with pytest.raises(ValidationError, match="outside"):
         curate.rebuild_model(raw, warehouse, expected_dates=(day(1), day(9)))
+    assert fact_costs(warehouse) == [7]
 
 
 def test_increments_add_late_records_and_never_move_back(raw, warehouse):

@@ -37,6 +37,7 @@ def test_a_run_fails_if_a_stray_file_changes_the_row_count(spark, tmp_path):
     Path(warehouse.root, "stages", "1", "stray.json").write_text("{}")
     with pytest.raises(ValidationError, match="expected 3, found 4"):
         run_all(usage, str(tmp_path), day(2))
+    assert run_all(usage, str(tmp_path), day(2), stop_after="load", resume=False).raw.read().count() == 3
 
 
 @pytest.mark.usefixtures("spark")
@@ -50,6 +51,9 @@ def test_the_command_line_takes_usage_to_an_explanation(tmp_path, capsys):
         (["curate", *stored], "30.000000"),
         (["report", "--day", "2026-01-03", *stored], "anomalies: 1 rows"),
         (["explain", *stored], "storage_growth"),
+        (["sql", "SELECT max(record:tags.team::string || '!') FROM raw_records", *stored], "x!"),
+        (["sql", "SELECT cost_usd FROM fact JOIN top_anomaly USING (usage_date)", *stored], "20.000000"),
+        (["curate", "--through", "2999-01-01", *stored], "fact rows: 3"),
     ]:
         cli.main(command)
         assert expected in capsys.readouterr().out

@@ -127,6 +127,13 @@ def test_a_restart_neither_loses_nor_doubles_rows(stage, warehouse, stop_at):
     assert rows_per_file(warehouse.raw) == rows_per_file(warehouse.fact) == {"a": 2, "b": 2}
 
 
+def test_curation_catches_up_with_earlier_loads_even_without_a_new_file(stage, warehouse):
+    put(stage, "a")
+    refresh(stage, warehouse)
+    refresh(stage, warehouse, curate=True)
+    assert rows_per_file(warehouse.fact) == {"a": 2}
+
+
 def test_files_that_land_while_the_job_runs_are_picked_up(stage, warehouse):
     with loading_continuously(stage, warehouse, curate=True) as query:
         put(stage, "a")

@@ -37,6 +37,8 @@ def test_a_replayed_batch_is_not_added_twice(spark, warehouse):
     for batch_id in (0, 0, 1, 1):
         job.apply_batch(frame(spark, [line(None, 5)]), batch_id)
     assert values(job.read()) == [(None, None, 2, 10)]
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        job.apply_batch(frame(spark, [line(None, 5)]), 0)
 
 
 def test_a_late_line_withdraws_an_alert(feed, warehouse):

@@ -1,11 +1,11 @@
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from datetime import timedelta
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from costloom.operators.resources import heavy_resources
 from costloom.operators.sketches import QUANTILES, active_resources, cost_quantiles
 from costloom.sources.tables import read_table
 from tests.rows import FIRST_DAY, frame, line, values
@@ -29,12 +29,12 @@ def test_distinct_resources_are_within_five_percent(lines):
     seen = defaultdict(set)
     for service, usage_date, resource in values(lines, "service", "usage_date", "resource_id"):
         if usage_date is not None and resource is not None:
-            seen[service, usage_date].add(resource)
+            seen[service, usage_date.toordinal()].add(resource)
     estimates = active_resources(lines).collect()
     assert len(estimates) == len(seen)
     for service, usage_date, day_estimate, week_estimate in estimates:
-        week = set().union(*(seen.get((service, usage_date - timedelta(age)), ()) for age in range(7)))
-        assert day_estimate == pytest.approx(len(seen[service, usage_date]), rel=0.05)
+        week = set().union(*(seen.get((service, usage_date.toordinal() - age), ()) for age in range(7)))
+        assert day_estimate == pytest.approx(len(seen[service, usage_date.toordinal()]), rel=0.05)
         assert week_estimate == pytest.approx(len(week), rel=0.05)
 
 
@@ -57,3 +57,9 @@ def test_quantiles_are_real_costs_within_a_thousandth_of_their_rank(lines):
 def test_a_quantile_keeps_all_eighteen_digits(spark):
     largest = Decimal("999999999999.999999")
     assert values(cost_quantiles(frame(spark, [line(0, largest)])), "p50") == [largest]
+
+
+def test_resources_that_share_a_bucket_are_still_told_apart(spark):
+    light = [line(0, 1, resource_id=f"res-{number}") for number in range(81)]
+    others = [line(0, 10, resource_id="heavy"), line(0, -10, resource_id="heavy"), line(0, 9, resource_id="almost")]
+    assert values(heavy_resources(frame(spark, light + others), Decimal("0.1"), bucket_bits=2)) == [("heavy", 10)]
