@@ -1,7 +1,7 @@
 """A likely-cause classifier learned from hand-labelled notes.
 
-It is naive Bayes over hashed words: training is one aggregation, the model has a fixed size whatever the
-vocabulary, and a few wrong labels do it little harm.
+It is complement naive Bayes over hashed words: training is one aggregation, the model has a fixed size whatever
+the vocabulary, and neither a few wrong labels nor unevenly common causes do it much harm.
 """
 
 import logging
@@ -23,8 +23,8 @@ LABELS = "insights/note_causes"
 ACCURACY = "audit/cause_classifier_accuracy"
 
 WORD_BUCKETS = 2**15
-# Smoothing is added to every bucket, used or not, so a full count would drown out the rare causes.
-SMOOTHING = 0.05
+# Smoothing is added to every bucket, used or not, so a full count would drown out a small set of notes.
+SMOOTHING = 0.1
 
 
 def train(notes: DataFrame) -> PipelineModel | None:
@@ -40,7 +40,8 @@ def train(notes: DataFrame) -> PipelineModel | None:
         "label", F.array_position(F.lit(causes), F.col("cause")) - 1
     )
     names = IndexToString(inputCol="prediction", outputCol="likely_cause", labels=causes)
-    return PipelineModel([words, hashes, NaiveBayes(smoothing=SMOOTHING).fit(examples), names])
+    classifier = NaiveBayes(modelType="complement", smoothing=SMOOTHING).fit(examples)
+    return PipelineModel([words, hashes, classifier, names])
 
 
 def label(notes: DataFrame, model: PipelineModel | None) -> DataFrame:

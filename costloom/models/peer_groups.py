@@ -1,14 +1,16 @@
 """Peer groups of accounts with a like mix of usage types, by k-means."""
 
 import math
+from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costloom.functions.money import exact_sum, ratio, sum_or_zero
 from costloom.operators.pricing import LIST_RATES
+from costloom.session import run_together
 from costloom.sources.scratch import materialize
 
 KINDS = (*LIST_RATES, "other")
@@ -16,6 +18,7 @@ KINDS = (*LIST_RATES, "other")
 # For fitting, profiles are snapped to a grid whose step is at most this part of their overall spread.
 GRID_FINENESS = 1 / 8
 FIT_PARTITIONS = 8
+STARTS = 3
 
 
 def usage_profiles(lines: DataFrame) -> DataFrame:
@@ -54,11 +57,21 @@ def _assign(profiles: DataFrame, groups: int, seed: int) -> DataFrame:
     step = 2.0 ** math.floor(math.log2(spread * GRID_FINENESS))
     snapped = F.transform("profile", lambda share: F.rint(share / step) * step)
     points = (
-        profiles.groupBy(snapped.alias("point"))
-        .agg(F.count("*").alias("accounts"))
+        materialize(profiles.groupBy(snapped.alias("point")).agg(F.count("*").alias("accounts")), "profile-grid")
         .repartition(FIT_PARTITIONS, "point")
         .sortWithinPartitions("point")
         .withColumn("features", array_to_vector("point"))
     )
-    model = KMeans(k=groups, seed=seed, weightCol="accounts", predictionCol="cluster_no").fit(points)
+    model = _best_fit(points, groups, seed)
     return model.transform(profiles.withColumn("features", array_to_vector("profile"))).drop("features")
+
+
+def _best_fit(points: DataFrame, groups: int, seed: int) -> KMeansModel:
+    """The tightest of a few fits, since one start can leave two real groups in one cluster."""
+
+    def fit(start: int) -> KMeansModel:
+        return KMeans(k=groups, seed=seed + start, weightCol="accounts", predictionCol="cluster_no").fit(points)
+
+    models = run_together(points.sparkSession, {str(start): partial(fit, start) for start in range(STARTS)})
+    # Fits of equal quality differ only by floating-point noise, which must not decide between them.
+    return min(models.values(), key=lambda model: float(f"{model.summary.trainingCost:.6e}"))

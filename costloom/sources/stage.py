@@ -15,6 +15,7 @@ from costloom.sources.scratch import scratch_folder
 from costloom.sources.stage_writer import DOCUMENT_SUFFIX, LINES_SUFFIX, NAME_BREAK, write_files
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_NAME_FOLDER = "staged_as"
 _SCHEME_AND_HOST = r"\A[^/]*:(?://[^/]*)?"
 
 # By default a file stream ignores files that are a week older than the newest one it has seen.
@@ -46,14 +47,24 @@ class Stage:
         """An empty stage in shared scratch space, for a one-off run."""
         return cls(spark, scratch_folder(spark, "stage"))
 
-    def put(self, files: DataFrame) -> int:
-        """Store rows of ``filename, multiline, body`` as files that remember their layout; return how many."""
+    def put(self, files: DataFrame) -> None:
+        """Store rows of ``filename, multiline, body`` as files that remember their name and layout.
+
+        A name that is already staged keeps its content, so a put that stopped can simply be repeated.
+        """
         if self.layout is Layout.LARGE_LINES:
             raise ValueError("a stage of large files is read line by line, and cannot hold multiline files")
-        written = files.select("filename", "multiline", "body").mapInArrow(
-            partial(write_files, self.path), "files bigint"
-        )
-        return written.agg(F.sum("files")).first()[0] or 0
+        files = files.select("filename", "multiline", "body")
+        if self.path.startswith("file:"):
+            written = files.mapInArrow(partial(write_files, self.path.removeprefix("file:")), "filename string")
+            written.write.format("noop").mode("append").save()
+        else:
+            # Only Spark's own writer reaches every file system. It needs a folder for each name, which is
+            # much slower, and it ends each body with a line feed, which changes no record.
+            suffix = F.when(F.col("multiline"), DOCUMENT_SUFFIX).otherwise(LINES_SUFFIX)
+            new_files = files.join(self.listing(), "filename", "anti")
+            named = new_files.select("body", F.concat("filename", suffix).alias(_NAME_FOLDER))
+            named.write.partitionBy(_NAME_FOLDER).mode("append").text(self.path, compression="none")
 
     def listing(self) -> DataFrame:
         """``filename, size_bytes, modified_ts`` of the files that are here now. None of them is opened."""
@@ -76,10 +87,10 @@ class Stage:
         return self._lines(reader) if self.layout is Layout.LARGE_LINES else self._files(reader)
 
     def _files(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        name = self._relative(F.col("path"))
+        name = F.regexp_replace(self._relative(F.col("path")), rf"\A{_NAME_FOLDER}=([^/]*)/[^/]*\z", "$1")
         is_document = name.endswith(DOCUMENT_SUFFIX)
         was_put = is_document | name.endswith(LINES_SUFFIX)
-        decoded = F.try_url_decode(F.substring_index(F.replace(name, F.lit(NAME_BREAK)), "@", 1))
+        decoded = _percent_decoded(F.regexp_replace(name, rf"{NAME_BREAK}|@[a-z]+\z", ""))
         return reader.load(self.path, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True).select(
             F.coalesce(F.when(was_put, decoded), name).alias("filename"),
             in_utc(F.col("modificationTime")).alias("modified_ts"),
@@ -89,10 +100,8 @@ class Stage:
         )
 
     def _lines(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        # This path is a URI, in which a plus sign is not a space.
-        path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
         return reader.text(self.path, lineSep="\n", recursiveFileLookup=True).select(
-            self._relative(path).alias("filename"),
+            self._relative(_percent_decoded(F.col("_metadata.file_path"))).alias("filename"),
             F.col("_metadata.file_block_start").alias("block_start"),
             F.col("value").alias("line"),
         )
@@ -101,3 +110,8 @@ class Stage:
         # Readers spell the scheme as 'file:' or 'file://', so it is taken off before the folder is.
         folder = re.sub(_SCHEME_AND_HOST, "", self.path).rstrip("/")
         return F.substr(F.regexp_replace(path, _SCHEME_AND_HOST, ""), F.lit(len(folder) + 2))
+
+
+def _percent_decoded(path: Column) -> Column:
+    # In a path, unlike in a web form, a plus sign is not a space.
+    return F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))

@@ -1,17 +1,13 @@
-"""Writing file bodies to the staging folder from the executors, each under its own name.
+"""Writing file bodies from the executors to a staging folder on a mounted disk, each under its own name."""
 
-Spark's writers choose their own file names, so this goes through Arrow's file systems.
-"""
-
-import posixpath
 import re
 import sys
 import uuid
 from collections.abc import Iterator
+from pathlib import Path
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import cloudpickle
 
 # The ending of a stored name says how the file is laid out, and that the rest is percent-encoded.
@@ -34,35 +30,17 @@ def stored_name(filename: str, multiline: bool) -> str:
 
 
 def write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write one task's files below the qualified path ``root``, and yield how many there were."""
-    storage, base = _open(root)
-    incoming = f"{base}/_incoming"
-    storage.create_dir(incoming)
-    written = 0
+    """Write one task's files below the folder ``root``, and pass their names on."""
+    incoming = Path(root, "_incoming")
+    incoming.mkdir(exist_ok=True)
     for batch in batches:
         for filename, multiline, body in zip(batch["filename"], batch["multiline"], batch["body"]):
-            target = f"{base}/{stored_name(filename.as_py(), multiline.as_py())}"
-            _write_once(storage, target, body.as_buffer(), incoming)
-        written += batch.num_rows
-    yield pa.record_batch({"files": pa.array([written], pa.int64())})
-
-
-def _write_once(storage: fs.FileSystem, target: str, body: pa.Buffer, incoming: str) -> None:
-    """Create a file, or accept the same one from an earlier attempt of the task. None is ever replaced."""
-    if storage.get_file_info(target).is_file:
-        with storage.open_input_stream(target, compression=None) as stream:
-            if not stream.read_buffer().equals(body):
-                raise FileExistsError(f"{target} is already staged with other content")
-        return
-    # The file gets its name only when it is complete, so a running load never sees a part of it.
-    unfinished = f"{incoming}/{uuid.uuid4().hex}"
-    with storage.open_output_stream(unfinished, compression=None) as stream:
-        stream.write(body)
-    storage.create_dir(posixpath.dirname(target))
-    storage.move(unfinished, target)
-
-
-def _open(root: str) -> tuple[fs.FileSystem, str]:
-    if root.startswith("file:"):
-        return fs.LocalFileSystem(), root.removeprefix("file:")
-    return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", root))
+            target = Path(root, stored_name(filename.as_py(), multiline.as_py()))
+            if target.exists():
+                continue
+            # The file gets its name only when it is complete, so a running load never sees a part of it.
+            unfinished = incoming / uuid.uuid4().hex
+            unfinished.write_bytes(body.as_buffer())
+            target.parent.mkdir(parents=True, exist_ok=True)
+            unfinished.rename(target)
+        yield batch.select(["filename"])

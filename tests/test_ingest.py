@@ -11,6 +11,7 @@ from costloom.queries.loading import ingest_raw
 from costloom.sources.stage import Layout, Stage
 from costloom.sources.stage_writer import stored_name
 from costloom.sources.tables import read_table
+from costloom.sources.warehouse import Warehouse
 from costloom.streaming.file_load import loading_continuously, refresh
 from tests import brute_force
 from tests.odd_tables import ODD_RECORDS
@@ -20,7 +21,7 @@ TWO_RECORDS = '{"cost_usd":1}\n{"cost_usd":2}\n'
 
 
 def put(stage, *names, body=TWO_RECORDS, multiline=False):
-    return stage.put(file_frame(stage.spark, *(file_row(name, body, multiline) for name in names)))
+    stage.put(file_frame(stage.spark, *(file_row(name, body, multiline) for name in names)))
 
 
 def local_path(stage, name):
@@ -54,16 +55,24 @@ def test_the_raw_table_matches_a_plain_parser(spark, request, tables):
 def test_any_filename_survives_the_stage_and_stays_inside_it(spark, tmp_path):
     stage = Stage(spark, str(tmp_path / "a stage"))
     names = ["a", "a/b", "/abs", "../up", "x/", "_SUCCESS", ".hidden", "a+b %41", "c:d", "e@lines", "ü" * 300, ""]
-    assert put(stage, *names) == len(names)
+    put(stage, *names)
     assert sorted(values(stage.read(), "filename", "body")) == sorted((name, TWO_RECORDS) for name in names)
     assert os.listdir(tmp_path) == ["a stage"]
 
 
-def test_staging_can_be_repeated_but_replaces_no_file(stage):
-    assert put(stage, "a") == put(stage, "a") == 1
-    with pytest.raises(Exception, match="already staged"):
-        put(stage, "a", body="{}")
-    assert values(stage.read(), "body") == [TWO_RECORDS]
+def test_staging_can_be_repeated_and_replaces_no_file(stage):
+    put(stage, "a")
+    put(stage, "a", "b", body="{}")
+    assert sorted(values(stage.read(), "filename", "body")) == [("a", TWO_RECORDS), ("b", "{}")]
+
+
+def test_staging_and_loading_work_on_a_file_system_that_only_spark_can_reach(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.cluster.link./shared", tmp_path.as_uri())
+    stage, warehouse = Stage(spark, "viewfs://cluster/shared/stage"), Warehouse(spark, "viewfs://cluster/shared/tables")
+    put(stage, "exports/dt=2026-01-01/a+b %41.json", "_c@lines")
+    put(stage, "_c@lines", "d", body="[\n1,\n2,\n3]", multiline=True)
+    refresh(stage, warehouse, curate=True)
+    assert rows_per_file(warehouse.fact) == {"exports/dt=2026-01-01/a+b %41.json": 2, "_c@lines": 2, "d": 3}
 
 
 def test_files_from_outside_keep_their_names_and_take_the_stages_layout(spark, tmp_path, warehouse):

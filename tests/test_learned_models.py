@@ -43,6 +43,12 @@ def test_the_classifier_ignores_case_and_later_labels(spark, warehouse):
     assert labels == {3: "storage_growth", 4: "storage_growth", 5: "misconfiguration"}
 
 
+def test_one_wordless_training_note_is_enough(spark):
+    model = cause_classifier.train(frame(spark, [note(1, None, "storage_growth")], CAUSE_NOTES))
+    labelled = cause_classifier.label(frame(spark, [note(2, "anything")], CAUSE_NOTES), model)
+    assert values(labelled, "likely_cause") == ["storage_growth"]
+
+
 def test_without_training_notes_every_cause_is_unknown(spark, odd_dir):
     labels = values(learned.learned_cause_classifier(spark, odd_dir), "likely_cause")
     assert labels == ["unknown"] * read_table(spark, odd_dir, "cause_notes").count()
