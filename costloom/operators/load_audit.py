@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from costloom.functions.dates import folder_date, load_day
 from costloom.functions.json_values import is_blank
 from costloom.functions.money import exact_sum
+from costloom.operators.record_fields import with_fields
 from costloom.operators.records import file_records
 from costloom.sources.scratch import materialize
 
@@ -64,30 +65,55 @@ def load_reconciliation(files: DataFrame, raw: DataFrame) -> DataFrame:
 
 
 def duplicate_exports(files: DataFrame) -> DataFrame:
-    """The files that repeat an earlier file's content, each with the name of that original.
-
-    Only SHA-256 digests are shuffled. A set of copies is salted, so that even a huge one is spread
-    out and only the earliest file of each salt meets the others.
-    """
-    content = ["digest", "size_bytes"]
-    fingerprints = files.where(~is_blank(F.col("body"))).select(
+    """The files that repeat an earlier file's content, each with the name of that original."""
+    digests = files.where(~is_blank(F.col("body"))).select(
+        "filename",
+        F.col("modified_ts").alias("first_seen"),
         F.sha2("body", 256).alias("digest"),
         F.octet_length("body").cast("bigint").alias("size_bytes"),
-        F.pmod(F.xxhash64("filename"), F.lit(COPY_SALTS)).alias("salt"),
-        F.struct("modified_ts", "filename").alias("file"),
     )
-    # Both sides of the join below need these, and the bodies should be hashed only once.
-    fingerprints = materialize(fingerprints, "file-digests")
-    originals = (
-        fingerprints.groupBy(*content, "salt")
-        .agg(F.min("file").alias("earliest"))
-        .select(*content, "salt", F.min("earliest").over(Window.partitionBy(*content)).alias("original"))
+    return _copies(digests).select("filename", "original_filename", "size_bytes")
+
+
+def doubled_raw_files(raw: DataFrame) -> DataFrame:
+    """The loaded files whose records had all been loaded under another name, and the cost that they double.
+
+    Two files are the same if they have the same texts at the same positions, however often each was loaded.
+    """
+    hashes = {f"hash_{seed}": F.xxhash64(F.lit(seed), "file_row", "raw_json") for seed in (1, 2)}
+    figures = [
+        F.min("first_seen").alias("first_seen"),
+        F.sum("raw_rows").alias("raw_rows"),
+        exact_sum().alias("cost_usd"),
+    ]
+    # XOR needs no order, so a file's 128-bit digest is built without ever gathering its records.
+    digest = F.concat_ws(":", *(F.hex(F.bit_xor(name)) for name in hashes))
+    digests = (
+        with_fields(raw, "cost_usd")
+        .withColumns({**hashes, "first_seen": F.col("ingest_ts"), "raw_rows": F.lit(1)})
+        .groupBy("filename", *hashes)
+        .agg(*figures)
+        .groupBy("filename")
+        .agg(digest.alias("digest"), *figures)
     )
-    return (
-        fingerprints.join(originals, [*content, "salt"])
-        .where(F.col("file") != F.col("original"))
-        .select("file.filename", F.col("original.filename").alias("original_filename"), "size_bytes")
+    return _copies(digests).select("filename", "original_filename", "raw_rows", F.col("cost_usd").alias("doubled_cost"))
+
+
+def _copies(digests: DataFrame) -> DataFrame:
+    """Of files with a ``digest``, all but the first seen of each set, with its ``original_filename``.
+
+    A set of copies is salted, so that even a huge one is spread out and only the earliest file of each
+    salt meets the others.
+    """
+    # Both sides of the join below need the digests, which should be computed only once.
+    salted = materialize(digests.withColumn("salt", F.pmod(F.xxhash64("filename"), F.lit(COPY_SALTS))), "digests")
+    original = F.min("earliest").over(Window.partitionBy("digest"))["filename"]
+    originals = (
+        salted.groupBy("digest", "salt")
+        .agg(F.min(F.struct("first_seen", "filename")).alias("earliest"))
+        .select("digest", "salt", original.alias("original_filename"))
     )
+    return salted.join(originals, ["digest", "salt"]).where(F.col("filename") != F.col("original_filename"))
 
 
 def late_arrival_profile(lines: DataFrame) -> DataFrame:

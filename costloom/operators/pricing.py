@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from costloom.functions.hashing import keyed_draw
 from costloom.functions.lookup import lookup
 from costloom.functions.money import exact_sum, ratio
-from costloom.schemas import COST, LINE_ITEMS, RATE, RATE_CARD, TOTAL_COST
+from costloom.schemas import COST, LINE_ITEMS, RATE, RATE_CARD, TOTAL_COST, TOTAL_QUANTITY
 
 # List prices in dollars per unit of each usage type, and the price of any other usage.
 LIST_RATES = {
@@ -121,3 +121,42 @@ def billed_vs_list(lines: DataFrame, overpriced_factor: int = 3) -> DataFrame:
             F.count_if(overpriced).alias("overpriced_lines"),
         )
     )
+
+
+def price_volume_variance(lines: DataFrame) -> DataFrame:
+    """Per service and usage type, each month's change in cost, split into what usage and what prices did.
+
+    ``volume_effect`` is the change in quantity at the previous month's mean price, and ``price_effect`` the
+    rest. A month is listed if the calendar month before it had usage too.
+    """
+    product = ["service", "usage_type"]
+    by_month = Window.partitionBy(*product).orderBy("usage_month")
+    quantity, cost = F.col("total_qty"), F.col("total_cost")
+    previous_quantity, previous_cost = F.lag(quantity).over(by_month), F.lag(cost).over(by_month)
+    volume_effect = previous_cost.cast("double") * ratio(quantity - previous_quantity, previous_quantity)
+    follows_directly = F.lag("usage_month").over(by_month) == F.add_months("usage_month", -1)
+    return (
+        lines.dropna(subset=["usage_date", "usage_qty", "cost_usd"])
+        .groupBy(F.trunc("usage_date", "month").alias("usage_month"), *product)
+        .agg(F.sum("usage_qty").cast(TOTAL_QUANTITY).alias("total_qty"), exact_sum().alias("total_cost"))
+        .withColumns(
+            {
+                "cost_change": (cost - previous_cost).cast(TOTAL_COST),
+                "volume_effect": F.when(follows_directly, volume_effect),
+            }
+        )
+        .where(F.col("volume_effect").isNotNull())
+        .withColumn("price_effect", F.col("cost_change").cast("double") - F.col("volume_effect"))
+    )
+
+
+def unit_mismatches(lines: DataFrame) -> DataFrame:
+    """Usage metered in another unit than most of its type. Pricing ignores units, so its cost is in doubt."""
+    most_lines_first = Window.partitionBy("usage_type").orderBy(F.desc("line_count"), "unit")
+    return (
+        lines.dropna(subset=["usage_type", "unit"])
+        .groupBy("usage_type", "unit")
+        .agg(F.count("*").alias("line_count"), exact_sum().alias("total_cost"))
+        .withColumn("usual_unit", F.first("unit").over(most_lines_first))
+        .where(F.col("unit") != F.col("usual_unit"))
+    )

@@ -80,6 +80,11 @@ def duplicate_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_audit.duplicate_exports(read_table(spark, data_dir, "export_files"))
 
 
+def doubled_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files in the raw table that were loaded again under a new name, and the cost that they double."""
+    return load_audit.doubled_raw_files(read_for_parsing(spark, data_dir, "cost_raw"))
+
+
 def load_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load health in one row: files loaded and pending, rows landed and the age of the backlog."""
     files, raw = read_table(spark, data_dir, "export_files"), read_table(spark, data_dir, "cost_raw")

@@ -36,6 +36,17 @@ FROM export_files WHERE regexp_matches(body, '[^ \t\r\n]')
 QUALIFY filename <> original_filename
 """
 
+DOUBLED_RAW_FILES = f"""
+SELECT filename, first(filename) OVER (PARTITION BY content ORDER BY first_seen, filename) AS original_filename,
+    raw_rows, doubled_cost
+FROM (
+    SELECT filename, list_sort(list(DISTINCT (file_row, raw_json))) AS content, min(ingest_ts) AS first_seen,
+        count(*) AS raw_rows, sum(cost_usd) AS doubled_cost
+    FROM {RAW_FIELDS} GROUP BY filename
+)
+QUALIFY filename <> original_filename
+"""
+
 LOAD_STATUS = """
 SELECT count(*) AS staged_files, count(*) FILTER (loaded) AS loaded_files,
     count(*) FILTER (NOT loaded) AS pending_files,

@@ -40,6 +40,16 @@ def billed_vs_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.billed_vs_list(read_table(spark, data_dir, "cost_lines"))
 
 
+def price_volume_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in cost per service and usage type, split into more usage and higher prices."""
+    return pricing.price_volume_variance(read_table(spark, data_dir, "cost_lines"))
+
+
+def unit_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metered usage whose unit is unusual for its type, and the list cost that rests on it."""
+    return pricing.unit_mismatches(price_usage(spark, data_dir))
+
+
 def to_cost_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line item as its nested JSON export record."""
     return records.to_cost_records(read_table(spark, data_dir, "cost_lines"))

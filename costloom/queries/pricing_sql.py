@@ -38,6 +38,31 @@ FROM (SELECT *, {LIST_COST} AS at_list FROM cost_lines WHERE usage_qty IS NOT NU
 GROUP BY account_id, usage_type
 """
 
+PRICE_VOLUME_VARIANCE = """
+WITH months AS (
+    SELECT date_trunc('month', usage_date)::DATE AS usage_month, service, usage_type,
+        sum(usage_qty) AS total_qty, sum(cost_usd) AS total_cost
+    FROM cost_lines WHERE usage_qty IS NOT NULL AND cost_usd IS NOT NULL GROUP BY ALL
+)
+SELECT this.*, this.total_cost - previous.total_cost AS cost_change,
+    previous.total_cost / previous.total_qty * (this.total_qty - previous.total_qty) AS volume_effect,
+    cost_change - volume_effect AS price_effect
+FROM months this JOIN months previous
+    ON previous.usage_month = this.usage_month - INTERVAL 1 MONTH
+    AND previous.service IS NOT DISTINCT FROM this.service AND previous.usage_type IS NOT DISTINCT FROM this.usage_type
+WHERE previous.total_qty <> 0
+"""
+
+UNIT_MISMATCHES = f"""
+WITH units AS (
+    SELECT usage_type, unit, count(*) AS line_count, sum(cost_usd) AS total_cost
+    FROM {PRICED_USAGE} WHERE unit IS NOT NULL GROUP BY ALL
+), usual AS (
+    SELECT usage_type, first(unit ORDER BY line_count DESC, unit) AS usual_unit FROM units GROUP BY usage_type
+)
+FROM units JOIN usual USING (usage_type) WHERE unit <> usual_unit
+"""
+
 
 def _members(*names: str) -> str:
     """JSON members for ``concat_ws``, which drops the null ones. Amounts keep all their decimals."""

@@ -67,7 +67,7 @@ class Stage:
             named.write.partitionBy(_NAME_FOLDER).mode("append").text(self.path, compression="none")
 
     def listing(self) -> DataFrame:
-        """``filename, size_bytes, modified_ts`` of the files that are here now. None of them is opened."""
+        """``filename, size_bytes, modified_ts`` of the non-empty files that are here now, without opening them."""
         with tuned_for_small_files(self.spark):
             return self._files(self.spark.read).select("filename", "size_bytes", "modified_ts")
 

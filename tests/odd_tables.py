@@ -128,6 +128,8 @@ def _raw(files: list[dict]) -> list[dict]:
     rows = load("odd/lines.json", [*ODD_RECORDS, None, ""], moment(43) - timedelta(microseconds=1))
     for file in files[1:50:5] + files[3:50:5]:
         rows += load(file["filename"], file["body"].split("\r\n \n"), file["modified_ts"])
+    reloaded = files[3]["body"].split("\r\n \n")
+    rows += load("again.json", reloaded, moment(9)) * 2 + load("reversed.json", reloaded[::-1], moment(9))
     corrections = ['{"usage_date":"2026-01-02","cost_usd":99,"account_id":"new"}', None]
     return [*rows, *rows[:3], *load(files[1]["filename"], corrections, moment(45, 3))]
 

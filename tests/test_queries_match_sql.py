@@ -39,6 +39,8 @@ QUERIES_WITH_SQL = {
     pricing.reprice_with_rate_card: pricing_sql.REPRICE_WITH_RATE_CARD,
     pricing.adjust_cost: pricing_sql.ADJUST_COST,
     pricing.billed_vs_list: pricing_sql.BILLED_VS_LIST,
+    pricing.price_volume_variance: pricing_sql.PRICE_VOLUME_VARIANCE,
+    pricing.unit_mismatches: pricing_sql.UNIT_MISMATCHES,
     pricing.to_cost_records: pricing_sql.TO_COST_RECORDS,
     pricing.price_and_export: pricing_sql.PRICE_AND_EXPORT,
     pricing.reexport_changed_days: pricing_sql.REEXPORT_CHANGED_DAYS,
@@ -47,6 +49,7 @@ QUERIES_WITH_SQL = {
     loading.upsert_reloaded_records: loading_sql.UPSERT_RELOADED_RECORDS,
     loading.list_exports: loading_sql.LIST_EXPORTS,
     loading.duplicate_exports: loading_sql.DUPLICATE_EXPORTS,
+    loading.doubled_raw_files: loading_sql.DOUBLED_RAW_FILES,
     loading.load_status: loading_sql.LOAD_STATUS,
     loading.load_reconciliation: loading_sql.LOAD_RECONCILIATION,
     loading.raw_row_count: loading_sql.RAW_ROW_COUNT,
