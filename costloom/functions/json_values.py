@@ -47,6 +47,18 @@ def array_elements(text: Column) -> Column:
     return F.when(_opens_with(text, "["), F.transform(elements, lambda value: F.to_json(value)))
 
 
+def object_texts(text: Column) -> Column:
+    """The unchanged texts of the elements, if the text looks like an array of shallow objects; else null.
+
+    Only braces and strings are matched, so the array is well-formed exactly if each of these texts is.
+    """
+    string, space = r'"(?:[^"\\]+|\\.)*+"', r"[ \t\r\n]*+"
+    flat = rf'\{{(?:[^"{{}}]+|{string})*+\}}'
+    element = rf'\{{(?:[^"{{}}]+|{string}|{flat})*+\}}'
+    array = rf"\A{space}\[{space}{element}(?:{space},{space}{element})*+{space}\]{space}\z"
+    return F.when(_opens_with(text, "[") & text.rlike(array), F.regexp_extract_all(text, F.lit(element), 0))
+
+
 def entries(value: Column, path: str = "$") -> Column:
     """The object at ``path`` in a variant, as a map from key to variant; null if there is no object."""
     return F.try_variant_get(value, path, "map<string,variant>")

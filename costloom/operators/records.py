@@ -8,7 +8,7 @@ other document, even a malformed one, is one record.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from costloom.functions.json_values import array_elements, is_blank
+from costloom.functions.json_values import array_elements, is_blank, object_texts
 from costloom.functions.plain_records import is_well_formed
 from costloom.schemas import RECORD_KEYS, TAG_COLUMNS
 from costloom.sources.scratch import materialize
@@ -26,8 +26,13 @@ def to_cost_records(lines: DataFrame) -> DataFrame:
 
 
 def document_records(document: Column) -> Column:
-    """The texts of the records in one JSON document. Only arrays have to be parsed for this."""
-    return F.coalesce(array_elements(document), F.array(document))
+    """The texts of the records in one JSON document. Only arrays have to be looked into for this.
+
+    The usual array is cut into its records as they are spelled. Any other is parsed whole, which writes its
+    records anew and is bound by the size limit of a variant.
+    """
+    as_spelled = F.filter(F.array(object_texts(document)), lambda texts: F.forall(texts, is_well_formed))
+    return F.coalesce(F.get(as_spelled, 0), array_elements(document), F.array(document))
 
 
 def file_records() -> Column:

@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from costloom.operators.curation import build_fact
+from costloom.operators.raw_quality import faulty_records
 from costloom.operators.spikes import score_lines
 from costloom.plans import curate, export
 from costloom.plans.explain import explain_top_anomaly
@@ -61,14 +62,14 @@ def latest_finished_run(spark: SparkSession, root: str) -> Warehouse | None:
 def score_exports(stage: Stage, warehouse: Warehouse) -> DataFrame:
     """Take exports from outside through load and curation, and return the stored score of every day.
 
-    Malformed and unreadable records are reported in quarantine.
+    Only new files are parsed. Their malformed and unreadable records are reported in quarantine.
     """
     load_files(stage.read(), warehouse, stage.layout)
     run_together(
         warehouse.spark,
         {
             "fact": lambda: warehouse.fact.follow(warehouse.raw, build_fact),
-            "faults": lambda: curate.quarantine_faults(warehouse.raw.read(), warehouse),
+            "faults": lambda: warehouse.table(curate.FAULTY_RECORDS).follow(warehouse.raw, faulty_records),
         },
     )
     scores = score_lines(warehouse.fact.read())

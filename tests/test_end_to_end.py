@@ -4,11 +4,11 @@ from pathlib import Path
 import pytest
 
 from costloom import cli
-from costloom.plans import explain
-from costloom.plans.end_to_end import STEPS, latest_finished_run, run_all
+from costloom.plans import curate, explain
+from costloom.plans.end_to_end import STEPS, latest_finished_run, run_all, score_exports
 from costloom.plans.validation import ValidationError, control_totals
 from costloom.schemas import USAGE_LINES
-from tests.rows import day, frame, line, stops_before_commit, values, write_tables
+from tests.rows import day, file_frame, file_row, frame, line, stops_before_commit, values, write_tables
 
 TAGGED = {name: "x" for name in ("account_id", "cloud_vendor", "region", "usage_type", "team", "env", "app")}
 USAGE = [line(n, None, usage_qty=Decimal(qty), service="s3", **TAGGED) for n, qty in enumerate([100, 100, 400])]
@@ -40,6 +40,19 @@ def test_a_run_fails_if_a_stray_file_changes_the_row_count(spark, tmp_path):
     assert run_all(usage, str(tmp_path), day(2), stop_after="load", resume=False).raw.read().count() == 3
 
 
+def test_later_exports_restate_the_scores_and_add_to_the_quarantine(spark, stage, warehouse):
+    def deliver(filename, *costs):
+        records = [f'{{"usage_date":"{day(offset)}","cost_usd":{cost}}}' for offset, cost in enumerate(costs)]
+        # The cut-off last line is made up for the test.
+        stage.put(file_frame(spark, file_row(filename, "\n".join([*records, '{"usage_da']))))
+        return sorted(values(score_exports(stage, warehouse), "total_cost", "is_spike"))
+
+    assert deliver("first", 10, 20) == [(10, False), (20, True)]
+    assert deliver("late", 5) == [(15, False), (20, False)]
+    reported = warehouse.table(curate.FAULTY_RECORDS).read()
+    assert sorted(values(reported, "filename", "file_row")) == [("first", 3), ("late", 2)]
+
+
 @pytest.mark.usefixtures("spark")
 def test_the_command_line_takes_usage_to_an_explanation(tmp_path, capsys):
     data_dir, stored = write_tables(tmp_path, usage_lines=USAGE), ["--warehouse", f"{tmp_path}/warehouse"]

@@ -10,7 +10,7 @@ from costloom.functions.json_values import json_shape
 from costloom.functions.plain_records import is_object, is_well_formed, plain_fields
 from costloom.operators.curation import build_fact
 from costloom.operators.record_fields import with_fields
-from costloom.operators.records import to_cost_records
+from costloom.operators.records import document_records, to_cost_records
 from costloom.queries.curated import whole_dollar_fact
 from costloom.schemas import LINE_ITEMS
 from costloom.sources.tables import read_table
@@ -34,12 +34,12 @@ def read_field(spark, name, spellings):
     return dict(zip(spellings, values(with_fields(raw, name).orderBy("file_row"), name)))
 
 
-def damaged_records() -> list[str | None]:
-    """Texts that are one or two small edits away from a plain record, where a short cut could go wrong."""
-    random, texts = Random(3), [PLAIN_RECORD, *ODD_RECORDS, None, ""]
+def damaged_records(sound: str = PLAIN_RECORD) -> list[str | None]:
+    """Texts that are one or two small edits away from a sound one, where a short cut could go wrong."""
+    random, texts = Random(3), [sound, *ODD_RECORDS, None, ""]
     insertions = [*'",:{}[]\\ \t0-x', "", '"team":"t",', ',"unit":"gb"', ',"note":1', ',"tags":{}', "null"]
     for _ in range(6000):
-        text = PLAIN_RECORD
+        text = sound
         for _ in range(random.choice([1, 1, 2])):
             at = random.randrange(len(text) + 1)
             text = text[:at] + random.choice(insertions) + text[at + random.choice([0, 0, 1, 1, 12]) :]
@@ -71,6 +71,18 @@ def test_a_shape_keeps_keys_types_and_well_formedness(spark):
         assert outline(brute_force.parse(shape)) == outline(brute_force.parse(record)), record
 
 
+def test_damaged_arrays_split_as_with_a_plain_parser(spark):
+    texts = filter(None, damaged_records('[{"a":"},{\\"","b":{"c":[1]}},\n {"a":2} ,{}]'))
+    for document, records in raw_texts(spark, texts).select("raw_json", document_records(F.col("raw_json"))).collect():
+        assert list(map(brute_force.parse, records)) == list(brute_force.file_records(document, True)), document
+
+
+def test_the_records_of_a_long_array_keep_their_spelling(spark):
+    records = ['{"z": 1.0, "a": 1.23456789012345678e11}', PLAIN_RECORD, '{"a":"' + "\\n" * 50 + '"}'] * 5000
+    document = raw_texts(spark, ["[\n" + ",\n".join(records) + "\n]"])
+    assert values(document.select(document_records(F.col("raw_json")))) == [records]
+
+
 def test_exported_records_take_the_short_cut(spark, small_dir):
     records = to_cost_records(read_table(spark, small_dir, "cost_lines"))
     plain = plain_fields(F.col("cost_record"), ["service"]).isNotNull()
