@@ -93,3 +93,10 @@ def test_a_cluster_without_a_checkpoint_folder_is_refused():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster, "step")
+
+
+def test_a_local_session_without_a_checkpoint_folder_gets_one():
+    local = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.side_effect": [None, "/chosen"]})
+    local.sparkContext.master = "local[2]"
+    assert scratch_folder(local, "step").startswith("/chosen/costloom/step-")
+    local.sparkContext.setCheckpointDir.assert_called_once()
