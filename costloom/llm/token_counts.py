@@ -1,6 +1,7 @@
 """Token counts by a tokenizer's own library, in Arrow functions that return only lengths."""
 
 import os
+import re
 from collections.abc import Iterator
 from functools import partial
 from itertools import chain
@@ -19,8 +20,9 @@ from costloom.llm.safe_cuts import piece_batches
 
 # The libraries need about a hundred times the size of their input, so each call gets only this much.
 _CALL_BYTES = 1 << 17
-# Every kind of neighbour that a cut can have. A tokenizer that counts its pieces differently is given whole texts.
-_PROBE = " It's one of the  2,048 words.\n\nNew York:\n\tcafé (naïve) 中文 \u0301x  y;\r\n z "
+# Every kind of neighbour that a cut can have. A tokenizer that treats its pieces differently is given whole texts.
+_PROBE = " It's one of the  2,048 words.\n\nNew York:\n\tcafé (naïve) 中文 \u0301x\u00a0 y;\r\n z "
+_SPANS_A_CUT = re.compile(r"[^\s▁][\s▁]")
 
 
 class TokenCounter:
@@ -32,13 +34,16 @@ class TokenCounter:
             tokenizer.no_truncation()
             tokenizer.no_padding()
             self._encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
+            ends_at_cuts = _splits_words_at_cuts(tokenizer)
         elif ending == ".model":
-            self._encode = partial(SentencePieceProcessor(model_proto=content).encode, num_threads=1)
+            model = SentencePieceProcessor(model_proto=content)
+            self._encode = partial(model.encode, num_threads=1)
+            ends_at_cuts = not any(map(_SPANS_A_CUT.search, model.id_to_piece(list(range(len(model))))))
         else:
             raise ValueError(f"a tokenizer file ends with .json or .model, not {ending!r}")
         self._adds_space = ending == ".model"
         probe = pa.array([_PROBE])
-        self.cuts_are_safe = bool(self._count_by_pieces(probe, _CALL_BYTES)[0] == self._lengths(probe)[0])
+        self.cuts_are_safe = ends_at_cuts and self._count_by_pieces(probe, _CALL_BYTES)[0] == self._lengths(probe)[0]
 
     def count(self, texts: pa.Array, batch_bytes: int) -> np.ndarray:
         """The number of tokens in each text."""
@@ -86,5 +91,20 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, batch_bytes: int = 16 <<
     return docs.withColumns({"n_bytes": n_bytes, "n_tokens": token_count("text")})
 
 
+def _splits_words_at_cuts(tokenizer: Tokenizer) -> bool:
+    """Whether the model gets the same words from the pieces of a text as from the whole."""
+
+    def words(text: str) -> list[str]:
+        normal = text if tokenizer.normalizer is None else tokenizer.normalizer.normalize_str(text)
+        return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    (pieces,) = piece_batches(pa.array([_PROBE]), _CALL_BYTES)
+    return (
+        tokenizer.pre_tokenizer is not None
+        and not any(_SPANS_A_CUT.search(token.content) for token in tokenizer.get_added_tokens_decoder().values())
+        and words(_PROBE) == list(chain.from_iterable(map(words, pieces.distinct.take(pieces.order).to_pylist())))
+    )
+
+
 def _prefixed(prefix: str, texts: pa.Array) -> pa.Array:
     return pc.utf8_replace_slice(texts, 0, 0, prefix)
