@@ -8,17 +8,22 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from costloom.plans.curate import curate_increment, publish_dimensions, rebuild_model
+from costloom.plans.curate import curate_increment, keep_fact_current, publish_dimensions, rebuild_model
 from costloom.plans.end_to_end import run_all
 from costloom.plans.explain import explain_top_anomaly
+from costloom.plans.ingest import load_stage
+from costloom.plans.load_history import LoadHistory
+from costloom.plans.raw_retention import compact_raw
 from costloom.plans.reporting import refresh_reports
-from costloom.plans.views import register_views
+from costloom.plans.restate import export_and_restate
+from costloom.plans.retraction import retract_files
+from costloom.plans.views import Views
 from costloom.queries import anomalies, curated, explanations, flows, learned, loading, pricing, spend, streams
-from costloom.schemas import USAGE_LINES
+from costloom.schemas import FILENAMES, LINE_ITEMS, USAGE_LINES
 from costloom.session import cluster_session, local_session
-from costloom.sources.stage import Layout, Stage
+from costloom.sources.stage import Stage
 from costloom.sources.warehouse import Warehouse
-from costloom.streaming.file_load import loading_continuously, refresh
+from costloom.streaming.file_load import loading_continuously
 
 _QUERY_MODULES = (pricing, loading, curated, spend, anomalies, explanations, flows, streams, learned)
 
@@ -57,22 +62,46 @@ def _run(options: argparse.Namespace) -> None:
 
 def _load(options: argparse.Namespace) -> None:
     spark = _session(options)
-    stage, warehouse = Stage(spark, options.stage, options.layout), Warehouse(spark, options.warehouse)
+    stage, warehouse = Stage(spark, options.stage), Warehouse(spark, options.warehouse)
     if options.every:
         with loading_continuously(stage, warehouse, options.curate, options.every) as query:
             query.awaitTermination()
     else:
-        print(f"raw rows: {refresh(stage, warehouse, options.curate)}")
+        load_stage(stage, warehouse)
+        if options.curate:
+            keep_fact_current(warehouse)
+        print(f"raw rows: {LoadHistory(warehouse).raw_rows()}")
+
+
+def _status(options: argparse.Namespace) -> None:
+    spark = _session(options)
+    folders = LoadHistory(Warehouse(spark, options.warehouse)).status(Stage(spark, options.stage).listing())
+    folders.orderBy("folder_date", ascending=False).show(10_000)
 
 
 def _curate(options: argparse.Namespace) -> None:
     warehouse = Warehouse(_session(options), options.warehouse)
-    if options.through:
+    if options.incremental or options.through:
         curate_increment(warehouse.raw.read(), warehouse, options.through)
         publish_dimensions(warehouse.fact.read(), warehouse)
         print(f"fact rows: {warehouse.fact.read().count()}")
     else:
-        rebuild_model(warehouse.raw.read(), warehouse).show()
+        rebuild_model(warehouse.raw.read(), warehouse, options.expect_dates).show(vertical=True)
+
+
+def _restate(options: argparse.Namespace) -> None:
+    lines = _session(options).read.schema(LINE_ITEMS).parquet(options.lines)
+    print(f"fact rows: {export_and_restate(lines, options.stage, options.warehouse).count()}")
+
+
+def _retract(options: argparse.Namespace) -> None:
+    warehouse = Warehouse(_session(options), options.warehouse)
+    retract_files(warehouse.spark.createDataFrame(zip(options.filenames), FILENAMES), warehouse)
+    print(f"fact rows: {warehouse.fact.read().count()}")
+
+
+def _compact(options: argparse.Namespace) -> None:
+    print(f"months compacted: {len(compact_raw(Warehouse(_session(options), options.warehouse)))}")
 
 
 def _report(options: argparse.Namespace) -> None:
@@ -87,9 +116,7 @@ def _explain(options: argparse.Namespace) -> None:
 
 
 def _sql(options: argparse.Namespace) -> None:
-    spark = _session(options)
-    register_views(Warehouse(spark, options.warehouse))
-    spark.sql(options.statement).show(truncate=60)
+    Views(Warehouse(_session(options), options.warehouse)).sql(options.statement).show(truncate=60)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -114,14 +141,26 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--root", required=True, help="the folder that holds the runs")
     run.add_argument("--anew", action="store_true", help="abandon an unfinished run instead of resuming it")
 
-    load = command("load", _load, "load new JSON files into the raw table")
-    load.add_argument("--stage", required=True, help="the folder in which the files land")
-    load.add_argument("--layout", type=Layout, choices=Layout, default=Layout.LINES, help="of the JSON files")
+    load = command("load", _load, "load new JSON files of any layout, plain or gzip, into the raw table")
     load.add_argument("--curate", action="store_true", help="keep the fact current as well")
     load.add_argument("--every", metavar="INTERVAL", help="keep running, for example every '1 minute'")
 
     curate = command("curate", _curate, "rebuild the fact and its dimensions from the raw table")
-    curate.add_argument("--through", type=date.fromisoformat, help="only add the loads up to this finished day")
+    how = curate.add_mutually_exclusive_group()
+    how.add_argument("--incremental", action="store_true", help="only add what has been loaded since the last run")
+    how.add_argument("--through", type=date.fromisoformat, help="the same, but only up to this load day")
+    how.add_argument(
+        "--expect-dates", nargs=2, type=date.fromisoformat, metavar=("FROM", "TO"), help="fail on other usage dates"
+    )
+
+    status = command("status", _status, "count each day folder's loaded, failed and pending files")
+    compact = command("compact", _compact, "fold the raw table's finished months into few large files")
+
+    restate = command("restate", _restate, "export line items over an earlier export, load them and restate the fact")
+    restate.add_argument("--lines", required=True, help="the Parquet table of line items")
+
+    retract = command("retract", _retract, "take files back out of the fact and its dimensions")
+    retract.add_argument("filenames", nargs="+", help="as the raw table has them")
 
     report = command("report", _report, "refresh the six spend reports from the fact")
     explain = command("explain", _explain, "explain the worst spike in the fact")
@@ -129,7 +168,9 @@ def _parser() -> argparse.ArgumentParser:
     sql = command("sql", _sql, "query the stored tables, for example raw_records, fact and dim_tags")
     sql.add_argument("statement", help="a Spark SQL query; its first rows are shown")
 
-    for stored in (load, curate, report, explain, sql):
+    for staged in (load, status, restate):
+        staged.add_argument("--stage", required=True, help="the folder in which the files land")
+    for stored in (load, status, curate, restate, retract, compact, report, explain, sql):
         stored.add_argument("--warehouse", required=True, help="the folder of stored tables")
     for reporting in (run, report):
         reporting.add_argument("--day", required=True, type=date.fromisoformat, help="the day to drill into")

@@ -4,9 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-# The JSON spellings of a number without an exponent, and of a string character without an escape.
-PLAIN_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?"
-PLAIN_CHARACTER = r'[^"\\\x00-\x1f]'
+# The JSON spelling of a number, up to its exponent.
+_PLAIN_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?"
 
 
 def is_blank(text: Column) -> Column:
@@ -14,9 +13,9 @@ def is_blank(text: Column) -> Column:
     return F.ltrim(text, F.lit(" \t\r\n")) == ""
 
 
-def _opens_with(text: Column, bracket: str) -> Column:
-    # Nearly every text starts with a bracket, and is settled without running a pattern.
-    return text.startswith(bracket) | ((F.ascii(text) <= ord(" ")) & text.rlike(rf"\A[ \t\r\n]*\{bracket}"))
+def _opens_an_object(text: Column) -> Column:
+    # Nearly every text starts with a brace, and is settled without running a pattern.
+    return text.startswith("{") | ((F.ascii(text) <= ord(" ")) & text.rlike(r"\A[ \t\r\n]*\{"))
 
 
 def parse_strict(text: Column) -> Column:
@@ -38,25 +37,17 @@ def parse_strict(text: Column) -> Column:
 
 def parse_object(text: Column) -> Column:
     """The variant of a text that is one well-formed JSON object; else null."""
-    return F.when(_opens_with(text, "{"), parse_strict(text))
+    return F.when(_opens_an_object(text), parse_strict(text))
 
 
-def array_elements(text: Column) -> Column:
-    """The JSON texts of the elements, if the text is one well-formed JSON array; else null."""
-    elements = parse_strict(text).try_cast("array<variant>")
-    return F.when(_opens_with(text, "["), F.transform(elements, lambda value: F.to_json(value)))
+def is_well_formed(text: Column) -> Column:
+    """Whether the text is exactly one JSON value with no repeated key."""
+    return parse_strict(text).isNotNull()
 
 
-def object_texts(text: Column) -> Column:
-    """The unchanged texts of the elements, if the text looks like an array of shallow objects; else null.
-
-    Only braces and strings are matched, so the array is well-formed exactly if each of these texts is.
-    """
-    string, space = r'"(?:[^"\\]+|\\.)*+"', r"[ \t\r\n]*+"
-    flat = rf'\{{(?:[^"{{}}]+|{string})*+\}}'
-    element = rf'\{{(?:[^"{{}}]+|{string}|{flat})*+\}}'
-    array = rf"\A{space}\[{space}{element}(?:{space},{space}{element})*+{space}\]{space}\z"
-    return F.when(_opens_with(text, "[") & text.rlike(array), F.regexp_extract_all(text, F.lit(element), 0))
+def is_object(text: Column) -> Column:
+    """Whether the text is one well-formed JSON object."""
+    return parse_object(text).isNotNull()
 
 
 def entries(value: Column, path: str = "$") -> Column:
@@ -77,23 +68,15 @@ def json_type(value: Column) -> Column:
     )
 
 
-def json_shape(text: Column) -> Column:
-    """The text with plain strings emptied and plain numbers cut to a digit, so that like records are equal.
-
-    Keys, types and well-formedness stay as they are: each match must begin where the last one ended, and
-    everything from the first unusual token on is kept.
-    """
-    string, number = f'("){PLAIN_CHARACTER}*(")', f"{PLAIN_NUMBER}(?=[,}}])(?<=([0-9]))"
-    return F.regexp_replace(text, rf'\G([{{}},]+ ?"{PLAIN_CHARACTER}*": ?)(?:{string}|{number})?', "$1$2$3$4")
+def is_moderate(number: Column) -> Column:
+    """Whether a number's text can be read as a decimal, which would expand an extreme exponent digit by digit."""
+    return F.abs(number.try_cast("double")).between(1e-30, 1e30)
 
 
 def json_amount(text: Column, amount_type: DecimalType) -> Column:
     """The text of a JSON number, rounded half away from zero; null for other text or if it does not fit."""
-    magnitude = F.abs(text.try_cast("double"))
-    # An extreme exponent is settled as a double, because a decimal would expand it digit by digit.
-    scientific = F.when(magnitude < 1e-30, F.lit(0).cast(amount_type)).when(
-        magnitude < 1e30, text.try_cast(amount_type)
-    )
-    return F.when(text.rlike(rf"\A{PLAIN_NUMBER}\z"), text.try_cast(amount_type)).when(
-        text.rlike(rf"\A{PLAIN_NUMBER}[eE][+-]?[0-9]+\z"), scientific
+    tiny = F.when(F.abs(text.try_cast("double")) < 1, F.lit(0).cast(amount_type))
+    scientific = F.when(is_moderate(text), text.try_cast(amount_type)).otherwise(tiny)
+    return F.when(text.rlike(rf"\A{_PLAIN_NUMBER}\z"), text.try_cast(amount_type)).when(
+        text.rlike(rf"\A{_PLAIN_NUMBER}[eE][+-]?[0-9]+\z"), scientific
     )

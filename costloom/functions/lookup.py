@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def lookup(key: Column, table: Mapping[str, object], default: object) -> Column:
+def lookup(key: Column, table: Mapping[object, object], default: object) -> Column:
     """The table's value for exactly this key, or ``default`` for any other key and for null."""
     matches = [F.when(key == known, F.lit(value)) for known, value in table.items()]
     return F.coalesce(*matches, F.lit(default))

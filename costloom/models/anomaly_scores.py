@@ -3,7 +3,8 @@
 A fixed ratio misses a 40% jump in a steady account, a busy Sunday, a drop, and spend that moves to another
 service; and it keeps alerting on an account that is always erratic. Here a day is measured in units of how
 much that account usually deviates. Medians keep earlier anomalies out of what counts as usual. The level
-looks back only; weekday factors and usual deviations are fitted on all of the account's days.
+looks back over the dates present, however far apart they are; weekday factors and usual deviations are fitted on
+all of the account's days. An account with few days is measured by how much all accounts deviate.
 
 After the first sum every step is a window over one account, with at most a row per day and service.
 """
@@ -14,9 +15,11 @@ from pyspark.sql import functions as F
 from costloom.functions.dates import day_number
 from costloom.functions.money import exact_sum, or_zero
 from costloom.operators.spikes import daily_totals, score_days
+from costloom.sources.scratch import materialize
 
 HISTORY_DAYS = 28
-MIN_HISTORY_DAYS = 7
+# With fewer days, one anomaly would set an account's own measure of what is usual.
+OWN_SPREAD_DAYS = 21
 SETTLING_DAYS = 3
 ANOMALY_SCORE = 4.0
 
@@ -33,22 +36,18 @@ def score_account_days(lines: DataFrame, threshold: float = ANOMALY_SCORE) -> Da
     """Score every account-day.
 
     ``level_score`` is how far the total lies above or below ``expected_cost``, and ``mix_score`` how far
-    the service mix has moved, both in the account's usual deviations. ``anomaly_score`` combines them; it
-    is 0 until an account has a week of history. ``is_ratio_spike`` is the fixed rule's verdict.
+    the service mix has moved, both in the account's usual deviations. ``anomaly_score`` combines them, and
+    ``history_days`` says on how many earlier days it rests. An account's first day is held against the days after
+    it, and only the day of an account with no other scores 0. ``is_ratio_spike`` is the fixed rule's verdict.
     """
     by_service = daily_totals(lines.where(F.col("account_id").isNotNull()), ["account_id", "service"])
     days = score_days(_days_with_mix_shift(by_service), ["account_id"])
     days = _with_expected_cost(days.withColumn("cost", or_zero("total_cost").cast("double")))
 
-    known = F.col("history_days") >= MIN_HISTORY_DAYS
     # Measuring against the level keeps deviations comparable as an account grows.
     size = F.greatest(F.abs("level"), F.lit(0.01))
-    days = days.withColumns(
-        {
-            "level_score": F.when(known, (F.col("cost") - F.col("expected_cost")) / size),
-            "mix_score": F.when(known, F.col("mix_shift")),
-        }
-    )
+    deviations = {"level_score": (F.col("cost") - F.col("expected_cost")) / size, "mix_score": F.col("mix_shift")}
+    days = materialize(days.withColumns(deviations), "account-days")
     days = _standardize(days, {"level_score": _MIN_LEVEL_SPREAD, "mix_score": _MIN_MIX_SPREAD})
     days = days.withColumn("mix_score", F.greatest("mix_score", F.lit(0.0)))
     score = F.hypot("level_score", "mix_score")
@@ -57,6 +56,7 @@ def score_account_days(lines: DataFrame, threshold: float = ANOMALY_SCORE) -> Da
         "usage_date",
         "total_cost",
         "expected_cost",
+        "history_days",
         "level_score",
         "mix_score",
         score.alias("anomaly_score"),
@@ -65,12 +65,26 @@ def score_account_days(lines: DataFrame, threshold: float = ANOMALY_SCORE) -> Da
     )
 
 
+def recall_of_marks(scores: DataFrame, marks: DataFrame) -> DataFrame:
+    """Per ``kind`` of hand-set mark, the share of its scored days that the model and the fixed ratio flag.
+
+    The kind 'unmarked' stands for all other days, so its shares are the rates of false alarms.
+    """
+    kinds = marks.select("account_id", "usage_date", F.coalesce("kind", F.lit("unspecified")).alias("kind")).distinct()
+    marked = scores.join(kinds, ["account_id", "usage_date"], "left").fillna("unmarked", ["kind"])
+    return marked.groupBy("kind").agg(
+        F.count("*").alias("account_days"),
+        F.avg(F.col("is_anomaly").cast("int")).alias("model_share"),
+        F.avg(F.col("is_ratio_spike").cast("int")).alias("ratio_share"),
+    )
+
+
 def _account(*more: Column | str) -> WindowSpec:
     return Window.partitionBy("account_id", *more)
 
 
 def _history(*more: str, days: int = HISTORY_DAYS) -> WindowSpec:
-    return _account(*more).orderBy("day").rangeBetween(-days, -1)
+    return _account(*more).orderBy("day_no").rangeBetween(-days, -1)
 
 
 def _days_with_mix_shift(by_service: DataFrame) -> DataFrame:
@@ -85,12 +99,13 @@ def _days_with_mix_shift(by_service: DataFrame) -> DataFrame:
         return F.try_divide(own, F.sum("share").over(_history(days=days)))
 
     charge = F.greatest(F.col("total_cost").cast("double"), F.lit(0.0))
-    same_day, gain = _account().orderBy("day").rangeBetween(0, 0), F.col("gain")
+    same_day, gain = _account().orderBy("day_no").rangeBetween(0, 0), F.col("gain")
     return (
         by_service.withColumn("day", day_number())
+        .withColumn("day_no", F.dense_rank().over(_account().orderBy("day")))
         .withColumn("share", F.try_divide(charge, F.sum(charge).over(same_day)))
         .withColumn("gain", F.col("share") - F.greatest(mean_share(HISTORY_DAYS), mean_share(SETTLING_DAYS)))
-        .groupBy("account_id", "usage_date", "day")
+        .groupBy("account_id", "usage_date", "day", "day_no")
         .agg(exact_sum("total_cost").alias("total_cost"), F.sum((gain + F.abs(gain)) / 2).alias("mix_shift"))
     )
 
@@ -104,12 +119,13 @@ def _with_expected_cost(days: DataFrame) -> DataFrame:
     seen = F.count("relative").over(weekday)
     # A weekday has a factor of its own once it has been seen three times.
     factor = F.when(seen >= 3, F.greatest(F.median("relative").over(weekday), F.lit(0.01))).otherwise(1.0)
+    adjusted, first_days = cost / F.col("factor"), _account().orderBy("day_no").rangeBetween(0, 6)
     return (
         days.withColumn("relative", F.when(typical > 0, cost / typical))
         .withColumn("factor", factor)
         .withColumns(
             {
-                "level": F.coalesce(_moving_median(cost / F.col("factor"), _history()), cost / F.col("factor")),
+                "level": F.coalesce(_moving_median(adjusted, _history()), _moving_median(adjusted, first_days)),
                 "history_days": F.count("*").over(_history()),
             }
         )
@@ -124,10 +140,19 @@ def _moving_median(value: Column, frame: WindowSpec) -> Column:
 
 def _standardize(days: DataFrame, min_spreads: dict[str, float]) -> DataFrame:
     """Express columns as robust z-scores within each account; 0 where the value is null."""
-    centred = days.withColumns({name: F.col(name) - F.median(name).over(_account()) for name in min_spreads})
+    is_long = F.count("*").over(_account()) >= OWN_SPREAD_DAYS
+    centres = {name: F.when(is_long, F.median(name).over(_account())).otherwise(0.0) for name in min_spreads}
+    centred = days.withColumns({name: F.col(name) - centre for name, centre in centres.items()})
     scores = {}
     for name, min_spread in min_spreads.items():
-        usual = F.percentile(F.abs(name), _USUAL_DAYS).over(_account())
+        own = F.percentile(F.abs(name), _USUAL_DAYS).over(_account())
+        usual = F.when(is_long, own).otherwise(_pooled_deviation(days, name))
         spread = F.greatest(usual / _SIGMAS_IN_USUAL, F.lit(min_spread))
         scores[name] = F.coalesce(F.col(name) / spread, F.lit(0.0))
     return centred.withColumns(scores)
+
+
+def _pooled_deviation(days: DataFrame, name: str) -> Column:
+    """The usual deviation over all accounts, from counts per thousandth. One of more than 100% is never usual."""
+    steps = days.where(F.col(name).isNotNull()).groupBy(F.round(F.least(F.abs(name), F.lit(1.0)), 3).alias("step"))
+    return steps.count().agg(F.percentile("step", _USUAL_DAYS, F.col("count"))).scalar()

@@ -1,21 +1,21 @@
 """Next week's spend per service: a recent level times a weekday pattern.
 
-Both are medians, so a spike in the history does not lift the forecast as it lifts a trailing average.
+Both are medians, so a spike in the history does not lift the forecast as it lifts a trailing average. The
+pattern is learned from all earlier days. A service's series begins on its first day, so a new one is not held down
+by the days before it existed.
 """
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from costloom.functions.dates import days_ending
 from costloom.functions.money import or_zero
 from costloom.operators.spikes import daily_totals
 from costloom.sources.scratch import materialize
 
-PATTERN_WEEKS = 8
-LEVEL_DAYS = 21
+LEVEL_WEEKS = 3
 
 
 def forecast_spend(lines: DataFrame, first_day: date, days: int = 7) -> DataFrame:
@@ -34,7 +34,7 @@ def forecast_spend(lines: DataFrame, first_day: date, days: int = 7) -> DataFram
         .join(F.broadcast(_weekday_pattern(overall, [], "shared")), "weekday", "left")
         .withColumn("factor", (F.coalesce("own", shared) + shared) / 2)
     )
-    is_recent = F.col("age").between(1, LEVEL_DAYS)
+    is_recent = F.col("age").between(1, 7 * LEVEL_WEEKS)
     level = F.median(F.when(is_recent, F.try_divide(F.col("actual_cost").cast("double"), "factor")))
     forecast = F.coalesce(level.over(Window.partitionBy("service")), F.lit(0.0)) * F.col("factor")
     return (
@@ -45,19 +45,29 @@ def forecast_spend(lines: DataFrame, first_day: date, days: int = 7) -> DataFram
 
 
 def _service_days(lines: DataFrame, first_day: date, days: int) -> DataFrame:
-    """Each service's cost on every day of history and forecast; ``age`` is the days before ``first_day``."""
-    last_day = first_day + timedelta(days=days - 1)
+    """Each service's cost on the days of history and forecast; ``age`` is the days before ``first_day``.
+
+    Old weeks without any line say nothing about weekdays and get no rows, so one stray date cannot add centuries.
+    """
     totals = daily_totals(lines.where(F.col("service").isNotNull()), ["service"])
-    services = totals.where(F.col("usage_date") < first_day).select("service").distinct()
-    calendar = F.explode(days_ending(F.lit(last_day), 7 * PATTERN_WEEKS + days))
-    recent = totals.where(F.col("usage_date").between(first_day - timedelta(weeks=PATTERN_WEEKS), last_day))
+    totals = totals.withColumn("age", F.datediff(F.lit(first_day), "usage_date")).drop("usage_date")
+    totals = materialize(totals, "service-days")
+    age, week = F.col("age"), F.col("week")
+    recent = F.sequence(F.lit(-(days // 7)), F.lit(LEVEL_WEEKS))
+    weeks = F.array_union(F.collect_set(F.ceil(age / 7).cast("int")), recent)
     return (
-        services.withColumn("usage_date", calendar)
-        .join(recent, ["service", "usage_date"], "left")
+        totals.where(age > 0)
+        .groupBy("service")
+        .agg(F.max(age).alias("first_age"), weeks.alias("weeks"))
+        .withColumn("week", F.explode("weeks"))
+        .withColumn("age", F.explode(F.sequence(7 * week - 6, 7 * week)))
+        .where(age.between(1 - days, F.col("first_age")))
+        .join(totals, ["service", "age"], "left")
+        .withColumn("usage_date", F.date_sub(F.lit(first_day), age))
         .select(
             "service",
             "usage_date",
-            F.datediff(F.lit(first_day), "usage_date").alias("age"),
+            age,
             F.weekday("usage_date").alias("weekday"),
             or_zero("total_cost").alias("actual_cost"),
         )

@@ -1,6 +1,5 @@
 """Peer groups of accounts with a like mix of usage types, by k-means."""
 
-import math
 from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -15,9 +14,7 @@ from costloom.sources.scratch import materialize
 
 KINDS = (*LIST_RATES, "other")
 
-# For fitting, profiles are snapped to a grid whose step is at most this part of their overall spread.
-GRID_FINENESS = 1 / 8
-FIT_PARTITIONS = 8
+PROFILES_PER_TASK = 200_000
 STARTS = 3
 
 
@@ -48,29 +45,21 @@ def peer_groups(lines: DataFrame, groups: int = 5, seed: int = 1) -> DataFrame:
 
 
 def _assign(profiles: DataFrame, groups: int, seed: int) -> DataFrame:
-    variance = sum(F.var_pop(F.col("profile")[index]) for index in range(len(KINDS)))
-    spread = profiles.agg(F.sqrt(variance)).first()[0]
-    if spread is None or spread < 1e-12:
+    accounts, lowest, highest = profiles.agg(F.count("*"), F.min("profile"), F.max("profile")).first()
+    if lowest == highest:
         return profiles.withColumn("cluster_no", F.lit(0))
-    # Every account counts through the weight of its grid point, yet an iteration's cost hardly grows
-    # with the accounts. A power of two and a fixed layout make the seeded fit the same on every run.
-    step = 2.0 ** math.floor(math.log2(spread * GRID_FINENESS))
-    snapped = F.transform("profile", lambda share: F.rint(share / step) * step)
-    points = (
-        materialize(profiles.groupBy(snapped.alias("point")).agg(F.count("*").alias("accounts")), "profile-grid")
-        .repartition(FIT_PARTITIONS, "point")
-        .sortWithinPartitions("point")
-        .withColumn("features", array_to_vector("point"))
-    )
-    model = _best_fit(points, groups, seed)
-    return model.transform(profiles.withColumn("features", array_to_vector("profile"))).drop("features")
+    # A layout that depends only on the profiles makes the seeded fit the same on every run.
+    points = profiles.select("profile").repartition(1 + accounts // PROFILES_PER_TASK, "profile")
+    features = array_to_vector("profile")
+    model = _best_fit(points.sortWithinPartitions("profile").withColumn("features", features), groups, seed)
+    return model.transform(profiles.withColumn("features", features)).drop("features")
 
 
 def _best_fit(points: DataFrame, groups: int, seed: int) -> KMeansModel:
     """The tightest of a few fits, since one start can leave two real groups in one cluster."""
 
     def fit(start: int) -> KMeansModel:
-        return KMeans(k=groups, seed=seed + start, weightCol="accounts", predictionCol="cluster_no").fit(points)
+        return KMeans(k=groups, seed=seed + start, predictionCol="cluster_no").fit(points)
 
     models = run_together(points.sparkSession, {str(start): partial(fit, start) for start in range(STARTS)})
     # Fits of equal quality differ only by floating-point noise, which must not decide between them.

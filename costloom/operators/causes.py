@@ -1,8 +1,9 @@
-"""The likely causes of a spike, and labelling text with them by keywords."""
+"""The likely causes of a spike, and telling them from costs or from keywords in a text."""
 
 import re
 from collections.abc import Iterable, Mapping, Sequence
 from itertools import chain
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +44,22 @@ def cause_of_usage_type(usage_type: Column) -> Column:
     return lookup(usage_type, causes, UNKNOWN)
 
 
+def costliest_cause(contributors: DataFrame) -> DataFrame:
+    """One row with the ``likely_cause`` behind the largest part of the contributors' ``cost_usd``.
+
+    A contributor points to a cause by its usage type, if it has one, or else by its service. If a single service
+    that points nowhere costs more than any cause, the answer is 'unknown'. Without contributors it is null.
+    """
+    by_service = {name: cause for cause, names in CAUSE_SERVICES.items() for name in names}
+    cause = lookup(F.translate(F.trim("service"), ascii_uppercase, ascii_lowercase), by_service, UNKNOWN)
+    if "usage_type" in contributors.columns:
+        cause = F.coalesce(F.nullif(cause_of_usage_type(F.col("usage_type")), F.lit(UNKNOWN)), cause)
+    shares = contributors.groupBy(cause.alias("cause"), F.when(cause == UNKNOWN, F.col("service")))
+    ranked = F.struct("cost", -F.array_position(F.lit(list(CAUSES)), F.col("cause")), "cause")
+    winner = F.when(F.max("cost") > 0, F.max(ranked)["cause"]).when(F.count("*") > 0, UNKNOWN)
+    return shares.agg(F.sum("cost_usd").alias("cost")).agg(winner.alias("likely_cause"))
+
+
 def _any_word(words: Iterable[str]) -> str:
     return rf"(?i)(?<!\w)(?:{'|'.join(map(re.escape, words))})(?!\w)"
 

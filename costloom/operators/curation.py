@@ -1,12 +1,16 @@
 """From raw JSON records to the typed fact, its dimensions and its daily rollup."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+from itertools import chain
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costloom.functions.money import exact_sum
 from costloom.operators.record_fields import with_fields
 from costloom.schemas import FACT, TAG_COLUMNS, TOTAL_COST, TOTAL_QUANTITY
 
+FACT_FIELDS = tuple(name for name in FACT.names if name != "filename")
 DIMENSIONS = {
     "account": ("account_id", "cloud_vendor"),
     "service": ("service",),
@@ -30,8 +34,7 @@ def build_fact(raw: DataFrame, whole_amounts: bool = False) -> DataFrame:
     ``whole_amounts`` reads quantity and cost as whole numbers, to reconcile with warehouses that cast
     them to a number type without a scale.
     """
-    fields = [name for name in FACT.names if name != "filename"]
-    return with_fields(raw, *fields, whole_amounts=whole_amounts).select(*FACT.names)
+    return with_fields(raw, *FACT_FIELDS, whole_amounts=whole_amounts).select(*FACT.names)
 
 
 def dimension(lines: DataFrame, name: str) -> DataFrame:
@@ -41,14 +44,59 @@ def dimension(lines: DataFrame, name: str) -> DataFrame:
 
 def fact_profile(fact: DataFrame) -> DataFrame:
     """One row of figures to validate a fact by: its size, date range and totals."""
-    return fact.agg(
+    return fact.agg(*_profile_figures())
+
+
+def summarize_model(fact: DataFrame, expected_dates: tuple[date, date] = (date.min, date.max)) -> DataFrame:
+    """The members of all dimensions and the figures of a profile, from one scan. ``ModelSummary`` takes it apart."""
+    earliest, latest = (F.lit(day.isoformat()).cast("date") for day in expected_dates)
+    unexpected = F.count_if(~F.col("usage_date").between(earliest, latest)).alias("unexpected_rows")
+    part = F.coalesce(*(F.when(F.grouping(columns[0]) == 0, name) for name, columns in DIMENSIONS.items()))
+    grouped = fact.groupingSets(list(DIMENSIONS.values()), *chain(*DIMENSIONS.values()))
+    return grouped.agg(part.alias("dimension"), *_profile_figures(), unexpected)
+
+
+class ModelSummary:
+    """The stored result of ``summarize_model``."""
+
+    def __init__(self, summary: DataFrame):
+        self._summary = summary
+
+    def dimension(self, name: str) -> DataFrame:
+        """The members of the account, service or tags dimension."""
+        return self._summary.where(F.col("dimension") == name).select(*DIMENSIONS[name])
+
+    def profile(self) -> DataFrame:
+        """One row with the ``fact_profile``, the sizes of the dimensions and the ``unexpected_rows``."""
+
+        def total(name: str) -> Column:
+            return F.sum(F.when(F.col("dimension") == "service", F.col(name)))
+
+        def rows(name: str) -> Column:
+            return F.coalesce(total(name), F.lit(0)).alias(name)
+
+        sizes = {"account_rows": "account", "service_rows": "service", "tag_rows": "tags"}
+        return self._summary.agg(
+            rows("fact_rows"),
+            rows("undated_rows"),
+            F.min("min_dt").alias("min_dt"),
+            F.max("max_dt").alias("max_dt"),
+            total("total_qty").cast(TOTAL_QUANTITY).alias("total_qty"),
+            total("total_cost").cast(TOTAL_COST).alias("total_cost"),
+            *(F.count_if(F.col("dimension") == name).alias(column) for column, name in sizes.items()),
+            rows("unexpected_rows"),
+        )
+
+
+def _profile_figures() -> list[Column]:
+    return [
         F.count("*").alias("fact_rows"),
         F.count_if(F.col("usage_date").isNull()).alias("undated_rows"),
         F.min("usage_date").alias("min_dt"),
         F.max("usage_date").alias("max_dt"),
         F.sum("usage_qty").cast(TOTAL_QUANTITY).alias("total_qty"),
         exact_sum().alias("total_cost"),
-    )
+    ]
 
 
 def daily_rollup(lines: DataFrame) -> DataFrame:

@@ -7,13 +7,14 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costloom.functions.money import reported_sum
+from costloom.functions.money import exact_sum, reported_sum, to_cents
 from costloom.operators.relational import top_rows
 
 # The columns of an evidence line before its cost, in order, and the short names that some go by.
 LINE_FIELDS = ("usage_date", "cloud_vendor", "account_id", "service", "region", "usage_type", "team", "env", "app")
 CONTRIBUTOR_FIELDS = ("service", "team", "env", "app")
 SHORT_NAMES = {"usage_date": "date", "cloud_vendor": "vendor", "account_id": "acct"}
+NOT_SET = "(none)"
 
 
 def with_evidence(rows: DataFrame, fields: Sequence[str] = CONTRIBUTOR_FIELDS) -> DataFrame:
@@ -46,6 +47,29 @@ def top_contributors(
     return top_rows(groups, count, order, rank="cost_rank")
 
 
+def contributor_evidence(contributors: DataFrame, fields: Sequence[str] = CONTRIBUTOR_FIELDS) -> DataFrame:
+    """The contributors with ``evidence``. A missing tag is spelled out, since untagged spend can be the cause too."""
+    return with_evidence(contributors.fillna(NOT_SET, list(fields)), fields)
+
+
+def quote_all(evidence: DataFrame) -> DataFrame:
+    """One row with a ``summary`` that quotes every line, costliest first. For a short list such as the contributors."""
+    lines = F.sort_array(F.collect_list(F.struct(-F.col("cost_usd"), "evidence")))["evidence"]
+    summary = F.concat(F.count("*").cast("string"), F.lit(" lines: "), F.array_join(lines, "; "))
+    return evidence.dropna(subset="evidence").agg(F.when(F.count("*") > 0, summary).alias("summary"))
+
+
+def spend_summary(evidence: DataFrame) -> DataFrame:
+    """One row with a ``summary`` in plain English: the exact cost of all evidence lines, and of each service."""
+    by_service = evidence.dropna(subset="evidence").groupBy("service")
+    services = by_service.agg(F.count("*").alias("lines"), exact_sum().alias("cost"))
+    part = F.format_string("%s %s USD", "service", to_cents("cost").cast("string"))
+    parts = F.sort_array(F.collect_list(F.struct(-F.col("cost"), part.alias("text"))))["text"]
+    sentence = "%d lines cost %s USD in all. By service, the costliest first: %s."
+    summary = F.format_string(sentence, F.sum("lines"), reported_sum("cost").cast("string"), F.array_join(parts, ", "))
+    return services.agg(F.when(F.count("*") > 0, summary).alias("summary"))
+
+
 def digest(evidence: DataFrame, by: Sequence[str] = (), count: int = 5) -> DataFrame:
     """Reduce each group's evidence to ``evidence_lines`` and a ``summary`` that quotes the costliest.
 

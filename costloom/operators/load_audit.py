@@ -7,7 +7,7 @@ from costloom.functions.dates import folder_date, load_day
 from costloom.functions.json_values import is_blank
 from costloom.functions.money import exact_sum
 from costloom.operators.record_fields import with_fields
-from costloom.operators.records import file_records
+from costloom.operators.records import split_files
 from costloom.sources.scratch import materialize
 
 # The copies of one file are spread over this many groups.
@@ -25,9 +25,9 @@ def list_exports(files: DataFrame) -> DataFrame:
     )
 
 
-def load_status(files: DataFrame, raw: DataFrame) -> DataFrame:
-    """One row of load health. A staged file is pending until the raw table has a row of it."""
-    staged = files.select("filename", "modified_ts", F.octet_length("body").alias("size_bytes"))
+def load_status(listing: DataFrame, raw: DataFrame) -> DataFrame:
+    """One row of load health for a listing of files. A file is pending until the raw table has a row of it."""
+    staged = listing.select("filename", "modified_ts", "size_bytes")
     landed = raw.groupBy("filename").agg(F.count("*").alias("rows"), F.max("ingest_ts").alias("ingest_ts"))
     is_staged, is_landed = F.col("size_bytes").isNotNull(), F.col("rows").isNotNull()
     return staged.join(landed, "filename", "full").agg(
@@ -49,7 +49,8 @@ def recent_raw(raw: DataFrame, count: int = 5) -> DataFrame:
 
 def load_reconciliation(files: DataFrame, raw: DataFrame) -> DataFrame:
     """Per file, its records against its raw rows, with a verdict: ok, pending, mismatch or not_staged."""
-    staged = files.select("filename", F.size(file_records()).cast("bigint").alias("staged_records"))
+    positions = split_files(files).select("filename", "file_row").union(files.select("filename", F.lit(0)))
+    staged = positions.groupBy("filename").agg(F.max("file_row").alias("staged_records"))
     landed = raw.groupBy("filename").agg(
         F.count("*").alias("raw_rows"), F.count_distinct("file_row").alias("raw_positions")
     )
@@ -78,25 +79,23 @@ def duplicate_exports(files: DataFrame) -> DataFrame:
 def doubled_raw_files(raw: DataFrame) -> DataFrame:
     """The loaded files whose records had all been loaded under another name, and the cost that they double.
 
-    Two files are the same if they have the same texts at the same positions, however often each was loaded.
+    Loads are compared one by one, so a copy is found even if its original has since been corrected. Two loads are
+    the same if they have the same texts at the same positions; one without any text is like no other.
     """
     hashes = {f"hash_{seed}": F.xxhash64(F.lit(seed), "file_row", "raw_json") for seed in (1, 2)}
-    figures = [
-        F.min("first_seen").alias("first_seen"),
-        F.sum("raw_rows").alias("raw_rows"),
-        exact_sum().alias("cost_usd"),
-    ]
-    # XOR needs no order, so a file's 128-bit digest is built without ever gathering its records.
+    figures = [F.sum("raw_rows").alias("raw_rows"), exact_sum().alias("cost_usd"), F.max("has_text").alias("has_text")]
+    # XOR needs no order, so a load's 128-bit digest is built without ever gathering its records.
     digest = F.concat_ws(":", *(F.hex(F.bit_xor(name)) for name in hashes))
-    digests = (
+    loads = (
         with_fields(raw, "cost_usd")
-        .withColumns({**hashes, "first_seen": F.col("ingest_ts"), "raw_rows": F.lit(1)})
-        .groupBy("filename", *hashes)
+        .withColumns({**hashes, "raw_rows": F.lit(1), "has_text": F.col("raw_json").isNotNull()})
+        .groupBy("filename", F.col("ingest_ts").alias("first_seen"), *hashes)
         .agg(*figures)
-        .groupBy("filename")
+        .groupBy("filename", "first_seen")
         .agg(digest.alias("digest"), *figures)
     )
-    return _copies(digests).select("filename", "original_filename", "raw_rows", F.col("cost_usd").alias("doubled_cost"))
+    copies = _copies(loads.where("has_text")).groupBy("filename", "original_filename")
+    return copies.agg(F.sum("raw_rows").alias("raw_rows"), exact_sum().alias("doubled_cost"))
 
 
 def _copies(digests: DataFrame) -> DataFrame:

@@ -7,10 +7,11 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from costloom.errors import ValidationError
 from costloom.functions.hashing import keyed_draw
 from costloom.functions.lookup import lookup
-from costloom.functions.money import exact_sum, ratio
-from costloom.schemas import COST, LINE_ITEMS, RATE, RATE_CARD, TOTAL_COST, TOTAL_QUANTITY
+from costloom.functions.money import exact_sum, ratio, sum_or_zero
+from costloom.schemas import COST, LINE_ITEMS, QUANTITY, RATE, RATE_CARD, TOTAL_COST, TOTAL_QUANTITY
 
 # List prices in dollars per unit of each usage type, and the price of any other usage.
 LIST_RATES = {
@@ -36,8 +37,20 @@ def list_cost(rates: Mapping[str, Decimal] = LIST_RATES, default_rate: Decimal =
 def price_usage(
     usage: DataFrame, rates: Mapping[str, Decimal] = LIST_RATES, default_rate: Decimal = DEFAULT_RATE
 ) -> DataFrame:
-    """Make line items of usage lines by adding ``cost_usd`` at list rates."""
-    return usage.withColumn("cost_usd", list_cost(rates, default_rate).cast(COST)).select(*LINE_ITEMS.names)
+    """Make line items of usage lines by adding ``cost_usd`` at list rates.
+
+    If any cost is too large for its column, ``ValidationError`` names such lines, whatever the session's settings.
+    """
+    cost, limit = list_cost(rates, default_rate), 10 ** (COST.precision - COST.scale)
+    # No smaller quantity can reach the limit, so Parquet's statistics let this check skip nearly every file.
+    suspicious = int((limit - 1) / max(*map(abs, rates.values()), abs(default_rate), Decimal(1)))
+    quantity = F.col("usage_qty")
+    is_large = (quantity >= F.lit(suspicious).cast(QUANTITY)) | (quantity <= F.lit(-suspicious).cast(QUANTITY))
+    oversized = usage.where(is_large & (F.abs(cost) >= limit))
+    if count := oversized.count():
+        examples = "; ".join(str(line.asDict()) for line in oversized.take(10))
+        raise ValidationError(f"{count} usage lines cost {limit:,} dollars or more, among them: {examples}")
+    return usage.withColumn("cost_usd", cost.cast(COST)).select(*LINE_ITEMS.names)
 
 
 def rate_periods(rate_card: DataFrame) -> DataFrame:
@@ -127,26 +140,49 @@ def price_volume_variance(lines: DataFrame) -> DataFrame:
     """Per service and usage type, each month's change in cost, split into what usage and what prices did.
 
     ``volume_effect`` is the change in quantity at the previous month's mean price, and ``price_effect`` the
-    rest. A month is listed if the calendar month before it had usage too.
+    rest. A product that is new or retired has only a volume effect, so a month's rows add up to its whole change.
+    A month is listed if it and the calendar month before it both have lines with a quantity and a cost.
     """
-    product = ["service", "usage_type"]
-    by_month = Window.partitionBy(*product).orderBy("usage_month")
-    quantity, cost = F.col("total_qty"), F.col("total_cost")
-    previous_quantity, previous_cost = F.lag(quantity).over(by_month), F.lag(cost).over(by_month)
-    volume_effect = previous_cost.cast("double") * ratio(quantity - previous_quantity, previous_quantity)
-    follows_directly = F.lag("usage_month").over(by_month) == F.add_months("usage_month", -1)
-    return (
+    product, month = ["service", "usage_type"], F.col("usage_month")
+    totals = (
         lines.dropna(subset=["usage_date", "usage_qty", "cost_usd"])
         .groupBy(F.trunc("usage_date", "month").alias("usage_month"), *product)
-        .agg(F.sum("usage_qty").cast(TOTAL_QUANTITY).alias("total_qty"), exact_sum().alias("total_cost"))
-        .withColumns(
-            {
-                "cost_change": (cost - previous_cost).cast(TOTAL_COST),
-                "volume_effect": F.when(follows_directly, volume_effect),
-            }
+        .agg(F.sum("usage_qty").alias("quantity"), exact_sum().alias("cost"))
+    )
+
+    def of_month(column: str, months_back: int) -> Column:
+        return sum_or_zero(F.when(F.col("months_back") == months_back, F.col(column)))
+
+    # Each total counts once for its own month, and once as what came before the next.
+    paired = (
+        totals.withColumn("months_back", F.explode(F.lit([0, 1])))
+        .groupBy(F.add_months(month, "months_back").alias("usage_month"), *product)
+        .agg(
+            of_month("quantity", 0).cast(TOTAL_QUANTITY).alias("total_qty"),
+            of_month("cost", 0).alias("total_cost"),
+            of_month("quantity", 1).alias("previous_qty"),
+            of_month("cost", 1).alias("previous_cost"),
+            (F.min("months_back") == 0).alias("is_billed"),
+            (F.max("months_back") == 1).alias("was_billed"),
+        )
+    )
+    whole_month = Window.partitionBy(month)
+    change = (F.col("total_cost") - F.col("previous_cost")).cast(TOTAL_COST)
+    growth = ratio(F.col("total_qty") - F.col("previous_qty"), F.col("previous_qty"))
+    at_old_price = F.when(F.col("is_billed"), F.col("previous_cost").cast("double") * growth)
+    volume_effect = F.coalesce(at_old_price, change.cast("double"))
+    return (
+        paired.withColumn("is_listed", F.max("is_billed").over(whole_month) & F.max("was_billed").over(whole_month))
+        .where("is_listed")
+        .select(
+            month,
+            *product,
+            "total_qty",
+            "total_cost",
+            change.alias("cost_change"),
+            volume_effect.alias("volume_effect"),
+            (change.cast("double") - volume_effect).alias("price_effect"),
         )
-        .where(F.col("volume_effect").isNotNull())
-        .withColumn("price_effect", F.col("cost_change").cast("double") - F.col("volume_effect"))
     )
 
 

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costloom.functions.dates import folder_date
-from costloom.functions.json_values import entries, json_shape, json_type, parse_object
+from costloom.functions.json_values import entries, is_well_formed, json_type, parse_object
 from costloom.functions.money import exact_sum
-from costloom.functions.plain_records import is_well_formed
 from costloom.operators.record_fields import typed_field, with_field_texts, with_fields
+from costloom.schemas import RAW
 
 
 def inspect_records(raw: DataFrame, *fields: str) -> DataFrame:
@@ -15,57 +15,50 @@ def inspect_records(raw: DataFrame, *fields: str) -> DataFrame:
     text = F.col("raw_json")
     return (
         with_field_texts(raw, *fields)
-        .withColumn("well_formed", F.col("is_object") | is_well_formed(text))
+        .withColumn("well_formed", F.when(F.col("is_object"), True).otherwise(is_well_formed(text)))
         .select("filename", "file_row", "well_formed", F.when(F.col("well_formed"), text).alias("raw_json"), *fields)
     )
 
 
-def faulty_records(raw: DataFrame) -> DataFrame:
-    """The raw rows that cannot be curated faithfully, with the array of their ``faults``.
+def with_faults(raw: DataFrame, *fields: str) -> DataFrame:
+    """Add the date, the amounts and the named fields with their types, and the array of each record's ``faults``.
 
     'no_record' is no well-formed object at all, 'bad_date' a missing or unreadable date, and
     'bad_qty' and 'bad_cost' an amount that is there but unreadable.
     """
-
-    def unreadable(name: str) -> Column:
-        return F.col(name).isNotNull() & typed_field(name).isNull()
-
-    undated, bad_qty, bad_cost = typed_field("usage_date").isNull(), unreadable("usage_qty"), unreadable("cost_usd")
+    typed = {name: typed_field(name) for name in ("usage_date", "usage_qty", "cost_usd", *fields)}
     faults = F.array(
-        F.when(~F.col("is_object"), "no_record").when(undated, "bad_date"),
-        F.when(bad_qty, "bad_qty"),
-        F.when(bad_cost, "bad_cost"),
-    )
-    return (
-        with_field_texts(raw, "usage_date", "usage_qty", "cost_usd")
-        .where(undated | bad_qty | bad_cost)
-        .select(*raw.columns, F.array_compact(faults).alias("faults"))
+        F.when(~F.col("is_object"), "no_record").when(typed["usage_date"].isNull(), "bad_date"),
+        F.when(F.col("usage_qty").isNotNull() & typed["usage_qty"].isNull(), "bad_qty"),
+        F.when(F.col("cost_usd").isNotNull() & typed["cost_usd"].isNull(), "bad_cost"),
     )
+    return with_field_texts(raw, *typed).withColumns(typed | {"faults": F.array_compact(faults)}).drop("is_object")
 
 
-def schema_drift(raw: DataFrame) -> DataFrame:
-    """Every key and JSON type seen in records and their tags, with how often, since when and until when.
+def only_faulty(checked: DataFrame) -> DataFrame:
+    """Of the rows of ``with_faults``, the raw columns and ``faults`` of those that have any."""
+    return checked.where(F.size("faults") > 0).select(*RAW.names, "faults")
 
-    Records of the same shape are counted together first, so that each shape is parsed only once.
-    """
-    figures = [
-        F.sum("record_count").alias("record_count"),
-        F.min("first_ingest_ts").alias("first_ingest_ts"),
-        F.max("last_ingest_ts").alias("last_ingest_ts"),
-    ]
-    shapes = raw.groupBy(json_shape(F.col("raw_json")).alias("shape")).agg(
-        F.count("*").alias("record_count"),
-        F.min("ingest_ts").alias("first_ingest_ts"),
-        F.max("ingest_ts").alias("last_ingest_ts"),
-    )
+
+def faulty_records(raw: DataFrame) -> DataFrame:
+    """The raw rows that cannot be curated faithfully, with the array of their ``faults``."""
+    return only_faulty(with_faults(raw))
+
+
+def schema_drift(raw: DataFrame) -> DataFrame:
+    """Every key and JSON type seen in records and their tags, with how often, since when and until when."""
     record = F.col("record")
     sections = F.stack(F.lit(2), F.lit("record"), entries(record), F.lit("tags"), entries(record, "$.tags"))
     return (
-        shapes.withColumn("record", parse_object(F.col("shape")))
-        .select("*", sections.alias("section", "entries"))
-        .select("*", F.explode("entries").alias("json_key", "value"))
+        raw.select("ingest_ts", parse_object(F.col("raw_json")).alias("record"))
+        .select("ingest_ts", sections.alias("section", "entries"))
+        .select("ingest_ts", "section", F.explode("entries").alias("json_key", "value"))
         .groupBy("section", "json_key", json_type(F.col("value")).alias("json_type"))
-        .agg(*figures)
+        .agg(
+            F.count("*").alias("record_count"),
+            F.min("ingest_ts").alias("first_ingest_ts"),
+            F.max("ingest_ts").alias("last_ingest_ts"),
+        )
     )
 
 

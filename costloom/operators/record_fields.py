@@ -1,4 +1,4 @@
-"""Reading the fields of raw JSON records.
+"""Reading the fields of raw JSON records. Every record is parsed once, into a variant.
 
 Keys are case-sensitive. A text field is the string unchanged, or any other value as compact JSON. What is
 missing, malformed or unreadable becomes null and fails no job; ``operators.raw_quality`` reports it.
@@ -9,57 +9,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType
 
 from costloom.functions.dates import billing_date
-from costloom.functions.json_values import json_amount, parse_object
-from costloom.functions.plain_records import in_record_order, plain_fields
-from costloom.schemas import AMOUNT_COLUMNS, LINE_ITEMS, RECORD_KEYS, TAG_COLUMNS
+from costloom.functions.json_values import is_moderate, json_amount, parse_object
+from costloom.schemas import AMOUNT_COLUMNS, LINE_ITEMS, TAG_COLUMNS
 
 
-def with_field_texts(raw: DataFrame, *names: str) -> DataFrame:
+def with_field_texts(raw: DataFrame, *names: str, whole_amounts: bool = False) -> DataFrame:
     """Add ``is_object`` and the named fields as text. The name ``tags`` gives that whole object's JSON."""
-    names = in_record_order(names)
-    text, plain, variant = F.col("raw_json"), F.col("_plain"), F.col("_variant")
-    from_plain = [F.when(plain[index] != "", plain[index]) for index in range(len(names))]
-
-    def fields(is_object: Column, texts: list[Column]) -> Column:
-        return F.struct(is_object.alias("is_object"), *(value.alias(name) for value, name in zip(texts, names)))
-
-    found = F.when(plain.isNotNull(), fields(F.lit(True), from_plain)).otherwise(
-        fields(variant.isNotNull(), [_parsed_field(name) for name in names])
-    )
-    return (
-        raw.withColumn("_plain", plain_fields(text, names))
-        .transform(_with_parsed, plain.isNull())
-        # A filter cannot be pushed through a generator, so none on these fields will repeat the parsing.
-        .select(*raw.columns, F.inline(F.array(found)))
-    )
-
-
-def _with_parsed(raw: DataFrame, needed: Column) -> DataFrame:
-    """Parse the rows that need it. Spark drops the steps that no field is taken from.
-
-    The variant is strict and keeps every digit of an amount. Text comes from ``from_json`` instead,
-    because a variant would sort the keys of a nested object and show 1.0 as 1.
-    """
-
-    def as_texts(text: Column, keys: tuple[str, ...]) -> Column:
-        return F.from_json(text, ", ".join(f"{key} string" for key in keys if key not in AMOUNT_COLUMNS))
-
-    text, variant = F.col("raw_json"), F.col("_variant")
-    tags_are_object = F.try_variant_get(variant, "$.tags", "struct<>").isNotNull()
-    return (
-        raw.withColumn("_variant", F.when(needed, parse_object(text)))
-        .withColumn("_record", as_texts(F.when(variant.isNotNull(), text), RECORD_KEYS))
-        .withColumn("_tags_json", F.when(tags_are_object, F.col("_record.tags")))
-        .withColumn("_tags", as_texts(F.col("_tags_json"), TAG_COLUMNS))
-    )
+    texts = (_field_text(name, whole_amounts).alias(name) for name in names)
+    fields = F.struct(F.col("_record").isNotNull().alias("is_object"), *texts)
+    # Nothing is pushed through a generator, so no later expression or filter can repeat the parsing.
+    return raw.withColumn("_record", parse_object(F.col("raw_json"))).select(*raw.columns, F.inline(F.array(fields)))
+
+
+def _field_text(name: str, whole_amounts: bool) -> Column:
+    path = f"$.tags.{name}" if name in TAG_COLUMNS else f"$.{name}"
+    kind = F.expr(f"schema_of_variant(try_variant_get(_record, '{path}'))")
+    text = F.expr(f"try_variant_get(_record, '{path}', 'string')")
+    # A variant sorts the keys of an object and shows 1.0 as 1, so such a value is copied from the record's text.
+    as_spelled = F.expr(f"get_json_object(raw_json, '{path}')")
+    if name == "tags":
+        return F.when(kind.startswith("OBJECT"), as_spelled)
+    if name in AMOUNT_COLUMNS:
+        # A variant holds a number with an exponent or over 38 digits as a double, which has lost digits.
+        exact = F.from_json("raw_json", f"{name} {_amount_type(name, whole_amounts).simpleString()}")[name]
+        return F.when((kind == "DOUBLE") & is_moderate(text), F.coalesce(exact.cast("string"), text)).otherwise(text)
+    return F.when(kind == "STRING", text).when(kind != "VOID", as_spelled)
 
 
-def _parsed_field(name: str) -> Column:
-    if name in AMOUNT_COLUMNS:
-        return F.try_variant_get("_variant", f"$.{name}", "string")
-    if name == "tags":
-        return F.col("_tags_json")
-    return F.col("_tags" if name in TAG_COLUMNS else "_record")[name]
+def _amount_type(name: str, whole_amounts: bool) -> DecimalType:
+    declared = LINE_ITEMS[name].dataType
+    return DecimalType(declared.precision - declared.scale, 0) if whole_amounts else declared
 
 
 def typed_field(name: str, whole_amounts: bool = False) -> Column:
@@ -68,12 +47,11 @@ def typed_field(name: str, whole_amounts: bool = False) -> Column:
     if isinstance(data_type, DateType):
         return billing_date(text)
     if isinstance(data_type, DecimalType):
-        read_as = DecimalType(data_type.precision - data_type.scale, 0) if whole_amounts else data_type
-        return json_amount(text, read_as).cast(data_type)
+        return json_amount(text, _amount_type(name, whole_amounts)).cast(data_type)
     return text
 
 
 def with_fields(raw: DataFrame, *names: str, whole_amounts: bool = False) -> DataFrame:
     """Add the named line item columns to raw rows, with their types."""
     typed = {name: typed_field(name, whole_amounts) for name in names}
-    return with_field_texts(raw, *names).withColumns(typed).drop("is_object")
+    return with_field_texts(raw, *names, whole_amounts=whole_amounts).withColumns(typed).drop("is_object")

@@ -1,17 +1,18 @@
 """Between rows and JSON records: nesting line items for export, and splitting files into records.
 
-A *file* row has ``filename``, ``multiline`` and ``body``. A multiline file is one JSON document;
-otherwise every non-blank line is one. A well-formed array holds one record per element, and any
-other document, even a malformed one, is one record.
+A file is one JSON document, or else every non-blank line is one. An array holds one record per element, spelled
+as in the file, and any other document, even a malformed one, is one record.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from costloom.functions.json_values import array_elements, is_blank, object_texts
-from costloom.functions.plain_records import is_well_formed
+from costloom.functions.json_values import is_well_formed
 from costloom.schemas import RECORD_KEYS, TAG_COLUMNS
+from costloom.sources import json_files
 from costloom.sources.scratch import materialize
+from costloom.sources.stage import as_contents
 
 
 def nest_tags(lines: DataFrame) -> DataFrame:
@@ -25,57 +26,46 @@ def to_cost_records(lines: DataFrame) -> DataFrame:
     return nest_tags(lines).select("usage_date", record.alias("cost_record"))
 
 
-def document_records(document: Column) -> Column:
-    """The texts of the records in one JSON document. Only arrays have to be looked into for this.
-
-    The usual array is cut into its records as they are spelled. Any other is parsed whole, which writes its
-    records anew and is bound by the size limit of a variant.
-    """
-    as_spelled = F.filter(F.array(object_texts(document)), lambda texts: F.forall(texts, is_well_formed))
-    return F.coalesce(F.get(as_spelled, 0), array_elements(document), F.array(document))
-
-
-def file_records() -> Column:
-    """The texts of all records in a file row, in order."""
-    documents = F.when(F.col("multiline"), F.array("body")).otherwise(F.split("body", "\n"))
-    return F.flatten(F.transform(F.filter(documents, lambda text: ~is_blank(text)), document_records))
+def split_files(files: DataFrame) -> DataFrame:
+    """One row of ``filename, file_row, raw_json`` per record of a readable file. Numbering needs no shuffle."""
+    return _split(files).where(F.col("fault").isNull()).drop("fault")
 
 
-def split_files(files: DataFrame) -> DataFrame:
-    """One row of ``filename, file_row, raw_json`` per record. Numbering them needs no shuffle."""
-    records = files.select("filename", F.posexplode(file_records()).alias("position", "raw_json"))
-    return records.select("filename", (F.col("position") + 1).cast("bigint").alias("file_row"), "raw_json")
+def unreadable_files(files: DataFrame) -> DataFrame:
+    """``filename, fault`` of the files whose gzip or UTF-8 is damaged, or that do not begin with JSON."""
+    return _split(files).where(F.col("fault").isNotNull()).select("filename", "fault")
 
 
-def split_lines(lines: DataFrame) -> DataFrame:
-    """The rows of ``split_files``, from files that many tasks have read as ``filename, block_start, line``.
+def split_lines(lines: DataFrame) -> tuple[DataFrame, set[str]]:
+    """The rows of ``split_files``, from large files that many tasks read as ``filename, block_start, line``.
 
     A task counts the records of its block, and the sizes of the blocks before it shift that count, so no task
-    holds a whole file. The lines must come straight from the reader, in its order.
+    holds a whole file. Also returns the names of those that turn out not to be plain JSON lines, and give no rows.
     """
     block = ["filename", "block_start"]
-    records = (
-        lines.where(~is_blank(F.col("line")))
-        .select(*block, F.explode(document_records(F.col("line"))).alias("raw_json"))
-        .withColumn("read_order", F.monotonically_increasing_id())
-    )
+    split = lines.mapInArrow(json_files.split_line_batches, from_arrow_schema(json_files.BLOCK_RECORDS))
     # A second read could cut the files into other blocks, for example after executors were lost.
-    records = materialize(records, "block-records")
+    records = materialize(split, "block-records")
     before = F.sum("size").over(Window.partitionBy("filename").orderBy("block_start")) - F.col("size")
-    shifts = (
-        records.groupBy(*block)
-        .agg(F.count("*").alias("size"), F.min("read_order").alias("first"))
-        .select(*block, (before + 1 - F.col("first")).alias("shift"))
-    )
-    file_row = F.col("read_order") + F.col("shift")
-    return records.join(shifts, block).select("filename", file_row.alias("file_row"), "raw_json")
+    sizes = records.groupBy(*block).agg(F.count("*").alias("size"), F.collect_set("fault").alias("faults"))
+    blocks = materialize(sizes.withColumn("before", before), "blocks")
+
+    begins_badly = (F.col("before") == 0) & F.array_contains("faults", json_files.NOT_JSON)
+    unfit = blocks.where(begins_badly | F.array_contains("faults", json_files.BAD_UTF8)).select("filename").distinct()
+    numbered = records.join(blocks.join(unfit, "filename", "anti"), block)
+    file_row = (F.col("before") + F.col("file_row")).alias("file_row")
+    return numbered.select("filename", file_row, "raw_json"), {row.filename for row in unfit.collect()}
 
 
 def malformed_files(files: DataFrame) -> DataFrame:
     """The files that hold malformed JSON, with how many such records and the position of the first."""
     return (
-        split_files(files)
+        _split(files)
         .where(~is_well_formed(F.col("raw_json")))
         .groupBy("filename")
         .agg(F.count("*").alias("malformed_records"), F.min("file_row").alias("first_bad_row"))
     )
+
+
+def _split(files: DataFrame) -> DataFrame:
+    return as_contents(files).mapInArrow(json_files.split_file_batches, from_arrow_schema(json_files.FILE_RECORDS))

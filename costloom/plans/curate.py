@@ -1,20 +1,31 @@
 """Building the stored fact, its dimensions and its rollup, in full or by increments."""
 
 import logging
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from costloom.errors import ValidationError
 from costloom.functions.dates import load_day, loaded_after
-from costloom.operators.curation import DIMENSIONS, build_fact, daily_rollup, dimension, fact_profile
-from costloom.operators.raw_quality import faulty_records
+from costloom.operators.curation import (
+    DIMENSIONS,
+    FACT_FIELDS,
+    ModelSummary,
+    build_fact,
+    daily_rollup,
+    dimension,
+    summarize_model,
+)
+from costloom.operators.raw_quality import faulty_records, only_faulty, with_faults
 from costloom.operators.relational import absent_rows
 from costloom.plans.job_state import read_marker, store_marker
-from costloom.plans.validation import ValidationError, control_totals, require_equal
+from costloom.plans.validation import control_totals, require_equal
+from costloom.schemas import FACT, RAW_LINEAGE
 from costloom.session import run_together
-from costloom.sources.stored_table import Progress
+from costloom.sources.scratch import materialize
+from costloom.sources.stored_table import Progress, StoredTable
 from costloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -24,43 +35,72 @@ DAILY_ROLLUP = "curated/daily_rollup"
 FAULTY_RECORDS = "quarantine/records"
 MODEL_PROFILE = "audit/model_profile"
 
+# By default, usage is expected from this long before the first load until the day after the last.
+BACKFILL = timedelta(days=400)
 
-def rebuild_model(
-    raw: DataFrame, warehouse: Warehouse, expected_dates: tuple[date, date] | None = None
-) -> DataFrame:
+
+def withdraw(filenames: DataFrame, warehouse: Warehouse) -> None:
+    """Store each ``filename`` as one whose records no curation may take from the raw table any more."""
+    added = absent_rows(filenames.select("filename").dropna(), warehouse.withdrawn.read(), ["filename"])
+    if not added.isEmpty():
+        warehouse.withdrawn.append(added)
+
+
+def without_withdrawn(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The rows whose ``filename`` has not been withdrawn."""
+    if not warehouse.withdrawn.exists():
+        return rows
+    return rows.join(warehouse.withdrawn.read(), "filename", "anti").select(*rows.columns)
+
+
+def keep_fact_current(warehouse: Warehouse) -> None:
+    """Add to the fact whatever has been loaded into the raw table since the last call."""
+    warehouse.fact.follow(warehouse.raw, lambda raw: build_fact(without_withdrawn(raw, warehouse)))
+
+
+def rebuild_model(raw: DataFrame, warehouse: Warehouse, expected_dates: tuple[date, date] | None = None) -> DataFrame:
     """Replace the fact and its three dimensions from the raw rows, and return one row that profiles them.
 
-    Faulty records stay in the fact, with nulls, and are also reported in quarantine. If a row went missing,
-    or a usage date lies outside ``expected_dates``, the job fails and the old model stays in place.
+    Faulty records stay in the fact, with nulls, and are also reported in quarantine. The profile counts the
+    ``unexpected_rows`` outside ``expected_from`` and ``expected_to``, and gives a ``date_verdict``. That range
+    comes from the load days, unless ``expected_dates`` names one, in which case such a row fails the job. So does
+    a missing row. A failed job changes no table. Each record is parsed once, and the fact is scanned once.
     """
-    check = partial(_validate_fact, raw=raw, expected_dates=expected_dates)
-    run_together(
-        warehouse.spark,
-        {
-            "fact": lambda: warehouse.fact.replace(build_fact(raw), check=check),
-            "faults": lambda: quarantine_faults(raw, warehouse),
-        },
-    )
-    fact = warehouse.fact.read()
-    dimensions = publish_dimensions(fact, warehouse)
-    sizes = {
-        column: dimensions[name].agg(F.count("*")).scalar()
-        for column, name in [("account_rows", "account"), ("service_rows", "service"), ("tag_rows", "tags")]
-    }
-    return warehouse.publish(MODEL_PROFILE, fact_profile(fact).withColumns(sizes))
-
-
-def _validate_fact(fact: DataFrame, raw: DataFrame, expected_dates: tuple[date, date] | None) -> None:
-    raw_rows, last_load_day = raw.agg(F.count("*"), F.max(load_day())).first()
-    fact_rows, first_day, last_day = fact_profile(fact).select("fact_rows", "min_dt", "max_dt").first()
-    require_equal("fact rows against raw rows", raw_rows, fact_rows)
-    earliest, latest = expected_dates or (date.min, date.max)
-    if last_day is None:
-        log.warning("none of the %d fact rows has a usage date", fact_rows)
-    elif first_day < earliest or last_day > latest:
-        raise ValidationError(f"usage runs from {first_day} to {last_day}, outside {earliest} to {latest}")
-    elif last_day > last_load_day:
-        log.warning("usage is dated up to %s, after the last load on %s", last_day, last_load_day)
+    raw = without_withdrawn(raw, warehouse)
+    text_if_faulty = F.when(F.size("faults") > 0, F.col("raw_json"))
+    parse = partial(materialize, with_faults(raw, *FACT_FIELDS).withColumn("raw_json", text_if_faulty), "parsed")
+    count = raw.agg(F.count("*").alias("rows"), F.min(load_day()).alias("first"), F.max(load_day()).alias("last")).first
+    parsed, loads = run_together(warehouse.spark, {"parse": parse, "count": count}).values()
+    earliest, latest = expected_dates or _plausible_dates(loads)
+    tables = {FAULTY_RECORDS: only_faulty(parsed)}
+
+    def validate(fact: DataFrame) -> None:
+        summary = ModelSummary(materialize(summarize_model(fact, (earliest, latest)), "model-summary"))
+        figures = summary.profile().toArrow()
+        require_equal("fact rows against raw rows", loads.rows, figures["fact_rows"][0].as_py())
+        if unexpected := figures["unexpected_rows"][0].as_py():
+            finding = f"{unexpected} rows have a usage date outside {earliest} to {latest}"
+            if expected_dates:
+                raise ValidationError(finding)
+            log.warning(finding)
+        tables.update({f"{DIMENSION_FOLDER}/{name}": summary.dimension(name) for name in DIMENSIONS})
+        tables[MODEL_PROFILE] = warehouse.spark.createDataFrame(figures).select(
+            "*",
+            F.lit(earliest.isoformat()).cast("date").alias("expected_from"),
+            F.lit(latest.isoformat()).cast("date").alias("expected_to"),
+            F.lit("unexpected_dates" if unexpected else "ok").alias("date_verdict"),
+        )
+
+    warehouse.fact.replace(parsed.select(*FACT.names), check=validate)
+    writes = {name: partial(warehouse.publish, name, rows) for name, rows in tables.items()}
+    return run_together(warehouse.spark, writes)[MODEL_PROFILE]
+
+
+def _plausible_dates(loads: Row) -> tuple[date, date]:
+    if not loads.rows:
+        return date.min, date.max
+    one_day = timedelta(days=1)
+    return max(loads.first, date.min + BACKFILL) - BACKFILL, min(loads.last, date.max - one_day) + one_day
 
 
 def quarantine_faults(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -68,31 +108,50 @@ def quarantine_faults(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
     return warehouse.publish(FAULTY_RECORDS, faulty_records(raw))
 
 
-def curate_increment(raw: DataFrame, warehouse: Warehouse, through: date) -> None:
-    """Add the raw rows loaded after the stored marker, up to the day ``through``, and move the marker.
+def curate_increment(raw: DataFrame, warehouse: Warehouse, through: date | None = None) -> None:
+    """Add the raw rows not yet taken, up to the load day ``through`` or else the newest, and move the marker there.
 
-    Rows are chosen by load day and not by usage date, so late records are never missed. ``through``
-    must be a day whose loads are over. A fact that this job did not write last is rebuilt once.
+    Rows are chosen by load day and not by usage date, so late records are never missed. That day may still be open:
+    a run notes which of its rows it took, and the next run takes the rest. A day in the future is refused. A fact
+    that this job did not write last is rebuilt once.
     """
-    marker = read_marker(warehouse)
-    position = warehouse.fact.position("day")
-    if position is None:
-        marker = None
-    elif marker != date.fromordinal(position):
+    if through is not None and through > datetime.now(UTC).date():
+        raise ValueError(f"the loads of {through} have not begun")
+    through = through or raw.agg(F.max(load_day())).first()[0]
+    run = warehouse.fact.position("increment") or 0
+    marker = date.fromordinal(_taken(warehouse, run).position("day")) if run else None
+    if marker and marker != read_marker(warehouse):
         # The last run stored its rows but stopped before it moved the marker.
-        marker = date.fromordinal(position)
         store_marker(warehouse, marker)
-    if marker is not None and marker >= through:
+    if through is None or (marker and marker > through):
         return
 
-    due, progress = raw.where(~loaded_after(through)), Progress("day", through.toordinal())
-    if marker is None:
-        warehouse.fact.replace(build_fact(due), progress)
-    else:
-        warehouse.fact.append(build_fact(due.where(loaded_after(marker))), progress)
+    due = raw.where(~loaded_after(through))
+    if marker:
+        rest_of_marker_day = _not_taken(_loaded_on(raw, marker), _taken(warehouse, run).read())
+        due = due.where(loaded_after(marker)).unionByName(rest_of_marker_day)
+    last_day = _loaded_on(raw, through).select(*RAW_LINEAGE.names)
+    _taken(warehouse, run + 1).replace(last_day, Progress("day", through.toordinal()))
+    write = warehouse.fact.append if marker else warehouse.fact.replace
+    write(build_fact(without_withdrawn(due, warehouse)), Progress("increment", run + 1))
     store_marker(warehouse, through)
 
 
+def _taken(warehouse: Warehouse, run: int) -> StoredTable:
+    """The lineage of what a run took from its last day. Runs take turns, so one that stops spoils nothing."""
+    return warehouse.table(f"curated/taken_rows/{run % 2}", RAW_LINEAGE)
+
+
+def _loaded_on(raw: DataFrame, day: date) -> DataFrame:
+    return raw.where(loaded_after(day - timedelta(days=1)) & ~loaded_after(day))
+
+
+def _not_taken(raw: DataFrame, taken: DataFrame) -> DataFrame:
+    """Rows with equal lineage are copies, and each copy counts, so lineage is subtracted as a multiset."""
+    missing = raw.select(*RAW_LINEAGE.names).exceptAll(taken)
+    return missing.join(raw.dropDuplicates(RAW_LINEAGE.names), RAW_LINEAGE.names)
+
+
 def publish_dimensions(lines: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
     """Replace the account, service and tags dimensions, and return them by name."""
     return warehouse.publish_all(DIMENSION_FOLDER, {name: dimension(lines, name) for name in DIMENSIONS})

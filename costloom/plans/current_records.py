@@ -6,43 +6,46 @@ date, so a merge rewrites only the folders that its files belong to.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import ArrayType, DateType, StructField, StructType, TimestampNTZType
 
 from costloom.functions.dates import folder_date, is_one_of
 from costloom.operators.relational import distinct_days
 from costloom.schemas import RAW
+from costloom.sources.stored_table import StoredTable
 from costloom.sources.warehouse import Warehouse
 
-_RECORD = ["filename", "file_row"]
-_LOAD = [*_RECORD, "ingest_ts"]
+_RECORD = ["folder_date", "filename", "file_row"]
+_SCHEMA = StructType(
+    [*RAW.fields, StructField("load_times", ArrayType(TimestampNTZType())), StructField("folder_date", DateType())]
+)
 
 
 class CurrentRecords:
-    """The stored current records, and the log of loads from which their load counts come."""
+    """The stored current records, each with the few times at which it has been loaded."""
 
     def __init__(self, warehouse: Warehouse):
-        by_folder = StructType([*RAW.fields, StructField("folder_date", DateType())])
-        self._records = warehouse.table("curated/current_records", by_folder, day_column="folder_date")
-        self._loads = warehouse.table("curated/record_loads", StructType([RAW[name] for name in _LOAD]))
+        path = f"{warehouse.root}/curated/current_records"
+        self._records = StoredTable(warehouse.spark, path, _SCHEMA, "folder_date", rebalances=False)
 
     def merge(self, raw: DataFrame) -> None:
         """Merge raw rows in. Order and repetition do not matter, so a stopped merge is simply run again."""
-        self._loads.append(raw.select(*_LOAD))
-        offered = raw.select(*RAW.names, folder_date().alias("folder_date"))
+        offered = raw.select(*RAW.names, F.array("ingest_ts").alias("load_times"), folder_date().alias("folder_date"))
         touched = is_one_of(F.col("folder_date"), distinct_days(offered, "folder_date"))
         winners = (
             self._records.read()
             .where(touched)
             .unionByName(offered)
-            .groupBy("folder_date", *_RECORD)
-            .agg(F.max("ingest_ts").alias("ingest_ts"), F.max_by("raw_json", "ingest_ts").alias("raw_json"))
+            # This one shuffle brings a record's versions together and also keeps each folder's files few.
+            .repartitionByRange(*_RECORD)
+            .groupBy(*_RECORD)
+            .agg(
+                F.max("ingest_ts").alias("ingest_ts"),
+                F.max_by("raw_json", "ingest_ts").alias("raw_json"),
+                F.array_distinct(F.flatten(F.collect_set("load_times"))).alias("load_times"),
+            )
         )
         self._records.replace_days(winners)
 
     def read(self) -> DataFrame:
-        """The current records as raw rows, ready for ``build_fact``."""
-        return self._records.read().select(*RAW.names)
-
-    def load_counts(self) -> DataFrame:
-        """How many times each record has been loaded."""
-        return self._loads.read().groupBy(*_RECORD).agg(F.count_distinct("ingest_ts").alias("load_count"))
+        """The current records as raw rows, ready for ``build_fact``, with their ``load_count``."""
+        return self._records.read().select(*RAW.names, F.size("load_times").cast("bigint").alias("load_count"))

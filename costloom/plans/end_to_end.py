@@ -7,12 +7,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from costloom.operators.curation import build_fact
 from costloom.operators.raw_quality import faulty_records
 from costloom.operators.spikes import score_lines
 from costloom.plans import curate, export
 from costloom.plans.explain import explain_top_anomaly
-from costloom.plans.ingest import load_files
+from costloom.plans.ingest import load_stage
 from costloom.plans.job_state import seed_state
 from costloom.plans.reporting import refresh_reports
 from costloom.plans.validation import ControlTotals, control_totals, require_equal
@@ -62,13 +61,13 @@ def latest_finished_run(spark: SparkSession, root: str) -> Warehouse | None:
 def score_exports(stage: Stage, warehouse: Warehouse) -> DataFrame:
     """Take exports from outside through load and curation, and return the stored score of every day.
 
-    Only new files are parsed. Their malformed and unreadable records are reported in quarantine.
+    Only new files are opened. Their malformed and unreadable records are reported in quarantine.
     """
-    load_files(stage.read(), warehouse, stage.layout)
+    load_stage(stage, warehouse)
     run_together(
         warehouse.spark,
         {
-            "fact": lambda: warehouse.fact.follow(warehouse.raw, build_fact),
+            "fact": lambda: curate.keep_fact_current(warehouse),
             "faults": lambda: warehouse.table(curate.FAULTY_RECORDS).follow(warehouse.raw, faulty_records),
         },
     )
@@ -109,20 +108,18 @@ class _Run:
     def _priced(self) -> ControlTotals:
         return control_totals(self.warehouse.table(export.PRICED_LINES, LINE_ITEMS).read())
 
-    def _stage(self, new: bool = False) -> Stage:
-        """The stage of the latest attempt to export. Each attempt has its own, so a stopped one is never loaded."""
-        spark, folder = self.warehouse.spark, f"{self.warehouse.root}/stages"
-        attempts = len(filesystem.list_names(spark, folder))
-        return Stage(spark, f"{folder}/{attempts + 1 if new else attempts}")
+    @cached_property
+    def _stage(self) -> Stage:
+        return Stage(self.warehouse.spark, f"{self.warehouse.root}/stage")
 
     def _export(self) -> None:
-        folders = DayExport(self._stage(new=True))
+        folders = DayExport(self._stage)
         export.price_and_export(self.usage, self.warehouse, folders)
         exported = control_totals(export.folder_totals(folders), "total_cost", "record_count")
         require_equal("export against priced lines", self._priced, exported)
 
     def _load(self) -> None:
-        load_files(self._stage().read(), self.warehouse)
+        load_stage(self._stage, self.warehouse)
         require_equal("raw rows against priced lines", self._priced.lines, self.warehouse.raw.read().count())
 
     def _curate(self) -> None:

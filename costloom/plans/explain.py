@@ -5,13 +5,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costloom.operators.causes import UNKNOWN, classify_by_keywords
-from costloom.operators.evidence import CONTRIBUTOR_FIELDS, digest, line_evidence, top_contributors, with_evidence
+from costloom.operators import evidence
+from costloom.operators.causes import UNKNOWN, costliest_cause
 from costloom.operators.spikes import DEFAULT_RULE, SpikeRule, anomaly_days, top_anomaly
 from costloom.schemas import REPORTED
 from costloom.sources.warehouse import Warehouse
 
-# Takes rows of `evidence` and `cost_usd`, and returns one row with a `summary`.
+# Takes rows of `evidence`, `service` and `cost_usd`, and returns one row with a `summary`.
 Summarizer = Callable[[DataFrame], DataFrame]
 # Takes rows and the name of their text column, and adds `likely_cause`.
 Classifier = Callable[[DataFrame, str], DataFrame]
@@ -22,27 +22,33 @@ CONTRIBUTORS = "insights/top_contributors"
 EXPLANATION = "insights/explanation"
 
 
-def summarize_anomaly(lines: DataFrame, day: DataFrame, summarize: Summarizer = digest) -> DataFrame:
+def summarize_anomaly(lines: DataFrame, day: DataFrame, summarize: Summarizer = evidence.digest) -> DataFrame:
     """One row with the ``anomaly_day_summary`` of all the day's evidence lines; null without any."""
-    return summarize(line_evidence(lines, day)).select(F.col("summary").alias("anomaly_day_summary"))
+    return summarize(_evidence_of(lines, day)).select(F.col("summary").alias("anomaly_day_summary"))
 
 
 def classify_anomaly(
     contributors: DataFrame,
-    summarize: Summarizer = digest,
-    classify: Classifier = classify_by_keywords,
-    fields: Sequence[str] = CONTRIBUTOR_FIELDS,
+    summarize: Summarizer | None = None,
+    classify: Classifier | None = None,
+    fields: Sequence[str] = evidence.CONTRIBUTOR_FIELDS,
 ) -> DataFrame:
-    """One row with the ``contributor_summary`` and the ``likely_cause`` that it points to."""
-    summary = summarize(with_evidence(contributors, fields)).select(F.col("summary").alias("contributor_summary"))
+    """One row with the ``contributor_summary`` of all contributors, untagged ones too, and the ``likely_cause``.
+
+    A caller's classifier labels that summary. Without one, the contributors' causes are weighed by their cost.
+    """
+    summary = (summarize or evidence.quote_all)(evidence.contributor_evidence(contributors, fields))
+    summary = summary.select(F.col("summary").alias("contributor_summary"))
+    if classify is None:
+        return summary.withColumn("likely_cause", costliest_cause(contributors).scalar())
     return classify(summary, "contributor_summary").select("contributor_summary", "likely_cause")
 
 
 def explain_top_anomaly(
     lines: DataFrame,
     warehouse: Warehouse,
-    summarize: Summarizer = digest,
-    classify: Classifier = classify_by_keywords,
+    summarize: Summarizer | None = None,
+    classify: Classifier | None = None,
     rule: SpikeRule = DEFAULT_RULE,
 ) -> DataFrame:
     """Store all anomaly days, the worst one, its contributors and its explanation, and return the last.
@@ -51,15 +57,20 @@ def explain_top_anomaly(
     """
     days = warehouse.publish(ANOMALY_DAYS, anomaly_days(lines, rule=rule))
     worst = warehouse.publish(TOP_ANOMALY, top_anomaly(days))
-    contributors = warehouse.publish(CONTRIBUTORS, top_contributors(lines, worst))
-    cause = classify_anomaly(contributors, summarize, classify).select("likely_cause").scalar()
-    explanation = worst.select(
+    contributors = warehouse.publish(CONTRIBUTORS, evidence.top_contributors(lines, worst))
+    verdict = classify_anomaly(contributors, summarize, classify).select(F.struct("*")).scalar()
+    explanation = worst.withColumn("verdict", verdict).select(
         "usage_date",
         "total_cost",
         "spike_ratio",
-        line_evidence(lines, worst).agg(F.count("evidence")).scalar().alias("evidence_lines"),
+        _evidence_of(lines, worst).agg(F.count("evidence")).scalar().alias("evidence_lines"),
         contributors.agg(F.sum("cost_usd").cast(REPORTED)).scalar().alias("contributor_cost"),
-        summarize_anomaly(lines, worst, summarize).scalar().alias("anomaly_day_summary"),
-        F.coalesce(cause, F.lit(UNKNOWN)).alias("likely_cause"),
+        summarize_anomaly(lines, worst, summarize or evidence.spend_summary).scalar().alias("anomaly_day_summary"),
+        F.coalesce("verdict.likely_cause", F.lit(UNKNOWN)).alias("likely_cause"),
+        "verdict.contributor_summary",
     )
     return warehouse.publish(EXPLANATION, explanation)
+
+
+def _evidence_of(lines: DataFrame, day: DataFrame) -> DataFrame:
+    return evidence.with_evidence(evidence.lines_of_day(lines, day), evidence.LINE_FIELDS)

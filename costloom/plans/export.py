@@ -21,8 +21,8 @@ EXPORT_LISTING = "audit/export_listing"
 def price_and_export(usage: DataFrame, warehouse: Warehouse, export: DayExport) -> DataFrame:
     """Store the priced usage, write it over whatever the export holds, and return the files' listing.
 
-    The new files have new names. A raw table that has loaded the old ones would load these as well,
-    so a new export needs a new raw table; ``plans.end_to_end`` sees to that.
+    The new files have new names, so a raw table that has loaded the old ones loads these as well.
+    ``plans.restate`` then keeps the old ones out of the fact.
     """
     priced = warehouse.publish(PRICED_LINES, price_usage(usage))
     export.overwrite(nest_tags(priced))

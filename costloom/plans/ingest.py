@@ -1,55 +1,61 @@
 """Loading files into the raw table, each filename once.
 
-All records of one load become visible together, and a filename in the raw table is never loaded
+All records of one batch become visible together, and a filename in the raw table is never loaded
 again. So a load that stopped, or that runs twice, neither halves nor doubles a file.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable, Iterator, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from costloom.functions.dates import in_utc
-from costloom.operators.records import malformed_files, split_files, split_lines
-from costloom.schemas import EXPORT_FILES, RAW
+from costloom.operators.records import malformed_files, split_files, split_lines, unreadable_files
+from costloom.plans.load_history import LoadHistory
+from costloom.schemas import EXPORT_FILES, RAW, RECORDLESS_FILES
 from costloom.session import tuned_for_small_files
 from costloom.sources.scratch import materialize
-from costloom.sources.stage import Layout
+from costloom.sources.stage import Stage
+from costloom.sources.stage_writer import SUFFIXES
 from costloom.sources.warehouse import Warehouse
 
-LOADED_FILES = "raw/loaded_files"
 REJECTED_FILES = "quarantine/files"
-
+UNREADABLE_FILES = "quarantine/unreadable_files"
+
+BYTES_PER_BATCH = 256 * 1024**3
+FILES_PER_BATCH = 50_000
+# Larger files are read by many tasks, if they are plain JSON lines. The records are the same either way.
+BLOCKWISE_BYTES = 128 * 1024**2
+# Spark cannot read a larger file in one piece.
+WHOLE_FILE_BYTES = 2**31 - 2**20
 # The most filename text that is broadcast to look files up in the load history.
 BROADCAST_NAME_BYTES = 16 * 1024**2
 
+# Spark's text reader would decompress files with these endings, or ignore the layout that they state.
+_CODEC_ENDINGS = (".gz", ".gzip", ".bz2", ".deflate", ".lz4", ".snappy", ".zst", ".zstd")
+_NEVER_BLOCKWISE = (*_CODEC_ENDINGS, SUFFIXES[True], SUFFIXES[False])
 
-def unloaded_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The rows whose ``filename`` is not in the raw table.
 
-    The names come from a table of their own that follows the raw table, so a load does not have to
-    scan every record ever loaded.
-    """
-    history = warehouse.table(LOADED_FILES, StructType([RAW["filename"]]))
-    history.follow(warehouse.raw, lambda records: records.select("filename").distinct())
-    if not history.exists():
-        return files
-    loaded, offered = history.read(), files.select("filename").distinct()
-    if (offered.agg(F.sum(F.octet_length("filename"))).first()[0] or 0) <= BROADCAST_NAME_BYTES:
-        # The matches are a subset of the offered names. Neither history nor bodies are shuffled.
-        loaded = F.broadcast(loaded.join(F.broadcast(offered), "filename", "semi"))
-    return files.join(loaded, "filename", "anti")
+def load_stage(stage: Stage, warehouse: Warehouse, listing: DataFrame | None = None) -> None:
+    """Load the new files of a stage, or of a part of its listing, whatever their layout and compression.
 
+    Only new files are opened. An unreadable one lands nothing, and is copied to quarantine with its fault.
+    """
+    history = LoadHistory(warehouse)
+    with tuned_for_small_files(stage.spark):
+        # Only names and sizes are fetched, which Spark's own listing of the stage has held here already.
+        pending = history.pending(stage.listing() if listing is None else listing).collect()
+        for files in _in_batches({file.filename: file for file in pending}.values()):
+            _load_batch(files, stage, warehouse, history)
+            history.fold()
 
-def load_files(files: DataFrame, warehouse: Warehouse, layout: Layout = Layout.LINES) -> None:
-    """Append the records of all new files, malformed ones included, with lineage and load time.
 
-    ``files`` are rows of whole files, or whatever a stage of the given layout has read.
-    """
+def load_files(files: DataFrame, warehouse: Warehouse) -> None:
+    """Append the records of all new rows of whole files, malformed ones included, with lineage and load time."""
     with tuned_for_small_files(files.sparkSession):
-        if layout is Layout.LARGE_LINES:
-            _append(unloaded_files(split_lines(files), warehouse), warehouse)
-        else:
-            _append(split_files(unloaded_files(files, warehouse)), warehouse)
+        _append(split_files(unloaded_files(files, warehouse)), warehouse)
 
 
 def load_whole_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -60,14 +66,63 @@ def load_whole_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     new_files = unloaded_files(files, warehouse).select(*EXPORT_FILES.names)
     rejected = materialize(malformed_files(new_files), "rejected-files")
-
-    set_aside = new_files.join(rejected, "filename")
-    quarantine = warehouse.table(REJECTED_FILES, set_aside.schema)
-    quarantine.append(set_aside.join(quarantine.read(), ["filename", "modified_ts"], "anti"))
-
+    _set_aside(new_files.join(rejected, "filename"), warehouse, REJECTED_FILES)
     _append(split_files(new_files.join(rejected, "filename", "anti")), warehouse)
     return rejected
 
 
+def unloaded_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The rows whose ``filename`` is not in the raw table."""
+    if not warehouse.raw.exists():
+        return files
+    loaded, offered = LoadHistory(warehouse).loaded_files(), files.select("filename").distinct()
+    if (offered.agg(F.sum(F.octet_length("filename"))).first()[0] or 0) <= BROADCAST_NAME_BYTES:
+        # The matches are a subset of the offered names. Neither history nor bodies are shuffled.
+        loaded = F.broadcast(loaded.join(F.broadcast(offered), "filename", "semi"))
+    return files.join(loaded, "filename", "anti")
+
+
+def _in_batches(files: Iterable[Row]) -> Iterator[list[Row]]:
+    batch, size = [], 0
+    for file in files:
+        if batch and (size + file.size_bytes > BYTES_PER_BATCH or len(batch) == FILES_PER_BATCH):
+            yield batch
+            batch, size = [], 0
+        batch.append(file)
+        size += file.size_bytes
+    if batch:
+        yield batch
+
+
+def _load_batch(files: Sequence[Row], stage: Stage, warehouse: Warehouse, history: LoadHistory) -> None:
+    large = [file for file in files if file.size_bytes > BLOCKWISE_BYTES and not file.path.endswith(_NEVER_BLOCKWISE)]
+    lines, unfit = split_lines(stage.read_lines(file.path for file in large)) if large else (None, set())
+    in_blocks = {file.filename for file in large} - unfit
+    whole = [file for file in files if file.size_bytes and file.filename not in in_blocks]
+    faults = {file.filename: "too_large" for file in whole if file.size_bytes > WHOLE_FILE_BYTES}
+    paths = {file.filename: file.path for file in whole if file.filename not in faults}
+
+    records = split_files(stage.read(paths.values()))
+    _append(records if lines is None else records.unionByName(lines), warehouse)
+    first_rows = warehouse.raw.read_last_write().where(F.col("file_row") == 1)
+    landed = {row.filename for row in first_rows.select("filename").collect()}
+
+    if doubtful := [path for filename, path in paths.items() if filename not in landed]:
+        faults |= dict(unreadable_files(stage.read(doubtful)).collect())
+    if rest := [file.asDict() | {"fault": faults.get(file.filename)} for file in files if file.filename not in landed]:
+        table = pa.Table.from_pylist(rest, to_arrow_schema(RECORDLESS_FILES))
+        outcomes = stage.spark.createDataFrame(table, RECORDLESS_FILES)
+        if unreadable := [paths[filename] for filename in faults.keys() & paths.keys()]:
+            contents = stage.read(unreadable).select("filename", "content")
+            # The size of a batch bounds the outcomes.
+            _set_aside(contents.join(F.broadcast(outcomes), "filename"), warehouse, UNREADABLE_FILES)
+        history.recordless.append(outcomes.coalesce(1))
+
+
+def _set_aside(files: DataFrame, warehouse: Warehouse, table: str) -> None:
+    quarantine = warehouse.table(table, files.schema)
+    quarantine.append(files.join(quarantine.read(), ["filename", "modified_ts"], "anti"))
+
+
 def _append(records: DataFrame, warehouse: Warehouse) -> None:
     warehouse.raw.append(records.withColumn("ingest_ts", in_utc(F.current_timestamp())).select(*RAW.names))

@@ -1,15 +1,17 @@
 """A star schema for BI tools: a fact that refers to the three dimensions by key."""
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from costloom.errors import ValidationError
 from costloom.functions.hashing import surrogate_key
 from costloom.functions.money import exact_sum, reported_sum
 from costloom.operators.curation import DIMENSIONS, dimension
-from costloom.plans.validation import ValidationError
+from costloom.session import run_together
+from costloom.sources.scratch import materialize
 from costloom.sources.warehouse import Warehouse
 
 _KEYS = {name: f"{name}_key" for name in DIMENSIONS}
@@ -49,10 +51,18 @@ class StarSchema:
 
 
 def publish_star_schema(lines: DataFrame, warehouse: Warehouse) -> StarSchema:
-    """Store the keyed dimensions and a fact with one row per line, and validate their keys."""
+    """Store the keyed dimensions and a fact with one row per line, laid out by day.
+
+    Nothing shows unless the keys are valid, and the dimensions show before the fact that refers to them.
+    """
     keys = {name: surrogate_key(*columns).alias(_KEYS[name]) for name, columns in DIMENSIONS.items()}
-    tables = {name: dimension(lines, name).select(key, "*") for name, key in keys.items()}
-    stored = warehouse.publish_all("star", {"fact": lines.select(*keys.values(), *_MEASURES), **tables})
-    star = StarSchema(stored.pop("fact"), stored)
-    star.validate()
-    return star
+    drafts = {name: partial(materialize, dimension(lines, name).select(key, "*"), name) for name, key in keys.items()}
+    dimensions = run_together(warehouse.spark, drafts)
+
+    def validate_and_publish_dimensions(fact: DataFrame) -> None:
+        StarSchema(fact, dimensions).validate()
+        dimensions.update(warehouse.publish_all("star", dimensions))
+
+    rows = lines.select(*keys.values(), *_MEASURES)
+    fact = warehouse.publish("star/fact", rows, day_column="usage_date", check=validate_and_publish_dimensions)
+    return StarSchema(fact, dimensions)

@@ -6,13 +6,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from costloom.errors import ValidationError
 from costloom.functions.money import exact_sum
 
 
-class ValidationError(RuntimeError):
-    """A job's output does not agree with its input."""
-
-
 class ControlTotals(NamedTuple):
     """The figures that must survive every step."""
 

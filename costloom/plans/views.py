@@ -1,10 +1,13 @@
-"""Ad hoc SQL over a warehouse."""
+"""Ad hoc SQL over a warehouse, through named views."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costloom.functions.json_values import parse_strict
 from costloom.operators.curation import DIMENSIONS
 from costloom.plans import curate, explain
+from costloom.plans.export import PRICED_LINES
+from costloom.schemas import LINE_ITEMS
 from costloom.sources.warehouse import Warehouse
 
 # Views of tables that exist only once their job has run.
@@ -15,20 +18,42 @@ _OPTIONAL_VIEWS = {
     "top_anomaly": explain.TOP_ANOMALY,
 }
 
+_COST_RECORDS = """
+CREATE OR REPLACE TEMPORARY VIEW cost_records AS
+SELECT struct(
+    CAST(usage_date AS STRING) AS usage_date, account_id, cloud_vendor, service, region, resource_id, usage_type,
+    usage_qty, unit, cost_usd, currency, struct(team, env, app) AS tags
+) AS cost_record
+FROM line_items
+"""
 
-def register_views(warehouse: Warehouse) -> list[str]:
-    """Make the stored tables, as they are now, temporary views of the session, and return their names.
 
-    ``raw_records`` has each record as the variant ``record``, so keys that the fact ignores can be
-    queried too: ``SELECT record:tags.cost_center::string FROM raw_records``.
+class Views:
+    """Publishes the stored tables as views of the session. The views hold no rows of their own.
+
+    ``cost_records`` has each of the ``line_items`` as one nested ``cost_record``. ``raw_records`` has each loaded
+    record as the variant ``record``, so keys that the fact ignores can be queried too:
+    ``SELECT record:tags.cost_center::string FROM raw_records``.
     """
-    optional = {view: warehouse.table(name) for view, name in _OPTIONAL_VIEWS.items()}
-    views = {
-        "job_state": warehouse.state.read(),
-        "raw_records": warehouse.raw.read().withColumn("record", parse_strict(F.col("raw_json"))),
-        "fact": warehouse.fact.read(),
-        **{view: table.read() for view, table in optional.items() if table.exists()},
-    }
-    for view, rows in views.items():
-        rows.createOrReplaceTempView(view)
-    return list(views)
+
+    def __init__(self, warehouse: Warehouse):
+        self.warehouse = warehouse
+        self._bind_tables()
+        warehouse.spark.sql(_COST_RECORDS)
+
+    def sql(self, statement: str) -> DataFrame:
+        """Answer a statement from all that has been written by now, by this job or any other."""
+        self._bind_tables()
+        return self.warehouse.spark.sql(statement)
+
+    def _bind_tables(self) -> None:
+        optional = {view: self.warehouse.table(name) for view, name in _OPTIONAL_VIEWS.items()}
+        views = {
+            "job_state": self.warehouse.state.read(),
+            "line_items": self.warehouse.table(PRICED_LINES, LINE_ITEMS).read(),
+            "raw_records": self.warehouse.raw.read().withColumn("record", parse_strict(F.col("raw_json"))),
+            "fact": self.warehouse.fact.read(),
+            **{view: table.read() for view, table in optional.items() if table.exists()},
+        }
+        for view, rows in views.items():
+            rows.createOrReplaceTempView(view)

@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costloom.functions.dates import load_day
-from costloom.functions.money import exact_sum
+from costloom.functions.money import exact_sum, sum_or_zero
 from costloom.operators import curation, markers
 from costloom.operators.record_fields import with_fields
 from costloom.operators.relational import stack_named
-from costloom.plans import curate, job_state
+from costloom.plans import curate, job_state, retraction
 from costloom.plans.star_schema import publish_star_schema
 from costloom.sources.tables import read_for_parsing, read_table
 from costloom.sources.warehouse import Warehouse
 
 FIRST_RUN_LOAD_DAY = date(2026, 2, 12)
+BAD_DELIVERY_LOAD_DAY = date(2026, 1, 16)
 
 
 def _warehouse_with_state(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -65,7 +66,8 @@ def fact_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and validate the fact and its dimensions, and return one row that profiles them."""
-    return curate.rebuild_model(read_for_parsing(spark, data_dir, "cost_raw"), Warehouse.in_scratch(spark))
+    profile = curate.rebuild_model(read_for_parsing(spark, data_dir, "cost_raw"), Warehouse.in_scratch(spark))
+    return profile.drop("unexpected_rows", "expected_from", "expected_to", "date_verdict")
 
 
 def incremental_curate(spark: SparkSession, data_dir: str, first_run: date = FIRST_RUN_LOAD_DAY) -> DataFrame:
@@ -73,7 +75,7 @@ def incremental_curate(spark: SparkSession, data_dir: str, first_run: date = FIR
     raw, warehouse = read_for_parsing(spark, data_dir, "cost_raw"), Warehouse.in_scratch(spark)
     curate.curate_increment(raw, warehouse, first_run)
     before = warehouse.fact.read()
-    curate.curate_increment(raw, warehouse, raw.agg(F.max(load_day())).first()[0] or first_run)
+    curate.curate_increment(raw, warehouse)
 
     is_after, cost = F.col("run") == "after", F.col("cost_usd")
     versions = stack_named({"before": before, "after": warehouse.fact.read()}, "run")
@@ -85,6 +87,24 @@ def incremental_curate(spark: SparkSession, data_dir: str, first_run: date = FIR
     )
 
 
+def retract_files(spark: SparkSession, data_dir: str, bad_day: date = BAD_DELIVERY_LOAD_DAY) -> DataFrame:
+    """Curate all loads, withdraw every file that was loaded on one day, and show what each usage day loses."""
+    raw, warehouse = read_for_parsing(spark, data_dir, "cost_raw"), Warehouse.in_scratch(spark)
+    curate.rebuild_model(raw, warehouse)
+    before = warehouse.fact.read()
+    retraction.retract_files(raw.where(load_day() == bad_day), warehouse)
+
+    is_after = F.col("run") == "after"
+    kept_rows, kept_cost = F.count_if(is_after), sum_or_zero(F.when(is_after, F.col("cost_usd")))
+    versions = stack_named({"before": before, "after": warehouse.fact.read()}, "run")
+    return versions.groupBy("usage_date").agg(
+        (F.count_if(~is_after) - kept_rows).alias("removed_rows"),
+        sum_or_zero(F.when(is_after, -F.col("cost_usd")).otherwise(F.col("cost_usd"))).alias("removed_cost"),
+        kept_rows.alias("kept_rows"),
+        kept_cost.alias("kept_cost"),
+    )
+
+
 def dim_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct pairs of account and vendor."""
     return curation.dimension(read_table(spark, data_dir, "cost_lines"), "account")

@@ -90,3 +90,13 @@ SELECT usage_date, service, sum(cost_usd) AS exact_cost, sum(round(cost_usd))::D
     whole_cost - exact_cost AS drift, count(*) FILTER (cost_usd <> 0 AND abs(cost_usd) < 0.5) AS zeroed_lines
 FROM cost_lines GROUP BY usage_date, service
 """
+
+RETRACT_FILES = f"""
+SELECT usage_date,
+    count(*) FILTER (withdrawn) AS removed_rows, coalesce(sum(cost_usd) FILTER (withdrawn), 0) AS removed_cost,
+    count(*) FILTER (NOT withdrawn) AS kept_rows, coalesce(sum(cost_usd) FILTER (NOT withdrawn), 0) AS kept_cost
+FROM (
+    SELECT *, bool_or(ingest_ts::DATE = DATE '2026-01-16') OVER (PARTITION BY filename) AS withdrawn FROM {RAW_FIELDS}
+)
+GROUP BY usage_date
+"""

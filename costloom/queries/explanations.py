@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from costloom.models.language_model import LanguageModel
-from costloom.models.offline_model import offline_model
 from costloom.operators import attribution, evidence
 from costloom.operators.causes import classify_by_keywords
 from costloom.plans import explain
@@ -12,8 +11,6 @@ from costloom.sources.scratch import materialize
 from costloom.sources.tables import read_for_parsing, read_table
 from costloom.sources.warehouse import Warehouse
 
-OFFLINE_MODEL = LanguageModel(offline_model)
-
 
 def line_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line item of the worst day as one line of evidence text."""
@@ -31,33 +28,42 @@ def summarize_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classify_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A digest of the worst day's top contributors, and the cause that its keywords point to."""
-    return explain.classify_anomaly(top_contributors(spark, data_dir))
+    """A summary of the worst day's 25 top contributors, and the cause behind most of their cost."""
+    return explain.classify_anomaly(materialize(top_contributors(spark, data_dir), "contributors"))
 
 
 def explain_top_anomaly(
     spark: SparkSession,
     data_dir: str,
-    summarize: explain.Summarizer = evidence.digest,
-    classify: explain.Classifier = classify_by_keywords,
+    summarize: explain.Summarizer | None = None,
+    classify: explain.Classifier | None = None,
 ) -> DataFrame:
     """The worst spike in one row: its size, its evidence, a summary and its likely cause."""
     lines = read_table(spark, data_dir, "cost_lines")
-    return explain.explain_top_anomaly(lines, Warehouse.in_scratch(spark), summarize, classify)
+    explanation = explain.explain_top_anomaly(lines, Warehouse.in_scratch(spark), summarize, classify)
+    return explanation.drop("contributor_summary")
+
 
+def model_anomaly_summary(spark: SparkSession, data_dir: str, model: LanguageModel | None = None) -> DataFrame:
+    """The worst day with a language model's summary of all its evidence lines, however many.
 
-def model_anomaly_summary(spark: SparkSession, data_dir: str, model: LanguageModel = OFFLINE_MODEL) -> DataFrame:
-    """The worst day with a language model's summary of all its evidence lines, however many."""
+    Without a model, the summary states their exact cost, overall and per service.
+    """
+    summarize = model.summarize if model else evidence.spend_summary
     worst = materialize(top_anomaly(spark, data_dir), "worst-day")
-    summary = explain.summarize_anomaly(read_table(spark, data_dir, "cost_lines"), worst, model.summarize)
+    summary = explain.summarize_anomaly(read_table(spark, data_dir, "cost_lines"), worst, summarize)
     return worst.select("usage_date", "total_cost", "spike_ratio", summary.scalar().alias("anomaly_day_summary"))
 
 
-def model_cause_label(spark: SparkSession, data_dir: str, model: LanguageModel = OFFLINE_MODEL) -> DataFrame:
-    """The worst day with a language model's summary of its top contributors, and its label for that."""
+def model_cause_label(spark: SparkSession, data_dir: str, model: LanguageModel | None = None) -> DataFrame:
+    """The worst day with a language model's summary of its top contributors, and its label for that.
+
+    Without a model, the summary states their exact cost per service, and the label follows the money.
+    """
+    steps = (model.summarize, model.classify) if model else (evidence.spend_summary, None)
     worst = materialize(top_anomaly(spark, data_dir), "worst-day")
     contributors = evidence.top_contributors(read_table(spark, data_dir, "cost_lines"), worst)
-    verdict = explain.classify_anomaly(contributors, model.summarize, model.classify)
+    verdict = explain.classify_anomaly(materialize(contributors, "contributors"), *steps)
     return worst.select("usage_date", *(verdict.select(name).scalar().alias(name) for name in verdict.columns))
 
 

@@ -52,19 +52,43 @@ ORDER BY cost_rank LIMIT 25
 
 SUMMARIZE_ANOMALY = f"SELECT {_DIGEST} AS anomaly_day_summary FROM ({LINE_EVIDENCE})"
 
-_CONTRIBUTOR_SUMMARY = f"""(
-    SELECT {_DIGEST} AS contributor_summary FROM (SELECT *, {_SHORT_EVIDENCE} AS evidence FROM ({TOP_CONTRIBUTORS}))
+_SPEND_SUMMARY = f"""(
+    SELECT sum(lines) || ' lines cost ' || round(sum(cost), 2) || ' USD in all. By service, the costliest first: '
+        || string_agg(part, ', ' ORDER BY cost DESC, part) || '.'
+    FROM (
+        SELECT count(*) AS lines, sum(cost_usd) AS cost, service || ' ' || round(cost, 2) || ' USD' AS part
+        FROM {_WORST_DAY_LINES} WHERE ({_LONG_EVIDENCE}) IS NOT NULL GROUP BY service
+    )
 )"""
 
+MODEL_ANOMALY_SUMMARY = f"""
+SELECT usage_date, total_cost, spike_ratio, {_SPEND_SUMMARY} AS anomaly_day_summary FROM {WORST_DAY}
+"""
+
+_CONTRIBUTOR_EVIDENCE = _evidence(**{name: f"coalesce({name}, '(none)')" for name in ("service", "team", "env", "app")})
+
 CLASSIFY_ANOMALY = f"""
-SELECT contributor_summary, likely_cause FROM {_with_cause(_CONTRIBUTOR_SUMMARY, "contributor_summary")}
+WITH contributors AS MATERIALIZED (
+    SELECT *, {_CONTRIBUTOR_EVIDENCE} AS evidence, lower(trim(service)) AS code,
+        CASE WHEN code IN ('ec2', 'eks', 'lambda') THEN (1, 'new_deployment_or_scale_up')
+            WHEN code = 'cloudwatch' THEN (2, 'logging_or_observability_spike')
+            WHEN code IN ('s3', 'rds') THEN (3, 'storage_growth') ELSE (4, 'unknown') END AS cause
+    FROM ({TOP_CONTRIBUTORS})
+)
+SELECT count(evidence) || ' lines: ' || string_agg(evidence, '; ' ORDER BY cost_usd DESC, evidence)
+        AS contributor_summary,
+    (
+        SELECT if(sum(cost_usd) > 0, cause[2], 'unknown') FROM contributors
+        GROUP BY cause, if(cause[1] = 4, service, '') ORDER BY sum(cost_usd) DESC NULLS LAST, cause LIMIT 1
+    ) AS likely_cause
+FROM contributors
 """
 
 EXPLAIN_TOP_ANOMALY = f"""
 SELECT usage_date, total_cost, spike_ratio,
     (SELECT count(evidence) FROM ({LINE_EVIDENCE})) AS evidence_lines,
     (SELECT sum(cost_usd) FROM ({TOP_CONTRIBUTORS})) AS contributor_cost,
-    ({SUMMARIZE_ANOMALY}) AS anomaly_day_summary,
+    {_SPEND_SUMMARY} AS anomaly_day_summary,
     (SELECT coalesce(likely_cause, 'unknown') FROM ({CLASSIFY_ANOMALY})) AS likely_cause
 FROM {WORST_DAY}
 """

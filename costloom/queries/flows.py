@@ -1,15 +1,34 @@
 """Whole flows, from usage or billing files to spikes."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from costloom.functions.dates import loaded_after
+from costloom.functions.money import exact_sum
+from costloom.operators.relational import stack_named
 from costloom.operators.spikes import score_lines, spike_report
 from costloom.plans.end_to_end import run_all, score_exports
+from costloom.plans.export import PRICED_LINES
+from costloom.plans.restate import export_and_restate
+from costloom.plans.views import Views
 from costloom.queries.spend import DRILLDOWN_DAY
+from costloom.schemas import LINE_ITEMS
 from costloom.sources.scratch import scratch_folder
 from costloom.sources.stage import Stage
 from costloom.sources.tables import read_for_parsing, read_table
 from costloom.sources.warehouse import Warehouse
 
+FIRST_RUN_LOAD_DAY = date(2026, 2, 12)
+
+SPEND_BY_DAY_AND_ENVIRONMENT = """
+SELECT 'dt=' || cost_record.usage_date AS dt_partition, cost_record.tags.env AS env, count(*) AS record_count,
+    count(cost_record.tags.team) AS team_records, CAST(sum(cost_record.cost_usd) AS DECIMAL(28, 6)) AS total_cost
+FROM cost_records
+GROUP BY ALL
+"""
+
 
 def end_to_end_run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Price, export, load, curate, report and explain the usage, and return the spikes in its fact.
@@ -26,3 +45,31 @@ def exports_to_daily_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     stage = Stage.in_scratch(spark)
     stage.put(read_for_parsing(spark, data_dir, "export_files"))
     return score_exports(stage, Warehouse.in_scratch(spark))
+
+
+def restate_from_reexport(spark: SparkSession, data_dir: str, first_run: date = FIRST_RUN_LOAD_DAY) -> DataFrame:
+    """Export and curate the lines loaded up to a day, then all lines over the same place, and compare the facts."""
+    lines, root = read_table(spark, data_dir, "cost_lines"), scratch_folder(spark, "restatement")
+    before = export_and_restate(lines.where(~loaded_after(first_run)), f"{root}/stage", f"{root}/warehouse")
+    after = export_and_restate(lines, f"{root}/stage", f"{root}/warehouse")
+    figures = []
+    for run in ("before", "after"):
+        in_run = F.col("run") == run
+        figures.append(F.count_if(in_run).alias(f"rows_{run}"))
+        figures.append(exact_sum(F.when(in_run, F.col("cost_usd"))).alias(f"cost_{run}"))
+    return stack_named({"before": before, "after": after}, "run").groupBy("usage_date").agg(*figures)
+
+
+def spend_through_views(
+    spark: SparkSession,
+    data_dir: str,
+    statement: str = SPEND_BY_DAY_AND_ENVIRONMENT,
+    first_run: date = FIRST_RUN_LOAD_DAY,
+) -> DataFrame:
+    """Store the lines loaded up to a day, publish the views, add the later lines, and answer SQL through the views."""
+    lines, warehouse = read_table(spark, data_dir, "cost_lines"), Warehouse.in_scratch(spark)
+    table = warehouse.table(PRICED_LINES, LINE_ITEMS)
+    table.replace(lines.where(~loaded_after(first_run)).select(*LINE_ITEMS.names))
+    views = Views(warehouse)
+    table.append(lines.where(loaded_after(first_run)).select(*LINE_ITEMS.names))
+    return views.sql(statement)

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from costloom.models.anomaly_scores import score_account_days
+from costloom.models.anomaly_scores import recall_of_marks, score_account_days
 from costloom.models.cause_classifier import train_and_label
 from costloom.models.forecast import forecast_spend
 from costloom.models.peer_groups import peer_groups
@@ -40,3 +40,9 @@ def account_spend_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def learned_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account-day scored against the account's usual level, weekday pattern and service mix."""
     return score_account_days(read_table(spark, data_dir, "cost_lines"))
+
+
+def anomaly_score_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the days that people marked as anomalies the learned scores find, and how many the fixed ratio."""
+    scores = score_account_days(read_table(spark, data_dir, "watched_spend"))
+    return recall_of_marks(scores, read_table(spark, data_dir, "anomaly_marks"))

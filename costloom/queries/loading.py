@@ -2,21 +2,24 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from costloom.functions.dates import loaded_after
 from costloom.operators import load_audit, raw_quality
-from costloom.operators.record_fields import with_fields
+from costloom.operators.record_fields import typed_field, with_fields
 from costloom.plans.curate import quarantine_faults
 from costloom.plans.current_records import CurrentRecords
-from costloom.plans.ingest import load_files, load_whole_files
+from costloom.plans.ingest import load_files, load_stage, load_whole_files
+from costloom.plans.load_history import LoadHistory
+from costloom.plans.raw_retention import compact_raw, monthly_files
 from costloom.sources.stage import Stage
 from costloom.sources.tables import read_for_parsing, read_table
 from costloom.sources.warehouse import Warehouse
 from costloom.streaming.file_load import refresh
 
 LAST_MERGED_LOAD_DAY = date(2026, 2, 12)
+FIRST_PENDING_DAY = date(2026, 2, 13)
 
 
 def ingest_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,12 +30,51 @@ def ingest_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_quality.inspect_records(warehouse.raw.read(), "resource_id")
 
 
+def ingest_mixed_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage and load files of any layout and compression, and return each record and each unreadable file."""
+    stage, warehouse = Stage.in_scratch(spark), Warehouse.in_scratch(spark)
+    stage.put(read_for_parsing(spark, data_dir, "stage_objects"))
+    load_stage(stage, warehouse)
+
+    fields = "usage_date", "resource_id", "cost_usd"
+    outcome = F.when(F.col("well_formed"), "well_formed").otherwise("malformed")
+    records = raw_quality.inspect_records(warehouse.raw.read(), *fields).select(
+        "filename", "file_row", outcome.alias("outcome"), *(typed_field(name).alias(name) for name in fields)
+    )
+    failed = LoadHistory(warehouse).recordless.read().where(F.col("fault").isNotNull())
+    unreadable = failed.select("filename", F.lit(0).alias("file_row"), F.lit("unreadable").alias("outcome"))
+    return records.unionByName(unreadable, allowMissingColumns=True)
+
+
+def live_stage_status(spark: SparkSession, data_dir: str, pending_from: date = FIRST_PENDING_DAY) -> DataFrame:
+    """Load the files written before a day, stage the rest, and count each folder's loaded, failed and pending ones."""
+    files = read_for_parsing(spark, data_dir, "stage_objects")
+    stage, warehouse = Stage.in_scratch(spark), Warehouse.in_scratch(spark)
+    is_earlier = F.col("modified_ts").cast("date") < pending_from
+    stage.put(files.where(is_earlier))
+    load_stage(stage, warehouse)
+    stage.put(files.where(~is_earlier))
+    return LoadHistory(warehouse).status(stage.listing())
+
+
+def compact_raw_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold each finished month of loads into few large files, and return every month's rows and files."""
+    warehouse = Warehouse.in_scratch(spark)
+    warehouse.raw.replace(read_table(spark, data_dir, "cost_raw"))
+    before = monthly_files(warehouse.raw.read()).select("load_month", F.col("data_files").alias("files_before"))
+    compact_raw(warehouse)
+    compacted = F.lead("load_month").over(Window.orderBy("load_month")).isNotNull().alias("compacted")
+    figures = "raw_rows", "source_files", "json_bytes"
+    months = monthly_files(warehouse.raw.read()).join(before, "load_month")
+    return months.select("load_month", *figures, compacted, "files_before", F.col("data_files").alias("files_after"))
+
+
 def ingest_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the existing raw table with the files it has never loaded, and return its rows per file."""
     warehouse = Warehouse.in_scratch(spark)
     warehouse.raw.replace(read_table(spark, data_dir, "cost_raw"))
     earlier = warehouse.raw.read().withColumn("newly_loaded", F.lit(False))
-    load_files(read_table(spark, data_dir, "export_files"), warehouse)
+    load_files(read_for_parsing(spark, data_dir, "export_files"), warehouse)
     added = warehouse.raw.read_last_write().withColumn("newly_loaded", F.lit(True))
     per_file = earlier.unionByName(added).groupBy("filename")
     return per_file.agg(
@@ -63,11 +105,8 @@ def upsert_reloaded_records(
     raw, current = read_table(spark, data_dir, "cost_raw"), CurrentRecords(Warehouse.in_scratch(spark))
     current.merge(raw.where(~loaded_after(merged_through)))
     current.merge(raw.where(loaded_after(merged_through)))
-    return (
-        with_fields(current.read(), "usage_date", "cost_usd")
-        .join(current.load_counts(), ["filename", "file_row"])
-        .select("filename", "file_row", "ingest_ts", "load_count", "usage_date", "cost_usd")
-    )
+    records = with_fields(current.read(), "usage_date", "cost_usd")
+    return records.select("filename", "file_row", "ingest_ts", "load_count", "usage_date", "cost_usd")
 
 
 def list_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,8 +126,7 @@ def doubled_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load health in one row: files loaded and pending, rows landed and the age of the backlog."""
-    files, raw = read_table(spark, data_dir, "export_files"), read_table(spark, data_dir, "cost_raw")
-    return load_audit.load_status(files, raw)
+    return load_audit.load_status(list_exports(spark, data_dir), read_table(spark, data_dir, "cost_raw"))
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,14 +37,16 @@ QUALIFY filename <> original_filename
 """
 
 DOUBLED_RAW_FILES = f"""
-SELECT filename, first(filename) OVER (PARTITION BY content ORDER BY first_seen, filename) AS original_filename,
-    raw_rows, doubled_cost
+WITH loads AS (
+    SELECT filename, ingest_ts, list_sort(list(DISTINCT (file_row, raw_json))) AS content,
+        count(*) AS load_rows, sum(cost_usd) AS load_cost
+    FROM {RAW_FIELDS} GROUP BY filename, ingest_ts HAVING count(raw_json) > 0
+)
+SELECT filename, original_filename, sum(load_rows)::BIGINT AS raw_rows, sum(load_cost) AS doubled_cost
 FROM (
-    SELECT filename, list_sort(list(DISTINCT (file_row, raw_json))) AS content, min(ingest_ts) AS first_seen,
-        count(*) AS raw_rows, sum(cost_usd) AS doubled_cost
-    FROM {RAW_FIELDS} GROUP BY filename
+    SELECT *, first(filename) OVER (PARTITION BY content ORDER BY ingest_ts, filename) AS original_filename FROM loads
 )
-QUALIFY filename <> original_filename
+WHERE filename <> original_filename GROUP BY ALL
 """
 
 LOAD_STATUS = """

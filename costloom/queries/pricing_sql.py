@@ -43,14 +43,22 @@ WITH months AS (
     SELECT date_trunc('month', usage_date)::DATE AS usage_month, service, usage_type,
         sum(usage_qty) AS total_qty, sum(cost_usd) AS total_cost
     FROM cost_lines WHERE usage_qty IS NOT NULL AND cost_usd IS NOT NULL GROUP BY ALL
+), previous AS (
+    SELECT * REPLACE ((usage_month + INTERVAL 1 MONTH)::DATE AS usage_month) FROM months
+), paired AS (
+    SELECT coalesce(this.usage_month, previous.usage_month) AS usage_month,
+        coalesce(this.service, previous.service) AS service,
+        coalesce(this.usage_type, previous.usage_type) AS usage_type,
+        coalesce(this.total_qty, 0) AS total_qty, coalesce(this.total_cost, 0) AS total_cost,
+        coalesce(this.total_cost, 0) - coalesce(previous.total_cost, 0) AS cost_change,
+        coalesce(previous.total_cost / nullif(previous.total_qty, 0) * (this.total_qty - previous.total_qty),
+            cost_change) AS volume_effect
+    FROM months this FULL JOIN previous ON previous.usage_month = this.usage_month
+        AND previous.service IS NOT DISTINCT FROM this.service
+        AND previous.usage_type IS NOT DISTINCT FROM this.usage_type
 )
-SELECT this.*, this.total_cost - previous.total_cost AS cost_change,
-    previous.total_cost / previous.total_qty * (this.total_qty - previous.total_qty) AS volume_effect,
-    cost_change - volume_effect AS price_effect
-FROM months this JOIN months previous
-    ON previous.usage_month = this.usage_month - INTERVAL 1 MONTH
-    AND previous.service IS NOT DISTINCT FROM this.service AND previous.usage_type IS NOT DISTINCT FROM this.usage_type
-WHERE previous.total_qty <> 0
+SELECT *, cost_change - volume_effect AS price_effect FROM paired
+WHERE usage_month IN (SELECT usage_month FROM months INTERSECT SELECT usage_month FROM previous)
 """
 
 UNIT_MISMATCHES = f"""

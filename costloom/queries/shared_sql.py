@@ -52,13 +52,13 @@ WORST_DAY = f"(FROM {scored_days()} WHERE is_spike ORDER BY spike_ratio DESC, us
 
 
 def with_document(rows: str, text: str = "raw_json") -> str:
-    """The rows with ``doc``: the text as JSON if it is well-formed.
+    """The rows with ``doc``: the text as JSON if it is well-formed, and ``lenient``, which allows repeated keys.
 
-    DuckDB's parser also accepts NaN, trailing commas and repeated keys, so those are ruled out here.
+    DuckDB's parser also accepts NaN and trailing commas, so those are ruled out here.
     """
     outside_strings = rf"""regexp_replace({text}, '"(?:[^"\\]|\\.)*"', '""', 'g')"""
     return rf"""(
-        SELECT * EXCLUDE (lenient),
+        SELECT *,
             CASE WHEN (SELECT count(*) = count(DISTINCT (node.parent, node.key)) FROM json_tree(lenient) node)
                 THEN lenient END AS doc
         FROM (
@@ -107,7 +107,7 @@ STAGED_RECORDS = f"""(
     FROM (
         SELECT filename, line_no, unnest(texts) AS raw_json, generate_subscripts(texts, 1) AS element_no
         FROM (
-            SELECT *, if(json_type(doc) = 'ARRAY', json_extract(doc, '$[*]')::VARCHAR[], [text]) AS texts
+            SELECT *, if(json_type(lenient) = 'ARRAY', json_extract(lenient, '$[*]')::VARCHAR[], [text]) AS texts
             FROM {with_document(_DOCUMENTS, "text")}
         )
     )

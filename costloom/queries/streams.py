@@ -26,7 +26,7 @@ def stream_exports_to_fact(spark: SparkSession, data_dir: str, start_day: date =
     stage, warehouse = Stage.in_scratch(spark), Warehouse.in_scratch(spark)
     is_backlog = F.col("modified_ts").cast("date") < start_day
     stage.put(files.where(is_backlog))
-    with loading_continuously(stage, warehouse, curate=True):
+    with loading_continuously(stage, warehouse, curate=True, interval="250 milliseconds"):
         stage.put(files.where(~is_backlog))
     per_service = warehouse.fact.read().groupBy("usage_date", "service")
     return per_service.agg(

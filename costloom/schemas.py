@@ -1,6 +1,7 @@
 """The fixed schemas of the billing tables. No job infers a schema from JSON."""
 
 from pyspark.sql.types import (
+    BinaryType,
     BooleanType,
     DataType,
     DateType,
@@ -56,7 +57,14 @@ FACT = _derive(LINE_ITEMS, without="resource_id", filename=TEXT)
 RECORD_KEYS = (*(name for name in LINE_ITEMS.names if name not in TAG_COLUMNS), "tags")
 
 EXPORT_FILES = _schema(filename=TEXT, modified_ts=TimestampNTZType(), multiline=BooleanType(), body=TEXT)
+STAGE_OBJECTS = _schema(filename=TEXT, modified_ts=TimestampNTZType(), content=BinaryType())
+FILENAMES = _schema(filename=TEXT)
+LOADED_FILES = _derive(FILENAMES, raw_rows=LongType())
+RECORDLESS_FILES = _derive(FILENAMES, size_bytes=LongType(), modified_ts=TimestampNTZType(), fault=TEXT)
 RAW = _schema(ingest_ts=TimestampNTZType(), filename=TEXT, file_row=LongType(), raw_json=TEXT)
+RAW_LINEAGE = _derive(RAW, without="raw_json")
 STATE = _schema(state_key=TEXT, state_value=TEXT)
 RATE_CARD = _schema(usage_type=TEXT, cloud_vendor=TEXT, valid_from=DateType(), rate_usd=RATE)
 CAUSE_NOTES = _schema(note_id=LongType(), usage_date=DateType(), account_id=TEXT, note_text=TEXT, cause=TEXT)
+WATCHED_SPEND = _schema(usage_date=DateType(), account_id=TEXT, service=TEXT, cost_usd=COST)
+ANOMALY_MARKS = _schema(usage_date=DateType(), account_id=TEXT, kind=TEXT)

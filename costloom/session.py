@@ -67,7 +67,8 @@ def tuned_for_small_files(spark: SparkSession) -> Iterator[None]:
 
 def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Submit independent Spark actions at once, so that one fills the cores that another leaves idle."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    # Tuned out here, the session has the same settings for all threads until the last one is done.
+    with tuned_for_small_files(spark), ThreadPoolExecutor(len(actions)) as pool:
         running = {
             name: pool.submit(inheritable_thread_target(spark)(action)) for name, action in actions.items()
         }

@@ -1,14 +1,14 @@
 """JSON exports in the staging folder: one record per line, under ``exports/dt=YYYY-MM-DD/``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costloom.functions.dates import folder_date
 from costloom.session import tuned_for_small_files
-from costloom.sources import filesystem
+from costloom.sources import filesystem, generations
+from costloom.sources.generations import EXPORT_FOLDER, MARKER_FOLDER
 from costloom.sources.stage import Stage
 
-EXPORT_FOLDER = "exports"
 UNDATED_FOLDER = "undated"
 
 # About 30 MB of JSON, so that loading a file never strains one task.
@@ -16,48 +16,71 @@ RECORDS_PER_FILE = 100_000
 
 
 class DayExport:
-    """A new export in a stage, which can then be overwritten whole or day by day.
+    """The export in a stage, which this or any later run can overwrite whole or day by day.
 
-    Vendors deliver to folders of the same layout. So that overwriting can only ever remove files that this
-    object wrote, a stage that already has an export folder is refused.
+    An overwrite shows all at once, and from then on no listing or load of the stage sees the old files. Those that
+    this very object wrote are then removed; an earlier run's are left to retention rules. Vendors deliver to
+    folders of the same layout, so an export folder that this library did not start is refused.
     """
 
     def __init__(self, stage: Stage):
         self.stage = stage
         self.path = f"{stage.path}/{EXPORT_FOLDER}"
-        if EXPORT_FOLDER in filesystem.list_names(stage.spark, stage.path):
-            raise FileExistsError(f"{self.path} already exists; export to a new stage")
-        filesystem.make_folder(stage.spark, self.path)
+        self._own_generations: list[str] = []
+        if filesystem.list_names(stage.spark, self.path) and not stage.has_own_export():
+            raise FileExistsError(f"{self.path} holds files of another system; export to a new stage")
+        filesystem.make_folder(stage.spark, f"{stage.path}/{MARKER_FOLDER}")
 
     def overwrite(self, records: DataFrame) -> None:
         """Make the nested cost records the whole export, each in the folder of its ``usage_date``."""
-        self._write(records, "static")
+        self._write(records, replaces_all=True)
 
     def overwrite_days(self, records: DataFrame) -> None:
         """Replace the folders of the days that occur in ``records``, and leave the others untouched."""
-        self._write(records, "dynamic")
+        self._write(records, replaces_all=False)
 
     def read(self, fields: str) -> DataFrame:
         """Read the given fields (in DDL form) of all exported records, with each one's ``folder_date``."""
-        with tuned_for_small_files(self.stage.spark):
-            records = self.stage.spark.read.json(self.path, f"{fields}, dt string", mode="FAILFAST")
-        return records.withColumn("folder_date", F.col("dt").try_cast("date")).drop("dt")
+        spark, folders = self.stage.spark, [f"{self.stage.path}/{folder}" for folder in self._current()]
+        with tuned_for_small_files(spark):
+            reader = spark.read.option("basePath", self.path)
+            records = reader.json(list(map(filesystem.literal, folders)), f"{fields}, dt string", mode="FAILFAST")
+        return records.withColumn("folder_date", F.col("dt").try_cast("date")).drop("dt", "generation")
 
     def listing(self) -> DataFrame:
         """One row per exported file, with its day, size and time of writing."""
-        exported = self.stage.listing().where(F.col("filename").startswith(f"{EXPORT_FOLDER}/"))
+        exported = self.stage.listing(with_empty=False).where(generations.folder_of(F.col("filename")) != "")
         return exported.select("filename", folder_date().alias("folder_date"), "size_bytes", "modified_ts")
 
-    def _write(self, records: DataFrame, overwrite_mode: str) -> None:
+    def holds(self, filename: Column) -> Column:
+        """Whether a filename belongs to the export as it is now."""
+        return generations.folder_of(filename).isin(self._current())
+
+    def unused_folders(self) -> list[str]:
+        """The folders of superseded and abandoned writes, which may go once no job reads or writes them."""
+        unused = set(generations.all_folders(self.stage.spark, self.stage.path)) - set(self._current())
+        return [f"{self.stage.path}/{folder}" for folder in sorted(unused)]
+
+    def _current(self) -> list[str]:
+        return generations.current_folders(self.stage.spark, self.stage.path)
+
+    def _write(self, records: DataFrame, replaces_all: bool) -> None:
+        spark = self.stage.spark
+        generation = generations.new_name(spark, self.stage.path, replaces_all)
         folder = F.coalesce(F.col("usage_date").cast("string"), F.lit(UNDATED_FOLDER))
         writer = (
             records.withColumn("dt", folder)
             # Rebalancing gives each day few files, and still splits a very large day over many tasks.
             .hint("rebalance", "dt")
-            .write.partitionBy("dt")
-            .mode("overwrite")
-            .option("partitionOverwriteMode", overwrite_mode)
+            .withColumn("generation", F.lit(generation))
+            .write.partitionBy("dt", "generation")
+            .mode("append")
             .option("maxRecordsPerFile", RECORDS_PER_FILE)
         )
-        with tuned_for_small_files(self.stage.spark):
+        with tuned_for_small_files(spark):
             writer.json(self.path, compression="none", ignoreNullFields=True)
+        filesystem.write_marker(spark, f"{self.stage.path}/{MARKER_FOLDER}/{generation}")
+        for unused in self.unused_folders() if self._own_generations else ():
+            if unused.rpartition("=")[2] in self._own_generations:
+                filesystem.remove_own_folder(spark, unused)
+        self._own_generations.append(generation)

@@ -1,6 +1,8 @@
 """The few folder operations that Spark's readers and writers lack, on any Hadoop file system."""
 
-from pyspark.sql import SparkSession
+import re
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -8,18 +10,51 @@ def _resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def _texts(spark: SparkSession, java_array) -> list[str]:
+    """Fetch an array in one call, not in one for each element."""
+    joined = spark._jvm.scala.Predef.genericWrapArray(java_array).mkString("\0")
+    return joined.split("\0") if joined else []
+
+
+def _paths(spark: SparkSession, statuses) -> list[str]:
+    return sorted(_texts(spark, spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses))) if statuses else []
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute path with its scheme, as Spark reports the files below it."""
     filesystem, hadoop_path = _resolve(spark, path)
     return filesystem.makeQualified(hadoop_path).toString()
 
 
+def behind_mounts(spark: SparkSession, folder: str) -> str:
+    """Where an existing folder really lies, for code that does not know the cluster's mount table."""
+    filesystem, hadoop_path = _resolve(spark, folder)
+    return filesystem.resolvePath(hadoop_path).toString()
+
+
+def literal(path: str) -> str:
+    """The path as a pattern that matches only itself."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if the folder does not exist."""
     filesystem, hadoop_path = _resolve(spark, folder)
     if not filesystem.exists(hadoop_path):
         return []
-    return sorted(status.getPath().getName() for status in filesystem.listStatus(hadoop_path))
+    return [path.rpartition("/")[2] for path in _paths(spark, filesystem.listStatus(hadoop_path))]
+
+
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted paths below a folder, relative to it, that match a pattern such as ``*/part-*``."""
+    filesystem, hadoop_path = _resolve(spark, f"{literal(folder)}/{pattern}")
+    depth = pattern.count("/") + 1
+    return ["/".join(path.split("/")[-depth:]) for path in _paths(spark, filesystem.globStatus(hadoop_path))]
+
+
+def input_files(rows: DataFrame) -> list[str]:
+    """The URIs of all files that a reader has found, even the empty ones, for which it gives no row."""
+    return _texts(rows.sparkSession, rows._jdf.inputFiles())
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -29,6 +64,14 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 
 
 def write_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file. It either exists or does not, so it can stand for 'finished'."""
+    """Create a file of one line feed. It either exists or does not, so it can stand for 'finished'."""
     filesystem, hadoop_path = _resolve(spark, path)
-    filesystem.create(hadoop_path, False).close()
+    marker = filesystem.create(hadoop_path, False)
+    marker.write(ord("\n"))
+    marker.close()
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has itself made in this run, under a name that it drew at random."""
+    filesystem, hadoop_path = _resolve(spark, folder)
+    filesystem.delete(hadoop_path, True)

@@ -1,45 +1,42 @@
 """The staging folder, where JSON billing files wait to be loaded."""
 
 import re
-from enum import StrEnum
+from collections.abc import Iterable
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from costloom.functions.dates import in_utc
 from costloom.session import tuned_for_small_files
-from costloom.sources import filesystem
+from costloom.sources import filesystem, generations
 from costloom.sources.scratch import scratch_folder
-from costloom.sources.stage_writer import DOCUMENT_SUFFIX, LINES_SUFFIX, NAME_BREAK, write_files
+from costloom.sources.stage_writer import NAME_BREAK, SUFFIXES, write_files
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_NAME_FOLDER = "staged_as"
 _SCHEME_AND_HOST = r"\A[^/]*:(?://[^/]*)?"
+_SUFFIX = rf"(?:{'|'.join(SUFFIXES.values())})\z"
 
 # By default a file stream ignores files that are a week older than the newest one it has seen.
 ANY_FILE_AGE = "36500d"
 
 
-class Layout(StrEnum):
-    """How the files that other systems drop in a stage hold their JSON."""
-
-    LINES = "lines"
-    """One document per line, in plain files that are small enough for one task each."""
-    DOCUMENT = "document"
-    """The whole file is one document."""
-    LARGE_LINES = "large-lines"
-    """One document per line, in files of any size or compressed. Numbering their records takes a second pass."""
+def as_contents(files: DataFrame) -> DataFrame:
+    """``filename, multiline, content`` of files that have either a text ``body`` and its layout, or only bytes."""
+    if "body" in files.columns:
+        return files.select("filename", "multiline", F.col("body").cast("binary").alias("content"))
+    layout = F.col("multiline") if "multiline" in files.columns else F.lit(None).cast("boolean")
+    return files.select("filename", layout.alias("multiline"), "content")
 
 
 class Stage:
-    """A folder of JSON files, whose ``filename`` is their path relative to it."""
+    """A folder of JSON files of any layout, plain or gzip. A ``filename`` is a path relative to it."""
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout = Layout.LINES):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = filesystem.qualified(spark, path)
-        self.layout = layout
         filesystem.make_folder(spark, self.path)
 
     @classmethod
@@ -48,68 +45,73 @@ class Stage:
         return cls(spark, scratch_folder(spark, "stage"))
 
     def put(self, files: DataFrame) -> None:
-        """Store rows of ``filename, multiline, body`` as files that remember their name and layout.
+        """Store rows of files byte for byte. Each remembers its name and, if it has one, its layout.
 
         A name that is already staged keeps its content, so a put that stopped can simply be repeated.
         """
-        if self.layout is Layout.LARGE_LINES:
-            raise ValueError("a stage of large files is read line by line, and cannot hold multiline files")
-        files = files.select("filename", "multiline", "body")
-        if self.path.startswith("file:"):
-            written = files.mapInArrow(partial(write_files, self.path.removeprefix("file:")), "filename string")
-            written.write.format("noop").mode("append").save()
-        else:
-            # Only Spark's own writer reaches every file system. It needs a folder for each name, which is
-            # much slower, and it ends each body with a line feed, which changes no record.
-            suffix = F.when(F.col("multiline"), DOCUMENT_SUFFIX).otherwise(LINES_SUFFIX)
-            new_files = files.join(self.listing(), "filename", "anti")
-            named = new_files.select("body", F.concat("filename", suffix).alias(_NAME_FOLDER))
-            named.write.partitionBy(_NAME_FOLDER).mode("append").text(self.path, compression="none")
-
-    def listing(self) -> DataFrame:
-        """``filename, size_bytes, modified_ts`` of the non-empty files that are here now, without opening them."""
-        with tuned_for_small_files(self.spark):
-            return self._files(self.spark.read).select("filename", "size_bytes", "modified_ts")
+        write = partial(write_files, filesystem.behind_mounts(self.spark, self.path))
+        as_contents(files).mapInArrow(write, "filename string").write.format("noop").mode("append").save()
 
-    def read(self) -> DataFrame:
-        """What is here now: rows of ``filename, modified_ts, multiline, body, size_bytes``.
+    def listing(self, with_empty: bool = True) -> DataFrame:
+        """``path, filename, size_bytes, modified_ts`` of the files that are here now, without opening any.
 
-        A stage of large files gives rows of ``filename, block_start, line`` instead, in file order.
+        Superseded files of an export are left out. An empty file has neither path nor time.
         """
         with tuned_for_small_files(self.spark):
-            return self._content(self.spark.read)
-
-    def read_stream(self, files_per_batch: int) -> DataFrame:
-        """The same rows as ``read``, as the files arrive, each path once."""
-        return self._content(self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE))
-
-    def _content(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        return self._lines(reader) if self.layout is Layout.LARGE_LINES else self._files(reader)
-
-    def _files(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        name = F.regexp_replace(self._relative(F.col("path")), rf"\A{_NAME_FOLDER}=([^/]*)/[^/]*\z", "$1")
-        is_document = name.endswith(DOCUMENT_SUFFIX)
-        was_put = is_document | name.endswith(LINES_SUFFIX)
-        decoded = _percent_decoded(F.regexp_replace(name, rf"{NAME_BREAK}|@[a-z]+\z", ""))
-        return reader.load(self.path, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True).select(
-            F.coalesce(F.when(was_put, decoded), name).alias("filename"),
-            in_utc(F.col("modificationTime")).alias("modified_ts"),
-            F.when(was_put, is_document).otherwise(self.layout is Layout.DOCUMENT).alias("multiline"),
-            F.col("content").cast("string").alias("body"),
-            F.col("length").alias("size_bytes"),
+            found = self._scan(self.spark.read)
+        files = self._describe(found)
+        if with_empty:
+            uris = self.spark.createDataFrame(pa.table({"uri": pa.array(filesystem.input_files(found), pa.string())}))
+            names = uris.select(self._filename(_percent_decoded(F.col("uri"))).alias("filename")).distinct()
+            files = names.join(files, "filename", "left").fillna(0, ["size_bytes"])
+        return self.current(files)
+
+    def arrivals(self, bytes_per_batch: int) -> DataFrame:
+        """A stream with a listing's columns: each non-empty file once, as it arrives. No file is opened."""
+        reader = self.spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge=ANY_FILE_AGE)
+        return self._describe(self._scan(reader))
+
+    def current(self, files: DataFrame) -> DataFrame:
+        """The rows of files to load: all but an export's markers and its unfinished or superseded files."""
+        name, folders = F.col("filename"), generations.current_folders(self.spark, self.path)
+        return files.where(generations.folder_of(name).isin("", *folders) & ~generations.is_marker(name))
+
+    def has_own_export(self) -> bool:
+        """Whether this library has started an export here."""
+        return bool(filesystem.find(self.spark, self.path, generations.MARKER_FOLDER))
+
+    def read(self, paths: Iterable[str]) -> DataFrame:
+        """``filename, multiline, content`` of just these files. ``multiline`` is null where no layout is known."""
+        files = self.spark.read.load(list(map(filesystem.literal, paths)), "binaryFile", _BINARY_FILE_SCHEMA)
+        path = F.col("path")
+        multiline = F.when(path.endswith(SUFFIXES[True]), True).when(path.endswith(SUFFIXES[False]), False)
+        return files.select(self._filename(path).alias("filename"), multiline.alias("multiline"), "content")
+
+    def read_lines(self, paths: Iterable[str]) -> DataFrame:
+        """``filename, block_start`` and the bytes of each ``line`` of these files, which many tasks read in order."""
+        return self.spark.read.text(list(map(filesystem.literal, paths)), lineSep="\n").select(
+            self._filename(_percent_decoded(F.col("_metadata.file_path"))).alias("filename"),
+            F.col("_metadata.file_block_start").alias("block_start"),
+            F.col("value").cast("binary").alias("line"),
         )
 
-    def _lines(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        return reader.text(self.path, lineSep="\n", recursiveFileLookup=True).select(
-            self._relative(_percent_decoded(F.col("_metadata.file_path"))).alias("filename"),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            F.col("value").alias("line"),
+    def _scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        return reader.load(filesystem.literal(self.path), "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True)
+
+    def _describe(self, files: DataFrame) -> DataFrame:
+        return files.select(
+            "path",
+            self._filename(F.col("path")).alias("filename"),
+            F.col("length").alias("size_bytes"),
+            in_utc(F.col("modificationTime")).alias("modified_ts"),
         )
 
-    def _relative(self, path: Column) -> Column:
+    def _filename(self, path: Column) -> Column:
         # Readers spell the scheme as 'file:' or 'file://', so it is taken off before the folder is.
         folder = re.sub(_SCHEME_AND_HOST, "", self.path).rstrip("/")
-        return F.substr(F.regexp_replace(path, _SCHEME_AND_HOST, ""), F.lit(len(folder) + 2))
+        name = F.substr(F.regexp_replace(path, _SCHEME_AND_HOST, ""), F.lit(len(folder) + 2))
+        as_put = _percent_decoded(F.regexp_replace(name, f"{NAME_BREAK}|{_SUFFIX}", ""))
+        return F.coalesce(F.when(name.rlike(_SUFFIX), as_put), name)
 
 
 def _percent_decoded(path: Column) -> Column:

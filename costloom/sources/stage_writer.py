@@ -1,18 +1,18 @@
-"""Writing file bodies from the executors to a staging folder on a mounted disk, each under its own name."""
+"""Writing files from the executors to the staging folder, byte for byte and each under its own name."""
 
 import re
 import sys
-import uuid
 from collections.abc import Iterator
-from pathlib import Path
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileType
 from pyspark import cloudpickle
 
-# The ending of a stored name says how the file is laid out, and that the rest is percent-encoded.
-LINES_SUFFIX = "@lines"
-DOCUMENT_SUFFIX = "@document"
+from costloom.sources.task_files import locate, write_whole
+
+# The ending of a stored name says whether the file is one document, and that the rest is percent-encoded.
+SUFFIXES = {False: "@lines", True: "@document", None: "@any"}
 # Breaks up a name that is longer than file systems allow.
 NAME_BREAK = "@/@"
 _LONGEST_NAME = 200
@@ -21,26 +21,23 @@ _LONGEST_NAME = 200
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def stored_name(filename: str, multiline: bool) -> str:
+def stored_name(filename: str, multiline: bool | None) -> str:
     """A reversible spelling of any filename that stays inside the folder and that Spark will not skip."""
     name = quote(filename, safe="/=")
     name = re.sub(r"(?:\A|(?<=/))[._/]", lambda start: f"%{ord(start[0]):02X}", name)
     name = re.sub(rf"[^/]{{{_LONGEST_NAME}}}", rf"\g<0>{NAME_BREAK}", name)
-    return name + (DOCUMENT_SUFFIX if multiline else LINES_SUFFIX)
+    return name + SUFFIXES[multiline]
 
 
-def write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write one task's files below the folder ``root``, and pass their names on."""
-    incoming = Path(root, "_incoming")
-    incoming.mkdir(exist_ok=True)
+def write_files(stage: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write one task's files below the existing folder ``stage``, and pass their names on."""
+    files, root = locate(stage)
+    if files.get_file_info(root).type != FileType.Directory:
+        raise FileNotFoundError(f"an executor cannot see {stage}; a stage must lie on shared storage")
     for batch in batches:
-        for filename, multiline, body in zip(batch["filename"], batch["multiline"], batch["body"]):
-            target = Path(root, stored_name(filename.as_py(), multiline.as_py()))
-            if target.exists():
-                continue
-            # The file gets its name only when it is complete, so a running load never sees a part of it.
-            unfinished = incoming / uuid.uuid4().hex
-            unfinished.write_bytes(body.as_buffer())
-            target.parent.mkdir(parents=True, exist_ok=True)
-            unfinished.rename(target)
+        for filename, multiline, content in zip(batch["filename"], batch["multiline"], batch["content"]):
+            target = f"{root}/{stored_name(filename.as_py(), multiline.as_py())}"
+            if files.get_file_info(target).type == FileType.NotFound:
+                files.create_dir(target.rpartition("/")[0])
+                write_whole(files, target, content.as_buffer())
         yield batch.select(["filename"])

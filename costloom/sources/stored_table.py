@@ -1,13 +1,15 @@
 """Parquet tables that change all at once or not at all.
 
 Plain Parquet has no transactions: an overwrite that stops midway has already lost the old rows. So every
-write goes to a new folder, and counts only once an empty marker of the same name is in ``_commits``.
+write goes to a new folder, and counts only once a marker of the same name is in ``_commits``.
 Nothing is overwritten, which also lets a job read a table while it writes the next version.
 A table has one writer at a time.
 """
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from datetime import date
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +20,12 @@ from costloom.session import tuned_for_small_files
 from costloom.sources import filesystem
 
 Check = Callable[[DataFrame], None]
+Derivation = Callable[[DataFrame], DataFrame]
 
-_REPLACE, _APPEND, _REPLACE_DAYS = "replace", "append", "days"
+WRITES_PER_FOLD = 32
+
+_REPLACE, _APPEND, _REPLACE_DAYS, _REARRANGE = "replace", "append", "days", "rearrange"
+_UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Progress(NamedTuple):
@@ -51,14 +57,23 @@ class _Commit(NamedTuple):
 class StoredTable:
     """A table under ``path``, laid out in one folder per value of ``day_column`` if that is given.
 
-    Without a ``schema`` the table can be read only after its first write.
+    Without a ``schema`` the table can be read only after its first write. Turn ``rebalances`` off if rows always
+    come grouped by day.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None, day_column: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | None = None,
+        day_column: str | None = None,
+        rebalances: bool = True,
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.day_column = day_column
+        self.rebalances = rebalances
 
     def replace(self, rows: DataFrame, progress: Progress | None = None, check: Check | None = None) -> None:
         """Make ``rows`` the whole table. If ``check`` raises on the written rows, the old ones stay."""
@@ -68,27 +83,37 @@ class StoredTable:
         """Add ``rows`` to the table."""
         self._commit(rows, _APPEND, progress)
 
-    def replace_days(self, rows: DataFrame, progress: Progress | None = None) -> None:
-        """Replace the days that occur in ``rows`` and keep all other days."""
-        if self.day_column is None:
-            raise ValueError(f"{self.path} is not laid out by day")
-        self._commit(rows, _REPLACE_DAYS, progress)
+    def replace_days(
+        self, rows: DataFrame, progress: Progress | None = None, also_days: Iterable[date | None] = ()
+    ) -> None:
+        """Replace the days that occur in ``rows`` or ``also_days``. Without ``progress``, the last one stands."""
+        self._commit(rows, _REPLACE_DAYS, progress or self._progress(), days=also_days)
 
-    def follow(self, source: "StoredTable", derive: Callable[[DataFrame], DataFrame]) -> None:
+    def rearrange_days(self, rows: DataFrame, days: Iterable[date | None], check: Check) -> None:
+        """Store the very rows of these days in other files and folders. Followers take no notice."""
+        self._commit(rows, _REARRANGE, self._progress(), check, days)
+
+    def fold(self) -> None:
+        """Rewrite a small table in one piece, if a read would otherwise have to open many folders."""
+        if len(list(takewhile(lambda commit: commit.kind != _REPLACE, reversed(self._commits())))) >= WRITES_PER_FOLD:
+            self.replace(self.read().hint("rebalance"), self._progress())
+
+    def follow(self, source: "StoredTable", derive: Derivation) -> None:
         """Catch up with ``source``: append ``derive`` of the rows appended to it since the last call.
 
         If either table has been rewritten in the meantime, this one is derived anew from all rows.
         """
-        commits = source._commits()
-        seen = self.position("source")
-        pending = [commit for commit in commits if seen is None or commit.number > seen]
-        if not pending:
-            return
-        progress = Progress("source", pending[-1].number)
-        if seen is not None and all(commit.kind == _APPEND for commit in pending):
-            self.append(derive(source._read(pending)), progress)
-        else:
-            self.replace(derive(source._read(commits)), progress)
+        kind, unseen = self._unseen(source)
+        if unseen:
+            self._commit(derive(source._read(unseen)), kind, Progress("source", unseen[-1].number))
+
+    def read_as_follower(self, source: "StoredTable", derive: Derivation) -> DataFrame:
+        """The rows that the table would have after ``follow``, without writing anything."""
+        kind, unseen = self._unseen(source)
+        if not unseen:
+            return self.read()
+        derived = derive(source._read(unseen))
+        return derived if kind == _REPLACE else self.read().unionByName(derived)
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not change the returned DataFrame."""
@@ -104,8 +129,8 @@ class StoredTable:
 
     def position(self, unit: str) -> int | None:
         """The position that the newest write recorded, or None if it recorded none in this unit."""
-        commits = self._commits()
-        return commits[-1].progress.position if commits and commits[-1].progress.unit == unit else None
+        progress = self._progress()
+        return progress.position if progress and progress.unit == unit else None
 
     def unused_folders(self) -> list[str]:
         """The folders of superseded and abandoned writes, which may go once no job reads or writes them."""
@@ -117,19 +142,47 @@ class StoredTable:
     def _commits(self) -> list[_Commit]:
         return [_Commit.parse(name) for name in filesystem.list_names(self.spark, f"{self.path}/_commits")]
 
+    def _progress(self) -> Progress | None:
+        commits = self._commits()
+        return commits[-1].progress if commits else None
+
+    def _unseen(self, source: "StoredTable") -> tuple[str, list[_Commit]]:
+        """How to catch up with ``source``, and from which of its writes."""
+        commits, seen = source._commits(), self.position("source")
+        if seen is not None:
+            pending = [commit for commit in commits if commit.number > seen and commit.kind != _REARRANGE]
+            if all(commit.kind == _APPEND for commit in pending):
+                return _APPEND, pending
+        return _REPLACE, commits
+
+    def _with_day(self, rows: DataFrame) -> DataFrame:
+        return rows
+
     def _folder(self, commit: _Commit) -> str:
         return f"{self.path}/commit={commit.name}"
 
-    def _commit(self, rows: DataFrame, kind: str, progress: Progress | None, check: Check | None = None) -> None:
+    def _commit(
+        self,
+        rows: DataFrame,
+        kind: str,
+        progress: Progress | None,
+        check: Check | None = None,
+        days: Iterable[date | None] = (),
+    ) -> None:
+        if self.day_column is None and kind in (_REPLACE_DAYS, _REARRANGE):
+            raise ValueError(f"{self.path} is not laid out by day")
         number = max((commit.number for commit in self._commits()), default=0) + 1
         commit = _Commit(number, kind, progress or Progress("none", 0), uuid.uuid4().hex[:8])
         if self.day_column is None:
             rows.write.parquet(self._folder(commit))
         else:
             # Rebalancing gives each day few files, and still splits a very large day over many tasks.
-            by_day = rows.hint("rebalance", self.day_column)
+            by_day = rows.hint("rebalance", self.day_column) if self.rebalances else self._with_day(rows)
             with tuned_for_small_files(rows.sparkSession):
                 by_day.write.partitionBy(self.day_column).parquet(self._folder(commit))
+        for day in days:
+            # Even an empty folder says that this write has the last word on its day.
+            filesystem.make_folder(self.spark, f"{self._folder(commit)}/{self.day_column}={day or _UNDATED}")
         self.schema = self.schema or rows.schema
         if check is not None:
             check(self._read([commit]))
@@ -151,11 +204,11 @@ class StoredTable:
     def _live_folders(self, commits: list[_Commit]) -> Iterator[str]:
         replaced_days: set[str] = set()
         for commit in reversed(commits):
-            folder = self._folder(commit)
-            if replaced_days or commit.kind == _REPLACE_DAYS:
+            folder, replaces_days = self._folder(commit), commit.kind in (_REPLACE_DAYS, _REARRANGE)
+            if replaced_days or replaces_days:
                 days = self._day_folders(folder)
                 yield from (f"{folder}/{day}" for day in sorted(days - replaced_days))
-                if commit.kind == _REPLACE_DAYS:
+                if replaces_days:
                     replaced_days |= days
             else:
                 yield folder

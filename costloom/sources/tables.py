@@ -12,9 +12,17 @@ INPUT_SCHEMAS = {
     "cost_lines": schemas.COST_LINES,
     "job_state": schemas.STATE,
     "cause_notes": schemas.CAUSE_NOTES,
+    "stage_objects": schemas.STAGE_OBJECTS,
+    "watched_spend": schemas.WATCHED_SPEND,
+    "anomaly_marks": schemas.ANOMALY_MARKS,
 }
 
-_TEXT_TABLE_KEYS = {"export_files": ["filename"], "cost_raw": ["filename", "file_row"], "cause_notes": ["note_id"]}
+_TEXT_TABLE_KEYS = {
+    "export_files": ["filename"],
+    "stage_objects": ["filename"],
+    "cost_raw": ["filename", "file_row"],
+    "cause_notes": ["note_id"],
+}
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from costloom import schemas
+from costloom.functions.dates import load_day
 from costloom.session import run_together
 from costloom.sources.scratch import scratch_folder
 from costloom.sources.stored_table import Check, StoredTable
@@ -14,6 +15,16 @@ from costloom.sources.stored_table import Check, StoredTable
 STATE_TABLE = "state"
 
 
+class RawTable(StoredTable):
+    """The raw records, in folders by load day. A load falls on one day anyway, so it is not shuffled."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, schemas.RAW, "loads_from", rebalances=False)
+
+    def _with_day(self, rows: DataFrame) -> DataFrame:
+        return rows if self.day_column in rows.columns else rows.withColumn(self.day_column, load_day())
+
+
 class Warehouse:
     """Job state, the raw and the typed records, and any further table by name."""
 
@@ -21,7 +32,8 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.state = self.table(STATE_TABLE, schemas.STATE)
-        self.raw = self.table("raw/records", schemas.RAW)
+        self.raw = RawTable(spark, f"{self.root}/raw/records")
+        self.withdrawn = self.table("curated/withdrawn_files", schemas.FILENAMES)
         self.fact = self.table("curated/fact", schemas.FACT, day_column="usage_date")
 
     @classmethod

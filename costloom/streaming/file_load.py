@@ -6,66 +6,63 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from costloom.operators.curation import build_fact
-from costloom.plans.ingest import load_files
+from costloom.plans.curate import keep_fact_current
+from costloom.plans.ingest import BYTES_PER_BATCH, load_stage
+from costloom.plans.load_history import LoadHistory
 from costloom.session import tuned_for_small_files
+from costloom.sources import generations
 from costloom.sources.stage import Stage
 from costloom.sources.warehouse import Warehouse
 from costloom.streaming.runner import start_stream
 
 log = logging.getLogger(__name__)
 
-FILES_PER_BATCH = 50_000
-
 
 def start_load(
     stage: Stage,
     warehouse: Warehouse,
     curate: bool = False,
     interval: str | None = None,
-    files_per_batch: int = FILES_PER_BATCH,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> StreamingQuery:
     """Append every arriving file's records to the raw table and, with ``curate``, to the fact.
 
-    The checkpoint only saves reading old files again. What prevents doubles is the raw table's own
-    history, so a replayed batch and even a lost checkpoint add nothing.
+    The stream carries only names and sizes. What prevents doubles is the load history, so a replayed batch and even
+    a lost checkpoint open no loaded file. A stream offers each path once: to take in an unreadable file that has
+    been repaired in place, run ``load_stage``.
     """
 
-    def keep_fact_current() -> None:
+    def load_batch(arrivals: DataFrame, _batch_id: int) -> None:
+        # An export's files are passed over until its marker arrives, and the stream does not offer them again.
+        finished = stage.has_own_export() and not arrivals.where(generations.is_marker(F.col("filename"))).isEmpty()
+        load_stage(stage, warehouse, None if finished else stage.current(arrivals))
         if curate:
-            warehouse.fact.follow(warehouse.raw, build_fact)
-
-    def load_batch(files: DataFrame, _batch_id: int) -> None:
-        # Looking the names up in the history would otherwise read every body again.
-        files.persist()
-        try:
-            load_files(files, warehouse, stage.layout)
-        finally:
-            files.unpersist()
-        keep_fact_current()
+            keep_fact_current(warehouse)
 
-    keep_fact_current()
+    if curate:
+        keep_fact_current(warehouse)
     stage_id = hashlib.sha256(stage.path.encode()).hexdigest()[:16]
     checkpoint = f"{warehouse.raw.path}/_checkpoints/{stage_id}"
-    return start_stream(stage.read_stream(files_per_batch), load_batch, checkpoint, interval)
+    return start_stream(stage.arrivals(bytes_per_batch), load_batch, checkpoint, interval)
 
 
-def refresh(stage: Stage, warehouse: Warehouse, curate: bool = False, files_per_batch: int = FILES_PER_BATCH) -> int:
+def refresh(stage: Stage, warehouse: Warehouse, curate: bool = False, bytes_per_batch: int = BYTES_PER_BATCH) -> int:
     """Load the whole backlog, wait until that is done, and return the raw table's row count."""
     with tuned_for_small_files(warehouse.spark):
-        start_load(stage, warehouse, curate, files_per_batch=files_per_batch).awaitTermination()
-    raw_rows = warehouse.raw.read().count()
+        start_load(stage, warehouse, curate, bytes_per_batch=bytes_per_batch).awaitTermination()
+    raw_rows = LoadHistory(warehouse).raw_rows()
     log.info("%s holds %d rows", warehouse.raw.path, raw_rows)
     return raw_rows
 
 
 @contextmanager
 def loading_continuously(
-    stage: Stage, warehouse: Warehouse, curate: bool = False, interval: str = "100 milliseconds"
+    stage: Stage, warehouse: Warehouse, curate: bool = False, interval: str = "1 minute"
 ) -> Iterator[StreamingQuery]:
-    """Load files as they land while the block runs. All that have landed by its end are loaded."""
+    """Look for new files at that interval while the block runs. All that have landed by its end are loaded."""
     with tuned_for_small_files(warehouse.spark):
         query = start_load(stage, warehouse, curate, interval)
         try:

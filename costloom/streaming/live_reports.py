@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from costloom.functions.dates import load_day
 from costloom.functions.money import to_cents
-from costloom.functions.plain_records import is_object
+from costloom.functions.json_values import is_object
 from costloom.operators.spikes import DEFAULT_RULE, SpikeRule, score_days
 from costloom.schemas import TAG_COLUMNS
 from costloom.sources.warehouse import Warehouse

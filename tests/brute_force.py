@@ -1,7 +1,9 @@
 """Plain Python versions of what SQL cannot state. They are slow, and obviously right."""
 
+import gzip
 import json
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from datetime import date, datetime
@@ -12,29 +14,54 @@ MALFORMED = object()
 _DATE_FORMATS = {r"\d{4}-\d\d-\d\d": "%Y-%m-%d", r"\d\d/\d\d/\d{4}": "%m/%d/%Y", r"\d\d-\w{3}-\d{4}": "%d-%b-%Y"}
 
 
-def parse(text: str | None) -> object:
-    """The value of exactly one standard JSON text without repeated keys, or ``MALFORMED``."""
+class _Object(list):
+    """The pairs of an object before its keys have been checked."""
 
-    def unique_keys(pairs: list) -> dict:
-        if len(dict(pairs)) < len(pairs):
-            raise ValueError("repeated key")
-        return dict(pairs)
 
+def _parse_leniently(text: str | None) -> object:
     def refuse(constant: str) -> None:
         raise ValueError(constant)
 
     try:
-        return json.loads(text or "", object_pairs_hook=unique_keys, parse_float=Decimal, parse_constant=refuse)
+        return json.loads(text or "", object_pairs_hook=_Object, parse_float=Decimal, parse_constant=refuse)
     except ValueError:
         return MALFORMED
 
 
+def _with_unique_keys(value: object) -> object:
+    if not isinstance(value, list):
+        return value
+    pairs = value if isinstance(value, _Object) else list(enumerate(value))
+    members = {key: _with_unique_keys(part) for key, part in pairs}
+    if len(members) < len(pairs) or MALFORMED in members.values():
+        return MALFORMED
+    return members if isinstance(value, _Object) else list(members.values())
+
+
+def parse(text: str | None) -> object:
+    """The value of exactly one standard JSON text without repeated keys, or ``MALFORMED``."""
+    return _with_unique_keys(_parse_leniently(text))
+
+
 def file_records(body: str, multiline: bool) -> Iterator[object]:
-    """The parsed records of a file, in order."""
+    """The parsed records of a file, in order. A repeated key spoils only its own record."""
     for document in [body] if multiline else body.split("\n"):
         if document.strip(" \t\r\n"):
-            value = parse(document)
-            yield from value if isinstance(value, list) else [value]
+            value = _parse_leniently(document)
+            yield from map(_with_unique_keys, value if type(value) is list else [value])
+
+
+def content_records(content: bytes) -> list[object] | None:
+    """The parsed records of a file of unknown layout and compression; None if it is unreadable."""
+    try:
+        text = (gzip.decompress(content) if content[:2] == b"\x1f\x8b" else content).decode().removeprefix("\ufeff")
+    except (OSError, EOFError, zlib.error, UnicodeError):
+        return None
+    multiline = _parse_leniently(text) is not MALFORMED
+    lines = [line for line in text.split("\n") if line.strip(" \t\r")]
+    if not multiline and lines and _parse_leniently(lines[0]) is MALFORMED:
+        return None
+    return list(file_records(text, multiline))
 
 
 def member(value: object, *keys: str) -> object:

@@ -43,8 +43,9 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], o
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, ordered: bool = False) -> None:
-    """The DataFrame must have the statement's columns and rows."""
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, ordered: bool = False) -> int:
+    """The DataFrame must have the statement's columns and rows. Returns how many rows that were."""
     columns, rows = run_sql(sql, data_dir)
     assert result.columns == columns, f"{result.columns} != {columns}"
     assert_same_rows(result.collect(), rows, ordered)
+    return len(rows)

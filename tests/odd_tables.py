@@ -3,6 +3,7 @@
 Everything here is made up for the tests, including the deliberately corrupted JSON.
 """
 
+import gzip
 import json
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -57,6 +58,7 @@ ODD_RECORDS = [
     '{"usage_date":"2026-01-15","cost_usd":2,"service":{"z":1,"a":[true, null]},"unit":"{not json"}',
     '{"usage_date":"2026-01-15","cost_usd":4,"tags":{"team":null,"Team":7,"a.b":{"z":1,"a":2},"":""}}',
     '[{"usage_date":"2026-01-15","cost_usd":1.5,"resource_id":"in-array"},null,"text",[1,2],{}]',
+    '[{"cost_usd":1,"cost_usd":2},{"usage_date":"2026-01-15","cost_usd":3,"a":{"b":{"c":[{}]}}}]',
 ]
 
 _ODD_FILENAMES = [
@@ -134,8 +136,34 @@ def _raw(files: list[dict]) -> list[dict]:
     return [*rows, *rows[:3], *load(files[1]["filename"], corrections, moment(45, 3))]
 
 
+def _stage_objects(files: list[dict]) -> list[dict]:
+    lines, array = (files[number]["body"].encode() for number in (1, 0))
+    packed = gzip.compress(array)
+    contents = [
+        *(file["body"].encode() for file in files),
+        packed,
+        gzip.compress(lines[:99]) + gzip.compress(lines[99:]),
+        gzip.compress(b"\xef\xbb\xbf" + lines),
+        gzip.compress(b""),
+        b"\xef\xbb\xbf" + array,
+        b'{\n "cost_usd": 1\n}',
+        packed[:-5],
+        packed[:40] + bytes(8) + packed[48:],
+        packed + b"stray",
+        array[:-9],
+        lines + b"\n\xff",
+        b"stray text\n" + lines,
+        b"",
+    ]
+    return [
+        {"filename": f"{folder}/{number} {modified}.json", "modified_ts": moment(modified), "content": content}
+        for number, content in enumerate(contents)
+        for folder, modified in [(f"exports/dt={day(number % 3)}", 42), ("exports/dt=2026-02-30", 43)]
+    ]
+
+
 def odd_tables() -> dict[str, list[dict]]:
-    """The rows of all seven input tables."""
+    """The rows of all input tables."""
     lines = _lines(Random(7))
     files = _files(lines)
     state = [
@@ -173,6 +201,9 @@ def odd_tables() -> dict[str, list[dict]]:
         "cost_lines": lines,
         "usage_lines": lines,
         "export_files": files,
+        "stage_objects": _stage_objects(files),
+        "watched_spend": lines,
+        "anomaly_marks": [line | {"kind": kind} for line in lines[::90] for kind in ("level", "level", None)],
         "cost_raw": _raw(files),
         "job_state": [dict(zip(["state_key", "state_value"], entry)) for entry in state],
         "usage_rates": [dict(zip(["usage_type", "cloud_vendor", "valid_from", "rate_usd"], rate)) for rate in rates],

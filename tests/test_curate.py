@@ -1,14 +1,17 @@
 """The stored model and the job state. The corrupted records here are made up for the tests."""
 
 from dataclasses import replace
+from datetime import date
 from itertools import permutations
+from unittest import mock
 
 import pytest
 
+from costloom.errors import ValidationError
 from costloom.plans import curate, job_state
 from costloom.plans.current_records import CurrentRecords
-from costloom.plans.star_schema import publish_star_schema
-from costloom.plans.validation import ValidationError
+from costloom.plans.retraction import retract_files
+from costloom.plans.star_schema import StarSchema, publish_star_schema
 from costloom.schemas import STATE
 from costloom.sources.warehouse import Warehouse
 from tests.rows import day, frame, line, moment, raw_frame, raw_row, stops_before_commit, values
@@ -41,8 +44,53 @@ def test_a_rebuild_reports_unreadable_amounts_with_their_lineage(spark, warehous
 def test_a_rebuild_with_unexpected_dates_fails_and_leaves_the_old_fact(spark, raw, warehouse):
     curate.rebuild_model(raw_frame(spark, record(1, 7, loaded=2)), warehouse, expected_dates=(day(1), day(9)))
     with pytest.raises(ValidationError, match="outside"):
-        curate.rebuild_model(raw, warehouse, expected_dates=(day(1), day(9)))
+        curate.rebuild_model(raw.union(raw_frame(spark, raw_row("junk"))), warehouse, expected_dates=(day(1), day(9)))
     assert fact_costs(warehouse) == [7]
+    assert warehouse.table(curate.FAULTY_RECORDS).read().isEmpty()
+    assert values(warehouse.table(curate.MODEL_PROFILE).read(), "fact_rows", "date_verdict") == [(1, "ok")]
+
+
+def test_without_expected_dates_the_load_days_give_the_range(spark, raw, warehouse):
+    strays = raw_frame(spark, *(raw_row(f'{{"usage_date":"{used}-01-01"}}', loaded=2) for used in (1901, 9999)))
+    profile = curate.rebuild_model(raw.union(strays), warehouse)
+    verdict = values(profile, "unexpected_rows", "expected_from", "expected_to", "date_verdict")
+    assert verdict == [(2, day(-399), day(4), "unexpected_dates")]
+
+
+def test_rows_loaded_later_on_the_markers_day_reach_the_fact_once(spark, warehouse):
+    first, late = record(0, 1, loaded=1), record(0, 2, loaded=1, filename="late.json")
+    for rows in ([first], [first, late], [first, late], [first, first, late, record(0, 4, loaded=2)]):
+        curate.curate_increment(raw_frame(spark, *rows), warehouse)
+        assert len(fact_costs(warehouse)) == len(rows)
+    assert (fact_costs(warehouse), job_state.read_marker(warehouse)) == ([1, 1, 2, 4], day(2))
+    with pytest.raises(ValueError, match="not begun"):
+        curate.curate_increment(raw_frame(spark, first), warehouse, date(2999, 1, 1))
+
+
+def test_a_retraction_rewrites_only_its_days_and_lasts(spark, warehouse):
+    def bill(filename, used, cost, service):
+        return raw_row(f'{{"usage_date":"{used}","cost_usd":{cost},"service":"{service}"}}', filename)
+
+    def state():
+        services = warehouse.table(f"{curate.DIMENSION_FOLDER}/service").read()
+        return fact_costs(warehouse), values(services), {*warehouse.fact.read().inputFiles(), *services.inputFiles()}
+
+    good, bad = [bill("good", day(0), 1, "s3"), bill("good", day(1), 2, "s3")], bill("bad", day(1), 4, "s3")
+    raw = raw_frame(spark, *good, bad, bill("bad", day(2), 8, "gpu"), bill("bad", "undated", 16, "gpu"))
+    curate.rebuild_model(raw, warehouse)
+    before = state()
+    with stops_before_commit("curated/fact"):
+        retract_files(raw_frame(spark, bad), warehouse)
+    assert state() == before
+
+    retract_files(raw_frame(spark, bad), warehouse)
+    after = state()
+    assert after[:2] == ([1, 2], ["s3"])
+    assert [f"={day(0)}/" in name for name in before[2] & after[2]] == [True]
+    retract_files(raw_frame(spark, bad), warehouse)
+    assert state() == after
+    curate.rebuild_model(raw, warehouse)
+    assert state()[:2] == after[:2]
 
 
 def test_increments_add_late_records_and_never_move_back(raw, warehouse):
@@ -103,8 +151,7 @@ def test_the_order_and_repetition_of_loads_do_not_change_the_current_records(spa
         current = CurrentRecords(Warehouse(spark, str(tmp_path / str(number))))
         for load in [*loads, first]:
             current.merge(load)
-        found = current.read().join(current.load_counts(), ["filename", "file_row"])
-        assert sorted(values(found, "filename", "file_row", "ingest_ts", "raw_json", "load_count")) == [
+        assert sorted(values(current.read(), "filename", "file_row", "ingest_ts", "raw_json", "load_count")) == [
             ("elsewhere", 1, moment(0), "3", 1),
             (name, 1, moment(5), None, 2),
             (name, 2, moment(0), "2", 1),
@@ -119,3 +166,9 @@ def test_star_keys_tell_like_tuples_apart_and_broken_dimensions_are_caught(spark
     for broken in (members.union(members), members.where("team IS NOT NULL")):
         with pytest.raises(ValidationError, match="dimension tags"):
             replace(star, dimensions=star.dimensions | {"tags": broken}).validate()
+
+
+def test_a_star_schema_that_fails_validation_does_not_show(spark, warehouse):
+    with mock.patch.object(StarSchema, "validate", side_effect=ValidationError), pytest.raises(ValidationError):
+        publish_star_schema(frame(spark, [line(0, 1)]), warehouse)
+    assert not warehouse.table("star/fact").exists() and not warehouse.table("star/tags").exists()

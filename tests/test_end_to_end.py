@@ -4,9 +4,10 @@ from pathlib import Path
 import pytest
 
 from costloom import cli
+from costloom.errors import ValidationError
 from costloom.plans import curate, explain
 from costloom.plans.end_to_end import STEPS, latest_finished_run, run_all, score_exports
-from costloom.plans.validation import ValidationError, control_totals
+from costloom.plans.validation import control_totals
 from costloom.schemas import USAGE_LINES
 from tests.rows import day, file_frame, file_row, frame, line, stops_before_commit, values, write_tables
 
@@ -34,7 +35,7 @@ def test_a_run_resumes_after_a_stop_in_every_step_and_a_rerun_doubles_nothing(sp
 def test_a_run_fails_if_a_stray_file_changes_the_row_count(spark, tmp_path):
     usage = frame(spark, USAGE, USAGE_LINES)
     warehouse = run_all(usage, str(tmp_path), day(2), stop_after="export")
-    Path(warehouse.root, "stages", "1", "stray.json").write_text("{}")
+    Path(warehouse.root, "stage", "stray.json").write_text("{}")
     with pytest.raises(ValidationError, match="expected 3, found 4"):
         run_all(usage, str(tmp_path), day(2))
     assert run_all(usage, str(tmp_path), day(2), stop_after="load", resume=False).raw.read().count() == 3
@@ -60,13 +61,17 @@ def test_the_command_line_takes_usage_to_an_explanation(tmp_path, capsys):
         (["list"], "spend_anomalies"),
         (["query", "price_usage", "--data", data_dir], "20.000000"),
         (["run", "--usage", f"{data_dir}/usage_lines.parquet", "--root", data_dir, "--day", "2026-01-03"], "finished"),
-        (["load", "--stage", f"{data_dir}/runs/000001/stages/1", *stored], "raw rows: 3"),
+        (["load", "--stage", f"{data_dir}/runs/000001/stage", *stored], "raw rows: 3"),
+        (["status", "--stage", f"{data_dir}/runs/000001/stage", *stored], "2026-01-03|           1|"),
+        (["compact", *stored], "months compacted: 0"),
         (["curate", *stored], "30.000000"),
         (["report", "--day", "2026-01-03", *stored], "anomalies: 1 rows"),
         (["explain", *stored], "storage_growth"),
         (["sql", "SELECT max(record:tags.team::string || '!') FROM raw_records", *stored], "x!"),
         (["sql", "SELECT cost_usd FROM fact JOIN top_anomaly USING (usage_date)", *stored], "20.000000"),
-        (["curate", "--through", "2999-01-01", *stored], "fact rows: 3"),
+        (["curate", "--incremental", *stored], "fact rows: 3"),
+        (["retract", "never-loaded.json", *stored], "fact rows: 3"),
+        (["restate", "--lines", f"{data_dir}/cost_lines.parquet", "--stage", f"{tmp_path}/out", *stored], "rows: 0"),
     ]:
         cli.main(command)
         assert expected in capsys.readouterr().out

@@ -5,12 +5,16 @@ from pathlib import Path
 import pytest
 
 from costloom.operators.records import nest_tags, to_cost_records
-from costloom.plans import export
+from costloom.plans import curate, export
+from costloom.plans.restate import export_and_restate
+from costloom.plans.validation import control_totals
 from costloom.queries.pricing import export_daily
 from costloom.schemas import USAGE_LINES
-from costloom.sources import day_exports
+from costloom.sources import day_exports, filesystem, generations
+from costloom.sources.stage import Stage
 from costloom.sources.tables import read_table
-from tests.rows import day, file_frame, file_row, frame, line, values
+from costloom.streaming.file_load import refresh
+from tests.rows import day, file_frame, file_row, frame, line, stops_before_commit, values
 
 
 @pytest.fixture
@@ -45,6 +49,46 @@ def test_a_new_export_leaves_no_old_file(spark, warehouse, folders):
     assert values(export.folder_totals(folders)) == [(day(1), 1, 1, Decimal("0.5"))]
 
 
+def test_a_later_run_overwrites_an_export_whole_or_by_day(spark, folders):
+    def reopened():
+        return day_exports.DayExport(Stage(spark, folders.stage.path))
+
+    def costs():
+        assert folders.listing().count() == folders.stage.listing().count() == export.folder_totals(folders).count()
+        return dict(values(export.folder_totals(folders), "usage_date", "total_cost"))
+
+    folders.overwrite(nest_tags(frame(spark, [line(0, 1), line(1, 2)])))
+    reopened().overwrite_days(nest_tags(frame(spark, [line(1, 20)])))
+    assert costs() == {day(0): 1, day(1): 20}
+    with stops_before_commit("generations"):
+        reopened().overwrite(nest_tags(frame(spark, [line(0, 99)])))
+    assert costs() == {day(0): 1, day(1): 20}
+    reopened().overwrite(nest_tags(frame(spark, [line(2, 3)])))
+    assert costs() == {day(2): 3}
+    assert len(folders.unused_folders()) == 4
+
+
+def test_a_standing_load_takes_an_export_only_once_it_is_finished(spark, folders, warehouse):
+    with stops_before_commit("generations"):
+        folders.overwrite(nest_tags(frame(spark, [line(0, 1)])))
+    assert refresh(folders.stage, warehouse) == 0
+    generation = folders.unused_folders()[0].rpartition("=")[2]
+    filesystem.write_marker(spark, f"{folders.stage.path}/{generations.MARKER_FOLDER}/{generation}")
+    assert refresh(folders.stage, warehouse) == 1
+
+
+def test_reexported_spend_counts_once_even_after_a_stop(spark, stage, warehouse):
+    first, corrected = frame(spark, [line(0, 1), line(None, 2)]), frame(spark, [line(0, 10), line(0, 10)])
+    assert control_totals(export_and_restate(first, stage.path, warehouse.root)) == (2, 3)
+    with stops_before_commit("curated/fact"):
+        export_and_restate(corrected, stage.path, warehouse.root)
+    assert control_totals(warehouse.fact.read()) == (2, 3)
+    assert control_totals(export_and_restate(corrected, stage.path, warehouse.root)) == (2, 20)
+    assert warehouse.raw.read().count() == 6
+    curate.keep_fact_current(warehouse)
+    assert control_totals(warehouse.fact.read()) == (2, 20)
+
+
 def test_an_export_never_overwrites_files_that_it_did_not_write(stage):
     stage.put(file_frame(stage.spark, file_row("exports/dt=2026-01-01/vendor.json", "{}")))
     with pytest.raises(FileExistsError):

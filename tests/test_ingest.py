@@ -2,13 +2,18 @@
 
 import gzip
 import os
+from collections import Counter, defaultdict
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
+from costloom.operators.load_audit import load_status
 from costloom.plans import ingest
-from costloom.queries.loading import ingest_raw
-from costloom.sources.stage import Layout, Stage
+from costloom.plans.load_history import LoadHistory
+from costloom.queries.loading import ingest_mixed_stage, ingest_raw, live_stage_status
+from costloom.sources import stored_table
+from costloom.sources.stage import Stage
 from costloom.sources.stage_writer import stored_name
 from costloom.sources.tables import read_table
 from costloom.sources.warehouse import Warehouse
@@ -28,6 +33,11 @@ def local_path(stage, name):
     return Path(stage.path.removeprefix("file:"), name)
 
 
+def staged(stage):
+    files = stage.read(values(stage.listing(), "path"))
+    return sorted((name, content.decode()) for name, content in values(files, "filename", "content"))
+
+
 def rows_per_file(table):
     return dict(values(table.read().groupBy("filename").count()))
 
@@ -52,66 +62,143 @@ def test_the_raw_table_matches_a_plain_parser(spark, request, tables):
         assert found == expected[row.filename, row.file_row]
 
 
+@pytest.mark.parametrize("tables", ["medium_dir", "odd_dir", "empty_dir"])
+def test_a_mixed_stage_and_its_status_match_a_plain_parser(spark, request, tables):
+    data_dir, rows, folders = request.getfixturevalue(tables), [], defaultdict(Counter)
+    for file in read_table(spark, data_dir, "stage_objects").collect():
+        records = brute_force.content_records(file.content)
+        rows += [(file.filename, 0, "unreadable", None, None, None)] * (records is None)
+        for position, record in enumerate(records or (), 1):
+            day, thing, cost = (brute_force.member(record, key) for key in ("usage_date", "resource_id", "cost_usd"))
+            fields = brute_force.as_date(day), brute_force.as_text(thing), brute_force.as_amount(cost, 6)
+            outcome = "malformed" if record is brute_force.MALFORMED else "well_formed"
+            rows.append((file.filename, position, outcome, *fields))
+
+        folder = folders[brute_force.as_date(file.filename.removeprefix("exports/dt=").partition("/")[0])]
+        if file.modified_ts >= moment(43):
+            folder.update(pending_files=1, pending_bytes=len(file.content))
+        else:
+            folder.update({"failed_files": 1} if records is None else {"loaded_files": 1, "raw_rows": len(records)})
+
+    assert sorted(values(ingest_mixed_stage(spark, data_dir))) == sorted(rows)
+    status = [row.asDict() for row in live_stage_status(spark, data_dir).collect()]
+    assert {row.pop("folder_date"): Counter(row) for row in status} == folders
+
+
+def test_an_array_too_large_for_a_variant_gives_a_record_per_element(stage, warehouse):
+    elements = ["null", "7", '{"a":{"b":{"c":[{"d":1e400}]}}}', *['{"note":"' + "x" * 10_000 + '"}'] * 14_000]
+    local_path(stage, "backfill.json").write_bytes(gzip.compress(("[\n" + ",\n".join(elements) + "]").encode(), 1))
+    ingest.load_stage(stage, warehouse)
+    assert rows_per_file(warehouse.raw) == {"backfill.json": 14_003}
+    assert values(warehouse.raw.read().where("file_row <= 3").orderBy("file_row"), "raw_json") == elements[:3]
+
+
+def test_an_unreadable_file_is_quarantined_once_and_its_repair_is_loaded(stage, warehouse):
+    cut_off = gzip.compress(TWO_RECORDS.encode())[:-3]
+    for name, content in {"bad.json.gz": cut_off, "good": TWO_RECORDS.encode(), "blank": b" ", "empty": b""}.items():
+        local_path(stage, name).write_bytes(content)
+    ingest.load_stage(stage, warehouse)
+    with mock.patch.object(Stage, "read", side_effect=AssertionError("a known file was opened")):
+        ingest.load_stage(stage, warehouse)
+        assert refresh(stage, warehouse) == 2
+        assert values(LoadHistory(warehouse).status(stage.listing())) == [(None, 3, 1, 0, 0, 2)]
+        assert load_status(stage.listing(), warehouse.raw.read()).first()[:4] == (4, 1, 3, len(cut_off) + 1)
+    quarantined = warehouse.table(ingest.UNREADABLE_FILES).read()
+    assert values(quarantined, "filename", "content", "fault") == [("bad.json.gz", cut_off, "damaged_gzip")]
+
+    for name in ("bad.json.gz", "empty"):
+        local_path(stage, name).write_text(TWO_RECORDS)
+    ingest.load_stage(stage, warehouse)
+    assert rows_per_file(warehouse.raw) == {"good": 2, "bad.json.gz": 2, "empty": 2}
+
+
+def test_a_file_too_large_for_one_task_fails_without_stopping_the_load(stage, warehouse, monkeypatch):
+    monkeypatch.setattr(ingest, "WHOLE_FILE_BYTES", 10)
+    put(stage, "huge")
+    put(stage, "small", body="{}")
+    ingest.load_stage(stage, warehouse)
+    assert rows_per_file(warehouse.raw) == {"small": 1}
+    assert values(LoadHistory(warehouse).recordless.read(), "filename", "fault") == [("huge", "too_large")]
+
+
+def test_batches_are_bounded_in_bytes_and_their_history_is_folded(stage, warehouse, monkeypatch):
+    monkeypatch.setattr(ingest, "BYTES_PER_BATCH", len(TWO_RECORDS))
+    monkeypatch.setattr(stored_table, "WRITES_PER_FOLD", 2)
+    for names in ("ab", "c", "d", "e"):
+        put(stage, *names)
+        ingest.load_stage(stage, warehouse)
+    assert len(warehouse.raw.read().inputFiles()) == 5
+    assert len(LoadHistory(warehouse).loaded_files().inputFiles()) == 2
+    assert rows_per_file(warehouse.raw) == dict(values(LoadHistory(warehouse).loaded_files()))
+
+
 def test_any_filename_survives_the_stage_and_stays_inside_it(spark, tmp_path):
     stage = Stage(spark, str(tmp_path / "a stage"))
     names = ["a", "a/b", "/abs", "../up", "x/", "_SUCCESS", ".hidden", "a+b %41", "c:d", "e@lines", "ü" * 300, ""]
     put(stage, *names)
-    assert sorted(values(stage.read(), "filename", "body")) == sorted((name, TWO_RECORDS) for name in names)
+    assert staged(stage) == sorted((name, TWO_RECORDS) for name in names)
     assert os.listdir(tmp_path) == ["a stage"]
 
 
 def test_staging_can_be_repeated_and_replaces_no_file(stage):
     put(stage, "a")
     put(stage, "a", "b", body="{}")
-    assert sorted(values(stage.read(), "filename", "body")) == [("a", TWO_RECORDS), ("b", "{}")]
+    assert staged(stage) == [("a", TWO_RECORDS), ("b", "{}")]
 
 
 def test_staging_and_loading_work_on_a_file_system_that_only_spark_can_reach(spark, tmp_path):
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.cluster.link./shared", tmp_path.as_uri())
     stage, warehouse = Stage(spark, "viewfs://cluster/shared/stage"), Warehouse(spark, "viewfs://cluster/shared/tables")
     put(stage, "exports/dt=2026-01-01/a+b %41.json", "_c@lines")
-    put(stage, "_c@lines", "d", body="[\n1,\n2,\n3]", multiline=True)
+    assert staged(stage) == [("_c@lines", TWO_RECORDS), ("exports/dt=2026-01-01/a+b %41.json", TWO_RECORDS)]
+    put(stage, "d" * 317, body="[\n1,\n2,\n3]", multiline=True)
     refresh(stage, warehouse, curate=True)
-    assert rows_per_file(warehouse.fact) == {"exports/dt=2026-01-01/a+b %41.json": 2, "_c@lines": 2, "d": 3}
+    assert rows_per_file(warehouse.fact) == {"exports/dt=2026-01-01/a+b %41.json": 2, "_c@lines": 2, "d" * 317: 3}
 
 
-def test_files_from_outside_keep_their_names_and_take_the_stages_layout(spark, tmp_path, warehouse):
+def test_files_from_outside_keep_their_names_and_need_no_layout(spark, tmp_path, warehouse):
     folder = tmp_path / "drop" / "exports" / "dt=2026-01-01"
     folder.mkdir(parents=True)
-    (folder / "a b%20.json").write_text('[\n  {"cost_usd": 1},\n  {"cost_usd": 2}\n]')
-    refresh(Stage(spark, str(tmp_path / "drop"), Layout.DOCUMENT), warehouse)
-    assert rows_per_file(warehouse.raw) == {"exports/dt=2026-01-01/a b%20.json": 2}
+    (folder / "a b%20[1]*.json").write_text('[\n  {"cost_usd": 1},\n  {"cost_usd": 2}\n]')
+    refresh(Stage(spark, str(tmp_path / "drop")), warehouse)
+    assert rows_per_file(warehouse.raw) == {"exports/dt=2026-01-01/a b%20[1]*.json": 2}
 
 
 @pytest.fixture
-def tiny_blocks(spark):
+def tiny_blocks(spark, monkeypatch):
+    monkeypatch.setattr(ingest, "BLOCKWISE_BYTES", 0)
     with setting(spark, "spark.sql.files.maxPartitionBytes", "1000"):
         yield
 
 
 @pytest.mark.usefixtures("tiny_blocks")
-@pytest.mark.parametrize("as_stream", [False, True])
-def test_large_and_compressed_files_are_numbered_across_blocks(spark, tmp_path, warehouse, as_stream):
-    body, folder = "\r\n\n".join(ODD_RECORDS * 10), tmp_path / "big drop"
-    stage = Stage(spark, str(folder), Layout.LARGE_LINES)
-    (folder / "a+b %41.json").write_bytes(body.encode())
-    (folder / "packed.json.gz").write_bytes(gzip.compress(body.encode()))
-    assert stage.read().select("block_start").distinct().count() > 10
-
-    if as_stream:
-        refresh(stage, warehouse)
-    ingest.load_files(stage.read(), warehouse, stage.layout)
-
-    expected = list(enumerate(brute_force.file_records(body, multiline=False), 1))
+@pytest.mark.parametrize("load", [ingest.load_stage, refresh])
+def test_large_and_compressed_files_are_numbered_across_blocks(spark, tmp_path, warehouse, load):
+    body, folder = "\r\n\n".join(ODD_RECORDS * 10).encode(), tmp_path / "big drop"
+    contents = {
+        "a+b %41.json": b"\xef\xbb\xbf" + body,
+        "array.json": b"[\n1,\n2\n]",
+        "damaged.json": body[:3000] + b"\xff",
+        "packed.json": gzip.compress(body),
+        "packed.json.gz": gzip.compress(body),
+    }
+    stage = Stage(spark, str(folder))
+    for name, content in contents.items():
+        (folder / name).write_bytes(content)
+    assert stage.read_lines([str(folder / "a+b %41.json")]).select("block_start").distinct().count() > 10
+
+    load(stage, warehouse)
     loaded = values(warehouse.raw.read().orderBy("filename", "file_row"), "filename", "file_row", "raw_json")
     assert [(name, position, brute_force.parse(text)) for name, position, text in loaded] == [
-        (name, *record) for name in ("a+b %41.json", "packed.json.gz") for record in expected
+        (name, *record)
+        for name, content in contents.items()
+        for record in enumerate(brute_force.content_records(content) or (), 1)
     ]
 
 
 def test_a_second_refresh_and_new_content_at_a_loaded_name_add_nothing(stage, warehouse):
     put(stage, "a", "b", "c")
-    assert refresh(stage, warehouse, files_per_batch=2) == 6
+    assert refresh(stage, warehouse, bytes_per_batch=60) == 6
     assert refresh(stage, warehouse) == 6
     local_path(stage, stored_name("a", multiline=False)).write_text("{}")
     put(stage, "b", body="{}", multiline=True)
@@ -131,8 +218,8 @@ def test_a_file_is_loaded_however_old_it_is(stage, warehouse):
 def test_a_restart_neither_loses_nor_doubles_rows(stage, warehouse, stop_at):
     put(stage, "a", "b")
     with stops_before_commit(stop_at):
-        refresh(stage, warehouse, curate=True, files_per_batch=1)
-    refresh(stage, warehouse, curate=True, files_per_batch=1)
+        refresh(stage, warehouse, curate=True, bytes_per_batch=1)
+    refresh(stage, warehouse, curate=True, bytes_per_batch=1)
     assert rows_per_file(warehouse.raw) == rows_per_file(warehouse.fact) == {"a": 2, "b": 2}
 
 
@@ -144,7 +231,7 @@ def test_curation_catches_up_with_earlier_loads_even_without_a_new_file(stage, w
 
 
 def test_files_that_land_while_the_job_runs_are_picked_up(stage, warehouse):
-    with loading_continuously(stage, warehouse, curate=True) as query:
+    with loading_continuously(stage, warehouse, curate=True, interval="100 milliseconds") as query:
         put(stage, "a")
         query.processAllAvailable()
         put(stage, "b")

@@ -1,18 +1,17 @@
 """The plumbing around a caller's model. The models and their replies here are made up for the tests."""
 
 import re
-from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from costloom.models import prompts
 from costloom.models.language_model import LanguageModel
-from costloom.models.offline_model import offline_model
 from costloom.operators.causes import classify_by_keywords
+from costloom.operators.evidence import top_contributors
 from costloom.plans import explain
 from costloom.queries import explanations
-from tests.rows import frame, series, values
+from tests.rows import day, frame, line, series, values
 
 PROMPT_CHARS = 1600
 
@@ -72,18 +71,25 @@ def test_an_explanation_uses_the_callers_summarizer_and_classifier(spark, wareho
     assert values(warehouse.table(explain.TOP_ANOMALY).read(), "total_cost") == [9]
 
 
-@pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
-def test_the_offline_summary_accounts_for_all_evidence(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
-    lines = [text for text in values(explanations.line_evidence(spark, data_dir), "evidence") if text]
-    total = sum(Decimal(text.rpartition("=")[2]) for text in lines)
-    result = explanations.model_anomaly_summary(spark, data_dir, LanguageModel(offline_model, 2000))
-    assert result.first().anomaly_day_summary.startswith(f"{len(lines)} lines cost {total} USD")
+@pytest.mark.parametrize(
+    "costs, cause",
+    [
+        ({"cloudwatch": [10_000], "ec2": [1, 1]}, "logging_or_observability_spike"),
+        ({"ec2": [10] * 5, "S3": [3] * 20}, "storage_growth"),
+        ({"quantum": [10_000], "ec2": [1]}, "unknown"),
+        ({"s3": [-5]}, "unknown"),
+    ],
+)
+def test_the_cause_follows_the_money_of_all_contributors_untagged_or_not(spark, costs, cause):
+    rows = [line(0, cost, service=name, app=str(n)) for name, own in costs.items() for n, cost in enumerate(own)]
+    contributors = top_contributors(frame(spark, rows), spark.range(1).select(F.lit(day(0)).alias("usage_date")))
+    summary, label = explain.classify_anomaly(contributors).first()
+    assert (summary.count("team=(none)"), label) == (len(rows), cause)
 
 
-def test_the_offline_label_follows_the_costliest_service(spark, medium_dir):
+def test_without_a_model_the_label_follows_the_costliest_service(spark, medium_dir):
     (row,) = explanations.model_cause_label(spark, medium_dir).collect()
-    assert "were: cloudwatch" in row.contributor_summary
+    assert re.match("25 lines cost .* first: cloudwatch", row.contributor_summary)
     assert row.likely_cause == "logging_or_observability_spike"
 
 

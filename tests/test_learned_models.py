@@ -75,6 +75,15 @@ def test_the_forecast_learns_the_weekdays_and_ignores_a_spike_and_the_future(spa
     assert [row.actual_cost for row in rows] == [0] * 7 + [7] + [0] * 6
 
 
+def test_a_new_service_is_forecast_at_its_level_and_old_weeks_teach_the_pattern(spark):
+    new = [line(offset, 1050, service="new") for offset in range(130, 140)]
+    assert values(forecast_spend(frame(spark, new), day(140)), "forecast_cost") == pytest.approx([1050] * 7)
+
+    long_habit = series(*[100, 100, 50, 50, 100, 100, 100] * 12, *[100] * 56, service="s3")
+    forecast = forecast_spend(frame(spark, long_habit), day(140)).orderBy("usage_date")
+    assert values(forecast, "forecast_cost") == pytest.approx([100, 100, 50, 50, 100, 100, 100])
+
+
 def test_inferred_teams_are_accurate_on_later_lines(spark, medium_dir):
     suggestions = {row[:5]: row for row in learned.infer_missing_team(spark, medium_dir).collect()}
     later = read_table(spark, medium_dir, "cost_lines").where(F.col("usage_date") >= learned.TRAINING_CUTOFF)
@@ -132,6 +141,19 @@ def test_scores_find_what_the_fixed_ratio_misses(spark):
     assert set(values(scores.where("is_ratio_spike"), "account_id")) == {"weekly"}
 
 
+def test_sparse_and_young_accounts_are_scored(spark):
+    lines = [line(offset, 100_000 if offset == 60 else 10, account_id="sparse") for offset in range(0, 61, 5)]
+    lines += [line(0, 10, account_id="young"), line(1, 11, account_id="young"), line(90, 5000, account_id="young")]
+    flagged = score_account_days(frame(spark, lines)).where("is_anomaly")
+    assert sorted(values(flagged, "account_id", "usage_date")) == [("sparse", day(60)), ("young", day(90))]
+
+
+def test_the_scores_find_more_marked_days_than_the_ratio_with_fewer_false_alarms(spark, medium_dir):
+    kinds = {row.kind: row for row in learned.anomaly_score_recall(spark, medium_dir).collect()}
+    assert kinds["unmarked"].model_share < kinds["unmarked"].ratio_share
+    assert all(kinds[kind].model_share > kinds[kind].ratio_share for kind in ("level", "weekday", "service_mix"))
+
+
 def test_every_account_day_gets_a_finite_score(spark, odd_dir):
     account_days = read_table(spark, odd_dir, "cost_lines").select("account_id", "usage_date").dropna().distinct()
     scores = values(learned.learned_anomaly_scores(spark, odd_dir), "account_id", "usage_date", "anomaly_score")
@@ -146,6 +168,7 @@ def test_every_account_day_gets_a_finite_score(spark, odd_dir):
         learned.infer_missing_team,
         learned.account_spend_clusters,
         learned.learned_anomaly_scores,
+        learned.anomaly_score_recall,
     ],
 )
 def test_models_accept_empty_tables(spark, empty_dir, query):

@@ -48,7 +48,7 @@ def test_rankings_are_cut_before_the_shuffle(spark, small_dir, query):
 @pytest.mark.parametrize("query", [curated.build_fact, loading.misfiled_records, loading.raw_tag_spend])
 def test_a_record_is_parsed_once(spark, small_dir, query):
     plan = final_plan(query(spark, small_dir))
-    assert (plan.count("regexp_replace"), plan.count("parseJson")) == (1, 1)
+    assert (plan.count("regexp_replace"), plan.count("parseJson")) == (0, 1)
 
 
 @pytest.mark.parametrize("query", [pricing.price_usage, pricing.adjust_cost, pricing.to_cost_records])

@@ -67,6 +67,7 @@ QUERIES_WITH_SQL = {
     curated.fact_date_range: curated_sql.FACT_DATE_RANGE,
     curated.curate_model: curated_sql.CURATE_MODEL,
     curated.incremental_curate: curated_sql.INCREMENTAL_CURATE,
+    curated.retract_files: curated_sql.RETRACT_FILES,
     curated.dim_account: curated_sql.DIM_ACCOUNT,
     curated.dim_service: curated_sql.DIM_SERVICE,
     curated.dim_tags: curated_sql.DIM_TAGS,
@@ -110,12 +111,15 @@ QUERIES_WITH_SQL = {
     explanations.summarize_anomaly: explanations_sql.SUMMARIZE_ANOMALY,
     explanations.classify_anomaly: explanations_sql.CLASSIFY_ANOMALY,
     explanations.explain_top_anomaly: explanations_sql.EXPLAIN_TOP_ANOMALY,
+    explanations.model_anomaly_summary: explanations_sql.MODEL_ANOMALY_SUMMARY,
     explanations.summarize_team_days: explanations_sql.SUMMARIZE_TEAM_DAYS,
     explanations.classify_notes: explanations_sql.CLASSIFY_NOTES,
     explanations.explain_account_spikes: explanations_sql.EXPLAIN_ACCOUNT_SPIKES,
     explanations.spike_attribution: explanations_sql.SPIKE_ATTRIBUTION,
     flows.end_to_end_run: flows_sql.END_TO_END_RUN,
     flows.exports_to_daily_scores: flows_sql.EXPORTS_TO_DAILY_SCORES,
+    flows.restate_from_reexport: flows_sql.RESTATE_FROM_REEXPORT,
+    flows.spend_through_views: flows_sql.SPEND_THROUGH_VIEWS,
     streams.stream_exports_to_fact: streams_sql.STREAM_EXPORTS_TO_FACT,
     streams.stream_daily_spend: streams_sql.STREAM_DAILY_SPEND,
     streams.stream_spike_alerts: streams_sql.STREAM_SPIKE_ALERTS,
@@ -128,4 +132,5 @@ QUERIES_WITH_SQL = {
 @pytest.mark.parametrize("query", QUERIES_WITH_SQL)
 def test_query_matches_sql(spark, request, query, tables):
     data_dir, is_sorted = request.getfixturevalue(tables), query.__name__ in SORTED_QUERIES
-    assert_matches_sql(query(spark, data_dir), QUERIES_WITH_SQL[query], data_dir, ordered=is_sorted)
+    compared = assert_matches_sql(query(spark, data_dir), QUERIES_WITH_SQL[query], data_dir, ordered=is_sorted)
+    assert compared or tables != "odd_dir", "the odd tables must give every query something to find"

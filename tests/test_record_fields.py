@@ -4,15 +4,16 @@ from datetime import date
 from decimal import Decimal
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
-from costloom.functions.json_values import json_shape
-from costloom.functions.plain_records import is_object, is_well_formed, plain_fields
+from costloom.functions.json_values import is_object, is_well_formed
 from costloom.operators.curation import build_fact
 from costloom.operators.record_fields import with_fields
-from costloom.operators.records import document_records, to_cost_records
+from costloom.operators.records import to_cost_records
 from costloom.queries.curated import whole_dollar_fact
 from costloom.schemas import LINE_ITEMS
+from costloom.sources import json_files
 from costloom.sources.tables import read_table
 from tests import brute_force
 from tests.compare import assert_same_rows
@@ -35,7 +36,7 @@ def read_field(spark, name, spellings):
 
 
 def damaged_records(sound: str = PLAIN_RECORD) -> list[str | None]:
-    """Texts that are one or two small edits away from a sound one, where a short cut could go wrong."""
+    """Texts that are one or two small edits away from a sound one."""
     random, texts = Random(3), [sound, *ODD_RECORDS, None, ""]
     insertions = [*'",:{}[]\\ \t0-x', "", '"team":"t",', ',"unit":"gb"', ',"note":1', ',"tags":{}', "null"]
     for _ in range(6000):
@@ -60,33 +61,24 @@ def test_well_formedness_matches_a_plain_parser(spark):
         assert (well_formed, an_object) == (value is not brute_force.MALFORMED, isinstance(value, dict)), record
 
 
-def test_a_shape_keeps_keys_types_and_well_formedness(spark):
-    def outline(value):
-        if isinstance(value, dict):
-            return {key: outline(part) for key, part in value.items()}
-        return Decimal if type(value) is int else type(value)
+@pytest.mark.parametrize("chars_at_once", [1, 7, 1 << 20])
+def test_damaged_arrays_split_as_with_a_plain_parser_however_they_are_read(monkeypatch, chars_at_once):
+    monkeypatch.setattr(json_files, "_CHARS_AT_ONCE", chars_at_once)
+    sound = '[{"a":"},{\\"\\ud83d\\ude80 and a longer text","b":{"c":[1]}},\n -12.5e+3 ,true,{}]'
+    for text in filter(None, damaged_records(sound)):
+        records = json_files.records_of(text.encode(), multiline=True)
+        assert list(map(brute_force.parse, records)) == list(brute_force.file_records(text, True)), text
+        try:
+            detected = list(map(brute_force.parse, json_files.records_of(text.encode())))
+        except json_files.UnreadableFile:
+            detected = None
+        assert detected == brute_force.content_records(text.encode()), text
 
-    shapes = raw_texts(spark, damaged_records()).select("raw_json", json_shape(F.col("raw_json")))
-    for record, shape in shapes.collect():
-        assert outline(brute_force.parse(shape)) == outline(brute_force.parse(record)), record
 
-
-def test_damaged_arrays_split_as_with_a_plain_parser(spark):
-    texts = filter(None, damaged_records('[{"a":"},{\\"","b":{"c":[1]}},\n {"a":2} ,{}]'))
-    for document, records in raw_texts(spark, texts).select("raw_json", document_records(F.col("raw_json"))).collect():
-        assert list(map(brute_force.parse, records)) == list(brute_force.file_records(document, True)), document
-
-
-def test_the_records_of_a_long_array_keep_their_spelling(spark):
-    records = ['{"z": 1.0, "a": 1.23456789012345678e11}', PLAIN_RECORD, '{"a":"' + "\\n" * 50 + '"}'] * 5000
-    document = raw_texts(spark, ["[\n" + ",\n".join(records) + "\n]"])
-    assert values(document.select(document_records(F.col("raw_json")))) == [records]
-
-
-def test_exported_records_take_the_short_cut(spark, small_dir):
-    records = to_cost_records(read_table(spark, small_dir, "cost_lines"))
-    plain = plain_fields(F.col("cost_record"), ["service"]).isNotNull()
-    assert records.agg(F.avg(plain.cast("int"))).first()[0] > 0.95
+def test_the_records_of_a_long_array_keep_their_spelling_whatever_their_neighbours():
+    odd = ["null", "[[1]]", '{"a":1e400,"b":12345678901234567890,"resource_id":1.0,"c":{"d":{"e":{}}}}']
+    records = ['{"z": 1.0, "a": 1.23456789012345678e11}', PLAIN_RECORD, '{"a":"' + "\\n" * 50 + '"}', *odd] * 5000
+    assert list(json_files.records_of(("[\n" + ",\n".join(records) + "\n]").encode())) == records
 
 
 def test_amounts_keep_every_digit_and_round_away_from_zero(spark):
@@ -96,6 +88,14 @@ def test_amounts_keep_every_digit_and_round_away_from_zero(spark):
         "-0.0000005": Decimal("-0.000001"),
         '"1.25"': Decimal("1.25"),
         "25E-1": Decimal("2.5"),
+        "1.23456789012345678e11": Decimal("123456789012.345678"),
+        '"1.23456789012345678e11"': Decimal("123456789012.345678"),
+        "9.99999999999999999e11": Decimal("999999999999.999999"),
+        "9.999999999999999995e11": None,
+        "0.0000004" + "9" * 40: 0,
+        " 0.0000004" + "9" * 40: 0,
+        "1e-999999999": 0,
+        "1e999999999": None,
         '"1e-999999999"': 0,
         '"0e50"': 0,
         "999999999999.9999995": None,
