@@ -22,7 +22,7 @@ from costloom.llm.safe_cuts import piece_batches
 _CALL_BYTES = 1 << 17
 # Every kind of neighbour that a cut can have. A tokenizer that treats its pieces differently is given whole texts.
 _PROBE = " It's one of the  2,048 words.\n\nNew York:\n\tcafé (naïve) 中文 \u0301x\u00a0 y;\r\n z "
-_SPANS_A_CUT = re.compile(r"[^\s▁][\s▁]")
+_SPANS_A_CUT = re.compile(r"[^\s▁][ \n▁]")
 
 
 class TokenCounter:

@@ -8,7 +8,6 @@ that it needs to resume is the number of the next slot.
 
 import hashlib
 import json
-import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -16,7 +15,6 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +23,7 @@ from costloom.llm.bpe import Vocabulary
 from costloom.llm.feistel import FeistelPermutation
 from costloom.llm.frames import stored
 from costloom.sources import filesystem
+from costloom.sources.task_files import locate, write_whole
 
 LAYOUT_FILE = "layout.json"
 INDEX_FOLDER = "index"
@@ -75,7 +74,6 @@ def write_shards(
     null comes first, and repeated rows are all written. Other columns are ignored. An empty table gives no shards.
     """
     spark = docs.sparkSession
-    folder = filesystem.qualified(spark, folder)
     if filesystem.list_names(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
     token_bytes, end_id = 2 if vocabulary.size <= 1 << 16 else 4, vocabulary.special_ids[end_token]
@@ -83,6 +81,7 @@ def write_shards(
     layout = Layout(-(-n_tokens // sequence_length), sequence_length, sequences_per_shard, token_bytes, end_id, key)
 
     filesystem.make_folder(spark, folder)
+    folder = filesystem.behind_mounts(spark, folder)
     fragments, partitions = _fragments(stream, layout), int(spark.conf.get("spark.sql.shuffle.partitions"))
     edges = sorted({max(1, layout.n_shards) * wave // waves for wave in range(waves + 1)})
     for first, end in pairwise(edges):
@@ -102,7 +101,7 @@ def write_shards(
 
 def read_sequences(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
     """The sequences in training order from ``first_slot`` on. This is for the training process and needs no Spark."""
-    files, path = _resolve(folder)
+    files, path = locate(folder)
     with files.open_input_stream(f"{path}/{LAYOUT_FILE}") as file:
         layout = Layout(**json.loads(file.read()))
     first_shard, skipped = divmod(min(first_slot, layout.n_sequences), layout.sequences_per_shard)
@@ -190,15 +189,5 @@ def _write_range(batches: Iterable[pa.RecordBatch], folder: str, layout: Layout)
 
 
 def _write_file(target: str, content: bytes) -> None:
-    """A file gets its name only when it is complete. Two attempts at a task write the same bytes, so either may win."""
-    files, path = _resolve(target)
-    unfinished = f"{path.rpartition('/')[0]}/_unfinished-{uuid.uuid4().hex}"
-    with files.open_output_stream(unfinished) as file:
-        file.write(content)
-    files.move(unfinished, path)
-
-
-def _resolve(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    if ":/" not in path or path.startswith("file:"):
-        return pyarrow.fs.LocalFileSystem(), path.removeprefix("file:")
-    return pyarrow.fs.FileSystem.from_uri(path)
+    """Two attempts at a task write the same bytes, so either may win."""
+    write_whole(*locate(target), content)
