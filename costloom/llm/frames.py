@@ -34,6 +34,14 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id"), F.hash("text").alias("text_hash"))
 
 
+def lookup_side(rows: DataFrame) -> DataFrame:
+    """Mark the narrow side of a join with texts. It grows with the corpus, so it is hashed by partition.
+
+    It is then never broadcast, and the texts need not be sorted.
+    """
+    return rows.hint("shuffle_hash")
+
+
 def with_findings(docs: DataFrame, findings: DataFrame, columns: Callable[[Column], Mapping[str, Column]]) -> DataFrame:
     """Set ``columns(finding)`` on every document.
 
@@ -41,14 +49,14 @@ def with_findings(docs: DataFrame, findings: DataFrame, columns: Callable[[Colum
     """
     key, finding = unused_name(), unused_name()
     named = findings.select(F.col("key").alias(key), F.col("finding").alias(finding))
-    joined = docs.withColumn(key, row_key()).join(named, key, "left")
+    joined = docs.withColumn(key, row_key()).join(lookup_side(named), key, "left")
     return joined.withColumns(dict(columns(F.col(finding)))).drop(key, finding)
 
 
 def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The documents whose ``row_key`` is not in the one column of ``keys``."""
     key = unused_name()
-    return docs.withColumn(key, row_key()).join(keys.toDF(key), key, "anti").drop(key)
+    return docs.withColumn(key, row_key()).join(lookup_side(keys.toDF(key)), key, "anti").drop(key)
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costloom.llm.frames import WORD, let, row_key, stored, with_findings
+from costloom.llm.frames import WORD, let, lookup_side, row_key, stored, with_findings
 
 
 def remove_repeated_chunks(docs: DataFrame, window_lines: int = 2, with_counts: bool = True) -> DataFrame:
@@ -26,7 +26,7 @@ def remove_repeated_chunks(docs: DataFrame, window_lines: int = 2, with_counts:
     chunks = line_chunks(docs, window_lines)
     counts = chunks.groupBy("fingerprint").count()
     repeated = stored(counts.where(F.col("count") > 1).select("fingerprint"), "repeated-chunks")
-    suspects = stored(chunks.join(repeated, "fingerprint", "semi"), "suspect-chunks")
+    suspects = stored(chunks.join(lookup_side(repeated), "fingerprint", "semi"), "suspect-chunks")
 
     place, same_bytes = F.struct("key", "first_line"), ["fingerprint", "chunk"]
     originals = stored(suspects.groupBy(*same_bytes).agg(F.min(place).alias("original")), "original-chunks")
