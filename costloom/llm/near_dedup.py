@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from costloom.llm import hyperminhash
 from costloom.llm.arrays import flat_bytes, offsets_of, run_offsets, text_batches, whole_groups
 from costloom.llm.components import connected_components
-from costloom.llm.frames import row_key, stored, with_findings, without
+from costloom.llm.frames import lookup_side, row_key, stored, with_findings, without
 
 _BATCH_BYTES = 2 << 20
 # What a document weighs in a block besides its text. It bounds the number of short documents in a tile.
@@ -113,7 +113,7 @@ def _members(docs: DataFrame, sketches: DataFrame, rule: Similarity, block_bytes
     sketches = sketches.withColumn("node", F.col("key.doc_id"))
     listed = stored(_neighbourhoods(sketches, rule.band_width).join(sketches, "node"), "neighbours")
     sizes = stored(listed.groupBy("home").agg(_blocks_for(F.lit(True), block_bytes).alias("blocks")), "blocks")
-    texts = docs.select(row_key().alias("key"), "text").join(listed.select("key"), "key", "semi")
+    texts = docs.select(row_key().alias("key"), "text").join(lookup_side(listed.select("key")), "key", "semi")
     return stored(listed.join(sizes, "home").join(texts.dropDuplicates(), "key").drop("key"), "candidates")
 
 

@@ -121,6 +121,20 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+QUERIES = (
+    substring_dedup,
+    bpe_round_trip,
+    line_dedup,
+    near_dedup,
+    quality_rules,
+    training_shards,
+    license_scan,
+    toxicity_scores,
+    token_counts,
+    decontamination,
+)
+
+
 def _digest_ids(token_ids: pa.Array) -> pa.Array:
     ids = token_ids.values.to_numpy().astype("<u4")
     digests = [hashlib.sha256(ids[first:end]).hexdigest() for first, end in pairwise(token_ids.offsets.to_numpy())]

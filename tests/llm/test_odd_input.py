@@ -21,19 +21,6 @@ IDS = [1, 1, 1, 2, None, None]
 TEXTS = [prose(1, 80), prose(1, 80), prose(2, 80), prose(2, 80), prose(3, 80), None]
 CLASHING = "key finding data words lines chunk node root group limits matches of value first_line".split()
 
-QUERIES = [
-    queries.substring_dedup,
-    queries.bpe_round_trip,
-    queries.line_dedup,
-    queries.near_dedup,
-    queries.quality_rules,
-    queries.training_shards,
-    queries.license_scan,
-    queries.toxicity_scores,
-    queries.token_counts,
-    queries.decontamination,
-]
-
 
 @pytest.fixture
 def docs(spark):
@@ -75,7 +62,7 @@ def test_row_by_row_operators_keep_every_row(docs, vocabulary):
     assert in_order(result, consistent) == [True] * 6
 
 
-@pytest.mark.parametrize("query", QUERIES)
+@pytest.mark.parametrize("query", queries.QUERIES)
 def test_an_empty_table_gives_no_rows(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []
 
