@@ -115,9 +115,10 @@ def curate_increment(raw: DataFrame, warehouse: Warehouse, through: date | None
     a run notes which of its rows it took, and the next run takes the rest. A day in the future is refused. A fact
     that this job did not write last is rebuilt once.
     """
-    if through is not None and through > datetime.now(UTC).date():
+    if through is None:
+        through = raw.agg(F.max(load_day())).first()[0]
+    elif through > datetime.now(UTC).date() and raw.where(loaded_after(through - timedelta(days=1))).isEmpty():
         raise ValueError(f"the loads of {through} have not begun")
-    through = through or raw.agg(F.max(load_day())).first()[0]
     run = warehouse.fact.position("increment") or 0
     marker = date.fromordinal(_taken(warehouse, run).position("day")) if run else None
     if marker and marker != read_marker(warehouse):

@@ -11,7 +11,7 @@ from costloom.queries import anomalies, curated, explanations, flows, loading, s
 from costloom.schemas import USAGE_LINES
 from tests.rows import day, frame, line, raw_frame, raw_row, series, setting, values, write_tables
 
-TAGS = {"account_id": "a", "cloud_vendor": "v", "region": "r", "usage_type": "u", "team": "t", "env": "prod", "app": "p"}
+TAGS = dict(account_id="a", cloud_vendor="v", region="r", usage_type="u", team="t", env="prod", app="p")
 
 
 @pytest.fixture(scope="module")
