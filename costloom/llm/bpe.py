@@ -1,6 +1,8 @@
 """Byte-level BPE encoding and decoding, from a ``tokenizer.json`` file. Neither needs a shuffle."""
 
 import json
+import re
+import unicodedata
 from collections.abc import Iterator
 from itertools import chain, pairwise
 from operator import call
@@ -9,7 +11,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
@@ -18,12 +19,10 @@ from costloom.llm.arrays import flat_bytes, offsets_of
 from costloom.llm.merge_tree import MergeRules
 from costloom.llm.safe_cuts import piece_batches
 
-# The standard split of byte-level BPE. Merges never cross the ends of these words.
-WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# Unicode still adds letters beyond Latin, Greek and Cyrillic, so there the file format's own splitter decides.
-_GROWING_SCRIPTS = r"[^\x{0}-\x{52F}]"
+# Latin, Greek and Cyrillic. Unicode still adds letters beyond them, so there the file format's own splitter decides.
+_SETTLED_CHARACTERS = 0x530
 
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 16 << 20
 
 
 class Vocabulary:
@@ -44,17 +43,17 @@ class Vocabulary:
         self._spellings = pa.array([spellings.get(number, b"") for number in range(self.size + 1)], pa.large_binary())
         self._byte_ids = np.array([ids[letter] for letter in alphabet], np.int32)
         self._rules = MergeRules(np.array(merges, np.int64).reshape(-1, 3))
-        self._words = regex.compile(WORD_PATTERN)
+        self._words = _word_pattern()
         self._own_splitter = ByteLevel(add_prefix_space=False)
-        specials = [regex.escape(token) for token in sorted(self.special_ids, key=len, reverse=True)]
-        self._specials = regex.compile(f"({'|'.join(specials) or '(?!)'})")
-        self._unusual = "|".join([_GROWING_SCRIPTS, *specials])
+        specials = [re.escape(token) for token in sorted(self.special_ids, key=len, reverse=True)]
+        self._specials = re.compile(f"({'|'.join(specials) or '(?!)'})")
+        self._unusual = "|".join([rf"[^\x00-{chr(_SETTLED_CHARACTERS - 1)}]", *specials])
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text; none for a null."""
         chunks, counts = [pa.array([], pa.int32())], np.zeros(len(texts), np.int64)
         for pieces in piece_batches(texts, _BATCH_BYTES):
-            tokens = self._encode_distinct(pieces.distinct)
+            tokens = self._encode_pieces(pieces.distinct)
             chunks.append(tokens.take(pieces.order).flatten())
             counts += pieces.sum_by_text(np.diff(tokens.offsets.to_numpy()))
         return pa.ListArray.from_arrays(pa.array(offsets_of(counts), pa.int32()), pa.concat_arrays(chunks))
@@ -69,20 +68,25 @@ class Vocabulary:
             texts.append(data.tobytes().decode(errors="replace"))
         return pa.array(texts, pa.string())
 
-    def _encode_distinct(self, pieces: pa.Array) -> pa.LargeListArray:
-        data, piece_offsets = flat_bytes(pieces)
+    def _encode_pieces(self, pieces: pa.Array) -> pa.LargeListArray:
         splitters = [self._words.findall] * len(pieces)
         for piece in np.flatnonzero(pc.match_substring_regex(pieces, self._unusual).to_numpy(False)):
             splitters[piece] = self._split_unusual
         words = pa.array(list(chain.from_iterable(map(call, splitters, pieces.to_numpy(False)))), pa.large_string())
-        _, word_offsets = flat_bytes(words)
-        tokens = self._rules.apply(self._byte_ids[data], word_offsets)
+        coded = words.dictionary_encode()
+        tokens = self._encode_words(coded.dictionary).take(coded.indices)
+        first_words = np.searchsorted(flat_bytes(words)[1], flat_bytes(pieces)[1])
+        return pa.LargeListArray.from_arrays(tokens.offsets.take(first_words), tokens.values)
+
+    def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
+        data, offsets = flat_bytes(words)
+        tokens = self._rules.apply(self._byte_ids[data], offsets)
         for token, number in self.special_ids.items():
             for word in np.flatnonzero(pc.equal(words, token).to_numpy(False)):
-                tokens[word_offsets[word] : word_offsets[word + 1]] = -1
-                tokens[word_offsets[word]] = number
+                tokens[offsets[word] : offsets[word + 1]] = -1
+                tokens[offsets[word]] = number
         present = tokens >= 0
-        return pa.LargeListArray.from_arrays(offsets_of(present)[piece_offsets], tokens[present])
+        return pa.LargeListArray.from_arrays(offsets_of(present)[offsets], tokens[present])
 
     def _split_unusual(self, piece: str) -> Iterator[str]:
         for part in self._specials.split(piece):
@@ -120,6 +124,20 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return rows.withColumn("decoded", bpe_decode("token_ids"))
 
 
+def _word_pattern() -> re.Pattern:
+    """The standard split of byte-level BPE, for the settled characters. Merges never cross the ends of its words."""
+
+    def all_of(category: str) -> str:
+        characters = map(chr, range(_SETTLED_CHARACTERS))
+        return "".join(character for character in characters if unicodedata.category(character)[0] == category)
+
+    letter, number, space = all_of("L"), all_of("N"), all_of("Z") + r"\t-\r\x85"
+    return re.compile(
+        rf" ?[{letter}]+|'(?:s|t|re|ve|m|ll|d)| ?[{number}]+| ?[^{space}{letter}{number}]+"
+        rf"|[{space}]+(?![^{space}])|[{space}]+"
+    )
+
+
 def _byte_alphabet() -> list[str]:
     """The letter for each byte in the file: printable Latin-1 stands for itself, the rest count on from U+0100."""
     stand_ins = map(chr, range(256, 512))
@@ -135,6 +153,6 @@ def _require_plain_byte_level(spec: dict, path: str) -> None:
         or splitter["add_prefix_space"]
         or any(model.get(option) for option in options)
         or any(token[option] for token in spec["added_tokens"] for option in ("single_word", "lstrip", "rstrip"))
-        or any(regex.search(r"\S\s", token["content"]) for token in spec["added_tokens"])
+        or any(re.search(r"\S\s", token["content"]) for token in spec["added_tokens"])
     ):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")

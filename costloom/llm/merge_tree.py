@@ -18,7 +18,7 @@ _POSITION = (1 << _POSITION_BITS) - 1
 _NO_MERGE = np.iinfo(np.int64).max
 # Words below this length are merged side by side. Longer ones are too rare to fill arrays, and go one by one.
 _LONG_WORD = 256
-_LEAVES_AT_ONCE = 1 << 17
+_LEAVES_AT_ONCE = 1 << 16
 
 
 class MergeRules:
@@ -52,10 +52,11 @@ class MergeRules:
         before, after = np.roll(places, 1), np.roll(places, -1)
 
         def leaves(at: np.ndarray) -> np.ndarray:
-            ranks = self._pairs.get_indexer(symbols[at] << 32 | symbols[after[at]])
+            ranks = self._pairs.get_indexer(symbols.take(at) << 32 | symbols.take(after.take(at)))
             return np.where(ranks < 0, _NO_MERGE, ranks << _POSITION_BITS | at)
 
-        levels = [leaves(places)]
+        levels, paired = [np.full(len(symbols), _NO_MERGE)], np.flatnonzero(symbols[1:] != _GONE)
+        levels[0][paired] = leaves(paired)
         for _ in range(height):
             levels.append(np.minimum(levels[-1][::2], levels[-1][1::2]))
         while len(roots := levels[-1][levels[-1] != _NO_MERGE]):
@@ -64,11 +65,13 @@ class MergeRules:
             symbols[left], symbols[right] = self._merged[roots >> _POSITION_BITS], _GONE
             after[left] = after[right]
             before[after[left]] = left
-            nodes = np.concatenate((before[left], left, right))
-            levels[0][nodes] = leaves(nodes)
+            nodes = np.concatenate((before[left], left))
+            levels[0][nodes], levels[0][right] = leaves(nodes), _NO_MERGE
+            nodes = np.concatenate((nodes, right))
             for children, parents in pairwise(levels):
-                parents[nodes >> 1] = np.minimum(children[nodes], children[nodes ^ 1])
+                smaller = np.minimum(children.take(nodes), children.take(nodes ^ 1))
                 nodes >>= 1
+                parents[nodes] = smaller
         return symbols
 
     def _merge_one(self, word: list[int]) -> list[int]:

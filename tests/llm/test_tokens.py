@@ -77,7 +77,8 @@ def test_the_round_trip_query_matches_the_library(spark, request, library, corpu
 
 def test_a_long_text_is_spread_over_batches_of_equal_bytes():
     texts = ["short", prose(1, 20_000), None, "end"]
-    batches = ["".join(pieces.distinct.take(pieces.order).to_pylist()) for pieces in piece_batches(pa.array(texts), 9000)]
+    cut = piece_batches(pa.array(texts), 9000)
+    batches = ["".join(pieces.distinct.take(pieces.order).to_pylist()) for pieces in cut]
     assert "".join(batches) == "".join(filter(None, texts))
     assert len(batches) > 10 and max(map(len, batches)) - min(map(len, batches)) < 30
 
@@ -107,3 +108,8 @@ def test_the_count_query_matches_the_library(spark, request, corpus):
         (doc_id, len((text or "").encode()), count, count > 2048)
         for (doc_id, text), count in zip(texts.items(), library_counts(tokenizer_path(WORD_TOKENIZER), texts.values()))
     ]
+
+
+def test_every_character_up_to_the_ideographs_is_split_as_in_the_library(vocabulary, library):
+    texts = [f"a{sign}s 1{sign}0 .{sign}.  {sign}\n\n{sign}" for sign in map(chr, range(0x3100))]
+    assert vocabulary.encode(pa.array(texts)).to_pylist() == [encoding.ids for encoding in library.encode_batch(texts)]
