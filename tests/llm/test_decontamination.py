@@ -15,6 +15,8 @@ from costloom.llm.edit_distance import Patterns
 from tests.llm.corpus import ODD_TEXTS, column_by_id, documents, prose
 from tests.rows import values
 
+PATTERN_AND_TEXT = st.tuples(st.text("abé", min_size=1, max_size=90), st.text("abcé", max_size=120))
+
 
 def normalised(text):
     return re.sub(r"[\W_]+", " ", text.lower())
@@ -42,7 +44,7 @@ def items(spark, *rows):
 
 
 @settings(deadline=None)
-@given(st.lists(st.tuples(st.text("abé", min_size=1, max_size=90), st.text("abcé", max_size=120)), min_size=1, max_size=4))
+@given(st.lists(PATTERN_AND_TEXT, min_size=1, max_size=4))
 def test_the_bit_parallel_distance_equals_the_full_matrix(pairs):
     patterns, texts = zip(*pairs)
     edges = np.cumsum([0, *map(len, texts)])
@@ -73,7 +75,8 @@ def test_case_punctuation_document_edges_and_odd_items(spark, block_chars):
     first, second = prose(1, 20), prose(2, 20)
     shouted = "See: " + first.upper().replace(" ", "!!  ")
     texts = [shouted, first[:60], first[60:], f"{second} {prose(3, 50_000)} {first}", *ODD_TEXTS]
-    benchmark = items(spark, (7, first), (7, first), (7, first + "x"), (None, second), (3, None), (4, "one"), (5, "?" * 30))
+    too_short = (3, None), (4, "one"), (5, "?" * 30)
+    benchmark = items(spark, (7, first), (7, first), (7, first + "x"), (None, second), *too_short)
     found = find_benchmark_items(documents(spark, texts), benchmark, block_chars=block_chars).orderBy("doc_id")
     assert [list(map(tuple, matches)) for matches in values(found, "matches")] == [
         [(7, 0, len(shouted) - 1)],

@@ -32,7 +32,7 @@ def brute_force(texts):
 
 
 def cleaned(spark, texts):
-    return [text for _, text in sorted(values(line_dedup.remove_repeated_chunks(documents(spark, texts)), "doc_id", "text"))]
+    return values(line_dedup.remove_repeated_chunks(documents(spark, texts)).orderBy("doc_id"), "text")
 
 
 @pytest.mark.parametrize("corpus", ["medium_dir", "odd_corpus"])

@@ -49,7 +49,8 @@ def test_the_threshold_is_inclusive_and_links_chain(spark):
     def numbered(letter, first, end):
         return " ".join(f"{letter}{number}" for number in range(first, end))
 
-    at_threshold, just_below = [numbered("a", 0, 104), numbered("a", 0, 84)], [numbered("b", 0, 104), numbered("b", 0, 83)]
+    at_threshold = [numbered("a", 0, 104), numbered("a", 0, 84)]
+    just_below = [numbered("b", 0, 104), numbered("b", 0, 83)]
     chain = [numbered("c", first, first + 104) for first in Random(1).sample(range(0, 200, 10), 20)]
     texts = [*at_threshold, *just_below, *chain, prose(1, 30_000), edited(prose(1, 30_000), 1, 300), *ODD_TEXTS * 2]
     rows = grouped(spark, texts, Similarity())

@@ -56,7 +56,8 @@ def test_a_run_encodes_what_is_left(spark, data_dir):
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_every_stage_takes_odd_rows_and_extra_columns(spark, data_dir, name, stage):
-    docs = documents(spark, [TEXTS[0], *ODD_TEXTS]).withColumns(dict.fromkeys(["kept", "key", "n_lines"], F.lit("mine")))
+    clashing = dict.fromkeys(["kept", "key", "n_lines"], F.lit("mine"))
+    docs = documents(spark, [TEXTS[0], *ODD_TEXTS]).withColumns(clashing)
     result = stage(spark, docs.union(docs), data_dir)
     assert values(result, "doc_id").count(0) == 2
     assert name == "bpe_encoding" or result.dtypes == docs.dtypes

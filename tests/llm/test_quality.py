@@ -36,7 +36,8 @@ def test_thresholds_follow_the_source_and_small_groups_borrow_from_wider_ones(sp
 
     groups = [("en", "web")] * 90 + [("en", "code")] * 10 + [(None, "code")] * 10
     texts = [prose(seed, 80) for seed in range(90)] + [with_symbols(seed) for seed in range(20)]
-    probes = {("en", "web"): False, ("en", "code"): True, ("en", None): False, (None, "new"): True, ("xx", "code"): False}
+    probes = {("en", "web"): False, ("en", "code"): True}
+    probes |= {("en", None): False, (None, "new"): True, ("xx", "code"): False}
     lang, source = zip(*groups, *probes)
     docs = documents(spark, texts + [with_symbols(0)] * len(probes), lang=lang, source=source)
     rows = quality.assess(docs, min_group_size=10).orderBy("doc_id").collect()

@@ -76,7 +76,8 @@ def test_neither_held_out_labels_nor_other_columns_reach_a_score(spark, scores,
 
 def test_learned_insults_are_found_in_disguise_and_at_the_end_of_a_long_text(spark):
     texts = [f"{prose(n, 30 + n)} {INSULTS[n % 3] if n % 4 == 0 else ''}" for n in range(400)]
-    labels = spark.createDataFrame([(n, int(n % 4 == 0)) for n in range(400)] * 2 + [(None, 1)], "doc_id long, toxic int")
+    marks = [(n, int(n % 4 == 0)) for n in range(400)]
+    labels = spark.createDataFrame([*marks, *marks, (None, 1)], "doc_id long, toxic int")
     model = toxicity.train(documents(spark, texts), labels, max_examples=300, n_trees=5)
 
     probes = [f"{prose(999, 90)} {word}" for word in ("Z0RCH!!", "q.u.a.g.h", "zorches")] + [f"{prose(9, 50_000)} wux"]
