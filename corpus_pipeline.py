@@ -47,7 +47,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def bpe_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id, token_ids, n_tokens`` and ``lossless``, which says that the ids decode to the text, null as empty."""
     vocabulary = bpe.Vocabulary(tokenizer_path(BYTE_TOKENIZER))
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    decoded = bpe.round_trip(docs, vocabulary)
     lossless = F.col("decoded") == F.coalesce("text", F.lit(""))
     n_tokens = F.size("token_ids").cast("long")
     return decoded.select("doc_id", "token_ids", n_tokens.alias("n_tokens"), lossless.alias("lossless"))

@@ -15,14 +15,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from costloom.llm.arrays import flat_bytes, offsets_of
+from costloom.llm.arrays import flat_bytes, offsets_of, slices_of, text_batches
+from costloom.llm.frames import with_fields
 from costloom.llm.merge_tree import MergeRules
 from costloom.llm.safe_cuts import piece_batches
 
 # Latin, Greek and Cyrillic. Unicode still adds letters beyond them, so there the file format's own splitter decides.
 _SETTLED_CHARACTERS = 0x530
 
-_BATCH_BYTES = 16 << 20
+_BATCH_BYTES = 10 << 20
+_PIECES_AT_ONCE = 1 << 16
 
 
 class Vocabulary:
@@ -54,7 +56,8 @@ class Vocabulary:
         chunks, counts = [pa.array([], pa.int32())], np.zeros(len(texts), np.int64)
         for pieces in piece_batches(texts, _BATCH_BYTES):
             tokens = self._encode_pieces(pieces.distinct)
-            chunks.append(tokens.take(pieces.order).flatten())
+            for first in range(0, len(pieces.order), _PIECES_AT_ONCE):
+                chunks.append(tokens.take(pieces.order[first : first + _PIECES_AT_ONCE]).flatten())
             counts += pieces.sum_by_text(np.diff(tokens.offsets.to_numpy()))
         return pa.ListArray.from_arrays(pa.array(offsets_of(counts), pa.int32()), pa.concat_arrays(chunks))
 
@@ -104,8 +107,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
 
     @F.arrow_udf("array<int>")
-    def bpe_encode(texts: pa.Array) -> pa.Array:
-        return vocabulary.encode(texts)
+    def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(vocabulary.encode, _in_portions(batches))
 
     # Marked like this, the optimizer never copies the encoding into each expression that uses its result.
     return docs.withColumn("token_ids", bpe_encode.asNondeterministic()("text"))
@@ -124,6 +127,30 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return rows.withColumn("decoded", bpe_decode("token_ids"))
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> DataFrame:
+    """``decode`` after ``encode``, in one Python process per task instead of two.
+
+    With ``packed``, ``token_ids`` is binary: little-endian unsigned 32-bit integers.
+    """
+
+    @F.arrow_udf(f"token_ids {'binary' if packed else 'array<int>'}, decoded string")
+    def bpe_round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in map(vocabulary.encode, _in_portions(batches)):
+            fields = _as_bytes(ids) if packed else ids, vocabulary.decode(ids)
+            yield pa.StructArray.from_arrays(fields, ["token_ids", "decoded"])
+
+    return with_fields(docs, bpe_round_trip.asNondeterministic()("text"))
+
+
+def _in_portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    return chain.from_iterable(text_batches(texts, _BATCH_BYTES) for texts in batches)
+
+
+def _as_bytes(ids: pa.ListArray) -> pa.Array:
+    offsets = 4 * ids.offsets.to_numpy().astype(np.int64)
+    return slices_of(ids.values.to_numpy().astype("<i4", copy=False), offsets, pa.large_binary()).cast(pa.binary())
+
+
 def _word_pattern() -> re.Pattern:
     """The standard split of byte-level BPE, for the settled characters. Merges never cross the ends of its words."""
 

@@ -3,11 +3,8 @@
 Tokenizer files are read from the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
-import hashlib
 import os
-from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,11 +48,11 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its token ids and of the text that they decode to."""
     vocabulary = bpe.Vocabulary(tokenizer_path(BYTE_TOKENIZER))
-    decoded = bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), vocabulary), vocabulary)
+    decoded = bpe.round_trip(read_table(spark, data_dir, "documents"), vocabulary, packed=True)
     return decoded.select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_digest_ids, "string")("token_ids").alias("ids_sha256"),
+        (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -133,9 +130,3 @@ QUERIES = (
     token_counts,
     decontamination,
 )
-
-
-def _digest_ids(token_ids: pa.Array) -> pa.Array:
-    ids = token_ids.values.to_numpy().astype("<u4")
-    digests = [hashlib.sha256(ids[first:end]).hexdigest() for first, end in pairwise(token_ids.offsets.to_numpy())]
-    return pa.array(digests, pa.string())

@@ -80,7 +80,7 @@ def plan_nodes(rows) -> Counter:
 def test_row_by_row_queries_shuffle_nothing_and_repeat_no_python_step(spark, small_dir):
     assert plan_nodes(queries.token_counts(spark, small_dir)) == {"ArrowEvalPython": 1}
     assert plan_nodes(queries.decontamination(spark, small_dir)) == {"ArrowEvalPython": 1}
-    assert plan_nodes(queries.bpe_round_trip(spark, small_dir)) == {"ArrowEvalPython": 2}
+    assert plan_nodes(queries.bpe_round_trip(spark, small_dir)) == {"ArrowEvalPython": 1}
 
 
 @pytest.mark.parametrize("step", [scan_licenses, quality.measure, line_chunks])
