@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def _texts(spark: SparkSession, java_array) -> list[str]:
     """Fetch an array in one call, not in one for each element."""
-    joined = spark._jvm.scala.Predef.genericWrapArray(java_array).mkString("\0")
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(java_array).mkString("\0")
     return joined.split("\0") if joined else []
 
 
 def _paths(spark: SparkSession, statuses) -> list[str]:
-    return sorted(_texts(spark, spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses))) if statuses else []
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    return [] if paths is None else sorted(_texts(spark, paths))
 
 
 def qualified(spark: SparkSession, path: str) -> str:

@@ -9,7 +9,7 @@ A table has one writer at a time.
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from datetime import date
-from itertools import takewhile
+from itertools import islice, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +23,8 @@ Check = Callable[[DataFrame], None]
 Derivation = Callable[[DataFrame], DataFrame]
 
 WRITES_PER_FOLD = 32
+# Markers lie in folders of this many, so finding the newest ones does not mean listing all that were ever made.
+MARKERS_PER_PAGE = 100
 
 _REPLACE, _APPEND, _REPLACE_DAYS, _REARRANGE = "replace", "append", "days", "rearrange"
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
@@ -95,7 +97,7 @@ class StoredTable:
 
     def fold(self) -> None:
         """Rewrite a small table in one piece, if a read would otherwise have to open many folders."""
-        if len(list(takewhile(lambda commit: commit.kind != _REPLACE, reversed(self._commits())))) >= WRITES_PER_FOLD:
+        if len(list(takewhile(lambda commit: commit.kind != _REPLACE, self._commits()))) >= WRITES_PER_FOLD:
             self.replace(self.read().hint("rebalance"), self._progress())
 
     def follow(self, source: "StoredTable", derive: Derivation) -> None:
@@ -105,7 +107,7 @@ class StoredTable:
         """
         kind, unseen = self._unseen(source)
         if unseen:
-            self._commit(derive(source._read(unseen)), kind, Progress("source", unseen[-1].number))
+            self._commit(derive(source._read(unseen)), kind, Progress("source", unseen[0].number))
 
     def read_as_follower(self, source: "StoredTable", derive: Derivation) -> DataFrame:
         """The rows that the table would have after ``follow``, without writing anything."""
@@ -121,11 +123,11 @@ class StoredTable:
 
     def read_last_write(self) -> DataFrame:
         """Only the rows that the newest write stored."""
-        return self._read(self._commits()[-1:])
+        return self._read(islice(self._commits(), 1))
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._commits())
+        return self._progress() is not None
 
     def position(self, unit: str) -> int | None:
         """The position that the newest write recorded, or None if it recorded none in this unit."""
@@ -139,21 +141,23 @@ class StoredTable:
         written = [f"{self.path}/{name}" for name in names if name.startswith("commit=")]
         return [folder for folder in written if not any(path.startswith(folder) for path in live)]
 
-    def _commits(self) -> list[_Commit]:
-        return [_Commit.parse(name) for name in filesystem.list_names(self.spark, f"{self.path}/_commits")]
+    def _commits(self) -> Iterator[_Commit]:
+        """The finished writes, newest first, listed only as far as they are asked for."""
+        for page in reversed(filesystem.list_names(self.spark, f"{self.path}/_commits")):
+            yield from map(_Commit.parse, reversed(filesystem.list_names(self.spark, f"{self.path}/_commits/{page}")))
 
     def _progress(self) -> Progress | None:
-        commits = self._commits()
-        return commits[-1].progress if commits else None
+        return next((commit.progress for commit in self._commits()), None)
 
     def _unseen(self, source: "StoredTable") -> tuple[str, list[_Commit]]:
         """How to catch up with ``source``, and from which of its writes."""
-        commits, seen = source._commits(), self.position("source")
+        seen = self.position("source")
         if seen is not None:
-            pending = [commit for commit in commits if commit.number > seen and commit.kind != _REARRANGE]
+            later = takewhile(lambda commit: commit.number > seen, source._commits())
+            pending = [commit for commit in later if commit.kind != _REARRANGE]
             if all(commit.kind == _APPEND for commit in pending):
                 return _APPEND, pending
-        return _REPLACE, commits
+        return _REPLACE, list(source._commits())
 
     def _with_day(self, rows: DataFrame) -> DataFrame:
         return rows
@@ -171,7 +175,7 @@ class StoredTable:
     ) -> None:
         if self.day_column is None and kind in (_REPLACE_DAYS, _REARRANGE):
             raise ValueError(f"{self.path} is not laid out by day")
-        number = max((commit.number for commit in self._commits()), default=0) + 1
+        number = next((commit.number for commit in self._commits()), 0) + 1
         commit = _Commit(number, kind, progress or Progress("none", 0), uuid.uuid4().hex[:8])
         if self.day_column is None:
             rows.write.parquet(self._folder(commit))
@@ -186,9 +190,10 @@ class StoredTable:
         self.schema = self.schema or rows.schema
         if check is not None:
             check(self._read([commit]))
-        filesystem.write_marker(self.spark, f"{self.path}/_commits/{commit.name}")
+        page = f"page-{number // MARKERS_PER_PAGE:06d}"
+        filesystem.write_marker(self.spark, f"{self.path}/_commits/{page}/{commit.name}")
 
-    def _read(self, commits: list[_Commit]) -> DataFrame:
+    def _read(self, commits: Iterable[_Commit]) -> DataFrame:
         folders = list(self._live_folders(commits))
         reader = self.spark.read.option("basePath", self.path)
         if self.schema is None:
@@ -201,9 +206,9 @@ class StoredTable:
         with tuned_for_small_files(self.spark):
             return reader.schema(self.schema).parquet(*folders).select(*self.schema.names)
 
-    def _live_folders(self, commits: list[_Commit]) -> Iterator[str]:
+    def _live_folders(self, commits: Iterable[_Commit]) -> Iterator[str]:
         replaced_days: set[str] = set()
-        for commit in reversed(commits):
+        for commit in commits:
             folder, replaces_days = self._folder(commit), commit.kind in (_REPLACE_DAYS, _REARRANGE)
             if replaced_days or replaces_days:
                 days = self._day_folders(folder)

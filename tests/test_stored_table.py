@@ -3,6 +3,7 @@ from unittest import mock
 import pytest
 from pyspark.sql.types import StructType
 
+from costloom.sources import filesystem, stored_table
 from costloom.sources.scratch import scratch_folder
 from costloom.sources.stored_table import Progress
 from tests.rows import day, frame, stops_before_commit, values
@@ -74,6 +75,17 @@ def test_a_follower_takes_appends_once_and_is_rebuilt_after_a_rewrite(table, war
         assert values(copy.read_last_write(), "label") == [label]
 
 
+def test_writing_and_following_list_only_the_newest_markers(table, warehouse, monkeypatch):
+    monkeypatch.setattr(stored_table, "MARKERS_PER_PAGE", 2)
+    copy = warehouse.table("copy", table.schema)
+    for label in "abcd":
+        with mock.patch.object(filesystem, "list_names", wraps=filesystem.list_names) as listing:
+            table.append(labels(table, **{label: 0}))
+            copy.follow(table, lambda rows: rows)
+    assert not any(call.args[1].endswith("page-000000") for call in listing.call_args_list)
+    assert stored(copy) == stored(table) == "abcd"
+
+
 def test_a_published_table_can_be_read_without_its_schema(table, warehouse):
     with pytest.raises(FileNotFoundError):
         warehouse.table("reports/labels").read()

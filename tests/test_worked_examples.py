@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from costloom.errors import ValidationError
-from costloom.operators import load_audit, pricing
+from costloom.operators import load_audit, pricing, spike_analysis
 from costloom.queries import anomalies, curated, explanations, flows, loading, spend
 from costloom.schemas import USAGE_LINES
 from tests.rows import day, frame, line, raw_frame, raw_row, series, setting, values, write_tables
@@ -75,6 +75,13 @@ def test_price_and_volume_effects_add_up_to_the_months_change(spark):
     ]
 
 
+def test_a_rehearsed_surge_raises_one_alert_and_hides_the_next(spark):
+    lines = frame(spark, [line(0, 10), line(1, 10, service="ec2", env="prod", resource_id="r"), line(2, 20)])
+    tripled = pricing.Surge(percent=100, min_multiplier=3, max_multiplier=3)
+    alerts = spike_analysis.alert_rehearsal(lines, tripled)
+    assert sorted((row[0], row[-1]) for row in alerts.collect()) == [(day(1), "appeared"), (day(2), "vanished")]
+
+
 def test_an_unusual_unit_is_reported_with_its_cost(spark):
     lines = series(1, 2, usage_type="iops", unit="count") + [line(0, 7, usage_type="iops", unit="gb")]
     assert values(pricing.unit_mismatches(frame(spark, lines))) == [("iops", "gb", 1, 7, "count")]
