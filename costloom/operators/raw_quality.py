@@ -27,12 +27,14 @@ def with_faults(raw: DataFrame, *fields: str) -> DataFrame:
     'bad_qty' and 'bad_cost' an amount that is there but unreadable.
     """
     typed = {name: typed_field(name) for name in ("usage_date", "usage_qty", "cost_usd", *fields)}
+    given = {"_has_qty": F.col("usage_qty").isNotNull(), "_has_cost": F.col("cost_usd").isNotNull()}
     faults = F.array(
-        F.when(~F.col("is_object"), "no_record").when(typed["usage_date"].isNull(), "bad_date"),
-        F.when(F.col("usage_qty").isNotNull() & typed["usage_qty"].isNull(), "bad_qty"),
-        F.when(F.col("cost_usd").isNotNull() & typed["cost_usd"].isNull(), "bad_cost"),
+        F.when(~F.col("is_object"), "no_record").when(F.col("usage_date").isNull(), "bad_date"),
+        F.when(F.col("_has_qty") & F.col("usage_qty").isNull(), "bad_qty"),
+        F.when(F.col("_has_cost") & F.col("cost_usd").isNull(), "bad_cost"),
     )
-    return with_field_texts(raw, *typed).withColumns(typed | {"faults": F.array_compact(faults)}).drop("is_object")
+    records = with_field_texts(raw, *typed).withColumns(typed | given)
+    return records.withColumn("faults", F.array_compact(faults)).drop("is_object", *given)
 
 
 def only_faulty(checked: DataFrame) -> DataFrame:

@@ -15,25 +15,33 @@ from costloom.schemas import AMOUNT_COLUMNS, LINE_ITEMS, TAG_COLUMNS
 
 def with_field_texts(raw: DataFrame, *names: str, whole_amounts: bool = False) -> DataFrame:
     """Add ``is_object`` and the named fields as text. The name ``tags`` gives that whole object's JSON."""
-    texts = (_field_text(name, whole_amounts).alias(name) for name in names)
-    fields = F.struct(F.col("_record").isNotNull().alias("is_object"), *texts)
-    # Nothing is pushed through a generator, so no later expression or filter can repeat the parsing.
-    return raw.withColumn("_record", parse_object(F.col("raw_json"))).select(*raw.columns, F.inline(F.array(fields)))
+    texts = {"is_object": F.col("_record").isNotNull()} | {name: _field_text(name, whole_amounts) for name in names}
+    return (
+        raw.withColumn("_record", parse_object(F.col("raw_json")))
+        .withColumns(texts)
+        # A filter cannot be pushed through a generator, so none on these fields will repeat the parsing.
+        .select(*raw.columns, F.inline(F.array(F.struct(*texts))))
+    )
 
 
 def _field_text(name: str, whole_amounts: bool) -> Column:
     path = f"$.tags.{name}" if name in TAG_COLUMNS else f"$.{name}"
-    kind = F.expr(f"schema_of_variant(try_variant_get(_record, '{path}'))")
-    text = F.expr(f"try_variant_get(_record, '{path}', 'string')")
-    # A variant sorts the keys of an object and shows 1.0 as 1, so such a value is copied from the record's text.
-    as_spelled = F.expr(f"get_json_object(raw_json, '{path}')")
-    if name == "tags":
-        return F.when(kind.startswith("OBJECT"), as_spelled)
+
+    def value_as(kind: str) -> Column:
+        return F.expr(f"try_variant_get(_record, '{path}', '{kind}')")
+
+    text = value_as("string")
     if name in AMOUNT_COLUMNS:
         # A variant holds a number with an exponent or over 38 digits as a double, which has lost digits.
+        is_rounded = (F.schema_of_variant(value_as("variant")) == "DOUBLE") & is_moderate(text)
         exact = F.from_json("raw_json", f"{name} {_amount_type(name, whole_amounts).simpleString()}")[name]
-        return F.when((kind == "DOUBLE") & is_moderate(text), F.coalesce(exact.cast("string"), text)).otherwise(text)
-    return F.when(kind == "STRING", text).when(kind != "VOID", as_spelled)
+        return F.coalesce(F.when(is_rounded, exact.cast("string")), text)
+    # A variant sorts the keys of an object and shows 1.0 as 1, so such a value is copied from the record's text.
+    as_spelled = F.expr(f"get_json_object(raw_json, '{path}')")
+    if name == "tags":
+        return F.when(value_as("struct<>").isNotNull(), as_spelled)
+    # Of all JSON values, only a string can be read as bytes.
+    return F.coalesce(value_as("binary").cast("string"), F.when(text.isNotNull(), as_spelled))
 
 
 def _amount_type(name: str, whole_amounts: bool) -> DecimalType:

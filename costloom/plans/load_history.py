@@ -31,7 +31,7 @@ class LoadHistory:
 
     def raw_rows(self) -> int:
         """The number of rows in the raw table."""
-        return self.loaded_files().agg(F.sum("raw_rows")).first()[0] or 0
+        return self.loaded.read_as_follower(self._raw, _rows_per_file).agg(F.sum("raw_rows")).first()[0] or 0
 
     def fold(self) -> None:
         """Keep both tables in few files, however many loads there have been."""

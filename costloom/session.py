@@ -24,6 +24,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A job has more stages than the default keeps compiled, so each batch or rerun would compile them all anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column takes longer than some queries do.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
