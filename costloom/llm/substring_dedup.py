@@ -8,7 +8,7 @@ A *window* is a string of the minimum length. Equal windows have to meet in one
    text that holds it. The anchors of a copied passage agree on that stretch, so the passage travels in one piece.
 3. Each shard indexes its passages, at most two copies of each, and marks the long matches.
 4. A shard with too many different passages is divided again, with whole windows as anchors. Those shards hold
-   only parts of one stretch, however often it was copied.
+   only parts of one very short stretch, which bounds their size however often it was copied.
 
 Hashes only choose shards. Whether a byte is removed is always decided by the index, on the bytes themselves.
 """
@@ -22,10 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costloom.llm.arrays import flat_bytes, mix, positions_in, run_offsets, whole_groups
-from costloom.llm.frames import row_key, stored, with_fields, with_findings
+from costloom.llm.frames import lookup_side, row_key, stored, with_fields, with_findings
 from costloom.llm.run_length_index import END, RunLengthIndex
 
 _STRETCH_BYTES = 2048
+# A stretch of this many windows has about 2,000 different parts, a megabyte with two copies of each.
+_SHORT_STRETCH_BYTES = 64
 _HASHED_AT_ONCE = 1 << 15
 # Small shards share an index of about this size, which still fits a processor's cache.
 _INDEX_BYTES = 1 << 17
@@ -76,16 +78,17 @@ def _routed_passages(texts: DataFrame, window: int, anchor: int) -> DataFrame:
     site_columns = f"key {key_type}, anchor long, first int, windows int, again boolean"
     sites = stored(texts.mapInArrow(partial(_anchor_sites, window=window, anchor=anchor), site_columns), "anchors")
 
-    stretch = F.hash("key", F.floor(F.col("first") / _STRETCH_BYTES))
+    stretch_bytes = _STRETCH_BYTES if anchor < window else _SHORT_STRETCH_BYTES
+    stretch = F.xxhash64("key", F.floor(F.col("first") / stretch_bytes))
     routes = sites.groupBy("anchor").agg(
         F.min(stretch).alias("route"), ((F.count("*") > 1) | F.bool_or("again")).alias("repeats")
     )
     routed = sites.join(stored(routes.where("repeats").drop("repeats"), "routes"), "anchor")
     by_text = routed.groupBy("key").agg(F.collect_set(F.struct("first", "windows", "route")).alias("sites"))
 
-    suspects = texts.join(stored(by_text.withColumn("sites", F.sort_array("sites")), "suspects"), "key")
+    suspects = texts.join(lookup_side(stored(by_text.withColumn("sites", F.sort_array("sites")), "suspects")), "key")
     passage_columns = f"key {key_type}, copies long, route long, offset long, data binary"
-    passages = suspects.mapInArrow(partial(_cut_passages, window=window), passage_columns)
+    passages = suspects.mapInArrow(partial(_cut_passages, window=window, most=2 * stretch_bytes), passage_columns)
     return passages.withColumn("digest", F.unhex(F.sha2("data", 256))).withColumn("size", F.length("data"))
 
 
@@ -156,25 +159,27 @@ def _leftmost_minima(hashes: np.ndarray, width: int) -> np.ndarray:
     return smallest & 0xFFFFFFFF
 
 
-def _cut_passages(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Join each text's adjoining sites of one route into a passage."""
+def _cut_passages(batches: Iterable[pa.RecordBatch], window: int, most: int) -> Iterator[pa.RecordBatch]:
+    """Join each text's adjoining sites of one route into passages of at ``most`` so many windows."""
     for batch in batches:
         sites, rows = batch["sites"].flatten(), batch["sites"].value_parent_indices().to_numpy()
-        first, windows, route = (sites.field(name).to_numpy().astype(np.int64) for name in sites.type.names)
-        gaps = np.cumsum(first != np.roll(first + windows, 1))
-        # The last condition bounds the passages of a text that repeats one string for megabytes.
-        joined = run_offsets(rows, route, gaps, first // _HASHED_AT_ONCE)
-        heads, tails = joined[:-1], joined[1:] - 1
+        first, windows, route = (sites.field(name).to_numpy() for name in ("first", "windows", "route"))
+        joined = run_offsets(rows, route, np.cumsum(first != np.roll(first + windows, 1)))
         data, offsets = flat_bytes(batch["data"])
-        starts = offsets[rows[heads]] + first[heads]
-        ends = offsets[rows[heads]] + first[tails] + windows[tails] + window - 1
+        heads, starts, passages = [], [], []
+        for head, end in zip(joined[:-1].tolist(), (first + windows)[joined[1:] - 1].tolist()):
+            text = data[offsets[rows[head]] :]
+            for start in range(first[head], end, most):
+                heads.append(head)
+                starts.append(start)
+                passages.append(text[start : min(start + most, end) + window - 1].tobytes())
         yield pa.record_batch(
             {
                 "key": batch["key"].take(rows[heads]),
                 "copies": batch["copies"].take(rows[heads]).cast(pa.int64()),
                 "route": route[heads],
-                "offset": first[heads],
-                "data": pa.array([data[start:end].tobytes() for start, end in zip(starts, ends)], pa.binary()),
+                "offset": pa.array(starts, pa.int64()),
+                "data": pa.array(passages, pa.binary()),
             }
         )
 
