@@ -5,8 +5,9 @@ Candidate pairs are never rows. Documents with equal sets are reduced to one. Th
 neighbourhood and returns only a spanning forest, skipping each pair that is already connected.
 
 A neighbourhood too large for one task is dealt into blocks twice, at random, which connects a group of close
-copies in linear time. Members that stay outside its largest component are then held against every block, so no
-candidate is lost. Only that last step costs more than linear time: outsiders times members, in bounded tiles.
+copies in linear time. Members that stay outside its largest component are then held against every block, in
+bounded tiles, so no candidate is lost. Where there are very many of those, as when different texts share long
+boilerplate, they are first regrouped by their rarest shingles, which is exact and parts most of them.
 """
 
 from collections.abc import Iterable, Iterator
@@ -30,6 +31,8 @@ _BATCH_BYTES = 2 << 20
 _ROW_BYTES = 2048
 # A pair is not verified if its estimate is this many standard deviations below the threshold.
 _DOUBT = 6
+# With more blocks of outsiders than this, regrouping a neighbourhood is cheaper than tiling it.
+_FEW_BLOCKS = 4
 
 
 @dataclass(frozen=True)
@@ -75,13 +78,9 @@ def group_documents(docs: DataFrame, rule: Similarity, block_bytes: int) -> Data
     sketches = stored(sketch_documents(docs, rule.shingle_words), "sketches")
     linkable = (F.col("n_shingles") > 0) & F.col("key.doc_id").isNotNull()
     firsts = stored(sketches.where(linkable).groupBy("set_digest").agg(F.min("key").alias("key")), "distinct-sets")
-    distinct_sets = sketches.join(firsts, "key", "semi").select("key", "n_bytes", "registers")
-
-    members = _members(docs, stored(distinct_sets.distinct(), "distinct-sketches"), rule, block_bytes)
-    roots = connected_components(_link(_dealt_blocks(members), rule))
-    crowded = members.where(F.col("blocks") > 1)
-    if not crowded.isEmpty():
-        roots = connected_components(roots.unionByName(_link(_outsider_tiles(crowded, roots, block_bytes), rule)))
+    distinct_sets = sketches.join(firsts, "key", "semi").select("key", "n_bytes", "registers").distinct()
+    distinct_sets = stored(distinct_sets, "distinct-sketches").withColumn("node", F.col("key.doc_id"))
+    roots = _roots(distinct_sets, docs.select(row_key().alias("key"), "text"), rule, block_bytes)
 
     with_first = sketches.join(firsts.select("set_digest", F.col("key.doc_id").alias("node")), "set_digest", "left")
     component = F.when(linkable, F.coalesce("root", "node")).otherwise(F.col("key.doc_id"))
@@ -108,34 +107,75 @@ def sketch_documents(docs: DataFrame, shingle_words: int) -> DataFrame:
     return sketched.select("key", "n_bytes", "of.*")
 
 
-def _members(docs: DataFrame, sketches: DataFrame, rule: Similarity, block_bytes: int) -> DataFrame:
-    """Each neighbourhood's documents with ``registers`` and ``text``, and the number of ``blocks`` that it needs."""
-    sketches = sketches.withColumn("node", F.col("key.doc_id"))
-    listed = stored(_neighbourhoods(sketches, rule.band_width).join(sketches, "node"), "neighbours")
-    sizes = stored(listed.groupBy("home").agg(_blocks_for(F.lit(True), block_bytes).alias("blocks")), "blocks")
-    texts = docs.select(row_key().alias("key"), "text").join(lookup_side(listed.select("key")), "key", "semi")
-    return stored(listed.join(sizes, "home").join(texts.dropDuplicates(), "key").drop("key"), "candidates")
-
+def _roots(sketches: DataFrame, texts: DataFrame, rule: Similarity, block_bytes: int) -> DataFrame:
+    """``node, root`` of every document that links lead from to a smaller one."""
+    members = _members(_neighbourhoods(_register_bands(sketches, rule)), sketches, texts, block_bytes)
+    roots = connected_components(_link(_dealt_blocks(members), rule))
+    if members.where(F.col("blocks") > 1).isEmpty():
+        return roots
 
-def _neighbourhoods(sketches: DataFrame, band_width: int) -> DataFrame:
-    """``home, node``. A band's leader is its smallest document, and its home the smallest leader which that one has.
+    unsettled = _unsettled(members, roots, block_bytes)
+    is_vast = F.col("outer") > _FEW_BLOCKS
+    if not unsettled.where(is_vast).isEmpty():
+        texts = stored(unsettled.where(is_vast).select("key", "text").distinct(), "vast-neighbourhoods")
+        regrouped = _members(_neighbourhoods(_rarest_shingles(texts, rule)), sketches, texts, block_bytes)
+        roots = connected_components(roots.unionByName(_link(_dealt_blocks(regrouped), rule)))
+        unsettled = _unsettled(regrouped.union(unsettled.where(~is_vast).select(regrouped.columns)), roots, block_bytes)
+    return connected_components(roots.unionByName(_link(_outsider_tiles(unsettled), rule)))
 
-    So the many bands that a group of copies shares make one neighbourhood, and each text travels about once.
-    """
 
+def _register_bands(sketches: DataFrame, rule: Similarity) -> DataFrame:
     @F.arrow_udf("array<long>")
     def bands_of(registers: pa.Array) -> pa.Array:
-        keys = hyperminhash.band_keys(_register_rows(registers), band_width)
+        keys = hyperminhash.band_keys(_register_rows(registers), rule.band_width)
         return pa.FixedSizeListArray.from_arrays(keys.ravel(), keys.shape[1]).cast(pa.list_(pa.int64()))
 
-    banded = sketches.select("node", F.explode(bands_of("registers")).alias("band"))
+    return sketches.select("node", F.explode(bands_of("registers")).alias("band"))
+
+
+def _rarest_shingles(texts: DataFrame, rule: Similarity) -> DataFrame:
+    """Bands that linked texts are sure to share: each text's rarest shingles, as few as will do.
+
+    Two texts with ``n`` shingles in common both have the rarest of these before their ``n - 1`` commonest.
+    """
+
+    @F.arrow_udf("array<long>")
+    def shingles_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for some in (some for batch in batches for some in text_batches(batch, _BATCH_BYTES)):
+            sets = hyperminhash.hashed_shingles(some, rule.shingle_words)
+            yield pa.array([hashes.view(np.int64) for hashes in sets], pa.list_(pa.int64()))
+
+    sets = texts.select("key", shingles_of.asNondeterministic()("text").alias("set"))
+    needed = F.ceil(F.size("set").cast("long") * rule.percent / 100).cast("int")
+    shingles = sets.withColumn("needed", needed).select("key", "needed", F.explode("set").alias("band"))
+    shared = stored(shingles.groupBy("band").count().where(F.col("count") > 1), "shared-shingles")
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "band")))["band"]
+    by_text = shingles.join(shared, "band").groupBy("key", "needed").agg(rarest_first.alias("bands"))
+    bands = F.slice("bands", 1, F.greatest(F.size("bands") - F.col("needed") + 1, F.lit(0)))
+    return stored(by_text.select(F.col("key.doc_id").alias("node"), F.explode(bands).alias("band")), "rare-shingles")
+
+
+def _neighbourhoods(banded: DataFrame) -> DataFrame:
+    """From ``node, band`` to ``home, node``, for the bands that several documents share.
+
+    A band's leader is its smallest document, and its home the smallest leader which that one has. So the many
+    bands that a group of copies shares make one neighbourhood, and each text travels about once.
+    """
     ranges = banded.groupBy("band").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
     shared = stored(ranges.where(F.col("leader") < F.col("last")).drop("last"), "shared-bands")
-    led = stored(banded.join(shared, "band").select("leader", "node").distinct(), "leaders")
+    led = stored(banded.join(lookup_side(shared), "band").select("leader", "node").distinct(), "leaders")
     homes = stored(led.groupBy("node").agg(F.min("leader")).toDF("leader", "home"), "homes")
     return led.join(homes, "leader").select("home", "node").distinct()
 
 
+def _members(neighbourhoods: DataFrame, sketches: DataFrame, texts: DataFrame, block_bytes: int) -> DataFrame:
+    """Each neighbourhood's documents with ``registers`` and ``text``, and the number of ``blocks`` that it needs."""
+    listed = stored(neighbourhoods.join(sketches, "node"), "neighbours")
+    sizes = stored(listed.groupBy("home").agg(_blocks_for(F.lit(True), block_bytes).alias("blocks")), "blocks")
+    wanted = texts.join(lookup_side(listed.select("key")), "key", "semi").distinct()
+    return stored(listed.join(sizes, "home").join(wanted, "key"), "candidates")
+
+
 def _blocks_for(counted: Column, block_bytes: int) -> Column:
     load = F.sum(F.when(counted, F.col("n_bytes").cast("long") + _ROW_BYTES).otherwise(0))
     return F.least(F.ceil(load / block_bytes), F.count_if(counted))
@@ -147,21 +187,27 @@ def _dealt_blocks(members: DataFrame) -> DataFrame:
     return dealt.withColumns({"tile": F.xxhash64("home", "deal", block), "root": F.col("node")})
 
 
-def _outsider_tiles(members: DataFrame, roots: DataFrame, block_bytes: int) -> DataFrame:
-    """Tiles of two blocks, at least one of them from outside the largest component of its neighbourhood."""
-    members = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    sizes = members.groupBy("home", "root").count()
-    cores = sizes.groupBy("home").agg(F.max(F.struct("count", "root"))["root"].alias("core"))
-    members = stored(members.join(stored(cores, "cores"), "home"), "crowded-candidates")
+def _unsettled(members: DataFrame, roots: DataFrame, block_bytes: int) -> DataFrame:
+    """The members of large neighbourhoods that still have several components, the largest of which is the ``core``.
 
+    ``inner`` and ``outer`` are the numbers of blocks that the core and the other members need.
+    """
+    crowded = members.where(F.col("blocks") > 1).join(roots, "node", "left")
+    crowded = crowded.withColumn("root", F.coalesce("root", "node"))
+    sizes = crowded.groupBy("home", "root").count()
+    cores = stored(sizes.groupBy("home").agg(F.max(F.struct("count", "root"))["root"].alias("core")), "cores")
     outside = F.col("root") != F.col("core")
     counts = [_blocks_for(outside, block_bytes).alias("outer"), _blocks_for(~outside, block_bytes).alias("inner")]
-    unsettled = stored(members.groupBy("home").agg(*counts).where(F.col("outer") > 0), "unsettled")
+    divided = crowded.join(cores, "home").groupBy("home", "core").agg(*counts).where(F.col("outer") > 0)
+    return stored(crowded.join(stored(divided, "divided"), "home"), "unsettled")
+
 
-    outer, inner, draw = F.col("outer"), F.col("inner"), F.xxhash64("node")
+def _outsider_tiles(unsettled: DataFrame) -> DataFrame:
+    """Tiles of two blocks, at least one of them from outside the core."""
+    outside, outer, inner, draw = F.col("root") != F.col("core"), F.col("outer"), F.col("inner"), F.xxhash64("node")
     block = F.when(outside, F.pmod(draw, outer)).otherwise(outer + F.pmod(draw, inner))
     partners = F.sequence(F.lit(0), F.when(outside, outer + inner).otherwise(outer) - 1)
-    paired = members.join(unsettled, "home").withColumn("partner", F.explode(partners))
+    paired = unsettled.withColumn("partner", F.explode(partners))
     return paired.withColumn("tile", F.xxhash64("home", F.least(block, "partner"), F.greatest(block, "partner")))
 
 

@@ -1,11 +1,12 @@
 import re
 from itertools import combinations, pairwise
 from random import Random
+from unittest import mock
 
 import numpy as np
 import pytest
 
-from costloom.llm import hyperminhash, queries, queries_sql
+from costloom.llm import hyperminhash, near_dedup, queries, queries_sql
 from costloom.llm.components import connected_components
 from costloom.llm.near_dedup import Similarity, near_duplicates
 from tests.compare import assert_same_rows
@@ -58,13 +59,23 @@ def test_the_threshold_is_inclusive_and_links_chain(spark):
     assert rows == brute_force(texts, Similarity())
 
 
-def test_a_group_larger_than_a_block_loses_no_link(spark):
+@pytest.mark.parametrize("block_bytes", [30_000, 100_000])
+def test_a_group_larger_than_a_block_loses_no_link(spark, block_bytes):
     base, rule = prose(1, 150, 150), Similarity(3, 85)
     far = [edited(base, seed, 6) for seed in range(20)]
     texts = [*far, *(edited(text, 500, 1) for text in far), *(edited(base, seed, seed % 6) for seed in range(100, 250))]
     expected = brute_force(texts, rule)
     assert len({row[2] for row in expected}) > 20
-    assert grouped(spark, texts, rule, block_bytes=30_000) == expected
+    assert grouped(spark, texts, rule, block_bytes=block_bytes) == expected
+
+
+def test_texts_that_share_only_boilerplate_are_parted_without_tiles(spark):
+    boilerplate, rule = prose(1, 100, 100), Similarity(3, 85)
+    texts = [f"{boilerplate} {prose(seed, 22)}" for seed in range(2, 200)]
+    texts += [edited(text, seed, 1) for seed, text in enumerate(texts[:40])]
+    with mock.patch.object(near_dedup, "_outsider_tiles", wraps=near_dedup._outsider_tiles) as tiling:
+        assert grouped(spark, texts, rule, block_bytes=20_000) == brute_force(texts, rule)
+    assert tiling.call_args.args[0].isEmpty()
 
 
 def test_a_register_holds_the_leading_zeros_and_the_bits_after_the_first_one():
