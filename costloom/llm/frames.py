@@ -1,9 +1,10 @@
 """DataFrame and Column helpers that the corpus operators share."""
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costloom.sources.scratch import scratch_folder
@@ -14,19 +15,26 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
-    """Write the rows to shared scratch space and read them back.
+    """Write the rows to shared scratch space and read them back, so that nothing before this is computed again.
 
-    Nothing before this point is ever computed again, so Spark may release the shuffle files that led to it.
     Store an aggregate before joining it back to its input: only then can adaptive execution split a hot key.
     """
     spark = rows.sparkSession
-    folder, before = scratch_folder(spark, label), spark.conf.get(_RELEASE_SHUFFLES)
+    folder = scratch_folder(spark, label)
+    with releasing_shuffles(spark):
+        rows.write.parquet(folder, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free the shuffle files of each write in the block as soon as it ends, not at some later time."""
+    before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        rows.write.parquet(folder, compression="zstd")
+        yield
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
-    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def row_key() -> Column:
