@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costloom.llm.arrays import text_batches
@@ -95,10 +95,9 @@ def _learn_lexicons(examples: DataFrame, max_terms: int) -> list[Lexicon]:
     toxic_share = examples.agg(F.avg("label")).first()[0] or 0.0
     weight = _weight(other_folds("toxic"), other_folds("clean"), toxic_share)
     seen = totals.where(F.array_max("toxic") > 0).withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(_FOLDS))))
-    telling = seen.select("fold", "term", weight.alias("weight")).where(F.col("weight") > 0)
-    rank = F.row_number().over(Window.partitionBy("fold").orderBy(F.desc("weight"), "term"))
-    entries = telling.withColumn("rank", rank).where(F.col("rank") <= max_terms).collect()
-    by_fold = ([entry for entry in entries if entry.fold == fold] for fold in range(_FOLDS + 1))
+    telling = stored(seen.select("fold", "term", weight.alias("weight")).where(F.col("weight") > 0), "toxic-terms")
+    best = (telling.where(F.col("fold") == fold).orderBy(F.desc("weight"), "term") for fold in range(_FOLDS + 1))
+    by_fold = (terms.take(max_terms) for terms in best)
     return [
         Lexicon(pa.array([entry.term for entry in own], pa.string()), np.array([entry.weight for entry in own]))
         for own in by_fold
