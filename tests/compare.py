@@ -7,16 +7,13 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from costloom.sources.tables import INPUT_SCHEMAS, table_path
-
 
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over the tables in a data folder."""
     with duckdb.connect() as connection:
-        for name in INPUT_SCHEMAS:
-            path = Path(table_path(data_dir, name))
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         result = connection.execute(sql)
         return [column[0] for column in result.description], result.fetchall()
 
