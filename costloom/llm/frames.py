@@ -11,7 +11,12 @@ from costloom.sources.scratch import scratch_folder
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    # Free the shuffle files of a write as soon as it ends, not at some later time.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # By default a hot key of a join stays in one task if the next step groups by it, to save a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
@@ -21,25 +26,30 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
-    with releasing_shuffles(spark):
+    with step_settings(spark):
         rows.write.parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark free the shuffle files of each write in the block as soon as it ends, not at some later time."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+def step_settings(spark: SparkSession) -> Iterator[None]:
+    """Let each write in the block split every hot join key and free its shuffle files when it ends."""
+    before = {key: spark.conf.get(key, None) for key in _STEP_SETTINGS}
+    for key, value in _STEP_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def row_key() -> Column:
     """A join key for a document that still works where ``doc_id`` is null or shared by different texts."""
-    return F.struct(F.col("doc_id"), F.hash("text").alias("text_hash"))
+    return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
 def lookup_side(rows: DataFrame) -> DataFrame:

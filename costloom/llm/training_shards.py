@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from costloom.llm.arrays import flat_bytes, run_offsets, slices_of, whole_groups
 from costloom.llm.bpe import Vocabulary
 from costloom.llm.feistel import FeistelPermutation
-from costloom.llm.frames import releasing_shuffles, stored
+from costloom.llm.frames import step_settings, stored
 from costloom.sources import filesystem
 from costloom.sources.task_files import locate, write_whole
 
@@ -90,7 +90,7 @@ def write_shards(
         ranges = wave.repartitionById(tasks, ((F.col("shard") - first) * tasks / (end - first)).cast("int"))
         ordered = ranges.sortWithinPartitions("slot", "position")
         written = ordered.mapInArrow(partial(_write_range, folder=folder, layout=layout), _INDEX_COLUMNS)
-        with releasing_shuffles(spark):
+        with step_settings(spark):
             written.write.mode("append").parquet(f"{folder}/{INDEX_FOLDER}")
 
     shards = spark.read.load(folder, "binaryFile", pathGlobFilter="shard-*.bin")
