@@ -9,6 +9,7 @@ whole item. No step loses a match.
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import chain, islice, pairwise
 
 import ahocorasick
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from costloom.llm.arrays import balanced_ranges, offsets_of, positions_in, run_offsets, text_batches
 from costloom.llm.edit_distance import WORD_BITS, Patterns
-from costloom.llm.frames import stored, unused_name
+from costloom.llm.frames import row_key, stored, unused_name, with_findings
 
 _MATCH = pa.struct({"item_id": pa.int64(), "distance": pa.int64(), "end": pa.int64()})
 _MATCHES = "array<struct<item_id: long, distance: long, end: long>>"
@@ -41,8 +42,8 @@ def find_benchmark_items(
     item is held if a part of the text is within ``edit_percent`` of its length in edits, rounded down. A match has
     the least ``distance`` and the character offset in the document at which it first reaches its ``end``.
 
-    Documents are not shuffled. The tasks get the items in blocks of about ``block_chars`` characters, with one
-    pass over the corpus for each block.
+    The tasks get the items in blocks of about ``block_chars`` characters, with one pass over the corpus for each
+    block. With one block nothing is shuffled. Further blocks store only their matches, which are joined on once.
 
     Null and empty texts hold nothing; texts of any length are searched whole. Items that are null or shorter than
     ``min_item_chars`` when normalised are no evidence of a leak and match nothing. Items with one id count as one.
@@ -52,17 +53,25 @@ def find_benchmark_items(
         raise ValueError("edit_percent must be from 0 to 49, and min_item_chars at least 1")
     items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.length("text") >= min_item_chars).distinct()
     blocks = max(1, -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars))
-    for block in range(blocks):
+
+    def search(block: int) -> Column:
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        found = _matches_in(ItemIndex(rows, edit_percent, min_item_chars))
-        if block:
-            docs, found = stored(docs, "matched"), F.concat(column, found)
-        docs = docs.withColumn(column, F.sort_array(found))
+        return _matches_in(ItemIndex(rows, edit_percent, min_item_chars))
+
+    def stored_matches(block: int) -> DataFrame:
+        searched = docs.select(row_key().alias("key"), search(block).alias("matches"))
+        return stored(searched.select("key", F.explode("matches").alias("match")), "item-matches")
 
     def is_best(match: Column, index: Column) -> Column:
         return (index == 0) | ~match["item_id"].eqNullSafe(F.get(column, index - 1)["item_id"])
 
-    return docs.withColumn(column, F.filter(column, is_best))
+    marked, found = docs, search(0)
+    if blocks > 1:
+        matches = reduce(DataFrame.union, map(stored_matches, range(1, blocks)))
+        findings = stored(matches.groupBy("key").agg(F.collect_set("match").alias("finding")), "document-matches")
+        marked = with_findings(docs, findings, lambda finding: {column: F.coalesce(finding, F.array().cast(_MATCHES))})
+        found = F.concat(column, found)
+    return marked.withColumn(column, F.sort_array(found)).withColumn(column, F.filter(column, is_best))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **rules) -> DataFrame:

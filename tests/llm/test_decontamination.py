@@ -2,6 +2,7 @@
 
 import re
 from random import Random
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from costloom.llm import queries
+from costloom.llm import decontamination, queries
 from costloom.llm.decontamination import ItemIndex, find_benchmark_items
 from costloom.llm.edit_distance import Patterns
 from tests.llm.corpus import ODD_TEXTS, column_by_id, documents, prose
@@ -87,6 +88,15 @@ def test_case_punctuation_document_edges_and_odd_items(spark, block_chars):
     ]
 
 
+def test_many_blocks_store_no_text_and_keep_repeated_rows(spark):
+    wanted = [prose(seed, 20) for seed in range(6)]
+    docs = documents(spark, [" ".join(wanted), " ".join(wanted), wanted[4], None], doc_id=[1, 1, None, None])
+    with mock.patch.object(decontamination, "stored", wraps=decontamination.stored) as stored:
+        found = find_benchmark_items(docs, items(spark, *enumerate(wanted)), block_chars=300)
+    assert sorted(values(found, "matches.item_id")) == [[], [*range(6)], [*range(6)], [4]]
+    assert stored.called and not any("text" in call.args[0].columns for call in stored.call_args_list)
+
+
 def test_without_items_nothing_matches(spark):
     assert values(find_benchmark_items(documents(spark, [prose(1, 9)]), items(spark)), "matches") == [[]]
 
