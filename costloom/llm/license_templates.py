@@ -21,6 +21,7 @@ _NAMES = (
     ("CC0-1.0", "permissive", ("CC0 1.0", "CC0 1.0 Universal")),
     ("CC-BY-4.0", "permissive", ("CC BY 4.0", "a Creative Commons Attribution 4.0 International License")),
     ("MPL-2.0", "copyleft", ("the Mozilla Public License, version 2.0",)),
+    ("LGPL-2.1", "copyleft", ("the GNU Lesser General Public License, version 2.1",)),
     ("LGPL-3.0", "copyleft", ("the GNU Lesser General Public License, version 3",)),
     ("GPL-2.0", "copyleft", ("the GNU General Public License, version 2",)),
     ("GPL-3.0", "copyleft", ("the GNU General Public License, version 3",)),
@@ -85,6 +86,7 @@ TEMPLATES = (
         for name in names
         for opening in _OPENINGS
     ),
+    *(Template(identifier, family, f"SPDX-License-Identifier: {identifier}") for identifier, family, _ in _NAMES),
     Template("MIT", "permissive", _MIT_GRANT),
     Template("MIT", "permissive", f"{_MIT_GRANT} {_MIT_TERMS}"),
     Template("ISC", "permissive", _ISC_GRANT),
@@ -95,6 +97,7 @@ TEMPLATES = (
     Template("Apache-2.0", "permissive", _APACHE_HEADER),
     Template("Unlicense", "permissive", "This is free and unencumbered software released into the public domain."),
     Template("MPL-2.0", "copyleft", _MPL_HEADER),
+    Template("LGPL-2.1", "copyleft", _GNU_HEADER.format("Lesser General", 2.1)),
     Template("LGPL-3.0", "copyleft", _GNU_HEADER.format("Lesser General", 3)),
     Template("GPL-2.0", "copyleft", _GNU_HEADER.format("General", 2)),
     Template("GPL-3.0", "copyleft", _GNU_HEADER.format("General", 3)),

@@ -1,6 +1,6 @@
 """Licence detection by the Dice coefficient over word bigrams. Everything runs in Spark SQL functions, unshuffled.
 
-A licence is usually a small part of a document, so every line and every paragraph is compared, and the whole text.
+A licence is usually a small part of a document, so every sentence, line and paragraph is compared, and the whole.
 Two sets of sizes ``a`` and ``b`` with ``c`` bigrams in common score ``2c / (a + b)``. Since ``c`` is at most the
 smaller size, a passage is compared only with the templates of a similar size.
 """
@@ -17,6 +17,7 @@ from costloom.llm.license_templates import TEMPLATES, Template
 _WORD = r"[\p{L}\p{N}]+"
 # A line without letters or digits parts paragraphs, so that an empty comment line does too.
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
+_SENTENCE_BREAK = r"[.!?]\s"
 # "Copyright 2020 Some Name." differs from file to file and is no part of any licence.
 _COPYRIGHT_CLAIM = r"(?im)^[^\p{L}\p{N}\n©(]*+(?:copyright|\(c\)|©)(?:[ :]|\(c\)|©)*+\d{4}[^\n.]*+"
 _CATALOGUE = "array<struct<license: string, family: string, bigrams: array<string>>>"
@@ -24,11 +25,13 @@ _MATCHES = "array<struct<license: string, family: string, dice: double, passage:
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_percent: int = 80) -> DataFrame:
-    """Set ``licenses`` to the licences in each text, best first: ``license, family, dice`` and the ``passage``.
+    """Set ``licenses`` to the licences in each text: ``license, family, dice`` and the ``passage``.
 
     Texts and templates are normalised alike: copyright claims go, and words are runs of letters and digits in lower
     case, with 'licence' read as 'license'. Each passage names the one template that it scores highest with, if that
-    is at least ``min_percent``. Each licence is listed once. Ties go to the first name in alphabetical order.
+    is at least ``min_percent``. Each licence is listed once, with the passage that shares most bigrams with its
+    template. That number also orders the list, so a grant comes before a stock phrase such as 'All rights reserved'.
+    Ties go to the higher score, then to the first name in alphabetical order.
 
     Null, empty and one-word texts have no licences; texts of any length are scanned whole. Rows are independent, so
     repeated rows stay repeated. Other columns pass through.
@@ -50,12 +53,12 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
         def scored(entry: Column) -> Column:
             def match(common: Column) -> Column:
                 sizes = F.size(bigrams), F.size(entry["bigrams"])
-                found = _ranked_match(2 * common / (sizes[0] + sizes[1]), entry, passage)
+                found = _ranked_match(2 * common / (sizes[0] + sizes[1]), common, entry, passage)
                 return F.when(reaches(common, *sizes), found)
 
             return let(F.size(F.array_intersect(bigrams, entry["bigrams"])), match)
 
-        return F.array_min(F.transform(F.filter(catalogue, fits), scored))
+        return F.array_min(F.transform(F.filter(catalogue, fits), scored))["match"]
 
     def judge(passage: Column) -> Column:
         def if_possible(words: Column, distinct: Column) -> Column:
@@ -69,7 +72,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
         return let(_words(passage), lambda words: if_possible(words, F.array_distinct(words)))
 
     text = F.coalesce("text", F.lit(""))
-    passages = F.array_distinct(F.concat(F.split(text, "\n"), F.split(text, _PARAGRAPH_BREAK), F.array(text)))
+    parts = (F.split(text, end) for end in (_SENTENCE_BREAK, "\n", _PARAGRAPH_BREAK))
+    passages = F.array_distinct(F.concat(*parts, F.array(text)))
     ranked = F.sort_array(F.array_compact(F.transform(passages, judge)))
     return docs.withColumn("licenses", let(ranked, _best_of_each_license).cast(_MATCHES))
 
@@ -95,9 +99,10 @@ def _bigrams(words: Column) -> Column:
     return F.array_distinct(F.transform(followers, lambda word, index: F.concat_ws(" ", words[index], word)))
 
 
-def _ranked_match(dice: Column, entry: Column, passage: Column) -> Column:
-    names = (entry[name].alias(name) for name in ("license", "family"))
-    return F.struct((-dice).alias("rank"), *names, passage.alias("passage"))
+def _ranked_match(dice: Column, common: Column, entry: Column, passage: Column) -> Column:
+    """A struct that sorts the templates of a passage, around a ``match`` that sorts the passages of a text."""
+    rank, names = (-dice).alias("rank"), (entry[name].alias(name) for name in ("license", "family"))
+    return F.struct(rank, F.struct((-common).alias("extent"), rank, *names, passage.alias("passage")).alias("match"))
 
 
 def _best_of_each_license(ranked: Column) -> Column:

@@ -18,13 +18,16 @@ def bigrams(text):
 
 
 def brute_force(text, templates=tuple((template, bigrams(template.text)) for template in TEMPLATES)):
-    """Each licence's best score, from comparing every line, paragraph and the whole with every template."""
-    best = {}
-    for own in map(bigrams, {*text.split("\n"), *re.split(r"\n[^\w\n]*\n", text), text}):
-        rank, name = min((-2 * len(own & its) / (len(own) + len(its)), known.license) for known, its in templates)
+    """Each licence's longest match, from holding each sentence, line, paragraph and the whole against all templates."""
+    matches, best = [], {}
+    for own in map(bigrams, {*re.split(r"[.!?]\s", text), *text.split("\n"), *re.split(r"\n[^\w\n]*\n", text), text}):
+        shared = ((len(own & its), len(own) + len(its), known.license) for known, its in templates)
+        rank, extent, name = min((-2 * common / sizes, -common, name) for common, sizes, name in shared)
         if -rank >= 0.8:
-            best[name] = max(-rank, best.get(name, 0))
-    return sorted(best.items(), key=lambda match: (-match[1], match[0]))
+            matches.append((extent, rank, name))
+    for _, rank, name in sorted(matches):
+        best.setdefault(name, -rank)
+    return list(best.items())
 
 
 def found_in(spark, texts, **options):
@@ -33,7 +36,8 @@ def found_in(spark, texts, **options):
 
 
 def test_pruning_loses_no_match(spark):
-    changed = [edited(template.text, seed, seed) for template in TEMPLATES for seed in range(4)]
+    wordings = [template.text for template in TEMPLATES]
+    changed = [edited(text, seed, min(seed, len(text.split(" ")))) for text in wordings for seed in range(4)]
     texts = [*changed, *(f"{prose(1, 20)}\n\n{text} {prose(2, 2)}\n\n{TEMPLATES[0].text}" for text in changed[::3])]
     assert found_in(spark, texts + ODD_TEXTS) == [brute_force(text or "") for text in texts + ODD_TEXTS]
 
@@ -53,6 +57,27 @@ def test_wrapping_comment_marks_case_spelling_and_copyright_claims_do_not_matter
     ]
 
 
+def test_a_grant_outranks_a_stock_phrase_and_a_clause_that_a_shorter_licence_shares(spark):
+    def longest(name):
+        return max((template.text for template in TEMPLATES if template.license == name), key=len)
+
+    claim = "Copyright 2021 Example Ltd. All rights reserved."
+    in_paragraphs = re.sub(r" (?=\d\. )", "\n\n", longest("BSD-3-Clause"))
+    found = found_in(spark, [f"{claim}\n\n{edited(longest('MIT'), 1, 1)}", f"{claim}\n\n{in_paragraphs}"])
+    assert [matches[0][0] for matches in found] == ["MIT", "BSD-3-Clause"]
+
+
+def test_notices_inside_a_line_and_identifier_tags_are_found(spark):
+    notices = {
+        f"{prose(1, 40, 40)} Released under the MIT License. {prose(2, 40, 40)}": [("MIT", 1.0)],
+        f"// SPDX-License-Identifier: Apache-2.0\n{prose(3, 40)}": [("Apache-2.0", 1.0)],
+        "/* SPDX-License-Identifier: GPL-2.0-or-later */": [("GPL-2.0", 2 * 5 / (5 + 7))],
+        "Licensed under the GNU Lesser General Public License, version 2.1": [("LGPL-2.1", 1.0)],
+        "# SPDX-License-Identifier: Unheard": [],
+    }
+    assert found_in(spark, list(notices)) == list(notices.values())
+
+
 def test_a_callers_templates_with_a_score_worked_out_by_hand_and_a_tie(spark):
     templates = [Template("Z", "reserved", "a b c d e"), Template("Y", "reserved", "a b c d f"), Template("X", "", "")]
     assert found_in(spark, ["a b c d x", "a b c x"], templates=templates, min_percent=75) == [[("Y", 0.75)], []]
