@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costloom.llm.arrays import text_batches
@@ -47,6 +47,22 @@ class ToxicityModel:
         unpacked = scored.select(f"{row}.*", F.col("prediction").alias(score))
         return unpacked.withColumn("score", F.col(score)).drop(score)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder, so that later jobs can score without the labels."""
+        self.trees.save(f"{folder}/trees")
+        self.calibration.save(f"{folder}/calibration")
+        spark.createDataFrame(pa.table(self.lexicon._asdict())).write.parquet(f"{folder}/lexicon")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ToxicityModel":
+        """The model that ``save`` wrote."""
+        entries = spark.read.parquet(f"{folder}/lexicon").toArrow()
+        return cls(
+            Lexicon(entries["terms"].combine_chunks(), entries["weights"].to_numpy()),
+            GBTClassificationModel.load(f"{folder}/trees"),
+            IsotonicRegressionModel.load(f"{folder}/calibration"),
+        )
+
 
 def train(
     docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, max_terms: int = 5_000, n_trees: int = 20

@@ -74,12 +74,23 @@ def test_neither_held_out_labels_nor_other_columns_reach_a_score(spark, scores,
     assert [row.score for row in again] == pytest.approx([row.score for row in scores])
 
 
-def test_learned_insults_are_found_in_disguise_and_at_the_end_of_a_long_text(spark):
+@pytest.fixture(scope="module")
+def model(spark):
     texts = [f"{prose(n, 30 + n)} {INSULTS[n % 3] if n % 4 == 0 else ''}" for n in range(400)]
     marks = [(n, int(n % 4 == 0)) for n in range(400)]
     labels = spark.createDataFrame([*marks, *marks, (None, 1)], "doc_id long, toxic int")
-    model = toxicity.train(documents(spark, texts), labels, max_examples=300, n_trees=5)
+    return toxicity.train(documents(spark, texts), labels, max_examples=300, n_trees=5)
+
+
+def test_a_saved_model_gives_the_same_scores(spark, model, tmp_path):
+    model.save(spark, str(tmp_path))
+    loaded = toxicity.ToxicityModel.load(spark, str(tmp_path))
+    docs = documents(spark, [f"{prose(999, 90)} zorch", prose(999, 90), None])
+    before, after = (dict(values(one.score(docs), "doc_id", "score")) for one in (model, loaded))
+    assert after == before and after[0] > after[1]
+
 
+def test_learned_insults_are_found_in_disguise_and_at_the_end_of_a_long_text(spark, model):
     probes = [f"{prose(999, 90)} {word}" for word in ("Z0RCH!!", "q.u.a.g.h", "zorches")] + [f"{prose(9, 50_000)} wux"]
     docs = documents(spark, [*probes, prose(999, 90), *ODD_TEXTS])
     clashing = dict.fromkeys(["features", "prediction", "probability", "tree_score", "score", "label"], F.lit("mine"))
