@@ -60,14 +60,15 @@ def quote_all(evidence: DataFrame) -> DataFrame:
 
 
 def spend_summary(evidence: DataFrame) -> DataFrame:
-    """One row with a ``summary`` in plain English: the exact cost of all evidence lines, and of each service."""
+    """One row with ``evidence_lines`` and a ``summary`` in plain English of their exact cost, also by service."""
     by_service = evidence.dropna(subset="evidence").groupBy("service")
     services = by_service.agg(F.count("*").alias("lines"), exact_sum().alias("cost"))
     part = F.format_string("%s %s USD", "service", to_cents("cost").cast("string"))
     parts = F.sort_array(F.collect_list(F.struct(-F.col("cost"), part.alias("text"))))["text"]
     sentence = "%d lines cost %s USD in all. By service, the costliest first: %s."
     summary = F.format_string(sentence, F.sum("lines"), reported_sum("cost").cast("string"), F.array_join(parts, ", "))
-    return services.agg(F.when(F.count("*") > 0, summary).alias("summary"))
+    size = F.coalesce(F.sum("lines"), F.lit(0))
+    return services.agg(size.alias("evidence_lines"), F.when(size > 0, summary).alias("summary"))
 
 
 def digest(evidence: DataFrame, by: Sequence[str] = (), count: int = 5) -> DataFrame:

@@ -11,7 +11,8 @@ from costloom.operators.spikes import DEFAULT_RULE, SpikeRule, anomaly_days, top
 from costloom.schemas import REPORTED
 from costloom.sources.warehouse import Warehouse
 
-# Takes rows of `evidence`, `service` and `cost_usd`, and returns one row with a `summary`.
+# Takes rows of `evidence`, `service` and `cost_usd`, and returns one row with a `summary`. If that row also counts
+# the `evidence_lines`, the day is not read again to count them.
 Summarizer = Callable[[DataFrame], DataFrame]
 # Takes rows and the name of their text column, and adds `likely_cause`.
 Classifier = Callable[[DataFrame, str], DataFrame]
@@ -59,18 +60,27 @@ def explain_top_anomaly(
     worst = warehouse.publish(TOP_ANOMALY, top_anomaly(days))
     contributors = warehouse.publish(CONTRIBUTORS, evidence.top_contributors(lines, worst))
     verdict = classify_anomaly(contributors, summarize, classify).select(F.struct("*")).scalar()
-    explanation = worst.withColumn("verdict", verdict).select(
+    day = _counted_summary(_evidence_of(lines, worst), summarize or evidence.spend_summary)
+    explanation = worst.withColumns({"verdict": verdict, "day": day.select(F.struct("*")).scalar()}).select(
         "usage_date",
         "total_cost",
         "spike_ratio",
-        _evidence_of(lines, worst).agg(F.count("evidence")).scalar().alias("evidence_lines"),
+        "day.evidence_lines",
         contributors.agg(F.sum("cost_usd").cast(REPORTED)).scalar().alias("contributor_cost"),
-        summarize_anomaly(lines, worst, summarize or evidence.spend_summary).scalar().alias("anomaly_day_summary"),
+        F.col("day.summary").alias("anomaly_day_summary"),
         F.coalesce("verdict.likely_cause", F.lit(UNKNOWN)).alias("likely_cause"),
         "verdict.contributor_summary",
     )
     return warehouse.publish(EXPLANATION, explanation)
 
 
+def _counted_summary(rows: DataFrame, summarize: Summarizer) -> DataFrame:
+    summary = summarize(rows)
+    if "evidence_lines" in summary.columns:
+        return summary
+    counted = rows.agg(F.count("evidence").alias("evidence_lines"))
+    return counted.withColumn("summary", summary.select("summary").scalar())
+
+
 def _evidence_of(lines: DataFrame, day: DataFrame) -> DataFrame:
     return evidence.with_evidence(evidence.lines_of_day(lines, day), evidence.LINE_FIELDS)
