@@ -2,11 +2,13 @@
 
 A licence is usually a small part of a document, so every sentence, line and paragraph is compared, and the whole.
 Two sets of sizes ``a`` and ``b`` with ``c`` bigrams in common score ``2c / (a + b)``. Since ``c`` is at most the
-smaller size, a passage is compared only with the templates of a similar size.
+smaller size, a passage is compared only with the templates of a similar size. Each template also has words of
+which a match must hold one, and a text without any such word is not cut into passages. Neither step loses a match.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +43,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
     entries = _catalogue(docs.sparkSession, templates)
     catalogue = F.from_json(F.lit(json.dumps(entries)), _CATALOGUE)
     known_words = sorted({word for entry in entries for bigram in entry["bigrams"] for word in bigram.split(" ")})
+    telling_words = sorted({word for entry in entries for word in _telling_words(entry["bigrams"], min_percent)})
 
     def reaches(common: Column, size: Column, other_size: Column) -> Column:
         return 200 * common.cast("long") >= min_percent * (size.cast("long") + other_size)
@@ -73,7 +76,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
 
     text = F.coalesce("text", F.lit(""))
     parts = (F.split(text, end) for end in (_SENTENCE_BREAK, "\n", _PARAGRAPH_BREAK))
-    passages = F.array_distinct(F.concat(*parts, F.array(text)))
+    may_match = F.exists(_all_words(text), lambda word: word.isin(telling_words))
+    passages = F.when(may_match, F.array_distinct(F.concat(*parts, F.array(text)))).otherwise(F.array())
     ranked = F.sort_array(F.array_compact(F.transform(passages, judge)))
     return docs.withColumn("licenses", let(ranked, _best_of_each_license).cast(_MATCHES))
 
@@ -89,8 +93,21 @@ def _catalogue(spark: SparkSession, templates: Sequence[Template]) -> list[dict]
     ]
 
 
+def _telling_words(bigrams: Sequence[str], min_percent: int) -> Iterator[str]:
+    """A template's longest words, until its bigrams without any of them are too few to reach the score."""
+    rest = [bigram.split(" ") for bigram in bigrams]
+    while 200 * len(rest) >= min_percent * (len(rest) + len(bigrams)):
+        longest = max(chain.from_iterable(rest), key=len)
+        rest = [pair for pair in rest if longest not in pair]
+        yield longest
+
+
 def _words(passage: Column) -> Column:
-    spelled = F.replace(F.lower(F.regexp_replace(passage, _COPYRIGHT_CLAIM, "")), F.lit("licence"), F.lit("license"))
+    return _all_words(F.regexp_replace(passage, _COPYRIGHT_CLAIM, ""))
+
+
+def _all_words(text: Column) -> Column:
+    spelled = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
     return F.regexp_extract_all(spelled, F.lit(_WORD), 0)
 
 
