@@ -3,8 +3,12 @@
 A hash rolls over the hashes of the lines, and a chunk ends where it is lower than on both sides. Such a boundary
 depends only on the lines next to it, so text put in front of a copied passage does not shift the chunks inside
 it. Chunks have two lines at least and three on average.
+
+A short passage, or the edge of a long one, seldom fills a chunk. So every pair of successive non-blank lines is
+looked up as well. Pairs overlap, and so they cover any repeated passage from its first to its last non-blank line.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -14,24 +18,28 @@ from costloom.llm.frames import WORD, let, lookup_side, row_key, stored, with_fi
 
 
 def remove_repeated_chunks(docs: DataFrame, window_lines: int = 2, with_counts: bool = True) -> DataFrame:
-    """Keep the first occurrence of every chunk of lines in the corpus, and cut the others out of ``text``.
+    """Cut out of ``text`` every chunk and every pair of lines that the corpus holds at an earlier place.
 
-    First means lowest ``doc_id`` (null lowest), then earliest line. A fingerprint only nominates chunks; they go
-    if their bytes are equal. Chunks with fewer than two non-blank lines always stay. Lines end at line feeds.
-    ``with_counts`` also sets ``n_lines``, ``n_removed_lines`` and ``n_removed_chunks``. Other columns pass through.
+    Earlier means lower ``doc_id`` (null lowest), then wholly on earlier lines. A fingerprint only nominates lines;
+    they go if their bytes are equal. A non-blank line stays where it first occurs, and where it is repeated without
+    a neighbour. Lines end at line feeds. ``with_counts`` also sets ``n_lines``, ``n_removed_lines`` and
+    ``n_removed_chunks``, the number of unbroken stretches that were cut. Other columns pass through.
 
     Every row is returned. Null and empty texts stay as they are, a null having no lines, and a text of any length
     is chunked whole. Rows equal in ``doc_id`` and ``text`` are one document and get the same result.
     """
-    chunks = line_chunks(docs, window_lines)
-    counts = chunks.groupBy("fingerprint").count()
+    # Together the spans hold each line three times, so they travel without their bytes until they are suspects.
+    spans = stored(line_chunks(docs, window_lines).unionByName(line_pairs(docs)).drop("chunk"), "line-spans")
+    counts = spans.groupBy("fingerprint").count()
     repeated = stored(counts.where(F.col("count") > 1).select("fingerprint"), "repeated-chunks")
-    suspects = stored(chunks.join(lookup_side(repeated), "fingerprint", "semi"), "suspect-chunks")
+    suspects = stored(_with_bytes(spans.join(lookup_side(repeated), "fingerprint", "semi"), docs), "suspect-chunks")
 
-    place, same_bytes = F.struct("key", "first_line"), ["fingerprint", "chunk"]
-    originals = stored(suspects.groupBy(*same_bytes).agg(F.min(place).alias("original")), "original-chunks")
-    copies = suspects.join(originals, same_bytes).where(place != F.col("original"))
-    cuts = copies.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("first_line", "end_line"))).alias("finding"))
+    start, end = (F.struct("key", F.col(edge).alias("line")) for edge in ("first_line", "end_line"))
+    same_bytes = ["fingerprint", "chunk"]
+    originals = stored(suspects.groupBy(*same_bytes).agg(F.min(end).alias("original_end")), "original-chunks")
+    copies = suspects.join(originals, same_bytes).where(start >= F.col("original_end"))
+    lines = copies.select("key", F.explode(F.sequence("first_line", F.col("end_line") - 1)).alias("line"))
+    cuts = lines.groupBy("key").agg(F.sort_array(F.collect_set("line")).alias("finding"))
 
     def columns(found: Column) -> dict[str, Column]:
         return {"text": _text_without(found)} | (_counts(found) if with_counts else {})
@@ -41,16 +49,44 @@ def remove_repeated_chunks(docs: DataFrame, window_lines: int = 2, with_counts:
 
 def line_chunks(docs: DataFrame, window_lines: int = 2) -> DataFrame:
     """The multi-line chunks: ``key``, lines from ``first_line`` up to ``end_line``, ``chunk`` and ``fingerprint``."""
-    chunks = let(F.split("text", "\n"), lambda lines: _chunks(lines, window_lines))
-    rows = docs.select(row_key().alias("key"), "text").select("key", F.inline(chunks))
-    return rows.withColumn("fingerprint", F.xxhash64("chunk"))
+    return _spans(docs, "chunk", lambda lines: _chunks(lines, window_lines))
+
+
+def line_pairs(docs: DataFrame) -> DataFrame:
+    """Every two successive non-blank lines with the blank ones between them, in the columns of ``line_chunks``."""
+    return _spans(docs, "pair", _pairs)
+
+
+def _spans(docs: DataFrame, kind: str, ranges: Callable[[Column], Column]) -> DataFrame:
+    spans = let(F.split("text", "\n"), lambda lines: _spelled(lines, ranges(lines)))
+    rows = docs.select(row_key().alias("key"), "text").select("key", F.inline(spans))
+    # Without the kind, every chunk of two lines would be nominated by the pair in the same place.
+    return rows.withColumn("fingerprint", F.xxhash64(F.lit(kind), "chunk"))
+
+
+def _with_bytes(spans: DataFrame, docs: DataFrame) -> DataFrame:
+    """The spans with their ``chunk``. A text is fetched and split once, however many spans it has."""
+    parts = F.collect_set(F.struct("first_line", "end_line", "fingerprint")).alias("parts")
+    wanted = stored(spans.groupBy("key").agg(parts), "suspect-spans")
+    texts = docs.select(row_key().alias("key"), "text").join(lookup_side(wanted), "key")
+    return texts.select("key", F.inline(let(F.split("text", "\n"), lambda lines: _spelled(lines, F.col("parts")))))
+
+
+def _spelled(lines: Column, ranges: Column) -> Column:
+    return F.transform(ranges, lambda part: part.withField("chunk", F.array_join(_lines_in(lines, part), "\n")))
+
+
+def _pairs(lines: Column) -> Column:
+    def successive(filled: Column) -> Column:
+        return F.transform(F.slice(filled, 2, F.size(filled)), lambda last, index: _line_range(filled[index], last + 1))
+
+    return let(F.array_compact(F.transform(lines, lambda line, at: F.when(line.rlike(WORD), at))), successive)
 
 
 def _chunks(lines: Column, window_lines: int) -> Column:
     def between(edges: Column) -> Column:
         ranges = F.transform(F.slice(edges, 2, F.size(edges)), lambda end, index: _line_range(edges[index], end))
-        filled = F.filter(ranges, lambda part: F.size(F.filter(_lines_in(lines, part), lambda x: x.rlike(WORD))) > 1)
-        return F.transform(filled, lambda part: part.withField("chunk", F.array_join(_lines_in(lines, part), "\n")))
+        return F.filter(ranges, lambda part: F.size(F.filter(_lines_in(lines, part), lambda x: x.rlike(WORD))) > 1)
 
     return let(let(_rolling_hashes(lines, window_lines), _edges), between)
 
@@ -80,21 +116,20 @@ def _edges(rolling: Column) -> Column:
     return F.concat(F.array(F.lit(0)), F.array_compact(F.transform(rolling, edge_after)), F.array(F.size(rolling)))
 
 
-def _text_without(cuts: Column) -> Column:
+def _text_without(cut: Column) -> Column:
     def remaining(lines: Column) -> Column:
-        starts, ends = F.array_prepend(cuts["end_line"], 0), F.array_append(cuts["first_line"], F.size(lines))
-        kept = F.zip_with(starts, ends, lambda start, end: _lines_in(lines, _line_range(start, end)))
-        return F.array_join(F.flatten(kept), "\n")
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), cut)
+        return F.array_join(F.transform(kept, lambda line: lines[line]), "\n")
 
-    return F.when(cuts.isNull(), F.col("text")).otherwise(let(F.split("text", "\n"), remaining))
+    return F.when(cut.isNull(), F.col("text")).otherwise(let(F.split("text", "\n"), remaining))
 
 
-def _counts(cuts: Column) -> dict[str, Column]:
-    removed = F.aggregate(cuts, F.lit(0), lambda total, cut: total + cut["end_line"] - cut["first_line"])
+def _counts(cut: Column) -> dict[str, Column]:
+    stretch_starts = F.filter(cut, lambda line, index: ~F.get(cut, index - 1).eqNullSafe(line - 1))
     counts = {
         "n_lines": F.array_size(F.split("text", "\n")),
-        "n_removed_lines": removed,
-        "n_removed_chunks": F.array_size(cuts),
+        "n_removed_lines": F.array_size(cut),
+        "n_removed_chunks": F.array_size(stretch_starts),
     }
     return {name: F.coalesce(count, F.lit(0)).cast("long") for name, count in counts.items()}
 

@@ -10,6 +10,7 @@ from tests.llm.corpus import column_by_id, documents, prose
 from tests.rows import values
 
 SPARK_HASH_SEED = 42
+BLANKS = " \t\r\v\f"
 
 
 def chunks_of(lines):
@@ -21,14 +22,18 @@ def chunks_of(lines):
 
 
 def brute_force(texts):
-    seen = set()
-    for text in texts:
-        kept = []
-        for chunk in chunks_of((text or "").split("\n")):
-            if chunk not in seen or sum(bool(line.strip(" \t\r\v\f")) for line in chunk) < 2:
-                kept += chunk
+    seen, first_ends = set(), {}
+    for number, text in enumerate(texts):
+        lines, cut, at = (text or "").split("\n"), set(), 0
+        for chunk in chunks_of(lines):
+            if chunk in seen and sum(bool(line.strip(BLANKS)) for line in chunk) > 1:
+                cut.update(range(at, at + len(chunk)))
             seen.add(chunk)
-        yield text and "\n".join(kept)
+            at += len(chunk)
+        for first, last in pairwise(at for at, line in enumerate(lines) if line.strip(BLANKS)):
+            if first_ends.setdefault(tuple(lines[first : last + 1]), (number, last)) < (number, first):
+                cut.update(range(first, last + 1))
+        yield text and "\n".join(line for at, line in enumerate(lines) if at not in cut)
 
 
 def cleaned(spark, texts):
@@ -45,14 +50,38 @@ def test_the_query_matches_brute_force(spark, request, corpus):
         assert not row.text or row.text.count("\n") + 1 == row.n_lines - row.n_removed_lines
 
 
-def test_a_shifted_passage_goes_but_for_its_edges_and_single_lines_stay(spark):
+def test_a_shifted_passage_goes_whole_and_single_lines_stay(spark):
     passage = prose(1, 400)
     shifted = [f"{prose(seed, 10 * seed)}\n{passage}\n{prose(100 + seed, 30)}" for seed in range(2, 8)]
     first, copy, *rest, line, same_line = cleaned(spark, [passage, passage, *shifted, "a line\n\n", "a line\n\n"])
     assert (first, copy, line, same_line) == (passage, "", "a line\n\n", "a line\n\n")
     for seed, text in enumerate(rest, 2):
         assert text.startswith(prose(seed, 10 * seed)) and text.endswith(prose(100 + seed, 30))
-        assert len(set(text.split("\n")) & set(passage.split("\n"))) <= 10
+        assert not set(text.split("\n")) & set(passage.split("\n"))
+
+
+@pytest.mark.parametrize("gap", ["\n", "\n \n"])
+def test_short_passages_go_whole_from_amid_different_text(spark, gap):
+    texts, expected = [], []
+    for seed, length in enumerate([2, 3, 4, 5, 6] * 10):
+        passage = prose(seed, 10 * length).replace("\n", gap)
+        a, b, c, d = (prose(1000 * side + seed, 10 + 10 * ((seed + side) % 4)) for side in range(1, 5))
+        texts += [f"{a}\n{passage}\n{b}", f"{c}\n{passage}\n{d}"]
+        expected += [(texts[-2], 0, 0), (f"{c}\n{d}", passage.count("\n") + 1, 1)]
+    result = line_dedup.remove_repeated_chunks(documents(spark, texts)).orderBy("doc_id")
+    assert values(result, "text", "n_removed_lines", "n_removed_chunks") == expected
+
+
+def test_a_pair_is_no_copy_of_one_that_it_overlaps(spark):
+    assert cleaned(spark, ["a\na\na", "b\nb\nb\nb\nb", "c\na\na\nd"]) == ["a\na\na", "b\nb", "c\nd"]
+
+
+def test_pairs_with_one_fingerprint_but_other_bytes_stay(spark):
+    def colliding(docs, pairs=line_dedup.line_pairs):
+        return pairs(docs).withColumn("fingerprint", F.lit(0))
+
+    with mock.patch.object(line_dedup, "line_pairs", colliding):
+        assert cleaned(spark, ["a\nb\nc", "a\nB\nc", "d\na\nb"]) == ["a\nb\nc", "a\nB\nc", "d"]
 
 
 def test_chunks_with_one_fingerprint_but_other_bytes_stay(spark):
