@@ -5,8 +5,10 @@ again. So a load that stopped, or that runs twice, neither halves nor doubles a
 """
 
 from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -16,6 +18,7 @@ from costloom.operators.records import malformed_files, split_files, split_lines
 from costloom.plans.load_history import LoadHistory
 from costloom.schemas import EXPORT_FILES, RAW, RECORDLESS_FILES
 from costloom.session import tuned_for_small_files
+from costloom.sources import filesystem, json_files
 from costloom.sources.scratch import materialize
 from costloom.sources.stage import Stage
 from costloom.sources.stage_writer import SUFFIXES
@@ -26,8 +29,10 @@ UNREADABLE_FILES = "quarantine/unreadable_files"
 
 BYTES_PER_BATCH = 256 * 1024**3
 FILES_PER_BATCH = 50_000
-# Larger files are read by many tasks, if they are plain JSON lines. The records are the same either way.
+# Larger files of JSON lines are streamed, plain ones by many tasks. The records are the same either way.
 BLOCKWISE_BYTES = 128 * 1024**2
+# The records of a larger file that one task has cut are dealt out to many, in runs of so many.
+SPREAD_BYTES, RECORDS_PER_RUN = 128 * 1024, 1000
 # Spark cannot read a larger file in one piece.
 WHOLE_FILE_BYTES = 2**31 - 2**20
 # The most filename text that is broadcast to look files up in the load history.
@@ -36,6 +41,7 @@ BROADCAST_NAME_BYTES = 16 * 1024**2
 # Spark's text reader would decompress files with these endings, or ignore the layout that they state.
 _CODEC_ENDINGS = (".gz", ".gzip", ".bz2", ".deflate", ".lz4", ".snappy", ".zst", ".zstd")
 _NEVER_BLOCKWISE = (*_CODEC_ENDINGS, SUFFIXES[True], SUFFIXES[False])
+_HEAD_BYTES = 1024**2
 
 
 def load_stage(stage: Stage, warehouse: Warehouse, listing: DataFrame | None = None) -> None:
@@ -95,15 +101,17 @@ def _in_batches(files: Iterable[Row]) -> Iterator[list[Row]]:
 
 
 def _load_batch(files: Sequence[Row], stage: Stage, warehouse: Warehouse, history: LoadHistory) -> None:
-    large = [file for file in files if file.size_bytes > BLOCKWISE_BYTES and not file.path.endswith(_NEVER_BLOCKWISE)]
-    lines, unfit = split_lines(stage.read_lines(file.path for file in large)) if large else (None, set())
+    large = [file for file in files if file.size_bytes > BLOCKWISE_BYTES and _may_be_lines(file, stage)]
+    lines, unfit = _line_records(large, stage) if large else ([], set())
     in_blocks = {file.filename for file in large} - unfit
     whole = [file for file in files if file.size_bytes and file.filename not in in_blocks]
     faults = {file.filename: "too_large" for file in whole if file.size_bytes > WHOLE_FILE_BYTES}
     paths = {file.filename: file.path for file in whole if file.filename not in faults}
 
     records = split_files(stage.read(paths.values()))
-    _append(records if lines is None else records.unionByName(lines), warehouse)
+    if any(file.size_bytes > SPREAD_BYTES for file in whole):
+        records = _spread(records)
+    _append(reduce(lambda rows, more: rows.unionByName(more), lines, records), warehouse)
     first_rows = warehouse.raw.read_last_write().where(F.col("file_row") == 1)
     landed = {row.filename for row in first_rows.select("filename").collect()}
 
@@ -119,6 +127,32 @@ def _load_batch(files: Sequence[Row], stage: Stage, warehouse: Warehouse, histor
         history.recordless.append(outcomes.coalesce(1))
 
 
+def _may_be_lines(file: Row, stage: Stage) -> bool:
+    if file.path.endswith(".gz"):
+        # The text reader holds a line whole, and an array on one line may unpack to any size.
+        return json_files.begins_as_gzip_lines(filesystem.head(stage.spark, file.path, _HEAD_BYTES))
+    return not file.path.endswith(_NEVER_BLOCKWISE)
+
+
+def _line_records(files: Sequence[Row], stage: Stage) -> tuple[list[DataFrame], set[str]]:
+    """``split_lines`` of these files. Damaged gzip fails the whole read, so it is found by halving and named unfit."""
+    try:
+        records, unfit = split_lines(stage.read_lines(file.path for file in files))
+        return [records], unfit
+    except Py4JJavaError as error:
+        if "FAILED_READ_FILE" not in str(error) or not any(file.path.endswith(".gz") for file in files):
+            raise
+    if len(files) == 1:
+        return [], {files[0].filename}
+    (left, left_unfit), (right, right_unfit) = _line_records(files[::2], stage), _line_records(files[1::2], stage)
+    return left + right, left_unfit | right_unfit
+
+
+def _spread(records: DataFrame) -> DataFrame:
+    runs = records.withColumn("run", F.floor(F.col("file_row") / RECORDS_PER_RUN))
+    return runs.hint("rebalance", "filename", "run").drop("run")
+
+
 def _set_aside(files: DataFrame, warehouse: Warehouse, table: str) -> None:
     quarantine = warehouse.table(table, files.schema)
     quarantine.append(files.join(quarantine.read(), ["filename", "modified_ts"], "anti"))

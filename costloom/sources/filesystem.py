@@ -1,6 +1,7 @@
 """The few folder operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import re
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,6 +59,13 @@ def input_files(rows: DataFrame) -> list[str]:
     return _texts(rows.sparkSession, rows._jdf.inputFiles())
 
 
+def head(spark: SparkSession, path: str, size: int) -> bytes:
+    """The first ``size`` bytes of a file, or all of a shorter one."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    with closing(filesystem.open(hadoop_path)) as stream:
+        return bytes(stream.readNBytes(size))
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, unless they exist."""
     filesystem, hadoop_path = _resolve(spark, folder)

@@ -2,18 +2,22 @@
 
 Spark's JSON reader cannot give an array's elements as they are spelled, so Python's parser finds their ends. The
 text is decompressed and parsed as a stream: a task holds the stored bytes and one record, never the whole text.
+The records of a large array wait in a temporary file until its end has shown that it is sound.
 """
 
 import codecs
 import gzip
 import io
 import json
+import pickle
 import re
 import sys
 import zlib
 from collections import deque
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from contextlib import suppress
+from itertools import chain, groupby, islice
+from tempfile import SpooledTemporaryFile
 from typing import TextIO
 
 import pyarrow as pa
@@ -46,8 +50,8 @@ def records_of(content: bytes, multiline: bool | None = None) -> Iterator[str]:
         if multiline is not None:
             documents = [content.decode()] if multiline else content.decode().split("\n")
             return (record for document in documents for record in _document_records(document))
-        if _is_one_value(_open(content)):
-            return _value_records(_open(content))
+        with suppress(json.JSONDecodeError):
+            return _read_ahead(_value_records(_open(content)))
         text = _open(content)
         first = next((line for line in text if line.strip(_SPACE)), None)
         deque(iter(lambda: text.read(_CHARS_AT_ONCE), ""), maxlen=0)
@@ -62,6 +66,16 @@ def records_of(content: bytes, multiline: bool | None = None) -> Iterator[str]:
     return (record for line in _open(content) for record in _document_records(line.removesuffix("\n")))
 
 
+def begins_as_gzip_lines(head: bytes) -> bool:
+    """Whether these first bytes of a file are gzip, and show a whole first line that is a JSON value."""
+    try:
+        start = zlib.decompressobj(wbits=31).decompress(head, 16 * _CHARS_AT_ONCE)
+        first, line_feed, _ = start.removeprefix(codecs.BOM_UTF8).lstrip(_SPACE.encode()).partition(b"\n")
+        return bool(line_feed) and _is_one_value(io.StringIO(first.decode()))
+    except (zlib.error, UnicodeError, RecursionError):
+        return False
+
+
 def split_file_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From ``filename, multiline, content`` to a row per record, or one with the ``fault`` of an unreadable file."""
 
@@ -104,6 +118,21 @@ def _open(content: bytes) -> TextIO:
     return io.TextIOWrapper(stream, "utf-8", newline="\n")
 
 
+def _read_ahead(records: Iterable[str]) -> Iterator[str]:
+    """The same records, but all taken before this returns, so that any error comes before the first of them."""
+
+    def replayed() -> Iterator[str]:
+        with SpooledTemporaryFile(16 * _CHARS_AT_ONCE) as spool:
+            count = 0
+            for count, record in enumerate(records, 1):
+                pickle.dump(record, spool)
+            spool.seek(0)
+            yield from (pickle.load(spool) for _ in range(count))
+
+    rest = replayed()
+    return chain(list(islice(rest, 1)), rest)
+
+
 def _document_records(document: str) -> list[str]:
     opening = document.lstrip(_SPACE)[:1]
     if opening != "[":

@@ -12,7 +12,7 @@ from costloom.operators.load_audit import load_status
 from costloom.plans import ingest
 from costloom.plans.load_history import LoadHistory
 from costloom.queries.loading import ingest_mixed_stage, ingest_raw, live_stage_status
-from costloom.sources import stored_table
+from costloom.sources import json_files, stored_table
 from costloom.sources.stage import Stage
 from costloom.sources.stage_writer import stored_name
 from costloom.sources.tables import read_table
@@ -196,6 +196,41 @@ def test_large_and_compressed_files_are_numbered_across_blocks(spark, tmp_path,
     ]
 
 
+@pytest.mark.usefixtures("tiny_blocks")
+def test_gzip_lines_load_even_if_too_large_to_be_read_in_one_piece(stage, warehouse, monkeypatch):
+    monkeypatch.setattr(ingest, "WHOLE_FILE_BYTES", 10)
+    members = gzip.compress(TWO_RECORDS.encode("utf-8-sig")) + gzip.compress(TWO_RECORDS.encode())
+    local_path(stage, "a b%20[1].json.gz").write_bytes(members)
+    ingest.load_stage(stage, warehouse)
+    assert sorted(values(warehouse.raw.read(), "file_row", "raw_json")) == list(enumerate(TWO_RECORDS.split() * 2, 1))
+
+
+@pytest.mark.usefixtures("tiny_blocks")
+def test_damaged_gzip_lines_land_nothing_and_do_not_stop_the_others(stage, warehouse):
+    good = gzip.compress(TWO_RECORDS.encode())
+    damaged = {"cut.gz": good[:-3], "checksum.gz": good + good[:-8] + bytes(4) + good[-4:], "tail.gz": good + b"x"}
+    sound = {"good.gz": good, "plain.gz": TWO_RECORDS.encode(), "array.gz": gzip.compress(b"[\n1,\n2]")}
+    for name, content in (damaged | sound).items():
+        local_path(stage, name).write_bytes(content)
+    ingest.load_stage(stage, warehouse)
+    assert rows_per_file(warehouse.raw) == dict.fromkeys(sound, 2)
+    assert dict(values(warehouse.table(ingest.UNREADABLE_FILES).read(), "filename", "content")) == damaged
+
+
+def test_an_array_is_parsed_once():
+    with mock.patch.object(json_files, "_value_records", wraps=json_files._value_records) as parse:
+        assert list(json_files.records_of(b'[1,\n{"a": 2}]')) == ["1", '{"a": 2}']
+    assert parse.call_count == 1
+
+
+def test_the_records_of_a_large_array_are_written_by_several_tasks(stage, warehouse):
+    elements = [f'{{"cost_usd":{number}}}' for number in range(30_000)]
+    local_path(stage, "backfill.json").write_text(f"[{','.join(elements)}]")
+    ingest.load_stage(stage, warehouse)
+    assert len(warehouse.raw.read().inputFiles()) > 1
+    assert values(warehouse.raw.read().orderBy("file_row"), "raw_json") == elements
+
+
 def test_a_second_refresh_and_new_content_at_a_loaded_name_add_nothing(stage, warehouse):
     put(stage, "a", "b", "c")
     assert refresh(stage, warehouse, bytes_per_batch=60) == 6
