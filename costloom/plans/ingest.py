@@ -44,7 +44,9 @@ _NEVER_BLOCKWISE = (*_CODEC_ENDINGS, SUFFIXES[True], SUFFIXES[False])
 _HEAD_BYTES = 1024**2
 
 
-def load_stage(stage: Stage, warehouse: Warehouse, listing: DataFrame | None = None) -> None:
+def load_stage(
+    stage: Stage, warehouse: Warehouse, listing: DataFrame | None = None, bytes_per_batch: int | None = None
+) -> None:
     """Load the new files of a stage, or of a part of its listing, whatever their layout and compression.
 
     Only new files are opened. An unreadable one lands nothing, and is copied to quarantine with its fault.
@@ -53,7 +55,7 @@ def load_stage(stage: Stage, warehouse: Warehouse, listing: DataFrame | None = N
     with tuned_for_small_files(stage.spark):
         # Only names and sizes are fetched, which Spark's own listing of the stage has held here already.
         pending = history.pending(stage.listing() if listing is None else listing).collect()
-        for files in _in_batches({file.filename: file for file in pending}.values()):
+        for files in _in_batches({file.filename: file for file in pending}.values(), bytes_per_batch or BYTES_PER_BATCH):
             _load_batch(files, stage, warehouse, history)
             history.fold()
 
@@ -88,10 +90,10 @@ def unloaded_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     return files.join(loaded, "filename", "anti")
 
 
-def _in_batches(files: Iterable[Row]) -> Iterator[list[Row]]:
+def _in_batches(files: Iterable[Row], most_bytes: int) -> Iterator[list[Row]]:
     batch, size = [], 0
     for file in files:
-        if batch and (size + file.size_bytes > BYTES_PER_BATCH or len(batch) == FILES_PER_BATCH):
+        if batch and (size + file.size_bytes > most_bytes or len(batch) == FILES_PER_BATCH):
             yield batch
             batch, size = [], 0
         batch.append(file)

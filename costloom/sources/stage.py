@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Iterable
-from functools import partial
+from functools import cached_property, partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -13,7 +13,9 @@ from costloom.functions.dates import in_utc
 from costloom.session import tuned_for_small_files
 from costloom.sources import filesystem, generations
 from costloom.sources.scratch import scratch_folder
+from costloom.sources.stage_arrivals import StageArrivals
 from costloom.sources.stage_writer import NAME_BREAK, SUFFIXES, write_files
+from costloom.sources.task_files import can_reach
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _SCHEME_AND_HOST = r"\A[^/]*:(?://[^/]*)?"
@@ -44,6 +46,12 @@ class Stage:
         """An empty stage in shared scratch space, for a one-off run."""
         return cls(spark, scratch_folder(spark, "stage"))
 
+    @cached_property
+    def path_for_tasks(self) -> str | None:
+        """Where Python tasks find this folder, or None if only Spark's own readers can reach it."""
+        folder = filesystem.behind_mounts(self.spark, self.path)
+        return folder if can_reach(folder) else None
+
     def put(self, files: DataFrame) -> None:
         """Store rows of files byte for byte. Each remembers its name and, if it has one, its layout.
 
@@ -67,9 +75,18 @@ class Stage:
         return self.current(files)
 
     def arrivals(self, bytes_per_batch: int) -> DataFrame:
-        """A stream with a listing's columns: each non-empty file once, as it arrives. No file is opened."""
-        reader = self.spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge=ANY_FILE_AGE)
-        return self._describe(self._scan(reader))
+        """A stream with a listing's columns: each non-empty file at least once, as it arrives. No file is opened.
+
+        Tasks list the folders that have changed. Where they cannot, Spark's file stream offers so many bytes at a time.
+        """
+        if not self.path_for_tasks:
+            reader = self.spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge=ANY_FILE_AGE)
+            return self._describe(self._scan(reader))
+        self.spark.dataSource.register(StageArrivals)
+        reader, cores = self.spark.readStream.format(StageArrivals.name()), self.spark.sparkContext.defaultParallelism
+        files = reader.load(stage=self.path_for_tasks, tasks=cores)
+        path, modified = F.concat(F.lit(self.path.rstrip("/")), "name"), F.timestamp_millis("modified_ms")
+        return self._describe(files.withColumns({"path": path, "modificationTime": modified}))
 
     def current(self, files: DataFrame) -> DataFrame:
         """The rows of files to load: all but an export's markers and its unfinished or superseded files."""

@@ -4,7 +4,7 @@ import sys
 import uuid
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import FileSystem, FileType, LocalFileSystem
 from pyspark import cloudpickle
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
@@ -18,6 +18,15 @@ def locate(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(uri)
 
 
+def can_reach(folder: str) -> bool:
+    """Whether Arrow has a file system that sees this existing folder."""
+    try:
+        files, path = locate(folder)
+        return files.get_file_info(path).type == FileType.Directory
+    except (OSError, pa.ArrowException):
+        return False
+
+
 def write_whole(files: FileSystem, path: str, content: bytes | pa.Buffer) -> None:
     """Give the file its name only when it is complete, so that neither a reader nor a retry sees a part of it."""
     unfinished = f"{path.rpartition('/')[0]}/_unfinished-{uuid.uuid4().hex}"

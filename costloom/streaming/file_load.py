@@ -31,14 +31,14 @@ def start_load(
     """Append every arriving file's records to the raw table and, with ``curate``, to the fact.
 
     The stream carries only names and sizes. What prevents doubles is the load history, so a replayed batch and even
-    a lost checkpoint open no loaded file. A stream offers each path once: to take in an unreadable file that has
-    been repaired in place, run ``load_stage``.
+    a lost checkpoint open no loaded file. On storage that only Spark's readers reach, the stream offers each path
+    once: to take in an unreadable file that has been repaired in place there, run ``load_stage``.
     """
 
     def load_batch(arrivals: DataFrame, _batch_id: int) -> None:
         # An export's files are passed over until its marker arrives, and the stream does not offer them again.
         finished = stage.has_own_export() and not arrivals.where(generations.is_marker(F.col("filename"))).isEmpty()
-        load_stage(stage, warehouse, None if finished else stage.current(arrivals))
+        load_stage(stage, warehouse, None if finished else stage.current(arrivals), bytes_per_batch)
         if curate:
             keep_fact_current(warehouse)
 

@@ -18,6 +18,7 @@ from costloom.sources.stage_writer import stored_name
 from costloom.sources.tables import read_table
 from costloom.sources.warehouse import Warehouse
 from costloom.streaming.file_load import loading_continuously, refresh
+from costloom.streaming.runner import start_stream
 from tests import brute_force
 from tests.odd_tables import ODD_RECORDS
 from tests.rows import file_frame, file_row, moment, raw_frame, raw_row, setting, stops_before_commit, values
@@ -274,6 +275,35 @@ def test_files_that_land_while_the_job_runs_are_picked_up(stage, warehouse):
     assert rows_per_file(warehouse.fact) == {"a": 2, "b": 2}
 
 
+def test_the_stream_keeps_nothing_per_file_and_lists_only_changed_folders(stage, tmp_path):
+    def offered():
+        rows = []
+        start_stream(stage.arrivals(1000), lambda batch, _: rows.extend(batch.collect()), str(state)).awaitTermination()
+        return sorted(rows)
+
+    state = tmp_path / "checkpoint"
+    put(stage, "old/bill-1", "new/bill-2")
+    local_path(stage, "new/_unfinished").write_text("{")
+    assert offered() == sorted(stage.listing(with_empty=False).collect())
+    assert not any(b"bill-" in path.read_bytes() for path in state.rglob("*") if path.is_file())
+    put(stage, "new/bill-3")
+    assert [row.filename for row in offered()] == ["new/bill-2", "new/bill-3"]
+
+
+def test_a_refresh_after_a_stop_also_loads_the_folders_that_are_new_since(stage, warehouse):
+    put(stage, "old/a")
+    with stops_before_commit("raw/records"):
+        refresh(stage, warehouse)
+    put(stage, "new/b")
+    assert refresh(stage, warehouse) == 4
+
+
+def test_a_stage_that_python_tasks_cannot_reach_is_loaded_by_sparks_readers(stage, warehouse):
+    put(stage, "a", "b")
+    with mock.patch("costloom.sources.stage.can_reach", return_value=False):
+        assert refresh(Stage(stage.spark, stage.path), warehouse) == 4
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 1000])
 def test_a_load_leaves_earlier_rows_untouched(spark, warehouse, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(ingest, "BROADCAST_NAME_BYTES", broadcast_bytes)
