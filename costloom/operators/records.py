@@ -4,6 +4,8 @@ A file is one JSON document, or else every non-blank line is one. An array holds
 as in the file, and any other document, even a malformed one, is one record.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -12,7 +14,7 @@ from costloom.functions.json_values import is_well_formed
 from costloom.schemas import RECORD_KEYS, TAG_COLUMNS
 from costloom.sources import json_files
 from costloom.sources.scratch import materialize
-from costloom.sources.stage import as_contents
+from costloom.sources.stage import Stage, as_contents
 
 
 def nest_tags(lines: DataFrame) -> DataFrame:
@@ -31,9 +33,15 @@ def split_files(files: DataFrame) -> DataFrame:
     return _split(files).where(F.col("fault").isNull()).drop("fault")
 
 
-def unreadable_files(files: DataFrame) -> DataFrame:
-    """``filename, fault`` of the files whose gzip or UTF-8 is damaged, or that do not begin with JSON."""
-    return _split(files).where(F.col("fault").isNotNull()).select("filename", "fault")
+def split_staged(stage: Stage, listing: DataFrame, tasks: int) -> DataFrame:
+    """``filename, file_row, fault, raw_json`` of each record of the listed files, which so many tasks open.
+
+    A file whose gzip or UTF-8 is damaged, or that does not begin with JSON, gives one row with its ``fault``.
+    """
+    if not stage.path_for_tasks:
+        return _split(stage.read(file.path for file in listing.select("path").collect()))
+    split = partial(json_files.split_stored_batches, stage.path_for_tasks)
+    return stage.addresses(listing).repartition(tasks).mapInArrow(split, from_arrow_schema(json_files.FILE_RECORDS))
 
 
 def split_lines(lines: DataFrame) -> tuple[DataFrame, set[str]]:

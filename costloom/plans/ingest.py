@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from costloom.functions.dates import in_utc
-from costloom.operators.records import malformed_files, split_files, split_lines, unreadable_files
+from costloom.operators.records import malformed_files, split_files, split_lines, split_staged
 from costloom.plans.load_history import LoadHistory
 from costloom.schemas import EXPORT_FILES, RAW, RECORDLESS_FILES
 from costloom.session import tuned_for_small_files
@@ -26,9 +26,13 @@ from costloom.sources.warehouse import Warehouse
 
 REJECTED_FILES = "quarantine/files"
 UNREADABLE_FILES = "quarantine/unreadable_files"
+PENDING_FILES = "raw/pending_files"
 
 BYTES_PER_BATCH = 256 * 1024**3
 FILES_PER_BATCH = 50_000
+# Batches are put together from this many groups of files, so only the groups' totals need to be fetched.
+FILE_GROUPS = 4096
+BYTES_PER_TASK, FILES_PER_TASK = 16 * 1024**2, 2000
 # Larger files of JSON lines are streamed, plain ones by many tasks. The records are the same either way.
 BLOCKWISE_BYTES = 128 * 1024**2
 # The records of a larger file that one task has cut are dealt out to many, in runs of so many.
@@ -53,10 +57,15 @@ def load_stage(
     """
     history = LoadHistory(warehouse)
     with tuned_for_small_files(stage.spark):
-        # Only names and sizes are fetched, which Spark's own listing of the stage has held here already.
-        pending = history.pending(stage.listing() if listing is None else listing).collect()
-        for files in _in_batches({file.filename: file for file in pending}.values(), bytes_per_batch or BYTES_PER_BATCH):
-            _load_batch(files, stage, warehouse, history)
+        offered = history.pending(stage.listing() if listing is None else listing).dropDuplicates(["filename"])
+        group = F.pmod(F.xxhash64("filename"), F.lit(FILE_GROUPS))
+        # Once stored, the list is the same for every step of this load, whatever lands meanwhile.
+        pending = warehouse.publish(PENDING_FILES, offered.withColumn("group", group))
+        totals = F.count("*").alias("files"), F.sum("size_bytes").alias("bytes"), F.max("size_bytes").alias("largest")
+        groups = sorted(pending.groupBy("group").agg(*totals).collect())
+        for batch in _in_batches(groups, bytes_per_batch or BYTES_PER_BATCH):
+            files = pending.where(F.col("group").between(batch[0].group, batch[-1].group))
+            _load_batch(files, batch, stage, warehouse, history)
             history.fold()
 
 
@@ -90,39 +99,49 @@ def unloaded_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     return files.join(loaded, "filename", "anti")
 
 
-def _in_batches(files: Iterable[Row], most_bytes: int) -> Iterator[list[Row]]:
-    batch, size = [], 0
-    for file in files:
-        if batch and (size + file.size_bytes > most_bytes or len(batch) == FILES_PER_BATCH):
+def _in_batches(groups: Iterable[Row], most_bytes: int) -> Iterator[list[Row]]:
+    batch, size, files = [], 0, 0
+    for group in groups:
+        if batch and (size + group.bytes > most_bytes or files + group.files > FILES_PER_BATCH):
             yield batch
-            batch, size = [], 0
-        batch.append(file)
-        size += file.size_bytes
+            batch, size, files = [], 0, 0
+        batch.append(group)
+        size, files = size + group.bytes, files + group.files
     if batch:
         yield batch
 
 
-def _load_batch(files: Sequence[Row], stage: Stage, warehouse: Warehouse, history: LoadHistory) -> None:
-    large = [file for file in files if file.size_bytes > BLOCKWISE_BYTES and _may_be_lines(file, stage)]
+def _load_batch(
+    files: DataFrame, groups: Sequence[Row], stage: Stage, warehouse: Warehouse, history: LoadHistory
+) -> None:
+    size, largest = F.col("size_bytes"), max(group.largest for group in groups)
+    count, total = sum(group.files for group in groups), sum(group.bytes for group in groups)
+    cores = stage.spark.sparkContext.defaultParallelism
+    tasks = min(count, max(cores, total // BYTES_PER_TASK, count // FILES_PER_TASK))
+
+    # The bytes of a batch leave room for only a few files of this size.
+    large = files.where(size > BLOCKWISE_BYTES).collect() if largest > BLOCKWISE_BYTES else []
+    large = [file for file in large if _may_be_lines(file, stage)]
     lines, unfit = _line_records(large, stage) if large else ([], set())
     in_blocks = {file.filename for file in large} - unfit
-    whole = [file for file in files if file.size_bytes and file.filename not in in_blocks]
-    faults = {file.filename: "too_large" for file in whole if file.size_bytes > WHOLE_FILE_BYTES}
-    paths = {file.filename: file.path for file in whole if file.filename not in faults}
+    is_whole = size.between(1, WHOLE_FILE_BYTES) & ~F.col("filename").isin(*in_blocks)
 
-    records = split_files(stage.read(paths.values()))
-    if any(file.size_bytes > SPREAD_BYTES for file in whole):
+    records = split_staged(stage, files.where(is_whole), tasks).where(F.col("fault").isNull()).drop("fault")
+    if largest > SPREAD_BYTES:
         records = _spread(records)
     _append(reduce(lambda rows, more: rows.unionByName(more), lines, records), warehouse)
-    first_rows = warehouse.raw.read_last_write().where(F.col("file_row") == 1)
-    landed = {row.filename for row in first_rows.select("filename").collect()}
 
-    if doubtful := [path for filename, path in paths.items() if filename not in landed]:
-        faults |= dict(unreadable_files(stage.read(doubtful)).collect())
-    if rest := [file.asDict() | {"fault": faults.get(file.filename)} for file in files if file.filename not in landed]:
-        table = pa.Table.from_pylist(rest, to_arrow_schema(RECORDLESS_FILES))
+    recordless = files.join(warehouse.raw.read_last_write().where(F.col("file_row") == 1), "filename", "anti")
+    if rest := recordless.collect():
+        doubtful = split_staged(stage, recordless.where(is_whole), min(tasks, len(rest)))
+        faults = dict(doubtful.select("filename", "fault").dropna().collect())
+        unreadable = [file.path for file in rest if file.filename in faults]
+        too_large = {file.filename for file in rest if file.size_bytes > WHOLE_FILE_BYTES} - in_blocks
+        faults |= dict.fromkeys(too_large, "too_large")
+        rows = [file.asDict() | {"fault": faults.get(file.filename)} for file in rest]
+        table = pa.Table.from_pylist(rows, to_arrow_schema(RECORDLESS_FILES))
         outcomes = stage.spark.createDataFrame(table, RECORDLESS_FILES)
-        if unreadable := [paths[filename] for filename in faults.keys() & paths.keys()]:
+        if unreadable:
             contents = stage.read(unreadable).select("filename", "content")
             # The size of a batch bounds the outcomes.
             _set_aside(contents.join(F.broadcast(outcomes), "filename"), warehouse, UNREADABLE_FILES)

@@ -1,7 +1,7 @@
 """Cutting one file into the unchanged texts of its records, inside a task.
 
 Spark's JSON reader cannot give an array's elements as they are spelled, so Python's parser finds their ends. The
-text is decompressed and parsed as a stream: a task holds the stored bytes and one record, never the whole text.
+text is decompressed and parsed as a stream: a task holds a few megabytes and one record, never the whole text.
 The records of a large array wait in a temporary file until its end has shown that it is sound.
 """
 
@@ -14,15 +14,21 @@ import re
 import sys
 import zlib
 from collections import deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
+from functools import partial
 from itertools import chain, groupby, islice
 from tempfile import SpooledTemporaryFile
-from typing import TextIO
+from typing import BinaryIO, TextIO
 
 import pyarrow as pa
 from pyspark import cloudpickle
 
+from costloom.sources.task_files import locate
+
+# Gives a new stream of a file's bytes on every call.
+Opener = Callable[[], BinaryIO]
+
 FILE_RECORDS = pa.schema({"filename": pa.utf8(), "file_row": pa.int64(), "fault": pa.utf8(), "raw_json": pa.utf8()})
 BLOCK_RECORDS = FILE_RECORDS.insert(1, pa.field("block_start", pa.int64()))
 
@@ -40,30 +46,30 @@ class UnreadableFile(Exception):
     """The file cannot be loaded at all. The message is the fault."""
 
 
-def records_of(content: bytes, multiline: bool | None = None) -> Iterator[str]:
+def records_of(content: bytes | Opener, multiline: bool | None = None) -> Iterator[str]:
     """A file's records. ``UnreadableFile`` is raised at once, so a file never gives only some of them.
 
     Without a known layout, gzip is recognized by its first bytes, and a text that is not wholly one JSON value is
     taken line by line, provided that its first line is one.
     """
+    reopen = content if callable(content) else partial(io.BytesIO, content)
     try:
         if multiline is not None:
-            documents = [content.decode()] if multiline else content.decode().split("\n")
-            return (record for document in documents for record in _document_records(document))
+            return _stated_records(reopen, multiline)
         with suppress(json.JSONDecodeError):
-            return _read_ahead(_value_records(_open(content)))
-        text = _open(content)
+            return _read_ahead(_value_records(_open(reopen())))
+        text = _open(reopen())
         first = next((line for line in text if line.strip(_SPACE)), None)
-        deque(iter(lambda: text.read(_CHARS_AT_ONCE), ""), maxlen=0)
+        _read_to_end(text)
         if first is not None and not _is_one_value(io.StringIO(first)):
             raise UnreadableFile(NOT_JSON)
-    except (OSError, EOFError, zlib.error) as error:
+    except (gzip.BadGzipFile, EOFError, zlib.error) as error:
         raise UnreadableFile(BAD_GZIP) from error
     except UnicodeError as error:
         raise UnreadableFile(BAD_UTF8) from error
     except RecursionError as error:
         raise UnreadableFile(TOO_DEEP) from error
-    return (record for line in _open(content) for record in _document_records(line.removesuffix("\n")))
+    return _line_records(_open(reopen()))
 
 
 def begins_as_gzip_lines(head: bytes) -> bool:
@@ -78,17 +84,21 @@ def begins_as_gzip_lines(head: bytes) -> bool:
 
 def split_file_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From ``filename, multiline, content`` to a row per record, or one with the ``fault`` of an unreadable file."""
+    return _batches(_file_rows(_rows(batches)), FILE_RECORDS)
 
-    def rows() -> Iterator[tuple]:
-        for filename, multiline, content in _rows(batches):
-            try:
-                records = records_of(content, multiline)
-            except UnreadableFile as fault:
-                yield filename, 0, str(fault), None
-            else:
-                yield from ((filename, position, None, text) for position, text in enumerate(records, 1))
 
-    return _batches(rows(), FILE_RECORDS)
+def split_stored_batches(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows from ``filename, multiline`` and the ``name`` below ``folder`` at which this task opens a file."""
+    files, root = locate(folder)
+
+    def content(path: str) -> bytes | Opener:
+        with files.open_input_file(path) as file:
+            if file.size() <= _CHARS_AT_ONCE:
+                return file.read()
+        return lambda: io.BufferedReader(files.open_input_file(path), _CHARS_AT_ONCE)
+
+    stored = ((filename, multiline, content(f"{root}/{name}")) for filename, multiline, name in _rows(batches))
+    return _batches(_file_rows(stored), FILE_RECORDS)
 
 
 def split_line_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,8 +121,41 @@ def split_line_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordB
     return _batches(rows(), BLOCK_RECORDS)
 
 
-def _open(content: bytes) -> TextIO:
-    stream = gzip.open(io.BytesIO(content)) if content.startswith(b"\x1f\x8b") else io.BytesIO(content)
+def _file_rows(files: Iterable[tuple[str, bool | None, bytes | Opener]]) -> Iterator[tuple]:
+    for filename, multiline, content in files:
+        try:
+            records = records_of(content, multiline)
+        except UnreadableFile as fault:
+            yield filename, 0, str(fault), None
+        else:
+            yield from ((filename, position, None, text) for position, text in enumerate(records, 1))
+
+
+def _stated_records(reopen: Opener, multiline: bool) -> Iterator[str]:
+    def text() -> TextIO:
+        return io.TextIOWrapper(reopen(), "utf-8", newline="\n")
+
+    _read_to_end(text())
+    if not multiline:
+        return _line_records(text())
+    if _ValueReader(text()).take("["):
+        with suppress(json.JSONDecodeError, RecursionError):
+            return _read_ahead(_value_records(text()))
+    return iter(_document_records(text().read()))
+
+
+def _line_records(text: TextIO) -> Iterator[str]:
+    return (record for line in text for record in _document_records(line.removesuffix("\n")))
+
+
+def _read_to_end(text: TextIO) -> None:
+    deque(iter(lambda: text.read(_CHARS_AT_ONCE), ""), maxlen=0)
+
+
+def _open(stored: BinaryIO) -> TextIO:
+    is_gzip = stored.read(2) == b"\x1f\x8b"
+    stored.seek(0)
+    stream = gzip.open(stored) if is_gzip else stored
     if stream.read(len(codecs.BOM_UTF8)) != codecs.BOM_UTF8:
         stream.seek(0)
     return io.TextIOWrapper(stream, "utf-8", newline="\n")

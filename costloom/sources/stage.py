@@ -100,9 +100,11 @@ class Stage:
     def read(self, paths: Iterable[str]) -> DataFrame:
         """``filename, multiline, content`` of just these files. ``multiline`` is null where no layout is known."""
         files = self.spark.read.load(list(map(filesystem.literal, paths)), "binaryFile", _BINARY_FILE_SCHEMA)
-        path = F.col("path")
-        multiline = F.when(path.endswith(SUFFIXES[True]), True).when(path.endswith(SUFFIXES[False]), False)
-        return files.select(self._filename(path).alias("filename"), multiline.alias("multiline"), "content")
+        return files.select(*self._name_and_layout(F.col("path")), "content")
+
+    def addresses(self, listing: DataFrame) -> DataFrame:
+        """``filename, multiline`` of listed files, and the ``name`` of each below ``path_for_tasks``."""
+        return listing.select(*self._name_and_layout(F.col("path")), self._relative(F.col("path")).alias("name"))
 
     def read_lines(self, paths: Iterable[str]) -> DataFrame:
         """``filename, block_start`` and the bytes of each ``line`` of these files, which many tasks read in order."""
@@ -123,10 +125,17 @@ class Stage:
             in_utc(F.col("modificationTime")).alias("modified_ts"),
         )
 
-    def _filename(self, path: Column) -> Column:
+    def _name_and_layout(self, path: Column) -> tuple[Column, Column]:
+        multiline = F.when(path.endswith(SUFFIXES[True]), True).when(path.endswith(SUFFIXES[False]), False)
+        return self._filename(path).alias("filename"), multiline.alias("multiline")
+
+    def _relative(self, path: Column) -> Column:
         # Readers spell the scheme as 'file:' or 'file://', so it is taken off before the folder is.
         folder = re.sub(_SCHEME_AND_HOST, "", self.path).rstrip("/")
-        name = F.substr(F.regexp_replace(path, _SCHEME_AND_HOST, ""), F.lit(len(folder) + 2))
+        return F.substr(F.regexp_replace(path, _SCHEME_AND_HOST, ""), F.lit(len(folder) + 2))
+
+    def _filename(self, path: Column) -> Column:
+        name = self._relative(path)
         as_put = _percent_decoded(F.regexp_replace(name, f"{NAME_BREAK}|{_SUFFIX}", ""))
         return F.coalesce(F.when(name.rlike(_SUFFIX), as_put), name)
 

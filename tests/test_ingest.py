@@ -133,6 +133,25 @@ def test_batches_are_bounded_in_bytes_and_their_history_is_folded(stage, warehou
     assert rows_per_file(warehouse.raw) == dict(values(LoadHistory(warehouse).loaded_files()))
 
 
+def test_a_load_fetches_and_looks_up_no_sound_file_by_name(spark, stage, warehouse):
+    def noted(rows):
+        fetched.extend(found := collect(rows))
+        return found
+
+    put(stage, *(f"bill-{number}" for number in range(50)))
+    fetched, frames = [], type(spark.range(0))
+    collect = frames.collect
+    with mock.patch.object(frames, "collect", noted), mock.patch.object(Stage, "read", side_effect=AssertionError):
+        ingest.load_stage(stage, warehouse)
+    assert "bill-" not in str(fetched)
+    assert warehouse.raw.read().count() == 100
+
+
+def test_a_storage_error_is_not_taken_for_a_damaged_file():
+    with pytest.raises(TimeoutError):
+        json_files.records_of(mock.Mock(side_effect=TimeoutError))
+
+
 def test_any_filename_survives_the_stage_and_stays_inside_it(spark, tmp_path):
     stage = Stage(spark, str(tmp_path / "a stage"))
     names = ["a", "a/b", "/abs", "../up", "x/", "_SUCCESS", ".hidden", "a+b %41", "c:d", "e@lines", "ü" * 300, ""]
