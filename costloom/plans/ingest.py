@@ -9,7 +9,7 @@ from functools import reduce
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -35,7 +35,7 @@ FILE_GROUPS = 4096
 BYTES_PER_TASK, FILES_PER_TASK = 16 * 1024**2, 2000
 # Larger files of JSON lines are streamed, plain ones by many tasks. The records are the same either way.
 BLOCKWISE_BYTES = 128 * 1024**2
-# The records of a larger file that one task has cut are dealt out to many, in runs of so many.
+# The records of a larger file that one task has cut may be dealt out to many, in runs of so many.
 SPREAD_BYTES, RECORDS_PER_RUN = 128 * 1024, 1000
 # Spark cannot read a larger file in one piece.
 WHOLE_FILE_BYTES = 2**31 - 2**20
@@ -126,10 +126,13 @@ def _load_batch(
     in_blocks = {file.filename for file in large} - unfit
     is_whole = size.between(1, WHOLE_FILE_BYTES) & ~F.col("filename").isin(*in_blocks)
 
-    records = split_staged(stage, files.where(is_whole), tasks).where(F.col("fault").isNull()).drop("fault")
-    if largest > SPREAD_BYTES:
-        records = _spread(records)
-    _append(reduce(lambda rows, more: rows.unionByName(more), lines, records), warehouse)
+    def records(chosen: Column) -> DataFrame:
+        return split_staged(stage, files.where(is_whole & chosen), tasks).where(F.col("fault").isNull()).drop("fault")
+
+    # A shuffle pays only for a file that would keep one core busy long after the others have finished.
+    share = max(SPREAD_BYTES, min(total // cores, BLOCKWISE_BYTES))
+    spread = [_spread(records(size > share))] if largest > share else []
+    _append(reduce(lambda rows, more: rows.unionByName(more), lines + spread, records(size <= share)), warehouse)
 
     recordless = files.join(warehouse.raw.read_last_write().where(F.col("file_row") == 1), "filename", "anti")
     if rest := recordless.collect():

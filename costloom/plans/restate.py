@@ -9,21 +9,26 @@ from costloom.plans.curate import withdraw
 from costloom.plans.ingest import load_stage
 from costloom.plans.load_history import LoadHistory
 from costloom.plans.validation import control_totals, require_equal
+from costloom.session import tuned_for_small_files
 from costloom.sources import generations
 from costloom.sources.day_exports import DayExport
 from costloom.sources.stage import Stage
 from costloom.sources.warehouse import Warehouse
 
+# A task sorts the fact rows of its split by day, and they take about ten times the stored size.
+_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m"}
+
 
 def export_and_restate(lines: DataFrame, stage_path: str, warehouse_root: str) -> DataFrame:
-    """Export the lines over whatever export is there, load them, and return the new fact.
+    """Export the lines as gzip JSON over whatever export is there, load them, and return the new fact.
 
     The raw table keeps the rows of all earlier exports, while the fact holds only the current one. It shows once
     its count and cost equal those of the lines, so a run that stopped is simply repeated.
     """
     spark = lines.sparkSession
     stage, warehouse = Stage(spark, stage_path), Warehouse(spark, warehouse_root)
-    export = DayExport(stage)
+    # Every run writes all lines anew, and the files of earlier runs stay until retention rules take them.
+    export = DayExport(stage, compressed=True)
     export.overwrite(nest_tags(lines))
     load_stage(stage, warehouse, stage.listing(with_empty=False))
 
@@ -31,7 +36,10 @@ def export_and_restate(lines: DataFrame, stage_path: str, warehouse_root: str) -
         require_equal("fact against exported lines", control_totals(lines), control_totals(fact))
 
     is_current = export.holds(F.col("filename"))
-    warehouse.fact.replace(build_fact(warehouse.raw.read().where(is_current)), check=equals_lines)
+    # Each exported file holds one day, so its raw rows are grouped by day without another shuffle.
+    warehouse.fact.rebalances = False
+    with tuned_for_small_files(spark, _SMALL_SPLITS):
+        warehouse.fact.replace(build_fact(warehouse.raw.read().where(is_current)), check=equals_lines)
 
     # From now on every other way to curate this warehouse leaves the earlier exports out as well.
     exported = LoadHistory(warehouse).loaded_files().where(generations.folder_of(F.col("filename")) != "")

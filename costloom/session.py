@@ -50,13 +50,13 @@ def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
 
 
 @contextmanager
-def tuned_for_small_files(spark: SparkSession) -> Iterator[None]:
-    """Apply the small-file settings inside the block, except those that the session's owner has chosen.
+def tuned_for_small_files(spark: SparkSession, more: Mapping[str, str] | None = None) -> Iterator[None]:
+    """Apply the small-file settings and any ``more`` inside the block, except those that the session's owner has chosen.
 
     They affect only speed and file sizes, never a result.
     """
     # By default a listing starts one task for every file or folder, only to learn its size.
-    wanted = SMALL_FILE_SETTINGS | {LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
+    wanted = SMALL_FILE_SETTINGS | {LISTING_TASKS: str(spark.sparkContext.defaultParallelism), **(more or {})}
     applied = [key for key in wanted if spark.conf.get(key, None) is None]
     for key in applied:
         spark.conf.set(key, wanted[key])

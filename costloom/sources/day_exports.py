@@ -21,10 +21,12 @@ class DayExport:
     An overwrite shows all at once, and from then on no listing or load of the stage sees the old files. Those that
     this very object wrote are then removed; an earlier run's are left to retention rules. Vendors deliver to
     folders of the same layout, so an export folder that this library did not start is refused.
+    With ``compressed`` new files are gzip, at about a tenth of the size. Reads and loads take either kind.
     """
 
-    def __init__(self, stage: Stage):
+    def __init__(self, stage: Stage, compressed: bool = False):
         self.stage = stage
+        self.compressed = compressed
         self.path = f"{stage.path}/{EXPORT_FOLDER}"
         self._own_generations: list[str] = []
         if filesystem.list_names(stage.spark, self.path) and not stage.has_own_export():
@@ -78,7 +80,7 @@ class DayExport:
             .option("maxRecordsPerFile", RECORDS_PER_FILE)
         )
         with tuned_for_small_files(spark):
-            writer.json(self.path, compression="none", ignoreNullFields=True)
+            writer.json(self.path, compression="gzip" if self.compressed else "none", ignoreNullFields=True)
         filesystem.write_marker(spark, f"{self.stage.path}/{MARKER_FOLDER}/{generation}")
         for unused in self.unused_folders() if self._own_generations else ():
             if unused.rpartition("=")[2] in self._own_generations:

@@ -183,7 +183,7 @@ class StoredTable:
             # Rebalancing gives each day few files, and still splits a very large day over many tasks.
             by_day = rows.hint("rebalance", self.day_column) if self.rebalances else self._with_day(rows)
             with tuned_for_small_files(rows.sparkSession):
-                by_day.write.partitionBy(self.day_column).parquet(self._folder(commit))
+                by_day.write.partitionBy(self.day_column).parquet(self._folder(commit), compression="zstd")
         for day in days:
             # Even an empty folder says that this write has the last word on its day.
             filesystem.make_folder(self.spark, f"{self._folder(commit)}/{self.day_column}={day or _UNDATED}")

@@ -89,6 +89,14 @@ def test_reexported_spend_counts_once_even_after_a_stop(spark, stage, warehouse)
     assert control_totals(warehouse.fact.read()) == (2, 20)
 
 
+def test_a_restatement_stores_far_less_than_the_text_of_its_records(spark, stage, warehouse, tmp_path):
+    lines = frame(spark, [line(0, number, service="storage", resource_id=f"res-{number}") for number in range(20_000)])
+    assert control_totals(export_and_restate(lines, stage.path, warehouse.root)) == control_totals(lines)
+    text_bytes = sum(map(len, values(to_cost_records(lines), "cost_record")))
+    assert sum(path.stat().st_size for path in tmp_path.rglob("part-*")) < text_bytes / 4
+    assert values(export.folder_totals(day_exports.DayExport(stage)), "record_count") == [20_000]
+
+
 def test_an_export_never_overwrites_files_that_it_did_not_write(stage):
     stage.put(file_frame(stage.spark, file_row("exports/dt=2026-01-01/vendor.json", "{}")))
     with pytest.raises(FileExistsError):

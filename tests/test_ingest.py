@@ -251,6 +251,15 @@ def test_the_records_of_a_large_array_are_written_by_several_tasks(stage, wareho
     assert values(warehouse.raw.read().orderBy("file_row"), "raw_json") == elements
 
 
+def test_the_records_of_many_files_of_like_size_are_not_shuffled(spark, stage, warehouse):
+    count = 2 * spark.sparkContext.defaultParallelism
+    for number in range(count):
+        local_path(stage, f"{number}.json").write_text(TWO_RECORDS + " " * ingest.SPREAD_BYTES)
+    with mock.patch.object(ingest, "_spread", side_effect=AssertionError("records were shuffled")):
+        ingest.load_stage(stage, warehouse)
+    assert warehouse.raw.read().count() == 2 * count
+
+
 def test_a_second_refresh_and_new_content_at_a_loaded_name_add_nothing(stage, warehouse):
     put(stage, "a", "b", "c")
     assert refresh(stage, warehouse, bytes_per_batch=60) == 6
