@@ -8,6 +8,7 @@ from costloom.functions.json_values import is_blank
 from costloom.functions.money import exact_sum
 from costloom.operators.record_fields import with_fields
 from costloom.operators.records import split_files
+from costloom.session import tuned_for_small_files
 from costloom.sources.scratch import materialize
 
 # The copies of one file are spread over this many groups.
@@ -50,7 +51,9 @@ def recent_raw(raw: DataFrame, count: int = 5) -> DataFrame:
 def load_reconciliation(files: DataFrame, raw: DataFrame) -> DataFrame:
     """Per file, its records against its raw rows, with a verdict: ok, pending, mismatch or not_staged."""
     positions = split_files(files).select("filename", "file_row").union(files.select("filename", F.lit(0)))
-    staged = positions.groupBy("filename").agg(F.max("file_row").alias("staged_records"))
+    # The records are counted here and now, while files reach Python only a few at a time.
+    with tuned_for_small_files(files.sparkSession):
+        staged = materialize(positions.groupBy("filename").agg(F.max("file_row").alias("staged_records")), "counts")
     landed = raw.groupBy("filename").agg(
         F.count("*").alias("raw_rows"), F.count_distinct("file_row").alias("raw_positions")
     )

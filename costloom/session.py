@@ -16,6 +16,8 @@ SMALL_FILE_SETTINGS = {
     "spark.sql.files.openCostInBytes": "64k",
     # Write the day folders of even a small table side by side.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    # Where a row is a whole file, the default of 10,000 rows at once would fill each Python worker's memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
 }
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 

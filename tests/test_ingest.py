@@ -7,8 +7,9 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
-from costloom.operators.load_audit import load_status
+from costloom.operators.load_audit import load_reconciliation, load_status
 from costloom.plans import ingest
 from costloom.plans.load_history import LoadHistory
 from costloom.queries.loading import ingest_mixed_stage, ingest_raw, live_stage_status
@@ -354,3 +355,17 @@ def test_a_strict_load_quarantines_a_file_once_and_accepts_its_repair(spark, war
 
     ingest.load_whole_files(file_frame(spark, file_row("bad", "[1,2]\n3", modified=1)), warehouse)
     assert rows_per_file(warehouse.raw) == {"good": 2, "bad": 3}
+
+
+def test_a_reconciliation_hands_python_only_a_few_files_at_a_time(spark):
+    def watched(batches):
+        for batch in batches:
+            if batch.nbytes > 4 << 20:
+                raise MemoryError(f"{batch.nbytes} bytes at once")
+            yield from split([batch])
+
+    split, body = json_files.split_file_batches, F.rpad(F.lit(TWO_RECORDS), 20_000, " ").alias("body")
+    names = spark.range(1000, numPartitions=1).select(F.col("id").cast("string").alias("filename"))
+    with mock.patch.object(json_files, "split_file_batches", watched):
+        counts = load_reconciliation(names.select("*", F.lit(False).alias("multiline"), body), raw_frame(spark))
+        assert values(counts, "staged_records", "verdict") == [(2, "pending")] * 1000
