@@ -14,7 +14,7 @@ from costloom.functions.json_values import is_well_formed
 from costloom.schemas import RECORD_KEYS, TAG_COLUMNS
 from costloom.sources import json_files
 from costloom.sources.scratch import materialize
-from costloom.sources.stage import Stage, as_contents
+from costloom.sources.stage import Stage, as_pieces
 
 
 def nest_tags(lines: DataFrame) -> DataFrame:
@@ -76,4 +76,4 @@ def malformed_files(files: DataFrame) -> DataFrame:
 
 
 def _split(files: DataFrame) -> DataFrame:
-    return as_contents(files).mapInArrow(json_files.split_file_batches, from_arrow_schema(json_files.FILE_RECORDS))
+    return as_pieces(files).mapInArrow(json_files.split_file_batches, from_arrow_schema(json_files.FILE_RECORDS))

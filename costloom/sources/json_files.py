@@ -18,7 +18,7 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
 from functools import partial
 from itertools import chain, groupby, islice
-from tempfile import SpooledTemporaryFile
+from tempfile import NamedTemporaryFile, SpooledTemporaryFile
 from typing import BinaryIO, TextIO
 
 import pyarrow as pa
@@ -83,8 +83,8 @@ def begins_as_gzip_lines(head: bytes) -> bool:
 
 
 def split_file_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From ``filename, multiline, content`` to a row per record, or one with the ``fault`` of an unreadable file."""
-    return _batches(_file_rows(_rows(batches)), FILE_RECORDS)
+    """From the pieces of files to a row per record, or one with the ``fault`` of an unreadable file."""
+    return _batches(_file_rows(_joined(_rows(batches))), FILE_RECORDS)
 
 
 def split_stored_batches(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,6 +121,21 @@ def split_line_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordB
     return _batches(rows(), BLOCK_RECORDS)
 
 
+def _joined(pieces: Iterator[tuple]) -> Iterator[tuple[str, bool | None, bytes | Opener]]:
+    """From ``filename, multiline, piece, is_last`` to files. One of several pieces waits in a temporary file."""
+    for filename, multiline, piece, is_last in pieces:
+        if is_last:
+            yield filename, multiline, piece
+            continue
+        with NamedTemporaryFile() as spool:
+            spool.write(piece)
+            while not is_last:
+                *_, piece, is_last = next(pieces)
+                spool.write(piece)
+            spool.flush()
+            yield filename, multiline, partial(open, spool.name, "rb")
+
+
 def _file_rows(files: Iterable[tuple[str, bool | None, bytes | Opener]]) -> Iterator[tuple]:
     for filename, multiline, content in files:
         try:

@@ -23,6 +23,7 @@ _SUFFIX = rf"(?:{'|'.join(SUFFIXES.values())})\z"
 
 # By default a file stream ignores files that are a week older than the newest one it has seen.
 ANY_FILE_AGE = "36500d"
+PIECE_BYTES = 1024**2
 
 
 def as_contents(files: DataFrame) -> DataFrame:
@@ -33,6 +34,17 @@ def as_contents(files: DataFrame) -> DataFrame:
     return files.select("filename", layout.alias("multiline"), "content")
 
 
+def as_pieces(files: DataFrame) -> DataFrame:
+    """``filename, multiline, piece, is_last``: each file's bytes in successive rows, so Python need not hold it whole.
+
+    The pieces are in order only until the next shuffle.
+    """
+    sized = as_contents(files).withColumn("size", F.greatest(F.length("content"), F.lit(1)))
+    starts = sized.withColumn("start", F.explode(F.sequence(F.lit(1), "size", F.lit(PIECE_BYTES))))
+    piece, is_last = F.substr("content", "start", F.lit(PIECE_BYTES)), F.col("size") - F.col("start") < PIECE_BYTES
+    return starts.select("filename", "multiline", piece.alias("piece"), is_last.alias("is_last"))
+
+
 class Stage:
     """A folder of JSON files of any layout, plain or gzip. A ``filename`` is a path relative to it."""
 

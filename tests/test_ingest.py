@@ -358,14 +358,28 @@ def test_a_strict_load_quarantines_a_file_once_and_accepts_its_repair(spark, war
 
 
 def test_a_reconciliation_hands_python_only_a_few_files_at_a_time(spark):
-    def watched(batches):
-        for batch in batches:
-            if batch.nbytes > 4 << 20:
-                raise MemoryError(f"{batch.nbytes} bytes at once")
-            yield from split([batch])
-
-    split, body = json_files.split_file_batches, F.rpad(F.lit(TWO_RECORDS), 20_000, " ").alias("body")
+    body = F.rpad(F.lit(TWO_RECORDS), 20_000, " ").alias("body")
     names = spark.range(1000, numPartitions=1).select(F.col("id").cast("string").alias("filename"))
-    with mock.patch.object(json_files, "split_file_batches", watched):
+    with mock.patch.object(json_files, "split_file_batches", in_small_batches(json_files.split_file_batches)):
         counts = load_reconciliation(names.select("*", F.lit(False).alias("multiline"), body), raw_frame(spark))
         assert values(counts, "staged_records", "verdict") == [(2, "pending")] * 1000
+
+
+def in_small_batches(task):
+    """The same task, whose last argument is its batches, but it fails on one of over 4 MiB."""
+
+    def checked(batch):
+        if batch.nbytes > 4 << 20:
+            raise MemoryError(f"{batch.nbytes} bytes at once")
+        return batch
+
+    return lambda *given: task(*given[:-1], map(checked, given[-1]))
+
+
+def test_a_large_body_is_loaded_without_reaching_python_whole(spark, warehouse):
+    records = [f'{{"note":"{"€" * 1000}","cost_usd":{number}}}' for number in range(2000)]
+    lines, array = file_row("lines", "\n".join(records)), file_row("array", f"[{','.join(records)}]", multiline=True)
+    files = file_frame(spark, lines, file_row("empty", ""), array, file_row("small", "{}")).coalesce(1)
+    with mock.patch.object(json_files, "split_file_batches", in_small_batches(json_files.split_file_batches)):
+        ingest.load_files(files, warehouse)
+    assert values(warehouse.raw.read().orderBy("filename", "file_row"), "raw_json") == [*records, *records, "{}"]
