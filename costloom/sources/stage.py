@@ -70,7 +70,8 @@ class Stage:
         A name that is already staged keeps its content, so a put that stopped can simply be repeated.
         """
         write = partial(write_files, filesystem.behind_mounts(self.spark, self.path))
-        as_contents(files).mapInArrow(write, "filename string").write.format("noop").mode("append").save()
+        with tuned_for_small_files(files.sparkSession):
+            as_pieces(files).mapInArrow(write, "files long").write.format("noop").mode("append").save()
 
     def listing(self, with_empty: bool = True) -> DataFrame:
         """``path, filename, size_bytes, modified_ts`` of the files that are here now, without opening any.

@@ -2,6 +2,7 @@
 
 import re
 import sys
+from collections import deque
 from collections.abc import Iterator
 from urllib.parse import quote
 
@@ -9,7 +10,7 @@ import pyarrow as pa
 from pyarrow.fs import FileType
 from pyspark import cloudpickle
 
-from costloom.sources.task_files import locate, write_whole
+from costloom.sources.task_files import locate, write_pieces
 
 # The ending of a stored name says whether the file is one document, and that the rest is percent-encoded.
 SUFFIXES = {False: "@lines", True: "@document", None: "@any"}
@@ -30,14 +31,24 @@ def stored_name(filename: str, multiline: bool | None) -> str:
 
 
 def write_files(stage: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write one task's files below the existing folder ``stage``, and pass their names on."""
+    """Write one task's files below the existing folder ``stage``, piece by piece, and pass their number on."""
     files, root = locate(stage)
     if files.get_file_info(root).type != FileType.Directory:
         raise FileNotFoundError(f"an executor cannot see {stage}; a stage must lie on shared storage")
-    for batch in batches:
-        for filename, multiline, content in zip(batch["filename"], batch["multiline"], batch["content"]):
-            target = f"{root}/{stored_name(filename.as_py(), multiline.as_py())}"
-            if files.get_file_info(target).type == FileType.NotFound:
-                files.create_dir(target.rpartition("/")[0])
-                write_whole(files, target, content.as_buffer())
-        yield batch.select(["filename"])
+    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+
+    def pieces(piece: bytes, is_last: bool) -> Iterator[bytes]:
+        yield piece
+        while not is_last:
+            *_, piece, is_last = next(rows)
+            yield piece
+
+    count = 0
+    for count, (filename, multiline, *first) in enumerate(rows, 1):
+        target, content = f"{root}/{stored_name(filename, multiline)}", pieces(*first)
+        if files.get_file_info(target).type == FileType.NotFound:
+            files.create_dir(target.rpartition("/")[0])
+            write_pieces(files, target, content)
+        else:
+            deque(content, maxlen=0)
+    yield pa.record_batch({"files": [count]})

@@ -2,6 +2,7 @@
 
 import sys
 import uuid
+from collections.abc import Iterable
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, FileType, LocalFileSystem
@@ -29,7 +30,13 @@ def can_reach(folder: str) -> bool:
 
 def write_whole(files: FileSystem, path: str, content: bytes | pa.Buffer) -> None:
     """Give the file its name only when it is complete, so that neither a reader nor a retry sees a part of it."""
+    write_pieces(files, path, [content])
+
+
+def write_pieces(files: FileSystem, path: str, pieces: Iterable[bytes | pa.Buffer]) -> None:
+    """``write_whole`` for content that comes in pieces, of which only one is held at a time."""
     unfinished = f"{path.rpartition('/')[0]}/_unfinished-{uuid.uuid4().hex}"
     with files.open_output_stream(unfinished, compression=None) as file:
-        file.write(content)
+        for piece in pieces:
+            file.write(piece)
     files.move(unfinished, path)

@@ -14,8 +14,8 @@ from costloom.plans import ingest
 from costloom.plans.load_history import LoadHistory
 from costloom.queries.loading import ingest_mixed_stage, ingest_raw, live_stage_status
 from costloom.sources import json_files, stored_table
-from costloom.sources.stage import Stage
-from costloom.sources.stage_writer import stored_name
+from costloom.sources.stage import PIECE_BYTES, Stage
+from costloom.sources.stage_writer import stored_name, write_files
 from costloom.sources.tables import read_table
 from costloom.sources.warehouse import Warehouse
 from costloom.streaming.file_load import loading_continuously, refresh
@@ -383,3 +383,13 @@ def test_a_large_body_is_loaded_without_reaching_python_whole(spark, warehouse):
     with mock.patch.object(json_files, "split_file_batches", in_small_batches(json_files.split_file_batches)):
         ingest.load_files(files, warehouse)
     assert values(warehouse.raw.read().orderBy("filename", "file_row"), "raw_json") == [*records, *records, "{}"]
+
+
+def test_large_files_are_staged_byte_for_byte_without_reaching_python_whole(spark, stage):
+    bodies = {"large": "€ab" * PIECE_BYTES, "even": "x" * PIECE_BYTES, "over": "x" * PIECE_BYTES + "y", "empty": ""}
+    rows = [file_row(name, body) for name, body in ({"known": "z" * 3 * PIECE_BYTES} | bodies).items()]
+    put(stage, "known")
+    with mock.patch("costloom.sources.stage.write_files", in_small_batches(write_files)):
+        stage.put(file_frame(spark, *rows).coalesce(1))
+    for name, body in (bodies | {"known": TWO_RECORDS}).items():
+        assert local_path(stage, stored_name(name, multiline=False)).read_bytes() == body.encode()
