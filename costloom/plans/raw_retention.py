@@ -1,6 +1,7 @@
 """Folding the raw table's many small loads into few large files, for long retention."""
 
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +14,8 @@ from costloom.plans.validation import require_equal
 from costloom.schemas import RAW
 from costloom.sources.warehouse import Warehouse
 
-# This much JSON text makes a Parquet file of roughly 200 MB.
-JSON_BYTES_PER_FILE = 1024**3
+# One task sorts the rows of a file, which takes up to twice their JSON text in memory.
+JSON_BYTES_PER_FILE = 128 * 1024**2
 
 
 def monthly_files(raw: DataFrame) -> DataFrame:
@@ -49,8 +50,11 @@ def compact_raw(warehouse: Warehouse, json_bytes_per_file: int = JSON_BYTES_PER_
     LoadHistory(warehouse).loaded_files()
 
     old, folder = raw.where(is_one_of(_load_month(), due)), warehouse.raw.day_column
-    part = F.pmod(F.xxhash64("filename", F.floor(F.col("file_row") / 10_000)), lookup(_load_month(), needed, 1))
-    arranged = old.withColumn(folder, _load_month()).repartition(folder, part)
+    # Each new file has a task of its own. Dealt out by hash, several could meet in one.
+    ends = dict(zip(sorted(due), accumulate(needed[month] for month in sorted(due))))
+    run = F.xxhash64("ingest_ts", "filename", F.floor(F.col("file_row") / 10_000))
+    task = lookup(_load_month(), ends, 1) - 1 - F.pmod(run, lookup(_load_month(), needed, 1))
+    arranged = old.withColumn(folder, _load_month()).repartitionById(max(ends.values()), task.cast("int"))
 
     def is_unchanged(new: DataFrame) -> None:
         require_equal("compacted rows against the old ones", _fingerprint(old), _fingerprint(new))

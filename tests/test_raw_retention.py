@@ -2,6 +2,7 @@ from datetime import date
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from costloom.errors import ValidationError
 from costloom.plans import raw_retention
@@ -52,3 +53,12 @@ def test_compaction_is_all_or_nothing_happens_once_and_disturbs_no_load(spark, w
     keep_fact_current(warehouse)
     assert sorted(values(warehouse.fact.read(), "filename")) == ["day-3", "day-3", "day-4", "day-40", "new"]
     assert set(fact_files) < set(warehouse.fact.read().inputFiles())
+
+
+def test_no_task_sorts_more_than_the_share_of_one_file(spark, warehouse):
+    rows = [raw_row("1" * 100, f"bill-{number}", loaded=loaded) for number in range(2000) for loaded in (3, 40)]
+    warehouse.raw.replace(raw_frame(spark, *rows, raw_row("{}", loaded=70)).repartition(12))
+    assert raw_retention.compact_raw(warehouse, json_bytes_per_file=21_000) == [date(2026, 1, 1), date(2026, 2, 1)]
+    rows_per_file = values(warehouse.raw.read().groupBy(F.input_file_name()).count(), "count")
+    assert (len(rows_per_file), sum(rows_per_file)) == (21, 4001)
+    assert max(rows_per_file) < 260
