@@ -7,8 +7,9 @@ A *window* is a string of the minimum length. Equal windows have to meet in one
 2. Windows whose anchor occurs once cannot repeat. Each other anchor is *routed* to the shard of one stretch of
    text that holds it. The anchors of a copied passage agree on that stretch, so the passage travels in one piece.
 3. Each shard indexes its passages, at most two copies of each, and marks the long matches.
-4. A shard with too many different passages is divided again, with whole windows as anchors. Those shards hold
-   only parts of one very short stretch, which bounds their size however often it was copied.
+4. The passages of a shard with too many different ones are cut into short pieces by content, so that what near
+   copies share is kept once. The pieces are divided again, with whole windows as anchors. Those shards hold only
+   parts of one very short stretch, which bounds their size however often it was copied.
 
 Hashes only choose shards. Whether a byte is removed is always decided by the index, on the bytes themselves.
 """
@@ -18,7 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from costloom.llm.arrays import flat_bytes, mix, positions_in, run_offsets, whole_groups
@@ -28,6 +29,8 @@ from costloom.llm.run_length_index import END, RunLengthIndex
 _STRETCH_BYTES = 2048
 # A stretch of this many windows has about 2,000 different parts, a megabyte with two copies of each.
 _SHORT_STRETCH_BYTES = 64
+# A piece has about half as many windows. Shorter pieces are shared more often, but overlap more.
+_PIECE_WINDOWS = 48
 _HASHED_AT_ONCE = 1 << 15
 # Small shards share an index of about this size, which still fits a processor's cache.
 _INDEX_BYTES = 1 << 17
@@ -63,14 +66,35 @@ def _repeated_spans(texts: DataFrame, window: int, anchor: int, shard_bytes: int
         matches = _long_matches(passages, window)
     else:
         flagged = passages.join(crowded.withColumn("crowded", F.lit(True)), "route", "left")
-        passages = stored(flagged.withColumn("key", F.monotonically_increasing_id()), "distinct-passages")
-        inner = _repeated_spans(passages.where("crowded").select("key", "copies", "data"), window, window, shard_bytes)
-        divided = inner.join(passages.select("key", "digest"), "key").drop("key")
+        passages = stored(flagged, "distinct-passages")
+        divided = _divided_matches(passages.where("crowded"), window, shard_bytes)
         matches = _long_matches(passages.where(F.col("crowded").isNull()), window).unionByName(divided)
     in_texts = placed.select("key", "offset", "digest").join(matches, "digest")
     return in_texts.select("key", *((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end")))
 
 
+def _divided_matches(passages: DataFrame, window: int, shard_bytes: int) -> DataFrame:
+    """The rows of ``_long_matches`` for the passages of crowded shards. Equal pieces of them are searched once."""
+    texts = passages.select(F.col("digest").alias("key"), "copies", "data")
+    cut = texts.mapInArrow(partial(_cut_pieces, window=window), "digest binary, copies long, offset long, data binary")
+    pieces = stored(cut.withColumn("piece", F.unhex(F.sha2("data", 256))), "pieces")
+    distinct = pieces.groupBy("piece", "data").agg(F.least(F.sum("copies"), F.lit(2)).alias("copies"))
+    distinct = stored(distinct.withColumn("key", F.monotonically_increasing_id()), "distinct-pieces")
+    inner = _repeated_spans(distinct.select("key", "copies", "data"), window, window, shard_bytes)
+    by_piece = _merged(inner, "key").join(distinct.select("key", "piece"), "key").drop("key")
+    found = pieces.select("digest", "offset", "piece").join(by_piece, "piece")
+    spans = found.select("digest", *((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end")))
+    return _merged(spans, "digest")
+
+
+def _merged(spans: DataFrame, owner: str) -> DataFrame:
+    """One ``start, end`` for each run of spans that touch, in passages or pieces, whose length is bounded."""
+    in_order = Window.partitionBy(owner).orderBy("start")
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    runs = spans.withColumn("gap", F.col("start") > reach).withColumn("run", F.count_if("gap").over(in_order))
+    return runs.groupBy(owner, "run").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("run")
+
+
 def _routed_passages(texts: DataFrame, window: int, anchor: int) -> DataFrame:
     """The parts of the texts that may repeat. Each window that may repeat is in exactly one of them."""
     key_type = texts.schema["key"].dataType.simpleString()
@@ -184,6 +208,24 @@ def _cut_passages(batches: Iterable[pa.RecordBatch], window: int, most: int) ->
         )
 
 
+def _cut_pieces(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """Cut passages where a long anchor changes, so that near copies are cut alike. Each window is in one piece."""
+    for batch in batches:
+        data, offsets = flat_bytes(batch["data"])
+        numbered = pa.record_batch({"key": np.arange(len(batch)), "copies": batch["copies"], "data": batch["data"]})
+        for sites in _anchor_sites([numbered], window, window - min(_PIECE_WINDOWS - 1, window // 2)):
+            rows, first, windows = (sites[name].to_numpy() for name in ("key", "first", "windows"))
+            edges = zip((offsets[rows] + first).tolist(), (windows + window - 1).tolist())
+            yield pa.record_batch(
+                {
+                    "digest": batch["key"].take(rows),
+                    "copies": batch["copies"].take(rows),
+                    "offset": first.astype(np.int64),
+                    "data": pa.array([data[start : start + size].tobytes() for start, size in edges], pa.binary()),
+                }
+            )
+
+
 def _mark_matches(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Index whole shards, and give the ranges of each passage that a match of ``window`` bytes covers."""
     for shards in whole_groups(batches, "route", "data", _INDEX_BYTES):

@@ -84,6 +84,16 @@ def test_a_crowded_shard_is_divided_without_losing_a_match(spark):
     assert routing.call_count == 2
 
 
+def test_what_near_copies_share_is_not_searched_once_for_each_of_them(spark):
+    base = prose(1, 300)
+    texts = [f"{number:03d}{base}{number:03d}" for number in range(100)]
+    with mock.patch.object(substring_dedup, "_routed_passages", wraps=substring_dedup._routed_passages) as routing:
+        assert_exact(spark, texts, 200, shard_bytes=2000)
+    assert routing.call_count == 2
+    windows = sum(len(data) - 199 for data in values(routing.call_args.args[0], "data"))
+    assert windows < sum(len(text) - 199 for text in texts) / 10
+
+
 def test_very_long_texts_are_searched_to_their_end(spark):
     long = prose(1, 40_000)
     assert_exact(spark, [long, long[32_700:32_950], long[-200:], "z" * 300_000], 200)
