@@ -39,6 +39,8 @@ def start_load(
         # An export's files are passed over until its marker arrives, and the stream does not offer them again.
         finished = stage.has_own_export() and not arrivals.where(generations.is_marker(F.col("filename"))).isEmpty()
         load_stage(stage, warehouse, None if finished else stage.current(arrivals), bytes_per_batch)
+        # One trigger may land a whole backlog, which counts and status would scan until the history caught up.
+        LoadHistory(warehouse).loaded_files()
         if curate:
             keep_fact_current(warehouse)
 
